@@ -1,0 +1,53 @@
+"""What a batch of rows contributes to the Newton steps of many logistic regressions at once."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+class Derivatives:
+    """Views into ``flat``, which has one row of sums per regression.
+
+    A regression has ``dense`` weights, the intercept last, and then one weight per level. A row sets
+    one indicator at most, so the levels' block of the Hessian is diagonal and equals the last column
+    of ``level_curvature``.
+    """
+
+    def __init__(self, flat: np.ndarray, dense: int, levels: int) -> None:
+        self.flat, self.dense, self.levels = flat, dense, levels
+        self.loss, self.fitted_rows, self.held_out_rows, self.held_out_right = flat[:, :4].T
+        self.gradient, among_dense, with_levels = np.split(flat[:, 4:], np.cumsum([dense + levels, dense**2]), axis=1)
+        self.dense_curvature = among_dense.reshape(len(flat), dense, dense)
+        self.level_curvature = with_levels.reshape(len(flat), levels, dense)
+
+    @classmethod
+    def zeros(cls, regressions: int, dense: int, levels: int) -> Derivatives:
+        """Sums over no rows."""
+        return cls(np.zeros((regressions, 4 + (dense + levels) * (dense + 1))), dense, levels)
+
+    def add(
+        self, weights: np.ndarray, values: np.ndarray, level: np.ndarray, label: np.ndarray, held_out: np.ndarray
+    ) -> None:
+        """Add a batch that is sorted by ``level``, the baseline being -1.
+
+        ``held_out`` tells, per row and regression, whether the row is scored instead of fitted.
+        """
+        level_weights = np.vstack([weights[:, self.dense :].T, np.zeros(len(weights))])
+        margin = values @ weights[:, : self.dense].T + level_weights[level]
+        label, fitted = label[:, None], ~held_out
+        decay = np.exp(-np.abs(margin))
+        chance = np.where(margin > 0, 1.0, decay) / (1 + decay)
+        slope, curvature = fitted * (chance - label), fitted * decay / (1 + decay) ** 2
+
+        self.loss += np.sum(fitted * (np.maximum(margin, 0) + np.log1p(decay) - label * margin), axis=0)
+        self.fitted_rows += fitted.sum(axis=0)
+        self.held_out_rows += held_out.sum(axis=0)
+        self.held_out_right += np.sum(held_out & ((margin > 0) == label), axis=0)
+        self.gradient[:, : self.dense] += slope.T @ values
+        outer = (values[:, :, None] * values[:, None, :]).reshape(len(values), -1)
+        self.dense_curvature += (curvature.T @ outer).reshape(self.dense_curvature.shape)
+        present, starts = np.unique(level, return_index=True)
+        for one, start, end in zip(present, starts, [*starts[1:], len(level)]):
+            if one >= 0:
+                self.gradient[:, self.dense + one] += slope[start:end].sum(axis=0)
+                self.level_curvature[:, one] += curvature[start:end].T @ values[start:end]
