@@ -110,6 +110,11 @@ class Layout:
             start += len(vocabulary.levels)
         return positions
 
+    def as_points(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
+        """The kept columns, the numerics as one ``vector``, and the indicator that is set as ``level``, or -1."""
+        level = F.coalesce(self.vocabulary.indicator_no(), F.lit(-1))
+        return self.encode(rows).select(*keep, F.array(*self.numerics).alias("vector"), level.alias("level"))
+
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Encode the rows and add their sparse ``features`` vector. A null number becomes NaN."""
         missing = [name for name in self.columns if name not in rows.columns]

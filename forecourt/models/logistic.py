@@ -1,35 +1,19 @@
-"""L2-penalized logistic regression with its strength chosen by cross-validation.
-
-Fitting the candidates one by one would take thousands of passes over the data. Here every strength
-and fold, and every final refit, takes its Newton step from the same pass, and about a dozen passes
-finish them all.
-"""
+"""L2-penalized logistic regression with its strength chosen by cross-validation."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.models import log_loss
 from forecourt.models.datasets import Dataset
+from forecourt.models.derivatives import Loss, plain_examples
 from forecourt.models.linear import Search
-from forecourt.models.log_loss import Derivatives
+from forecourt.models.newton import Problems
 from forecourt.models.splits import FOLDS
-from forecourt.runtime import checkpoint, ship_with_tasks, spread
-
-ship_with_tasks(log_loss)
 
 STRENGTHS = np.logspace(-4, 4, 10)
-MAX_PASSES = 2000
 
-# A fit is done when its next step would lower the objective by less than this per row.
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-7
 
 
 def tune_logistic(data: Dataset, strengths: np.ndarray = STRENGTHS, folds: int = FOLDS) -> Search:
@@ -37,79 +21,14 @@ def tune_logistic(data: Dataset, strengths: np.ndarray = STRENGTHS, folds: int =
 
     A fit minimizes ``strength`` times the summed log loss plus half the squared slopes.
     """
-    dense, levels = len(data.layout.numerics) + 1, len(data.layout.vocabulary.levels)
-    examples = checkpoint(
-        spread(data.layout.encode(data.rows)).select(
-            F.array(*data.layout.numerics, F.lit(1.0)).alias("values"),
-            F.coalesce(data.layout.vocabulary.indicator_no(), F.lit(-1)).alias("level"),
-            F.col(data.target).alias("label"),
-            "fold",
-        )
-    )
-    # The extra fold number matches no row, so those regressions are the refits on all rows.
+    # The extra fold number matches no row, so its classifiers are the refits on all rows.
     held_out_fold = np.repeat(np.arange(folds + 1), len(strengths))
-    penalty = np.outer(np.tile(1 / strengths, folds + 1), np.arange(dense + levels) != dense - 1)
-    weights, sums = _minimize(examples, held_out_fold, penalty, dense)
+    problems = Problems.over(data, F.col("fold"), plain_examples, np.tile(strengths, folds + 1), held_out_fold)
+    weights, sums = problems.minimize(Loss(), _TOLERANCE)
 
     right, scored = (counts.reshape(folds + 1, -1) for counts in (sums.held_out_right, sums.held_out_rows))
     used = np.flatnonzero(scored[:, 0]).tolist()
     accuracy = right[used] / scored[used]
     best = int(accuracy.sum(axis=0).argmax())
-    refit = weights[folds * len(strengths) + best]
-    return Search(strengths, used, accuracy, best, np.append(np.delete(refit, dense - 1), refit[dense - 1]))
-
-
-def _minimize(
-    examples: DataFrame, held_out_fold: np.ndarray, penalty: np.ndarray, dense: int
-) -> tuple[np.ndarray, Derivatives]:
-    """Newton's method. A step that made a regression worse is halved and tried again."""
-    accepted, step = np.zeros_like(penalty), np.zeros_like(penalty)
-    least = np.full(len(penalty), np.inf)
-    for _ in range(MAX_PASSES):
-        weights = accepted - step
-        sums = _sum_derivatives(examples, weights, held_out_fold, dense)
-        objective = sums.loss + np.sum(penalty * weights**2, axis=1) / 2
-        gradient = sums.gradient + penalty * weights
-        newton = _newton_step(sums, gradient, penalty)
-        slack = _TOLERANCE * sums.fitted_rows
-        if np.all(np.sum(gradient * newton, axis=1) <= slack):
-            return weights, sums
-        better = objective <= least + slack
-        accepted[better], least[better] = weights[better], objective[better]
-        step = np.where(better[:, None], newton, step / 2)
-    raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
-
-
-def _sum_derivatives(examples: DataFrame, weights: np.ndarray, held_out_fold: np.ndarray, dense: int) -> Derivatives:
-    """One pass: each task sums its rows, and Spark adds the tasks' sums per regression."""
-    shape = (len(weights), dense, weights.shape[1] - dense)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = Derivatives.zeros(*shape)
-        for batch in batches:
-            batch = batch.sort_by("level")
-            values = batch["values"].flatten().to_numpy().reshape(-1, dense)
-            held_out = batch["fold"].to_numpy()[:, None] == held_out_fold
-            sums.add(weights, values, batch["level"].to_numpy(), batch["label"].to_numpy(), held_out)
-        yield pa.record_batch({"regression": np.arange(len(weights)), "sums": list(sums.flat)})
-
-    totals = (
-        examples.mapInArrow(sum_partition, "regression long, sums array<double>")
-        .groupBy("regression")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-        .toArrow()
-        .sort_by("regression")
-    )
-    return Derivatives(np.stack(totals["sums"].to_numpy()), *shape[1:])
-
-
-def _newton_step(sums: Derivatives, gradient: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Solve each Hessian for its gradient, eliminating the levels' diagonal block first."""
-    dense, across = sums.dense, sums.level_curvature
-    diagonal = across[:, :, -1:] + penalty[:, dense:, None]
-    shares = (across / diagonal).transpose(0, 2, 1)
-    # The floor keeps the unpenalized intercept solvable when a regression has no rows.
-    reduced = sums.dense_curvature + np.maximum(penalty[:, :dense, None], 1e-12) * np.eye(dense) - shares @ across
-    dense_step = np.linalg.solve(reduced, gradient[:, :dense, None] - shares @ gradient[:, dense:, None])
-    level_step = (gradient[:, dense:, None] - across @ dense_step) / diagonal
-    return np.concatenate([dense_step, level_step], axis=1)[:, :, 0]
+    refit, intercept = weights[folds * len(strengths) + best], problems.dense - 1
+    return Search(strengths, used, accuracy, best, np.append(np.delete(refit, intercept), refit[intercept]))

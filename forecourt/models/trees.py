@@ -79,10 +79,10 @@ PRESETS = {
         "boosted_sale": TreeSettings(BOOSTED_CLASSIFIER, trees=500, depth=6, min_gain=0.1, min_leaf_rows=3),
     },
     "compact": {
-        "omv": TreeSettings(FOREST_REGRESSOR, trees=20, depth=12),
-        "value": TreeSettings(BOOSTED_REGRESSOR, trees=20, depth=6),
-        "sale": TreeSettings(FOREST_CLASSIFIER, trees=40, depth=14),
-        "boosted_sale": TreeSettings(BOOSTED_CLASSIFIER, trees=15, depth=4, min_gain=0.1, min_leaf_rows=3),
+        "omv": TreeSettings(FOREST_REGRESSOR, trees=12, depth=10),
+        "value": TreeSettings(BOOSTED_REGRESSOR, trees=12, depth=6),
+        "sale": TreeSettings(FOREST_CLASSIFIER, trees=24, depth=10),
+        "boosted_sale": TreeSettings(BOOSTED_CLASSIFIER, trees=10, depth=4, min_gain=0.1, min_leaf_rows=3),
     },
 }
 DEFAULT_PRESET = "compact"
