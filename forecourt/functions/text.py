@@ -14,6 +14,9 @@ UNSTATED = ("-", "N.A.")
 _UNESCAPE_HTML = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
 _DECOMPOSE = ("com.ibm.icu.text.Normalizer", "decompose")
 
+# The start of a character code from the private planes upward. Those past Unicode would make the decoder fail.
+_BEYOND_UNICODE = r"&(?=#0*+(?:[0-9]{7}|[xX]0*+[0-9a-fA-F]{6}))"
+
 
 def matching(text: Column, pattern: str) -> Column:
     """``text`` if the whole of it matches ``pattern``, else null."""
@@ -44,8 +47,8 @@ def decode_entities(text: Column) -> Column:
     """Replace numeric character codes and the named entities of XHTML by their characters."""
 
     def decode(raw: Column) -> Column:
-        decoded = F.try_reflect(*map(F.lit, _UNESCAPE_HTML), F.replace(raw, F.lit("&apos;"), F.lit("'")))
-        return F.coalesce(F.when(F.contains(raw, F.lit("&")), decoded), raw)
+        decodable = F.regexp_replace(F.replace(raw, F.lit("&apos;"), F.lit("'")), _BEYOND_UNICODE, "&amp;")
+        return F.when(F.contains(raw, F.lit("&")), F.reflect(*map(F.lit, _UNESCAPE_HTML), decodable)).otherwise(raw)
 
     return bind(text, decode)
 

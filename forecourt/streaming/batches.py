@@ -16,6 +16,8 @@ from forecourt.sources import schemas
 from forecourt.sources.tables import UPSERT_KEYS, Store
 from forecourt.sources.versions import committed_versions, publish_once, remember
 
+FILES_PER_BATCH = 1_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,7 +27,7 @@ class Feed:
     """
 
     landing_dir: str
-    files_per_batch: int = 1_000
+    files_per_batch: int = FILES_PER_BATCH
     interval: str | None = None
 
     def start(
