@@ -26,12 +26,10 @@ def first_per_label(cells: Column) -> Column:
     """Keep the first struct of every ``label`` in an array, in the array's order."""
 
     def keep_first(entries: Column) -> Column:
-        return bind(
-            entries["label"],
-            lambda labels: F.transform(
-                F.array_distinct(labels),
-                lambda label: F.element_at(entries, F.array_position(labels, label).cast("int")),
-            ),
-        )
+        def among(labels: Column) -> Column:
+            firsts = F.filter(entries, lambda entry, at: F.array_position(labels, entry["label"]) > at)
+            return F.when(F.size(F.array_distinct(labels)) == F.size(labels), entries).otherwise(firsts)
+
+        return bind(entries["label"], among)
 
     return bind(cells, keep_first)

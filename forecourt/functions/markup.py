@@ -1,10 +1,8 @@
 """Selectors over HTML text, written as Spark's own regular-expression and array functions.
 
 They accept any attribute order, quote style and tag case. A regular expression cannot count, so
-where elements of one name nest, their tags first get their depth as a suffix (``<table:2``). A
-back-reference then finds the closing tag of the same depth. Markup without nesting is not rewritten.
-
-Repetitions over content are possessive, which keeps matching off the stack however long a cell is.
+markup is cut at the tags of one name and nesting is followed over the pieces. Repetitions over
+content never backtrack, which keeps matching off the stack however long a cell is.
 """
 
 from __future__ import annotations
@@ -18,22 +16,24 @@ from forecourt.functions.arrays import bind
 from forecourt.functions.text import all_matches, decode_entities
 
 _NAME_END = r"(?=[\s/>])"
-_DEPTH = rf"(:-?[0-9]+|){_NAME_END}"
-_SAME_DEPTH = rf"\1{_NAME_END}"
-_QUOTED = r""""[^"]*+"|'[^']*+'"""
-_TAG_REST = rf"(?:[^>=]++|=\s*+(?:{_QUOTED})?+)*+>"
-_ATTRIBUTE = rf"[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
-_VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-_NOT_MARKUP = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
+_QUOTED = r""""[^"]*"|'[^']*'"""
+_TAG_REST = rf"(?>[^>=]+|=\s*(?:{_QUOTED})?)*+>"
+_ATTRIBUTE = rf"(?>[\s/]*[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?)"
+_VALUE = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+_NOT_MARKUP = rf"(?is)<(?=[!s])(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
+
+
+def _name(tag: str) -> str:
+    return f"(?i:{tag}){_NAME_END}"
 
 
 def _up_to_value(attribute: str) -> str:
-    name = rf"[\s/]*+(?i:{attribute})"
-    return rf"(?:(?!{name}[\s/>=]){_ATTRIBUTE})*+{name}\s*+=\s*+"
+    name = rf"[\s/]*(?i:{attribute})"
+    return rf"(?:(?!{name}[\s/>=]){_ATTRIBUTE})*+{name}\s*=\s*+"
 
 
 def _up_to_tag(tag: str) -> str:
-    return rf"(?:[^<]++|<(?!{tag}))*+"
+    return rf"(?>[^<]+|<(?!{tag}))*+"
 
 
 def having(**attributes: str) -> str:
@@ -47,7 +47,7 @@ def having(**attributes: str) -> str:
 def having_class(name: str) -> str:
     """A condition on an opening tag: ``name`` is one of its classes."""
     word = re.escape(name)
-    quoted = "|".join(rf"{quote}(?:[^{quote}]*\s)?{word}[\s{quote}]" for quote in "\"'")
+    quoted = "|".join(rf"{quote}(?:[^{quote}]*\s)??{word}[\s{quote}]" for quote in "\"'")
     return rf"(?={_up_to_value('class')}(?:{quoted}|{word}[\s>]))"
 
 
@@ -58,32 +58,67 @@ def live_markup(html: Column) -> Column:
 
 def text_of(fragment: Column) -> Column:
     """All text of a fragment, with tags dropped and entities decoded."""
-    return decode_entities(F.regexp_replace(fragment, rf"<[A-Za-z/!?]{_TAG_REST}", ""))
+
+    def extract(text: Column) -> Column:
+        has_markup = F.contains(text, F.lit("<")) | F.contains(text, F.lit("&"))
+        return F.when(has_markup, decode_entities(F.regexp_replace(text, f"<[A-Za-z/!?]{_TAG_REST}", ""))).otherwise(text)
+
+    return bind(fragment, extract)
 
 
 def elements(markup: Column, tag: str, condition: str = "") -> Column:
     """The inner markup of every ``tag`` element that meets ``condition``, in document order."""
-    name = f"(?i:{tag})"
-    pattern = rf"<{name}{_DEPTH}{condition}{_TAG_REST}(?=({_up_to_tag('/' + name + _SAME_DEPTH)}))"
-    return all_matches(bind(markup, lambda text: _with_depths(text, tag)), pattern, 2)
+    opening = rf"\A{_name(tag)}{condition}{_TAG_REST}"
+
+    def contents(pieces: Column) -> Column:
+        def content(piece: Column, at: Column) -> Column:
+            is_flat = F.coalesce(F.startswith(F.get(pieces, at + 1), F.lit("/")), F.lit(True))
+            whole = F.when(is_flat, piece).otherwise(_nested_element(F.slice(pieces, at + 1, F.size(pieces)), tag))
+            return F.when(F.rlike(piece, F.lit(opening)), F.regexp_replace(whole, opening, ""))
+
+        return F.array_compact(F.transform(pieces, content))
+
+    # The leading space makes the first piece plain text even if the markup starts with the tag's name.
+    return bind(F.split(F.concat(F.lit(" "), markup), f"<(?=/?{_name(tag)})"), contents)
+
+
+def _nested_element(pieces: Column, tag: str) -> Column:
+    """Join pieces, the first of which opens an element, up to the one that closes it.
+
+    The rows and cells of inner tables get their depth as a suffix, as in ``<td:2``, by which
+    :func:`labelled_cells` tells them from those of the table around them.
+    """
+
+    def state(depth: Column, text: Column) -> Column:
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    def take(so_far: Column, piece: Column) -> Column:
+        depth = so_far["depth"] + F.when(F.startswith(piece, F.lit("/")), -1).otherwise(1)
+        if tag == "table":
+            marked = F.regexp_replace(piece, f"</?{_name('t[rd]')}", F.format_string("$0:%d", depth))
+            piece = F.when(depth > 1, marked).otherwise(piece)
+        ended = state(F.lit(None), so_far["text"])
+        return F.when(depth > 0, state(depth, F.concat_ws("<", so_far["text"], piece))).otherwise(ended)
+
+    return F.aggregate(pieces, state(F.lit(0), F.lit(None).cast("string")), take)["text"]
 
 
 def first_element(markup: Column, tag: str, condition: str = "") -> Column:
     """The inner markup of the first such element; null without one."""
-    return F.get(elements(markup, tag, condition), 0)
+    name = _name(tag)
+    # Stop at the element's end unless another opens before it, so that the rest of the page is rarely read.
+    stretch = rf"(?s)<{name}{condition}{_up_to_tag('/?' + name)}(?:<{name}.*)?"
+    return F.get(elements(F.regexp_extract(markup, stretch, 0), tag, condition), 0)
 
 
 def attribute_values(markup: Column, tag: str, attribute: str) -> Column:
     """The decoded ``attribute`` of every ``tag`` element that has it."""
-    pattern = rf"<(?i:{tag}){_NAME_END}{_up_to_value(attribute)}{_VALUE}"
-    return F.transform(all_matches(markup, pattern, 1), decode_entities)
+    return F.transform(all_matches(markup, f"<{_name(tag)}{_up_to_value(attribute)}{_VALUE}", 1), decode_entities)
 
 
 def first_tag_attribute(markup: Column, tag: str, attribute: str) -> Column:
-    """The decoded ``attribute`` of the first ``tag`` element; null if that one lacks it."""
-    name = rf"(?i:{tag}){_NAME_END}"
-    pattern = rf"\A{_up_to_tag(name)}<{name}{_up_to_value(attribute)}{_VALUE}"
-    return decode_entities(F.get(all_matches(markup, pattern, 1), 0))
+    """The decoded ``attribute`` of the first ``tag`` element; empty if there is none or it lacks one."""
+    return decode_entities(F.regexp_extract(markup, f"<{_name(tag)}(?:{_up_to_value(attribute)}{_VALUE})?", 1))
 
 
 def labelled_cells(table: Column, label_class: str) -> Column:
@@ -91,56 +126,16 @@ def labelled_cells(table: Column, label_class: str) -> Column:
 
     ``table`` comes from :func:`elements`. The result is an array of ``(label, cell)`` texts.
     """
-    row_edge = rf"/?(?i:tr|table){_SAME_DEPTH}"
-    any_cell = rf"(?i:td){_SAME_DEPTH}"
-    content = _up_to_tag(rf"/?(?i:td|tr|table){_SAME_DEPTH}")
+    depth, same_depth = rf"(:[0-9]+|){_NAME_END}", rf"\1{_NAME_END}"
+    cell, row_edge = f"(?i:td){same_depth}", f"/?(?i:tr){same_depth}"
+    content = _up_to_tag(f"/?(?i:t[dr]){same_depth}")
 
     def next_cell(opening: str) -> str:
-        return rf"{_up_to_tag(row_edge + '|' + opening)}<{any_cell}{_TAG_REST}({content})"
+        return rf"{_up_to_tag(row_edge + '|' + opening)}<{cell}{_TAG_REST}({content})"
 
-    row = rf"<(?i:tr){_DEPTH}(?={next_cell(any_cell + having_class(label_class))}{next_cell(any_cell)})"
+    row = rf"<(?i:tr){depth}(?={next_cell(cell + having_class(label_class))}{next_cell(cell)})"
     return F.zip_with(
         all_matches(table, row, 2),
         all_matches(table, row, 3),
-        lambda label, cell: F.struct(text_of(label).alias("label"), text_of(cell).alias("cell")),
+        lambda label, value: F.struct(text_of(label).alias("label"), text_of(value).alias("cell")),
     )
-
-
-def _with_depths(markup: Column, tag: str) -> Column:
-    """Suffix every ``tag`` with its depth if any of them nest. Rows and cells take their table's."""
-    name = rf"(?i:{tag}){_NAME_END}"
-    nests = F.rlike(markup, F.lit(rf"<{name}{_up_to_tag('/?' + name)}<{name}"))
-
-    def rewrite(piece: Column, depth: Column) -> Column:
-        if tag == "table":
-            piece = F.regexp_replace(piece, rf"</?(?i:t[rd]){_NAME_END}", F.format_string("$0:%d", depth["after"]))
-        return F.regexp_replace(piece, rf"\A/?{name}", F.format_string("$0:%d", depth["own"]))
-
-    # The leading space makes the first piece plain text even if the markup starts with the tag's name.
-    pieces = F.split(F.concat(F.lit(" "), markup), rf"<(?=/?{name})")
-    rewritten = bind(pieces, lambda parts: F.array_join(F.zip_with(parts, _depths(parts), rewrite), "<"))
-    return F.when(nests, rewritten).otherwise(markup)
-
-
-def _depths(pieces: Column) -> Column:
-    """The depth of the tag that starts each piece, and the depth after it.
-
-    A depth is openings minus closings so far, which follows from a tag's position among all tags
-    and its position among those of its own kind.
-    """
-    tags = F.transform(pieces, lambda piece, at: F.struct(at.alias("at"), piece.startswith("/").alias("closes")))
-
-    def depth(tag: Column, own: Column, after: Column) -> Column:
-        return F.struct(tag["at"].alias("at"), own.alias("own"), after.alias("after"))
-
-    def opening(tag: Column, opened: Column) -> Column:
-        own = opened * 2 - tag["at"]
-        return depth(tag, own, own)
-
-    def closing(tag: Column, closed: Column) -> Column:
-        own = tag["at"] - closed * 2 - 1
-        return depth(tag, own, own - 1)
-
-    openings = F.transform(F.filter(tags, lambda tag: ~tag["closes"]), opening)
-    closings = F.transform(F.filter(tags, lambda tag: tag["closes"]), closing)
-    return F.sort_array(F.concat(openings, closings))

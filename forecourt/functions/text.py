@@ -20,7 +20,7 @@ _BEYOND_UNICODE = r"&(?=#0*+(?:[0-9]{7}|[xX]0*+[0-9a-fA-F]{6}))"
 
 def matching(text: Column, pattern: str) -> Column:
     """``text`` if the whole of it matches ``pattern``, else null."""
-    return F.regexp_substr(text, F.lit(rf"\A(?:{pattern})\z"))
+    return F.when(F.rlike(text, F.lit(rf"\A(?:{pattern})\z")), text)
 
 
 def all_matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -47,8 +47,10 @@ def decode_entities(text: Column) -> Column:
     """Replace numeric character codes and the named entities of XHTML by their characters."""
 
     def decode(raw: Column) -> Column:
-        decodable = F.regexp_replace(F.replace(raw, F.lit("&apos;"), F.lit("'")), _BEYOND_UNICODE, "&amp;")
-        return F.when(F.contains(raw, F.lit("&")), F.reflect(*map(F.lit, _UNESCAPE_HTML), decodable)).otherwise(raw)
+        ampersand, escaped = F.lit("&"), F.lit("&amp;")
+        decodable = F.regexp_replace(F.replace(raw, F.lit("&apos;"), F.lit("'")), _BEYOND_UNICODE, escaped)
+        has_others = F.contains(F.replace(raw, escaped), ampersand)
+        return F.when(has_others, F.reflect(*map(F.lit, _UNESCAPE_HTML), decodable)).otherwise(F.replace(raw, escaped, ampersand))
 
     return bind(text, decode)
 

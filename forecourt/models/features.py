@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -40,12 +41,15 @@ class Vocabulary:
         """The column that :meth:`encode` adds."""
         return f"{self.column}_code"
 
+    @cached_property
+    def _indexer(self) -> StringIndexerModel:
+        labels = [*self.names, "no baseline" if self.baseline is None else f"{self.column}={self.baseline}"]
+        return StringIndexerModel.from_labels(labels, "_level", self.code, handleInvalid="keep")
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Number each row's level. The baseline follows the indicators, and unseen levels follow it."""
-        labels = [*self.names, "no baseline" if self.baseline is None else f"{self.column}={self.baseline}"]
-        indexer = StringIndexerModel.from_labels(labels, "_level", self.code, handleInvalid="keep")
         named = rows.drop(self.code).withColumn("_level", F.concat(F.lit(f"{self.column}="), self.column))
-        return indexer.transform(named).drop("_level")
+        return self._indexer.transform(named).drop("_level")
 
     def is_known(self) -> Column:
         """Whether an encoded row's level was seen in training."""

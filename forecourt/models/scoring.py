@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from forecourt.models.trees import TreeModel
 from forecourt.operators import requests
 from forecourt.operators.catalog import SPECIFICATIONS
 from forecourt.operators.eligibility import on_sale
-from forecourt.runtime import checkpoint, spread
+from forecourt.runtime import checkpoint
 from forecourt.sources.schemas import ADVERT_OPTIONS
 
 RANGE_COLUMNS = ("leverage", "residual_variance", "price_lower", "price_upper")
@@ -20,6 +22,7 @@ QUOTE_COLUMNS = ("dereg_dollars", "value", "price", "price_text", *RANGE_COLUMNS
 SWEEP_STEPS = 10
 
 _UNTRAINED = "untrained_model"
+_PREDICTIONS_PER_TASK = 2_000_000
 
 
 def suggest_specifications(checked: DataFrame, omv_model: TreeModel) -> DataFrame:
@@ -75,13 +78,16 @@ def estimate_sale_chance(forms: DataFrame, menu: DataFrame, sale_model: TreeMode
 def sweep_prices(quotes: DataFrame, sale_model: TreeModel, steps: int = SWEEP_STEPS) -> DataFrame:
     """The chance of a quick sale at even steps across each quoted range, under every mix of options."""
     vocabulary = sale_model.layout.vocabulary
-    known = vocabulary.encode(checkpoint(quotes)).where(requests.is_accepted() & vocabulary.is_known())
+    known = checkpoint(vocabulary.encode(quotes)).where(requests.is_accepted() & vocabulary.is_known())
+    mixes = 2 ** len(ADVERT_OPTIONS)
+    # Tasks are sized by the rows that they will make, which are far more than those they read.
+    tasks = math.ceil(known.count() * (steps + 1) * mixes / _PREDICTIONS_PER_TASK)
     price = F.col("price_lower") + F.expr(f"step_no * (price_upper - price_lower) div {int(steps)}")
     options = {name: F.getbit("mix", F.lit(bit)).cast("int") for bit, name in enumerate(ADVERT_OPTIONS)}
     offers = (
-        spread(known.drop(vocabulary.code))
+        known.repartition(max(tasks, quotes.sparkSession.sparkContext.defaultParallelism), "request_id")
         .withColumn("step_no", F.explode(F.sequence(F.lit(0), F.lit(steps))))
-        .withColumn("mix", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(ADVERT_OPTIONS) - 1))))
+        .withColumn("mix", F.explode(F.sequence(F.lit(0), F.lit(mixes - 1))))
         .withColumns({**options, "price": price, "value": price - F.col("dereg_dollars")})
     )
     return _with_percent_chance(offers, sale_model).select(

@@ -16,6 +16,7 @@ from forecourt.functions.dates import named_month_date, utc_date
 from forecourt.functions.text import all_matches, column_name, first_word, is_stated, nfkd, token
 from forecourt.operators import car_cells
 from forecourt.operators.joins import first_per_key
+from forecourt.operators.steps import Columns, column_step
 from forecourt.runtime import spread
 from forecourt.sources import schemas
 
@@ -55,11 +56,14 @@ def open_adverts(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     adverts = spread(advert_rows(pages))
     if urls is not None:
         adverts = adverts.join(urls, "url", "left_semi")
-    return (
-        adverts.select("fetch_id", "url", "fetched_at", markup.live_markup(F.col("html")).alias("markup"))
-        .withColumn("tables", evaluated_once(markup.elements(F.col("markup"), "table", DETAIL_TABLE)))
-        .withColumns({"car_table": F.get("tables", 0), "seller_table": F.get("tables", 1)})
-    )
+    return _with_tables(adverts).drop("kind", "html")
+
+
+@column_step
+def _with_tables() -> Columns:
+    yield {"markup": markup.live_markup(F.col("html"))}
+    yield {"tables": evaluated_once(markup.elements(F.col("markup"), "table", DETAIL_TABLE))}
+    yield {"car_table": F.get("tables", 0), "seller_table": F.get("tables", 1)}
 
 
 def is_live() -> Column:
@@ -72,20 +76,15 @@ def has_seller() -> Column:
     return F.isnotnull("seller_table")
 
 
-def with_status(adverts: DataFrame) -> DataFrame:
+@column_step
+def with_status() -> Columns:
     """Add ``detail_tables``, ``has_dates`` and the ``status`` that follows from them."""
-    status = (
-        F.when(~is_live(), "expired")
-        .when(~F.col("has_dates"), "no_dates")
-        .when(~has_seller(), "no_seller")
-        .otherwise("ok")
-    )
-    return adverts.withColumns(
-        {
-            "detail_tables": F.coalesce(F.array_size("tables"), F.lit(0)),
-            "has_dates": F.isnotnull(markup.first_element(F.col("car_table"), "div", DATES_DIV)),
-        }
-    ).withColumn("status", status)
+    yield {
+        "detail_tables": F.coalesce(F.array_size("tables"), F.lit(0)),
+        "has_dates": F.isnotnull(markup.first_element(F.col("car_table"), "div", DATES_DIV)),
+    }
+    faulty = F.when(~is_live(), "expired").when(~F.col("has_dates"), "no_dates").when(~has_seller(), "no_seller")
+    yield {"status": faulty.otherwise("ok")}
 
 
 def _cells(table: str, label_class: str, one_line: bool) -> Column:
@@ -96,40 +95,47 @@ def _cells(table: str, label_class: str, one_line: bool) -> Column:
     return first_per_label(F.transform(markup.labelled_cells(F.col(table), label_class), entry))
 
 
-def with_car_cells(adverts: DataFrame) -> DataFrame:
-    """Add ``car_cells``: ``(label, cell, raw_label)`` structs, each cell trimmed and on one line."""
-    return adverts.withColumn("car_cells", _cells("car_table", CAR_LABEL_CLASS, one_line=True))
+@column_step
+def with_car_cells() -> Columns:
+    """Add ``car_cells``: ``(label, cell, raw_label)`` structs, each cell trimmed and on one line.
 
+    ``car_facts`` maps the labels to their cells, placeholders left out.
+    """
+    yield {"car_cells": _cells("car_table", CAR_LABEL_CLASS, one_line=True)}
+    yield {"car_facts": car_cells.stated_cells(F.col("car_cells"))}
 
-def with_seller_cells(adverts: DataFrame) -> DataFrame:
-    """Add ``seller_cells``, like ``car_cells`` but with their white space untouched."""
-    return adverts.withColumn("seller_cells", _cells("seller_table", SELLER_LABEL_CLASS, one_line=False))
 
+@column_step
+def with_seller_cells() -> Columns:
+    """Add ``seller_cells`` and ``seller_facts``, like the car's but with their white space untouched."""
+    yield {"seller_cells": _cells("seller_table", SELLER_LABEL_CLASS, one_line=False)}
+    yield {"seller_facts": car_cells.stated_cells(F.col("seller_cells"))}
 
-def with_typed_cells(adverts: DataFrame) -> DataFrame:
-    """From ``car_cells``, add the typed columns of a car, and the remaining cells as ``extra``."""
-    stated = F.col("stated")
-    return adverts.withColumn("stated", car_cells.stated_cells(F.col("car_cells"))).withColumns(
-        {**car_cells.typed_columns(stated), "extra": car_cells.other_cells(stated)}
-    )
 
+@column_step
+def with_typed_cells() -> Columns:
+    """From ``car_facts``, add the typed columns of a car, and the remaining cells as ``extra``."""
+    facts = F.col("car_facts")
+    yield {**car_cells.typed_columns(facts), "extra": car_cells.other_cells(facts)}
 
-def with_title(adverts: DataFrame) -> DataFrame:
+
+@column_step
+def with_title() -> Columns:
     """Add ``list_title``, and the ``brand`` and ``model`` that it names."""
+    yield {"list_title": F.when(is_live(), markup.text_of(markup.first_element(F.col("markup"), "a", TITLE_LINK)))}
     title = F.col("list_title")
-    link = markup.first_element(F.col("markup"), "a", TITLE_LINK)
-    return adverts.withColumn("list_title", F.when(is_live(), markup.text_of(link))).withColumns(
-        {"brand": car_cells.full_brand(first_word(title)), "model": F.trim(F.regexp_replace(title, r"\([^)]*\)", ""))}
-    )
+    yield {"brand": car_cells.full_brand(first_word(title)), "model": F.trim(F.regexp_replace(title, r"\([^)]*\)", ""))}
 
 
-def with_tags(adverts: DataFrame) -> DataFrame:
+@column_step
+def with_tags() -> Columns:
     """Add ``car_tags``: the tag line without its heading and its spaces."""
     line = markup.text_of(markup.first_element(F.col("car_table"), "div", TAGS_DIV))
-    return adverts.withColumn("car_tags", F.regexp_replace(line, rf"\A{TAGS_PREFIX}| ", ""))
+    yield {"car_tags": F.regexp_replace(line, rf"\A{TAGS_PREFIX}| ", "")}
 
 
-def with_images(adverts: DataFrame) -> DataFrame:
+@column_step
+def with_images() -> Columns:
     """Add ``img_links``, the gallery's images, and ``legacy_links``, the photos found by their path."""
 
     def is_photo(source: Column) -> Column:
@@ -140,61 +146,59 @@ def with_images(adverts: DataFrame) -> DataFrame:
         "img_links": markup.attribute_values(gallery, "img", "src"),
         "legacy_links": F.filter(markup.attribute_values(F.col("markup"), "img", "src"), is_photo),
     }
-    return adverts.withColumns(
-        {name: F.when(is_live(), F.sort_array(F.array_distinct(links))) for name, links in sources.items()}
-    )
+    yield {name: F.when(is_live(), F.sort_array(F.array_distinct(links))) for name, links in sources.items()}
 
 
-def with_dates(adverts: DataFrame) -> DataFrame:
+@column_step
+def with_dates() -> Columns:
     """Add ``date_posted`` and ``date_updated`` from the page, and ``date_scraped`` from its fetch."""
     line = nfkd(markup.text_of(markup.first_element(F.col("car_table"), "div", DATES_DIV)))
-    return adverts.withColumn("date_words", F.split(line, " ")).withColumns(
-        {
-            "date_posted": named_month_date(F.get("date_words", POSTED_TOKEN)),
-            "date_updated": named_month_date(F.get("date_words", UPDATED_TOKEN)),
-            "date_scraped": F.when(is_live(), utc_date(F.col("fetched_at"))),
-        }
-    )
+    yield {"date_words": F.split(line, " ")}
+    yield {
+        "date_posted": named_month_date(F.get("date_words", POSTED_TOKEN)),
+        "date_updated": named_month_date(F.get("date_words", UPDATED_TOKEN)),
+        "date_scraped": F.when(is_live(), utc_date(F.col("fetched_at"))),
+    }
 
 
-def with_days_to_sell(adverts: DataFrame) -> DataFrame:
-    """From the dates and ``car_cells``, add ``days_to_sell``: a sold advert's last update is its sale."""
-    sold = car_cells.stated_cells(F.col("car_cells"))["availability"] == schemas.SOLD
-    return adverts.withColumn("days_to_sell", F.when(sold, F.datediff("date_updated", "date_posted")))
+@column_step
+def with_days_to_sell() -> Columns:
+    """From the dates and ``car_facts``, add ``days_to_sell``: a sold advert's last update is its sale."""
+    sold = F.col("car_facts")["availability"] == schemas.SOLD
+    yield {"days_to_sell": F.when(sold, F.datediff("date_updated", "date_posted"))}
 
 
-def with_dealer(adverts: DataFrame) -> DataFrame:
-    """From ``seller_cells``, add ``company``, ``address`` and the vehicle counts the dealer claims.
+@column_step
+def with_dealer() -> Columns:
+    """From ``seller_facts``, add ``company``, ``address`` and the vehicle counts the dealer claims.
 
     The company cell reads ``Name » Profile » 120 sold, 35 available``.
     """
-    stated = car_cells.stated_cells(F.col("seller_cells"))
+    facts = F.col("seller_facts")
+    yield {"company_parts": F.split(nfkd(facts["company"]), COMPANY_SEPARATOR)}
     counts = all_matches(F.get("company_parts", 2), "[0-9]+")
-    return adverts.withColumn("company_parts", F.split(nfkd(stated["company"]), COMPANY_SEPARATOR)).withColumns(
-        {
-            "company": F.trim(F.get("company_parts", 0)),
-            "address": F.trim(F.replace(stated["address"], F.lit(ADDRESS_LINK_TEXT))),
-            "sold_vehicles": F.get(counts, 0).cast("double"),
-            "available_vehicles": F.get(counts, 1).cast("double"),
-        }
-    )
+    yield {
+        "company": F.trim(F.get("company_parts", 0)),
+        "address": F.trim(F.replace(facts["address"], F.lit(ADDRESS_LINK_TEXT))),
+        "sold_vehicles": F.get(counts, 0).cast("double"),
+        "available_vehicles": F.get(counts, 1).cast("double"),
+    }
 
 
-def with_contacts(adverts: DataFrame) -> DataFrame:
-    """From ``seller_cells``, add ``contacts``: distinct ``(salesperson_name, person_id)`` structs.
+@column_step
+def with_contacts() -> Columns:
+    """From ``seller_facts``, add ``contacts``: distinct ``(salesperson_name, person_id)`` structs.
 
     Names and ids alternate in the cell. If their numbers differ they cannot be paired, and the page
     has no contacts. The id 0 stands for nobody in particular.
     """
-    cell = F.col("contact_cell")
-    names, ids = all_matches(cell, "[ a-zA-Z]+"), all_matches(cell, "[0-9]+")
+    cell = F.col("seller_facts")[CONTACT_LABEL]
+    yield {"names": all_matches(cell, "[ a-zA-Z]+"), "ids": all_matches(cell, "[0-9]+")}
     pairs = F.zip_with(
-        names, ids, lambda name, person: F.struct(F.trim(name).alias("salesperson_name"), person.alias("person_id"))
+        "names", "ids", lambda name, person: F.struct(F.trim(name).alias("salesperson_name"), person.alias("person_id"))
     )
     people = F.array_distinct(F.filter(pairs, lambda pair: pair["person_id"] != "0"))
-    return adverts.withColumn("contact_cell", car_cells.stated_cells(F.col("seller_cells"))[CONTACT_LABEL]).withColumn(
-        "contacts", F.when(F.array_size(names) == F.array_size(ids), people)
-    )
+    yield {"contacts": F.when(F.array_size("names") == F.array_size("ids"), people)}
 
 
 def per_fetch(adverts: DataFrame, *columns: str) -> DataFrame:

@@ -39,7 +39,7 @@ def with_outcome(cars: DataFrame, premiums: DataFrame, features: Sequence[str])
     for name, rule in eligibility.soundness_rules().items():
         breach = breach.when(~rule.eqNullSafe(True), name)
     judged = cars.join(lookup(eligibility.frequent_models(cars)), "model", "left").withColumns(
-        {"outcome": breach.when(~F.col("has_sold"), "never_sold"), "stored": F.struct(*cars.columns)}
+        {"outcome": breach.when(~F.col("has_sold"), "never_sold"), "stored": F.struct(*cleaning.FILLED_COLUMNS)}
     )
 
     valued = cleaning.with_value(judged.where(F.isnull("outcome")), premiums)
@@ -50,8 +50,9 @@ def with_outcome(cars: DataFrame, premiums: DataFrame, features: Sequence[str])
         .when(F.greatest(*map(F.isnull, features)), "incomplete")
         .otherwise(KEPT)
     )
-    ineligible = judged.where(F.isnotnull("outcome")).select("stored.*", "outcome")
-    return ineligible.unionByName(filled.select("stored.*", outcome.alias("outcome")))
+    as_stored = [f"stored.{name}" if name in cleaning.FILLED_COLUMNS else name for name in cars.columns]
+    ineligible = judged.where(F.isnotnull("outcome")).select(*cars.columns, "outcome")
+    return ineligible.unionByName(filled.select(*as_stored, outcome.alias("outcome")))
 
 
 def count_outcomes(outcomes: DataFrame) -> DataFrame:

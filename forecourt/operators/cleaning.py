@@ -9,6 +9,7 @@ from forecourt.functions.text import first_word
 from forecourt.operators import valuation
 from forecourt.operators.eligibility import select_eligible
 from forecourt.operators.joins import lookup
+from forecourt.operators.steps import Columns, column_step
 from forecourt.sources.schemas import CAR_NUMBERS
 
 # The columns that are filled with a mean, by the column that groups similar cars.
@@ -17,6 +18,9 @@ MEAN_FILLS = {"brand": ("power", "depreciation"), "type_of_veh": ("curb_weight",
 DEFAULT_OWNERS = 1.0
 DEFAULT_FUEL, DIESEL = "Petrol", "Diesel"
 
+# Every stored column that some step fills.
+FILLED_COLUMNS = ("power", "depreciation", "curb_weight", "no_of_owners", "fuel_type", "coe", "road_tax", "dereg_value", "mileage")
+
 CLEANED_COLUMNS = (
     "list_id",
     "model",
@@ -51,18 +55,17 @@ def fill_group_means(cars: DataFrame) -> DataFrame:
     for key, names in MEAN_FILLS.items():
         of_group = means.where(F.isnotnull(key)).select(key, *(f"mean_{name}" for name in names))
         filled = filled.join(of_group, key, "left").withColumns({name: F.coalesce(name, f"mean_{name}") for name in names})
-    return filled.select(cars.columns)
+    return filled.selectExpr(*cars.columns)
 
 
-def fill_defaults(cars: DataFrame) -> DataFrame:
+@column_step
+def fill_defaults() -> Columns:
     """Assume one owner and petrol where the advert is silent, and drop a diesel's emission class."""
     fuel = F.coalesce("fuel_type", F.lit(DEFAULT_FUEL))
-    return cars.withColumns(
-        {
-            "no_of_owners": F.coalesce("no_of_owners", F.lit(DEFAULT_OWNERS)),
-            "fuel_type": F.when(first_word(fuel) == DIESEL, DIESEL).otherwise(fuel),
-        }
-    )
+    yield {
+        "no_of_owners": F.coalesce("no_of_owners", F.lit(DEFAULT_OWNERS)),
+        "fuel_type": F.when(first_word(fuel) == DIESEL, DIESEL).otherwise(fuel),
+    }
 
 
 def with_value(eligible: DataFrame, premiums: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def with_value(eligible: DataFrame, premiums: DataFrame) -> DataFrame:
 
 def clean(cars: DataFrame, premiums: DataFrame) -> DataFrame:
     """The eligible cars with their gaps filled and a positive ``value``."""
-    return with_value(select_eligible(cars), premiums).select(*CLEANED_COLUMNS).where(F.col("value") > 0)
+    return with_value(select_eligible(cars), premiums).selectExpr(*CLEANED_COLUMNS).where(F.col("value") > 0)
 
 
 def fill_mileage(cleaned: DataFrame, fitted_on: DataFrame | None = None) -> DataFrame:

@@ -16,11 +16,13 @@ def _pair_statistics(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataF
     A few aggregates grouped by pair compile to a tight loop, where hundreds of aggregates side by
     side would not compile at all. Only one row per pair leaves a task.
     """
-    values = F.expr(f"array({', '.join(f'struct(double(`{y}`) AS y, double(`{x}`) AS x)' for y, x in pairs)})")
+    columns = sorted({name for pair in pairs for name in pair})
+    values = F.array(*(F.col(name).cast("double") for name in columns))
+    places = F.expr(f"array({', '.join(f'array({columns.index(y)}, {columns.index(x)})' for y, x in pairs)})")
     moments = (
-        spread(rows)
-        .select(F.posexplode(values).alias("pair_no", "pair"))
-        .select("pair_no", "pair.*")
+        spread(rows.select(values.alias("values")))
+        .select("values", F.posexplode(places).alias("pair_no", "places"))
+        .selectExpr("pair_no", "values[places[0]] AS y", "values[places[1]] AS x")
         .where(F.isnotnull("x") & F.isnotnull("y"))
         .groupBy("pair_no")
         .agg(

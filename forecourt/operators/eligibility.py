@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +50,7 @@ def soundness_rules() -> dict[str, Column]:
     }
 
 
+@cache
 def is_sound() -> Column:
     """Whether a row meets all :func:`soundness_rules`."""
     return reduce(and_, soundness_rules().values())
@@ -75,4 +76,4 @@ def priceable_models(cars: DataFrame) -> DataFrame:
 
 def select_eligible(cars: DataFrame) -> DataFrame:
     """The sound rows, sold or not, of the priceable models."""
-    return cars.where(is_sound()).join(lookup(priceable_models(cars)), "model", "left_semi").select(cars.columns)
+    return cars.where(is_sound()).join(lookup(priceable_models(cars)), "model", "left_semi").selectExpr(*cars.columns)

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import markup
-from forecourt.functions.text import token
 from forecourt.operators.joins import first_per_key
+from forecourt.operators.steps import Columns, column_step
 from forecourt.runtime import spread
 from forecourt.sources.schemas import AVAILABLE_INDEX, SOLD_INDEX
 
 BASE_URL = "https://cars.example.com/used_cars/"
 
-# An advert link reads info.php?ID=<list_id>&DL=<dealer_id>; the ids are these tokens of it.
-ADVERT_LINK_PREFIX = "info.php?ID"
-LINK_SEPARATOR = r"[^a-zA-Z0-9\s]"
-LIST_ID_TOKEN, DEALER_ID_TOKEN = 3, 5
+# An advert link reads info.php?ID=<list_id>&DL=<dealer_id>. Cut at every character that is no letter,
+# digit or space, its fourth and sixth pieces are the two ids.
+_PIECE, _CUT = r"[a-zA-Z0-9\s]*", r"[^a-zA-Z0-9\s]"
+ADVERT_LINK = rf"\Ainfo\.php\?ID{_PIECE}{_CUT}({_PIECE}){_CUT}{_PIECE}{_CUT}({_PIECE})"
 
 LINK_ORDER = ("fetched_at", "fetch_id", "link_no")
 
 
-def _is_advert_link(href: Column) -> Column:
-    return href.startswith(ADVERT_LINK_PREFIX) & F.isnotnull(token(href, LINK_SEPARATOR, DEALER_ID_TOKEN))
+@column_step
+def _with_hrefs() -> Columns:
+    bold = markup.elements(markup.live_markup(F.col("html")), "strong")
+    hrefs = F.transform(bold, lambda inner: markup.first_tag_attribute(inner, "a", "href"))
+    yield {"hrefs": F.filter(hrefs, lambda href: href.rlike(ADVERT_LINK))}
 
 
 def advert_links(
@@ -33,12 +36,9 @@ def advert_links(
     The index sets each advert's link in bold, so only the first link of a ``strong`` element counts.
     A page delivered twice is dropped after extraction, when it has shrunk to its links.
     """
-    bold = markup.elements(markup.live_markup(F.col("html")), "strong")
-    hrefs = F.filter(F.transform(bold, lambda inner: markup.first_tag_attribute(inner, "a", "href")), _is_advert_link)
-    list_query = F.col("list_query")
     return (
-        spread(pages.where(F.col("kind").isin(*kinds)))
-        .select("fetch_id", "kind", "fetched_at", hrefs.alias("hrefs"))
+        _with_hrefs(spread(pages.where(F.col("kind").isin(*kinds))))
+        .select("fetch_id", "kind", "fetched_at", "hrefs")
         .distinct()
         .select("*", F.posexplode("hrefs").alias("link_no", "list_query"))
         .select(
@@ -47,9 +47,9 @@ def advert_links(
             "kind",
             "fetched_at",
             "list_query",
-            token(list_query, LINK_SEPARATOR, LIST_ID_TOKEN).alias("list_id"),
-            token(list_query, LINK_SEPARATOR, DEALER_ID_TOKEN).alias("dealer_id"),
-            F.concat(F.lit(base_url), list_query).alias("query_url"),
+            F.regexp_extract("list_query", ADVERT_LINK, 1).alias("list_id"),
+            F.regexp_extract("list_query", ADVERT_LINK, 2).alias("dealer_id"),
+            F.concat(F.lit(base_url), "list_query").alias("query_url"),
         )
     )
 

@@ -18,6 +18,7 @@ from forecourt.functions.tariffs import COE_MONTHS, COE_YEARS, SHORT_RENEWAL_YEA
 from forecourt.functions.text import decimal_number, form_field, whole_number
 from forecourt.operators import catalog
 from forecourt.operators.joins import lookup, with_membership
+from forecourt.operators.steps import Columns, column_step
 from forecourt.operators.valuation import with_premium
 from forecourt.sources.schemas import ADVERT_OPTIONS
 
@@ -44,9 +45,13 @@ def _any_null(columns: Iterable[str | Column]) -> Column:
     return reduce(or_, map(F.isnull, columns))
 
 
-def _distinct_forms(requests: DataFrame) -> DataFrame:
-    texts = [name for name, data_type in requests.dtypes if data_type == "string"]
-    return requests.withColumns({name: form_field(F.col(name)) for name in texts}).distinct()
+@column_step
+def _trim_fields(names: tuple[str, ...]) -> Columns:
+    yield {name: form_field(F.col(name)) for name in names}
+
+
+def _trimmed(requests: DataFrame) -> DataFrame:
+    return _trim_fields(requests, tuple(name for name, data_type in requests.dtypes if data_type == "string"))
 
 
 def _has_bad_renewal() -> Column:
@@ -65,32 +70,42 @@ def reject(requests: DataFrame, condition: Column, reason: str) -> DataFrame:
 
 def answer(requests: DataFrame, *columns: str) -> DataFrame:
     """``request_id``, ``reject_reason`` and the given columns, which are null for a rejected request."""
-    accepted = is_accepted()
-    return requests.select("request_id", "reject_reason", *(F.when(accepted, F.col(name)).alias(name) for name in columns))
+    masked = (f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in columns)
+    return requests.selectExpr("request_id", "reject_reason", *masked)
 
 
 def check_quote_forms(requests: DataFrame, models: DataFrame) -> DataFrame:
     """One row per pricing request, with ``requested_at`` and its ``TYPED_FIELDS``.
 
     ``models`` is a lookup of the priceable models. ``reg_month`` counts from 0, as in the form's menu.
+    Copies are dropped once they are typed, and so much smaller.
     """
-    typed = {
+    typed = _type_quote_fields(_trimmed(requests)).select("request_id", "reject_reason", "requested_at", *TYPED_FIELDS)
+    checked = reject(with_membership(typed.distinct(), models, "on_menu"), ~F.col("on_menu"), "unknown_model")
+    return answer(checked, "requested_at", *TYPED_FIELDS)
+
+
+@column_step
+def _type_quote_fields() -> Columns:
+    yield {
+        "lacks_field": _any_null(REQUIRED_FIELDS),
+        "states_price": F.isnotnull("price"),
+        "bad_renewal": _has_bad_renewal(),
+    }
+    yield {
         **{name: whole_number(F.col(name)).cast("int") for name in ("reg_month", "reg_year", "coe_extend")},
         **{name: whole_number(F.col(name)) for name in (*WHOLE_FIELDS, "price")},
         **{name: decimal_number(F.col(name)) for name in DECIMAL_FIELDS},
         **{name: F.col(name).eqNullSafe("1").cast("int") for name in ADVERT_OPTIONS},
     }
-    bad_price = F.isnotnull("price") & F.isnull(typed["price"])
-    good_date = typed["reg_month"].between(0, 11) & typed["reg_year"].between(FIRST_YEAR, LAST_YEAR)
-    reason = (
-        F.when(_any_null(REQUIRED_FIELDS), "missing_field")
-        .when(_any_null(typed[name] for name in (*WHOLE_FIELDS, *DECIMAL_FIELDS)) | bad_price, "bad_number")
+    bad_price = F.col("states_price") & F.isnull("price")
+    good_date = F.col("reg_month").between(0, 11) & F.col("reg_year").between(FIRST_YEAR, LAST_YEAR)
+    yield {
+        "reject_reason": F.when(F.col("lacks_field"), "missing_field")
+        .when(_any_null([*WHOLE_FIELDS, *DECIMAL_FIELDS]) | bad_price, "bad_number")
         .when(~good_date.eqNullSafe(True), "bad_date")
-        .when(_has_bad_renewal(), "bad_renewal")
-        .when(~F.col("on_menu"), "unknown_model")
-    )
-    forms = with_membership(_distinct_forms(requests), models, "on_menu")
-    return answer(forms.withColumns({**typed, "reject_reason": reason}), "requested_at", *TYPED_FIELDS)
+        .when(F.col("bad_renewal"), "bad_renewal")
+    }
 
 
 def rejected_forms(requests: DataFrame, checked: DataFrame) -> DataFrame:
@@ -98,8 +113,9 @@ def rejected_forms(requests: DataFrame, checked: DataFrame) -> DataFrame:
     return requests.distinct().join(checked.where(~is_accepted()).select("request_id", "reject_reason"), "request_id")
 
 
-def with_derived_fields(checked: DataFrame, day_count_years: bool = False) -> DataFrame:
-    """Add the ``DERIVED_FIELDS`` as of the month of each request, never of the clock.
+@column_step
+def with_derived_fields(day_count_years: bool = False) -> Columns:
+    """Add the ``DERIVED_FIELDS`` of checked requests as of the month of each, never of the clock.
 
     ``day_count_years`` ends a certificate after years of 365.25 days instead of calendar years,
     which is a month early for many cars, for comparison with figures made that way.
@@ -114,23 +130,17 @@ def with_derived_fields(checked: DataFrame, day_count_years: bool = False) -> Da
         expiry = F.add_months(registered, years * 12)
     term = F.coalesce(F.col("coe_extend") * 12, F.lit(COE_MONTHS))
     refund = F.col("coe_rebate") + F.col("parf_rebate")
-    return (
-        checked.withColumns(
-            {
-                "veh_age_mths": calendar_months(asked, registered),
-                "month_to_coe_expiry": calendar_months(expiry, asked),
-                "has_renewed_coe": renewed.cast("int"),
-                "arf": tariffs.arf_from_omv(F.col("omv")),
-            }
-        )
-        .withColumns(
-            {
-                "coe_rebate": tariffs.coe_rebate(F.col("coe"), F.col("month_to_coe_expiry"), term),
-                "parf_rebate": tariffs.parf_rebate(F.col("arf"), F.floor(F.col("veh_age_mths") / 12), renewed),
-            }
-        )
-        .withColumns({"dereg_value": refund, "dereg_dollars": tariffs.whole_dollars(refund)})
-    )
+    yield {
+        "veh_age_mths": calendar_months(asked, registered),
+        "month_to_coe_expiry": calendar_months(expiry, asked),
+        "has_renewed_coe": renewed.cast("int"),
+        "arf": tariffs.arf_from_omv(F.col("omv")),
+    }
+    yield {
+        "coe_rebate": tariffs.coe_rebate(F.col("coe"), F.col("month_to_coe_expiry"), term),
+        "parf_rebate": tariffs.parf_rebate(F.col("arf"), F.floor(F.col("veh_age_mths") / 12), renewed),
+    }
+    yield {"dereg_value": refund, "dereg_dollars": tariffs.whole_dollars(refund)}
 
 
 def with_asked_value(requests: DataFrame) -> DataFrame:
@@ -166,7 +176,8 @@ def check_autofill_forms(requests: DataFrame, cars: DataFrame, premiums: DataFra
     bought = F.nvl2("coe_extend", F.add_months(registered, COE_MONTHS), registered)
     paid = tariffs.premium_paid(F.col("premium"), F.col("coe_extend") == str(SHORT_RENEWAL_YEARS))
     return (
-        _distinct_forms(requests)
+        _trimmed(requests)
+        .distinct()
         .join(lookup(menu), catalog.ENTRY, "left")
         .withColumn("registered", named_month_date(F.concat_ws("-", F.lit("1"), "reg_month", "reg_year")))
         .withColumns({"reject_reason": reason, "coe_my_cat": tariffs.premium_key(bought, F.col("est_engine_cap"))})

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import tariffs
+from forecourt.functions.arrays import bind
 from forecourt.functions.dates import calendar_months, calendar_years, month_start
 from forecourt.functions.tariffs import COE_MONTHS, SHORT_RENEWAL_YEARS, RoadTaxSchedule
+from forecourt.operators.steps import Columns, column_step
 from forecourt.sources.schemas import COE_CATEGORIES
 
 # How a title announces a renewed certificate.
@@ -16,7 +18,7 @@ RENEWAL_NOTES = {"has_5yr_coe": "New 5-yr COE", "has_10yr_coe": "New 10-yr COE",
 # The category flags that later steps read. They exist whether or not any advert has the label.
 CATEGORY_FLAGS = ("is_coe_car", "is_low_mileage_car", "is_premium_ad_car", "is_direct_owner_sale", "is_consignment_car")
 
-_STATED_EXPIRY = rf"(?s)\A(?>.*?{RENEWAL_NOTES['has_coe_date']} )([0-9]+/[0-9]+)"
+_STATED_EXPIRY = f"{RENEWAL_NOTES['has_coe_date']} ([0-9]+/[0-9]+)?"
 
 
 def long_premiums(wide: DataFrame) -> DataFrame:
@@ -27,18 +29,23 @@ def long_premiums(wide: DataFrame) -> DataFrame:
     )
 
 
-def with_category_flags(cars: DataFrame) -> DataFrame:
+@column_step
+def with_category_flags() -> Columns:
     """Add ``flags``, the sorted flag names of all the row's labels, and the 0/1 ``CATEGORY_FLAGS``."""
-    labels = F.array_remove(F.split(F.lower(F.coalesce("category", F.lit(""))), ", "), "")
-    # Prefixing through a joined string avoids a lambda, which would take the step out of generated code.
-    prefixed = F.concat_ws(", is_", F.lit(""), labels)
-    names = F.array_remove(F.split(F.regexp_replace(prefixed, "(?<!,) ", "_"), ", "), "")
-    return cars.withColumn("flags", F.sort_array(F.array_distinct(names))).withColumns(
-        {flag: F.array_contains("flags", flag).cast("int") for flag in CATEGORY_FLAGS}
-    )
 
+    def standard_flags(labels: Column) -> Column:
+        return F.struct(*(F.contains(labels, F.lit(f"X{flag}X")).cast("int").alias(flag) for flag in CATEGORY_FLAGS))
+
+    # Lower-cased text holds no capital, so one can fence the labels in. A flag is then a substring test.
+    padded = F.lower(F.concat(F.lit(", "), F.coalesce("category", F.lit("")), F.lit(", ")))
+    fenced = F.replace(F.replace(padded, F.lit(", "), F.lit("Xis_")), F.lit(" "), F.lit("_"))
+    names = F.array_except(F.split(fenced, "X"), F.lit(["", "is_"]))
+    yield {"flags": F.sort_array(names), "standard_flags": bind(fenced, standard_flags)}
+    yield {flag: F.col("standard_flags")[flag] for flag in CATEGORY_FLAGS}
 
-def with_coe_terms(cars: DataFrame) -> DataFrame:
+
+@column_step
+def with_coe_terms() -> Columns:
     """Add the car's age, its renewal flags, when its certificate expires, and its premium's key.
 
     A new certificate is bought in the month of the advert, an earlier renewal was bought when the
@@ -54,19 +61,15 @@ def with_coe_terms(cars: DataFrame) -> DataFrame:
         .otherwise(turned_ten)
     )
     bought = F.when(new_short | new_full, posted).when(renewed_earlier, turned_ten).otherwise(registered)
-    return (
-        cars.withColumns({flag: title.contains(note) for flag, note in RENEWAL_NOTES.items()})
-        .withColumns(
-            {
-                "veh_age": calendar_years(posted, registered),
-                "veh_age_mths": calendar_months(posted, registered),
-                "has_renewed_coe": new_short | new_full | renewed_earlier,
-                "coe_expiry_date": expiry,
-                "coe_my_cat": tariffs.premium_key(bought, F.col("engine_cap")),
-            }
-        )
-        .withColumn("month_to_coe_expiry", calendar_months(F.col("coe_expiry_date"), posted))
-    )
+    yield {flag: title.contains(note) for flag, note in RENEWAL_NOTES.items()}
+    yield {
+        "veh_age": calendar_years(posted, registered),
+        "veh_age_mths": calendar_months(posted, registered),
+        "has_renewed_coe": new_short | new_full | renewed_earlier,
+        "coe_expiry_date": expiry,
+        "coe_my_cat": tariffs.premium_key(bought, F.col("engine_cap")),
+    }
+    yield {"month_to_coe_expiry": calendar_months(F.col("coe_expiry_date"), posted)}
 
 
 def with_premium(rows: DataFrame, premiums: DataFrame) -> DataFrame:
@@ -86,21 +89,22 @@ def fill_coe(cars: DataFrame, premiums: DataFrame, halve_all: bool = False) -> D
     return with_premium(cars, premiums).withColumn("coe", F.coalesce("coe", paid)).drop("premium")
 
 
-def fill_road_tax(cars: DataFrame, schedule: RoadTaxSchedule = RoadTaxSchedule()) -> DataFrame:
+@column_step
+def fill_road_tax(schedule: RoadTaxSchedule = RoadTaxSchedule()) -> Columns:
     """Fill a missing ``road_tax`` from the engine size and the age at posting."""
     age = calendar_years(F.col("date_posted"), F.col("reg_date"))
-    return cars.withColumn("road_tax", F.coalesce("road_tax", tariffs.road_tax(F.col("engine_cap"), age, schedule)))
+    yield {"road_tax": F.coalesce("road_tax", tariffs.road_tax(F.col("engine_cap"), age, schedule))}
 
 
-def fill_dereg_value(cars: DataFrame) -> DataFrame:
+@column_step
+def fill_dereg_value() -> Columns:
     """Add both rebates, and fill a missing ``dereg_value`` with their sum.
 
     Needs :func:`with_category_flags` and :func:`with_coe_terms`.
     """
     term = F.when(F.col("has_5yr_coe"), 12 * SHORT_RENEWAL_YEARS).otherwise(COE_MONTHS)
-    return cars.withColumns(
-        {
-            "coe_rebate": tariffs.coe_rebate(F.col("coe"), F.col("month_to_coe_expiry"), term),
-            "parf_rebate": tariffs.parf_rebate(F.col("arf"), F.col("veh_age"), F.col("is_coe_car") == 1),
-        }
-    ).withColumn("dereg_value", F.coalesce("dereg_value", F.col("coe_rebate") + F.col("parf_rebate")))
+    yield {
+        "coe_rebate": tariffs.coe_rebate(F.col("coe"), F.col("month_to_coe_expiry"), term),
+        "parf_rebate": tariffs.parf_rebate(F.col("arf"), F.col("veh_age"), F.col("is_coe_car") == 1),
+    }
+    yield {"dereg_value": F.coalesce("dereg_value", F.col("coe_rebate") + F.col("parf_rebate"))}

@@ -9,7 +9,7 @@ from forecourt.operators import cleaning, correlation, dealers, distributions, m
 from forecourt.operators.joins import lookup
 from forecourt.operators.quantiles import value_counts
 from forecourt.plans.inputs import Inputs
-from forecourt.runtime import checkpoint
+from forecourt.runtime import materialize
 from forecourt.sources.schemas import CAR_NUMBERS
 
 _DERIVED_NUMBERS = ("coe_rebate", "month_to_coe_expiry", "parf_rebate", "value", "veh_age", "veh_age_mths")
@@ -20,7 +20,7 @@ _BOX = ["chart", "group_name"]
 
 def _measure_counts(inputs: Inputs) -> DataFrame:
     """OMV and value with their logarithms, and the days to sell."""
-    cars = checkpoint(inputs.cleaned.select("list_id", "availability", "omv", "value", "days_to_sell"))
+    cars = materialize(inputs.cleaned.select("list_id", "availability", "omv", "value", "days_to_sell"))
     money = ["omv", F.log("omv").alias("ln_omv"), "value", F.log10("value").alias("log10_value")]
     days = [F.col("days_to_sell").cast("double").alias("days_to_sell")]
     values = cars.unpivot([], money, "measure", "x").unionByName(inputs.sales_of(cars).unpivot([], days, "measure", "x"))
@@ -35,8 +35,8 @@ def _box_counts(inputs: Inputs) -> DataFrame:
         )
         return rows.select(F.inline(F.array(*structs)))
 
-    cars = checkpoint(inputs.cleaned.select("list_id", "availability", "brand", "no_of_owners", "omv", "value", "days_to_sell"))
-    sales = checkpoint(inputs.sales_of(cars).select("company", "days_to_sell"))
+    cars = materialize(inputs.cleaned.select("list_id", "availability", "brand", "no_of_owners", "omv", "value", "days_to_sell"))
+    sales = materialize(inputs.sales_of(cars).select("company", "days_to_sell"))
     ranked_sales = sales.join(lookup(dealers.company_speed(sales)), "company", "left_semi")
     prices = points(
         cars,
@@ -50,7 +50,7 @@ def _box_counts(inputs: Inputs) -> DataFrame:
 
 
 def _variables(inputs: Inputs) -> DataFrame:
-    return cleaning.fill_mileage(checkpoint(inputs.cleaned.select(*VARIABLES, "is_low_mileage_car")))
+    return cleaning.fill_mileage(materialize(inputs.cleaned.select(*VARIABLES, "is_low_mileage_car")))
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.models.datasets import VALUE_NUMERICS
 from forecourt.operators import audit, cleaning, eligibility, valuation
 from forecourt.plans.inputs import Inputs
-from forecourt.runtime import checkpoint
+from forecourt.runtime import materialize
 from forecourt.sources.csv_tables import read_premiums_csv
 from forecourt.sources.tables import read_table
 from forecourt.sources.versions import publish_table
@@ -111,5 +111,5 @@ def dereg_value_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned cars' mileage, estimated from age and the low-mileage label where it is missing."""
     predictors = ("veh_age_mths", "is_low_mileage_car")
-    cars = checkpoint(Inputs(spark, data_dir).cleaned.select("list_id", *predictors, "mileage"))
+    cars = materialize(Inputs(spark, data_dir).cleaned.select("list_id", *predictors, "mileage"))
     return _fill_report(cleaning.fill_mileage(_noting_gaps(cars, "mileage")), "mileage", *predictors)

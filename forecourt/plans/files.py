@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import index_pages, ingest, masters
-from forecourt.runtime import checkpoint, in_parallel, spread
+from forecourt.runtime import in_parallel, materialize, spread
 from forecourt.sources import car_dumps, listing_files, master_files, schemas
 from forecourt.sources.csv_tables import read_csv, write_csv
 from forecourt.sources.documents import malformed_files, read_documents
@@ -76,7 +76,7 @@ def bulk_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     with its dealer's id and company.
     """
     parsed = _parsed_listing_files(spark, data_dir).where(F.col("kind") == listing_files.MASTER)
-    intake = checkpoint(ingest.bulk_intake(listing_files.listing_entries(parsed), read_table(spark, data_dir, "raw_pages")))
+    intake = materialize(ingest.bulk_intake(listing_files.listing_entries(parsed), read_table(spark, data_dir, "raw_pages")))
     pageless = intake.where(~F.col("car_added")).select(*schemas.LISTING_COLUMNS)
     with publishing(spark, out_dir) as path:
         writes = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.models import datasets, splits
 from forecourt.models.datasets import Dataset
 from forecourt.operators import cleaning, dealers, valuation
-from forecourt.runtime import checkpoint
+from forecourt.runtime import materialize
 from forecourt.sources.tables import read_table
 
 _TASKS = {"omv": datasets.OMV, "value": datasets.VALUE, "sale": datasets.SALE}
@@ -52,7 +52,7 @@ class Inputs:
     def modelling_cars(self) -> DataFrame:
         """The cleaned cars' columns that any model uses, with mileage filled."""
         numeric = self.cleaned.withColumn("has_renewed_coe", F.col("has_renewed_coe").cast("int"))
-        return cleaning.fill_mileage(checkpoint(numeric.select(_MODELLING_COLUMNS)))
+        return cleaning.fill_mileage(materialize(numeric.select(_MODELLING_COLUMNS)))
 
     def sales_of(self, cars: DataFrame) -> DataFrame:
         """The sold ones of some cleaned cars, with their companies and the quick-sale label."""
@@ -63,11 +63,11 @@ class Inputs:
         if model_name not in self._datasets:
             rows = self.modelling_cars
             if model_name == "sale":
-                rows = dealers.with_top_dealer(checkpoint(self.sales_of(rows)))
+                rows = dealers.with_top_dealer(materialize(self.sales_of(rows)))
             self._datasets[model_name] = datasets.prepare(rows, _TASKS[model_name])
         return self._datasets[model_name]
 
     def split_sales(self, seed: int = splits.SEED) -> Dataset:
         """The sale model's rows with their stratified ``split`` and ``fold``."""
         sales = self.dataset("sale")
-        return sales.with_rows(checkpoint(splits.with_stratified_folds(sales.rows, seed)))
+        return sales.with_rows(materialize(splits.with_stratified_folds(sales.rows, seed)))

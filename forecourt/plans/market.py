@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import catalog, dealers, market, requests
 from forecourt.operators.quantiles import RANK_ERROR
 from forecourt.plans.inputs import Inputs
-from forecourt.runtime import checkpoint
+from forecourt.runtime import checkpoint, materialize
 from forecourt.sources.menu_file import write_menu
 from forecourt.sources.tables import read_table
 from forecourt.sources.versions import publishing
@@ -86,7 +86,7 @@ def sold_with_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold cleaned cars with their company, its top-dealer flag, and whether they sold quickly."""
     inputs = Inputs(spark, data_dir)
     columns = ("list_id", "dealer_id", "company", "model", "price", "value", "days_to_sell")
-    sales = checkpoint(inputs.sales_of(inputs.cleaned).select(*columns, "quick_sale"))
+    sales = materialize(inputs.sales_of(inputs.cleaned).select(*columns, "quick_sale"))
     return dealers.with_top_dealer(sales).select(*columns, "is_top_dealer", "quick_sale")
 
 

@@ -14,7 +14,7 @@ from forecourt.models.moments import cross_products
 from forecourt.models.splits import hashed_fold, holdout_side, is_training
 from forecourt.models.trees import DEFAULT_PRESET, PRESETS, TreeSettings, fit_trees
 from forecourt.plans.inputs import Inputs
-from forecourt.runtime import checkpoint, local_table
+from forecourt.runtime import local_table, materialize
 from forecourt.sources.versions import publish_json, publish_table
 
 
@@ -48,7 +48,7 @@ def interval_coverage(
 ) -> DataFrame:
     """Whether each car's true value lies in the range it would be quoted. Writes each side's ``coverage``."""
     data = Inputs(spark, data_dir).dataset("value")
-    predicted = data.with_rows(checkpoint(_held_out_fit(data, PRESETS[preset]["value"])))
+    predicted = data.with_rows(materialize(_held_out_fit(data, PRESETS[preset]["value"])))
     training = predicted.where(is_training())
     variance = intervals.residual_variance(training.rows, data.target, data.layout.width)
     ranges = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import audit, index_pages, ingest, sold_status
 from forecourt.operators.joins import lookup, rows_missing_from, with_membership
-from forecourt.runtime import checkpoint, in_parallel
+from forecourt.runtime import in_parallel, materialize
 from forecourt.sources.tables import UPSERT_KEYS, Store, check_schema, read_table, scan_table, without_nans
 from forecourt.sources.versions import publish_once, publish_table, publish_tables
 
@@ -90,7 +90,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     store = Store.copy_of(spark, data_dir, store_dir)
     pages = read_table(spark, data_dir, "raw_pages")
-    intake = checkpoint(ingest.find_intake(pages, store.read("listings"), store.read("cars")))
+    intake = materialize(ingest.find_intake(pages, store.read("listings"), store.read("cars")))
     _append_intake(store, intake)
     return ingest.report(intake)
 

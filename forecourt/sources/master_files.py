@@ -68,7 +68,8 @@ def write_masters(records: DataFrame, path: str) -> None:
 
 def read_masters(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_masters` wrote."""
-    lines = spark.read.schema("value string, kind string, origin string").text(path)
-    return lines.select("kind", "origin", F.from_json("value", _RECORD).alias("record")).select(
-        "kind", "origin", *_record_columns(F.col("record"))
-    )
+    lines = spark.read.text(path)
+    # Empty masters have no folders from which these columns could be discovered.
+    labels = [(F.col(name) if name in lines.columns else F.lit("")).alias(name) for name in ("kind", "origin")]
+    records = lines.select(*labels, F.from_json("value", _RECORD).alias("record"))
+    return records.select("kind", "origin", *_record_columns(F.col("record")))
