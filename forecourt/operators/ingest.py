@@ -31,10 +31,16 @@ REPORT_COLUMNS = (
 )
 
 
-def new_links(links: DataFrame, listings: DataFrame) -> DataFrame:
-    """The first link of every advert that ``listings`` lacks."""
+def new_links(links: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first link of every advert that a ``stored`` table lacks."""
     first = checkpoint(index_pages.first_links(links))
-    return first.join(keys_found_in(listings, lookup(first.select("list_id"))), "list_id", "left_anti")
+    return first.join(keys_found_in(stored, lookup(first.select("list_id"))), "list_id", "left_anti")
+
+
+def unfetched_links(pages: DataFrame, cars: DataFrame) -> DataFrame:
+    """The first link of every advert on sale that has no stored car and no page in the crawl."""
+    fetched = advert_pages.advert_rows(pages).select(F.col("url").alias("query_url")).distinct()
+    return new_links(index_pages.links_on_sale(pages), cars).join(fetched, "query_url", "left_anti")
 
 
 def unstored_links(links: DataFrame, listings: DataFrame, cars: DataFrame) -> DataFrame:

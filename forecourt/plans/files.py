@@ -26,6 +26,14 @@ def _parsed_master_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_files.parse_master_files(spread(read_table(spark, data_dir, "master_files")))
 
 
+def pack_files(spark: SparkSession, source: str, table_path: str, kind: str | None = None) -> None:
+    """Append the loose files that match ``source`` to one of the tables that hold a file per row.
+
+    Listing files need a ``kind`` of master or daily, and master files one of car or seller.
+    """
+    read_documents(spark, source, kind).write.mode("append").parquet(table_path)
+
+
 def listing_json_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The entries of the JSON listing files. Malformed files go to ``quarantine`` with a reason."""
     parsed = _parsed_listing_files(spark, data_dir)

@@ -70,6 +70,21 @@ def newly_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     return sold_status.sold_candidates(index_pages.links_sold(pages), listings, cars)
 
 
+def pending_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advert pages that the crawler still has to fetch, and why.
+
+    A ``new_advert`` is on sale but has neither a stored car nor a page. A ``sold_advert`` shows in the
+    sold index but has no page since then that would date the sale.
+    """
+    pages, listings, cars = (read_table(spark, data_dir, name) for name in ("raw_pages", "listings", "cars"))
+    pending = {
+        "new_advert": ingest.unfetched_links(pages, cars),
+        "sold_advert": sold_status.find_sales(pages, listings, cars)[1],
+    }
+    labelled = (rows.select("query_url", "list_id", F.lit(reason).alias("reason")) for reason, rows in pending.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def _append_intake(store: Store, intake: DataFrame, tag: str | None = None) -> None:
     def append(table: str) -> None:
         if tag and store.has_change(table, tag):

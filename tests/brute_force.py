@@ -463,6 +463,16 @@ def marked_adverts(data_dir: str) -> list[Row]:
     return [car | {"fetch_id": winners[car["list_id"]], "n_rows": sizes[car["list_id"]]} for car in distinct(marked)]
 
 
+def pending_fetches(data_dir: str) -> list[Row]:
+    stocked = {car["list_id"] for car in stored_rows(data_dir, "cars")}
+    fetched, dated = _earliest(_adverts(data_dir), "url"), mark_sold(data_dir, stored_tables(data_dir))
+    on_sale = _earliest(_links(data_dir, "index_available"), "list_id").values()
+    new = [link for link in on_sale if link["list_id"] not in stocked and link["query_url"] not in fetched]
+    sold = [row for row in newly_sold(data_dir) if row["list_id"] not in dated]
+    rows = [row | {"reason": "new_advert"} for row in new] + [row | {"reason": "sold_advert"} for row in sold]
+    return pick(rows, "query_url", "list_id", "reason")
+
+
 def daily_refresh(data_dir: str) -> list[Row]:
     tables, by_model = stored_tables(data_dir), defaultdict(list)
     added = {row["list_id"] for row in ingest(data_dir, tables) if row["car_added"]}

@@ -106,6 +106,15 @@ def test_every_listing_file_is_one_object_of_parallel_arrays(spark, tiny_dir, tm
     assert_same_rows(links.select(*schemas.LISTING_COLUMNS), entries)
 
 
+def test_loose_files_are_packed_into_a_table_that_the_loaders_read(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text(f'price,list_id\n5,"{name}\n"\n')
+    files.pack_files(spark, f"{tmp_path}/*.csv", f"{tmp_path}/data/car_csv_files.parquet")
+    cars = rows_of(files.car_csv_load(spark, f"{tmp_path}/data"))
+    assert sorted((car["list_id"], car["price"]) for car in cars) == [("a\n", 5), ("b\n", 5)]
+    assert cars[0]["file_id"] != cars[1]["file_id"]
+
+
 @pytest.mark.parametrize(
     ("job", "reasons"),
     [
