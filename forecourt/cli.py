@@ -27,7 +27,20 @@ from forecourt.plans import (
 from forecourt.runtime import build_session
 from forecourt.sources.versions import publish_table
 
-_MODULES = (pages, files, store, cleaning, market, charts, features, training, regression, classification, quoting, streams)
+_MODULES = (
+    pages,
+    files,
+    store,
+    cleaning,
+    market,
+    charts,
+    features,
+    training,
+    regression,
+    classification,
+    quoting,
+    streams,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame | None]]:
@@ -50,7 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--save-result", metavar="DIR", help="publish the result here instead of showing its start")
+        command.add_argument(
+            "--save-result", metavar="DIR", help="publish the result here instead of showing its start"
+        )
         types = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter, (get_args(types[parameter.name]) or [types[parameter.name]])[0])

@@ -61,7 +61,8 @@ def text_of(fragment: Column) -> Column:
 
     def extract(text: Column) -> Column:
         has_markup = F.contains(text, F.lit("<")) | F.contains(text, F.lit("&"))
-        return F.when(has_markup, decode_entities(F.regexp_replace(text, f"<[A-Za-z/!?]{_TAG_REST}", ""))).otherwise(text)
+        untagged = F.regexp_replace(text, f"<[A-Za-z/!?]{_TAG_REST}", "")
+        return F.when(has_markup, decode_entities(untagged)).otherwise(text)
 
     return bind(fragment, extract)
 

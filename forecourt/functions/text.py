@@ -49,8 +49,9 @@ def decode_entities(text: Column) -> Column:
     def decode(raw: Column) -> Column:
         ampersand, escaped = F.lit("&"), F.lit("&amp;")
         decodable = F.regexp_replace(F.replace(raw, F.lit("&apos;"), F.lit("'")), _BEYOND_UNICODE, escaped)
+        decoded = F.reflect(*map(F.lit, _UNESCAPE_HTML), decodable)
         has_others = F.contains(F.replace(raw, escaped), ampersand)
-        return F.when(has_others, F.reflect(*map(F.lit, _UNESCAPE_HTML), decodable)).otherwise(F.replace(raw, escaped, ampersand))
+        return F.when(has_others, decoded).otherwise(F.replace(raw, escaped, ampersand))
 
     return bind(text, decode)
 

@@ -76,7 +76,9 @@ class Layout:
     @classmethod
     def from_json(cls, saved: dict[str, Any]) -> Layout:
         """The inverse of ``dataclasses.asdict`` and a trip through JSON."""
-        vocabularies = (Vocabulary(one["column"], one["baseline"], tuple(one["levels"])) for one in saved["vocabularies"])
+        vocabularies = (
+            Vocabulary(one["column"], one["baseline"], tuple(one["levels"])) for one in saved["vocabularies"]
+        )
         return cls(tuple(saved["numerics"]), tuple(vocabularies))
 
     @property

@@ -83,7 +83,8 @@ class IntervalStats:
     def from_table(cls, table: DataFrame, layout: Layout) -> IntervalStats:
         """Read a saved :meth:`table`, which must have been made for ``layout``."""
         name = F.when(F.col("i") == F.col("j"), F.col("feature_i")).alias("name")
-        entries = table.select("i", "j", name, "gram", "inverse").toArrow().sort_by([("i", "ascending"), ("j", "ascending")])
+        entries = table.select("i", "j", name, "gram", "inverse").toArrow()
+        entries = entries.sort_by([("i", "ascending"), ("j", "ascending")])
         shape = (layout.width, layout.width)
         if not entries:
             return cls(layout, np.zeros(shape), np.zeros(shape))

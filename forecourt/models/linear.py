@@ -100,14 +100,17 @@ class Sample:
         among, with_target, _ = self.covariances()
         slopes, current = np.zeros((len(penalties), len(among))), np.zeros(len(among))
         for row, (alpha, ratio) in enumerate(penalties):
-            slopes[row] = current = _feature_sign_search(among, with_target, alpha * ratio, alpha * (1 - ratio), current)
+            current = _feature_sign_search(among, with_target, alpha * ratio, alpha * (1 - ratio), current)
+            slopes[row] = current
         return self._with_intercepts(slopes)
 
     def _with_intercepts(self, slopes: np.ndarray) -> np.ndarray:
         return np.column_stack([slopes, self.means[-1] - slopes @ self.means[:-2]])
 
 
-def _feature_sign_search(among: np.ndarray, with_target: np.ndarray, l1: float, l2: float, start: np.ndarray) -> np.ndarray:
+def _feature_sign_search(
+    among: np.ndarray, with_target: np.ndarray, l1: float, l2: float, start: np.ndarray
+) -> np.ndarray:
     """Solve one L1-penalized problem exactly, from a nearby solution (Lee, Battle, Raina and Ng, 2006).
 
     Given the signs of the non-zero slopes the problem is a linear system. Each step either drops a

@@ -89,8 +89,12 @@ def train_release(
                 variance = residual_variance(model.predict(data.rows), data.target, data.layout.width)
                 folders.write_json(spark, f"{path}/residual_variance.json", variance)
 
-        steps = [*(partial(train, name) for name in datasets), lambda: menu.write.parquet(f"{path}/menu")]
-        if "value" in datasets:
-            steps.append(lambda: IntervalStats.fit(datasets["value"]).table(spark).write.parquet(f"{path}/interval_stats"))
-        in_parallel(spark, call, steps)
+        def write_menu() -> None:
+            menu.write.parquet(f"{path}/menu")
+
+        def write_interval_stats() -> None:
+            if "value" in datasets:
+                IntervalStats.fit(datasets["value"]).table(spark).write.parquet(f"{path}/interval_stats")
+
+        in_parallel(spark, call, [*(partial(train, name) for name in datasets), write_menu, write_interval_stats])
     return Release(spark, path), fitted

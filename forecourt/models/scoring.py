@@ -98,7 +98,7 @@ def sweep_prices(quotes: DataFrame, sale_model: TreeModel, steps: int = SWEEP_ST
 def reprice_stock(cars: DataFrame, pricer: Pricer) -> DataFrame:
     """Quote the cleaned cars on sale, and say whether each asks below, within or above its range."""
     price = F.col("price")
-    verdict = F.when(price < F.col("price_lower"), "below").when(price > F.col("price_upper"), "above").otherwise("within")
+    outside = F.when(price < F.col("price_lower"), "below").when(price > F.col("price_upper"), "above")
     stock = on_sale(cars).withColumn("dereg_dollars", whole_dollars(F.col("dereg_value")))
     return with_suggested_price(stock, pricer).select(
         "list_id",
@@ -108,5 +108,5 @@ def reprice_stock(cars: DataFrame, pricer: Pricer) -> DataFrame:
         "predicted_value",
         "suggested_price",
         *RANGE_COLUMNS,
-        verdict.alias("verdict"),
+        outside.otherwise("within").alias("verdict"),
     )

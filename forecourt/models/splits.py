@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_join
 from forecourt.operators.ordering import with_position, with_running_total
 
 SEED = 123
@@ -45,7 +45,8 @@ def with_holdout_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFra
     sided = rows.withColumn("split", holdout_side(seed))
     adverts = sided.where(is_training()).select("list_id").distinct()
     dealt = with_position(adverts, "place", [_draw(seed, "fold"), "list_id"])
-    return sided.join(lookup(dealt.select("list_id", (F.col("place") % folds).cast("int").alias("fold"))), "list_id", "left")
+    fold = (F.col("place") % folds).cast("int")
+    return salted_join(sided, dealt.select("list_id", fold.alias("fold")), "list_id", "left")
 
 
 def stratified_sides(
@@ -67,4 +68,4 @@ def stratified_sides(
 
 def with_stratified_folds(sales: DataFrame, seed: int = SEED) -> DataFrame:
     """Add each row's ``split`` and ``fold`` from :func:`stratified_sides`."""
-    return sales.join(lookup(stratified_sides(sales, seed).select("list_id", "split", "fold")), "list_id")
+    return salted_join(sales, stratified_sides(sales, seed).select("list_id", "split", "fold"), "list_id")

@@ -121,7 +121,11 @@ class TreeModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees, the settings, the feature order and the vocabularies to a new folder."""
-        described = {"layout": asdict(self.layout), "settings": asdict(self.settings), "fitted": self.ensemble is not None}
+        described = {
+            "layout": asdict(self.layout),
+            "settings": asdict(self.settings),
+            "fitted": self.ensemble is not None,
+        }
         folders.write_json(spark, f"{path}/model.json", described)
         if self.ensemble is not None:
             self.ensemble.write().session(spark).save(f"{path}/trees")
@@ -141,16 +145,15 @@ def saved_settings(spark: SparkSession, path: str) -> TreeSettings:
     return TreeSettings(**folders.read_json(spark, f"{path}/model.json")["settings"])
 
 
-def weighted_examples(data: Dataset) -> tuple[DataFrame, int]:
+def _weighted_examples(data: Dataset) -> tuple[DataFrame, int]:
     """The distinct examples with their ``label`` and ``weight``, and the number of rows they stand for.
 
     Learners draw their samples by position. Laying the examples out by content makes a fit depend
     on the data alone, and merging copies keeps a much-repeated row from filling one partition.
     """
     columns = [*data.layout.columns, "label"]
-    examples = checkpoint(
-        data.rows.withColumn("label", F.col(data.target).cast("double")).groupBy(columns).agg(F.count("*").alias("weight"))
-    )
+    labelled = data.rows.withColumn("label", F.col(data.target).cast("double"))
+    examples = checkpoint(labelled.groupBy(columns).agg(F.count("*").alias("weight")))
     distinct, n_rows = examples.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).collect()[0]
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, distinct // _MIN_TASK_ROWS), math.ceil(distinct / _MAX_TASK_ROWS))
@@ -159,7 +162,7 @@ def weighted_examples(data: Dataset) -> tuple[DataFrame, int]:
 
 def fit_trees(data: Dataset, settings: TreeSettings) -> TreeModel:
     """Fit an ensemble on all rows of ``data``."""
-    examples, n_rows = weighted_examples(data)
+    examples, n_rows = _weighted_examples(data)
     if n_rows == 0:
         return TreeModel(data.layout, settings, None)
     label = F.col("label").alias("label", metadata=_TWO_CLASSES if settings.classifies else {})

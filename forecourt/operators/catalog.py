@@ -50,9 +50,10 @@ def specification_medians(cars: DataFrame) -> DataFrame:
     values = cars.dropna(subset=ENTRY).unpivot(ENTRY, list(SPECIFICATIONS), "specification", "x")
     groups = [*ENTRY, "specification"]
     medians = quantiles.exact_quantiles(quantiles.value_counts(values, groups), groups, quantiles.MEDIAN)
-    side_by_side = medians.groupBy(ENTRY).agg(
-        *(F.max(F.when(F.col("specification") == name, F.col("median"))).alias(f"est_{name}") for name in SPECIFICATIONS)
+    estimates = (
+        F.max(F.when(F.col("specification") == name, F.col("median"))).alias(f"est_{name}") for name in SPECIFICATIONS
     )
+    side_by_side = medians.groupBy(ENTRY).agg(*estimates)
     adverts = cars.dropna(subset=ENTRY).groupBy(ENTRY).agg(F.count("*").alias("adverts"))
     return adverts.join(side_by_side, ENTRY, "left")
 

@@ -19,7 +19,17 @@ DEFAULT_OWNERS = 1.0
 DEFAULT_FUEL, DIESEL = "Petrol", "Diesel"
 
 # Every stored column that some step fills.
-FILLED_COLUMNS = ("power", "depreciation", "curb_weight", "no_of_owners", "fuel_type", "coe", "road_tax", "dereg_value", "mileage")
+FILLED_COLUMNS = (
+    "power",
+    "depreciation",
+    "curb_weight",
+    "no_of_owners",
+    "fuel_type",
+    "coe",
+    "road_tax",
+    "dereg_value",
+    "mileage",
+)
 
 CLEANED_COLUMNS = (
     "list_id",
@@ -54,7 +64,8 @@ def fill_group_means(cars: DataFrame) -> DataFrame:
     filled = cars
     for key, names in MEAN_FILLS.items():
         of_group = means.where(F.isnotnull(key)).select(key, *(f"mean_{name}" for name in names))
-        filled = filled.join(of_group, key, "left").withColumns({name: F.coalesce(name, f"mean_{name}") for name in names})
+        fills = {name: F.coalesce(name, f"mean_{name}") for name in names}
+        filled = filled.join(of_group, key, "left").withColumns(fills)
     return filled.selectExpr(*cars.columns)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.eligibility import sold
-from forecourt.operators.joins import first_per_key, lookup, with_membership
+from forecourt.operators.joins import first_per_key, lookup, salted_join, with_membership
 from forecourt.operators.ordering import with_position
 
 QUICK_SALE_DAYS = 7
@@ -34,7 +34,7 @@ def advert_companies(listings: DataFrame, dealers: DataFrame) -> DataFrame:
 
 def sales_by_company(cars: DataFrame, listings: DataFrame, dealers: DataFrame) -> DataFrame:
     """The sold cars, once per company that advertised them or once without any, with ``quick_sale``."""
-    pairs = sold(cars).join(advert_companies(listings, dealers), "list_id", "left")
+    pairs = salted_join(sold(cars), advert_companies(listings, dealers), "list_id", "left")
     return pairs.withColumn("quick_sale", _is_quick("days_to_sell"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import markup
@@ -54,6 +54,11 @@ def advert_links(
     )
 
 
+def advert_at(url: Column) -> Column:
+    """The ``list_id`` that a link to this address has."""
+    return F.regexp_extract(F.substr(url, F.lit(len(BASE_URL) + 1)), ADVERT_LINK, 1)
+
+
 def links_on_sale(pages: DataFrame) -> DataFrame:
     """The links of the index of cars on sale."""
     return advert_links(pages, (AVAILABLE_INDEX,))

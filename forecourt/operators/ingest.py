@@ -31,10 +31,14 @@ REPORT_COLUMNS = (
 )
 
 
+def _absent_from(stored: DataFrame, adverts: DataFrame) -> DataFrame:
+    adverts = checkpoint(adverts)
+    return adverts.join(keys_found_in(stored, lookup(adverts.select("list_id"))), "list_id", "left_anti")
+
+
 def new_links(links: DataFrame, stored: DataFrame) -> DataFrame:
     """The first link of every advert that a ``stored`` table lacks."""
-    first = checkpoint(index_pages.first_links(links))
-    return first.join(keys_found_in(stored, lookup(first.select("list_id"))), "list_id", "left_anti")
+    return _absent_from(stored, index_pages.first_links(links))
 
 
 def unfetched_links(pages: DataFrame, cars: DataFrame) -> DataFrame:
@@ -62,6 +66,13 @@ def wanted_urls(links: DataFrame) -> DataFrame:
     return lookup(links.where(~F.col("has_car")).select(F.col("query_url").alias("url")))
 
 
+def carless_urls(pages: DataFrame, cars: DataFrame) -> DataFrame:
+    """A lookup of the fetched addresses that a link may yet want, as their advert has no stored car."""
+    urls = advert_pages.advert_rows(pages).select("url").distinct()
+    fetched = urls.withColumn("list_id", index_pages.advert_at(F.col("url")))
+    return lookup(_absent_from(cars, fetched).select("url"))
+
+
 def match_pages(links: DataFrame, adverts: DataFrame) -> DataFrame:
     """The intake of :func:`unstored_links`, given one extracted advert per :func:`wanted_urls` address."""
     return (

@@ -12,6 +12,7 @@ from forecourt.runtime import checkpoint
 
 BROADCAST_SETTING = "spark.forecourt.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_HOT_KEYS = 10_000
 
 _FIELD_BYTES = 16
 _VARIABLE_WIDTH = (StringType, ArrayType, MapType, StructType)
@@ -36,6 +37,22 @@ def lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= limit else stored.hint("merge")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of two large tables, where ``rows`` may have hot keys and ``table`` has none.
+
+    A sketch first finds the keys with more than a partition's share of ``rows``, which should
+    therefore be cheap to read twice. Their rows stay as spread out as they came, and their few
+    partners are copied to meet them. The sketch holds at most ``MAX_HOT_KEYS``, so it is broadcast.
+    """
+    ways = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
+    frequent = checkpoint(rows.select(key).freqItems([key], 1 / ways).toDF("keys"))
+    hot = F.broadcast(frequent.select(F.explode("keys").alias(key), F.lit(ways).alias("_salt")))
+    salts = F.coalesce("_salt", F.lit(1))
+    spread_out = rows.join(hot, key, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread_out.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def with_membership(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether the row's key is among ``members``, a table of distinct keys."""
     joined = rows.join(members.withColumn(flag, F.lit(True)), members.columns, "left")

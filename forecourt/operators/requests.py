@@ -25,7 +25,16 @@ from forecourt.sources.schemas import ADVERT_OPTIONS
 WHOLE_FIELDS = ("coe", "omv")
 DECIMAL_FIELDS = ("mileage", "power", "engine_cap", "curb_weight")
 REQUIRED_FIELDS = ("model", "reg_month", "reg_year", *WHOLE_FIELDS, *DECIMAL_FIELDS)
-TYPED_FIELDS = ("model", "reg_month", "reg_year", "coe_extend", *WHOLE_FIELDS, "price", *DECIMAL_FIELDS, *ADVERT_OPTIONS)
+TYPED_FIELDS = (
+    "model",
+    "reg_month",
+    "reg_year",
+    "coe_extend",
+    *WHOLE_FIELDS,
+    "price",
+    *DECIMAL_FIELDS,
+    *ADVERT_OPTIONS,
+)
 DERIVED_FIELDS = (
     "veh_age_mths",
     "month_to_coe_expiry",

@@ -23,8 +23,8 @@ def _measure_counts(inputs: Inputs) -> DataFrame:
     cars = materialize(inputs.cleaned.select("list_id", "availability", "omv", "value", "days_to_sell"))
     money = ["omv", F.log("omv").alias("ln_omv"), "value", F.log10("value").alias("log10_value")]
     days = [F.col("days_to_sell").cast("double").alias("days_to_sell")]
-    values = cars.unpivot([], money, "measure", "x").unionByName(inputs.sales_of(cars).unpivot([], days, "measure", "x"))
-    return value_counts(values, ["measure"])
+    amounts, waits = cars.unpivot([], money, "measure", "x"), inputs.sales_of(cars).unpivot([], days, "measure", "x")
+    return value_counts(amounts.unionByName(waits), ["measure"])
 
 
 def _box_counts(inputs: Inputs) -> DataFrame:
@@ -35,7 +35,9 @@ def _box_counts(inputs: Inputs) -> DataFrame:
         )
         return rows.select(F.inline(F.array(*structs)))
 
-    cars = materialize(inputs.cleaned.select("list_id", "availability", "brand", "no_of_owners", "omv", "value", "days_to_sell"))
+    cars = materialize(
+        inputs.cleaned.select("list_id", "availability", "brand", "no_of_owners", "omv", "value", "days_to_sell")
+    )
     sales = materialize(inputs.sales_of(cars).select("company", "days_to_sell"))
     ranked_sales = sales.join(lookup(dealers.company_speed(sales)), "company", "left_semi")
     prices = points(

@@ -64,7 +64,9 @@ def category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("list_id", "flags", *valuation.CATEGORY_FLAGS)
 
 
-def coe_unpivot(spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None) -> DataFrame:
+def coe_unpivot(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Write ``coe_long``, the premiums keyed by month and category, from the stored table or a CSV file."""
     wide = read_premiums_csv(spark, csv_path) if csv_path else read_table(spark, data_dir, "coe_wide")
     return publish_table(out_dir, "coe_long", valuation.long_premiums(wide))
@@ -93,7 +95,8 @@ def coe_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_tax_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each car's road tax, computed from engine size and age where the advert has none."""
-    return _fill_report(valuation.fill_road_tax(_noting_gaps(read_table(spark, data_dir, "cars"), "road_tax")), "road_tax")
+    filled = valuation.fill_road_tax(_noting_gaps(read_table(spark, data_dir, "cars"), "road_tax"))
+    return _fill_report(filled, "road_tax")
 
 
 def dereg_value_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from forecourt.plans.inputs import Inputs
 from forecourt.sources.versions import publish_json, publish_table
 
 
-def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None, baseline: str | None = None) -> DataFrame:
+def design_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, baseline: str | None = None
+) -> DataFrame:
     """The value model's training rows: seven numbers, the position of the model's indicator, and the target.
 
     ``dataset.json`` keeps the vocabulary and the number of incomplete rows. ``baseline`` names the

@@ -58,13 +58,16 @@ def master_cars_typed(spark: SparkSession, data_dir: str, out_dir: str | None =
 def car_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the CSV dumps into a typed table, ``cars``. Records of the wrong length go to ``quarantine``."""
     records = car_dumps.dump_records(spread(read_table(spark, data_dir, "car_csv_files")))
-    return publish_tables(out_dir, cars=car_dumps.typed_cars(records), quarantine=car_dumps.misshapen_records(records))["cars"]
+    typed, misshapen = car_dumps.typed_cars(records), car_dumps.misshapen_records(records)
+    return publish_tables(out_dir, cars=typed, quarantine=misshapen)["cars"]
 
 
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export cars, dealers and salespeople as lossless CSV, and return the cars as read back."""
     with publishing(spark, out_dir) as path:
-        in_parallel(spark, lambda table: write_csv(read_table(spark, data_dir, table), f"{path}/{table}"), _EXPORTED_TABLES)
+        in_parallel(
+            spark, lambda table: write_csv(read_table(spark, data_dir, table), f"{path}/{table}"), _EXPORTED_TABLES
+        )
     return read_csv(spark, f"{path}/cars", schemas.CARS)
 
 
@@ -84,7 +87,8 @@ def bulk_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     with its dealer's id and company.
     """
     parsed = _parsed_listing_files(spark, data_dir).where(F.col("kind") == listing_files.MASTER)
-    intake = materialize(ingest.bulk_intake(listing_files.listing_entries(parsed), read_table(spark, data_dir, "raw_pages")))
+    pages = read_table(spark, data_dir, "raw_pages")
+    intake = materialize(ingest.bulk_intake(listing_files.listing_entries(parsed), pages))
     pageless = intake.where(~F.col("car_added")).select(*schemas.LISTING_COLUMNS)
     with publishing(spark, out_dir) as path:
         writes = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import catalog, dealers, market, requests
+from forecourt.operators.eligibility import sold
 from forecourt.operators.quantiles import RANK_ERROR
 from forecourt.plans.inputs import Inputs
 from forecourt.runtime import checkpoint, materialize
@@ -17,6 +18,11 @@ def _stored(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("cars", "listings", "dealers")]
 
 
+def _sales(inputs: Inputs, *columns: str) -> DataFrame:
+    cars = sold(inputs.cleaned).select("list_id", "availability", "days_to_sell", *columns)
+    return inputs.sales_of(materialize(cars))
+
+
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each model that can be priced: how many are on sale, and which dealer has sold the most."""
     overview = market.with_model_market(model_catalog(spark, data_dir), *_stored(spark, data_dir))
@@ -78,16 +84,15 @@ def listing_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dealer_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies with more than ten sales, fastest first. Top dealers average a week at most."""
-    inputs = Inputs(spark, data_dir)
-    return dealers.rank_by_speed(dealers.company_speed(inputs.sales_of(inputs.cleaned)))
+    return dealers.rank_by_speed(dealers.company_speed(_sales(Inputs(spark, data_dir))))
 
 
 def sold_with_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold cleaned cars with their company, its top-dealer flag, and whether they sold quickly."""
-    inputs = Inputs(spark, data_dir)
-    columns = ("list_id", "dealer_id", "company", "model", "price", "value", "days_to_sell")
-    sales = materialize(inputs.sales_of(inputs.cleaned).select(*columns, "quick_sale"))
-    return dealers.with_top_dealer(sales).select(*columns, "is_top_dealer", "quick_sale")
+    sales = materialize(_sales(Inputs(spark, data_dir), "model", "price", "value"))
+    return dealers.with_top_dealer(sales).select(
+        "list_id", "dealer_id", "company", "model", "price", "value", "days_to_sell", "is_top_dealer", "quick_sale"
+    )
 
 
 def top_dealer_per_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def listing_links(spark: SparkSession, data_dir: str, base_url: str = index_page
 
 def page_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each advert page is complete, expired, without dates or without a seller."""
-    return adverts.per_fetch(adverts.with_status(_adverts(spark, data_dir)), "url", "detail_tables", "has_dates", "status")
+    judged = adverts.with_status(_adverts(spark, data_dir))
+    return adverts.per_fetch(judged, "url", "detail_tables", "has_dates", "status")
 
 
 def page_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

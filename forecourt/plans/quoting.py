@@ -62,7 +62,9 @@ def autofill(spark: SparkSession, data_dir: str, model_dir: str | None = None, o
     return publish_table(out_dir, "suggestions", scoring.suggest_specifications(_checked_autofill_forms(inputs), model))
 
 
-def price_quote(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+def price_quote(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Write ``quotes``: a suggested asking price and a price range for every pricing request."""
     return _written_quotes(Inputs(spark, data_dir), model_dir, out_dir).drop("model")
 

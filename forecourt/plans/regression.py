@@ -25,15 +25,22 @@ def _held_out_fit(data: Dataset, settings: TreeSettings) -> DataFrame:
     return predicted.withColumn("residual", F.col(data.target) - F.col("predicted"))
 
 
-def omv_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str = DEFAULT_PRESET) -> DataFrame:
+def omv_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str = DEFAULT_PRESET
+) -> DataFrame:
     """Every car's OMV as a random forest predicts it from engine size, power, weight and brand."""
     data = Inputs(spark, data_dir).dataset("omv")
     publish_json(spark, out_dir, "dataset.json", data.description())
-    return _held_out_fit(data, PRESETS[preset]["omv"]).select("list_id", "brand", "split", "omv", "predicted", "residual")
+    predicted = _held_out_fit(data, PRESETS[preset]["omv"])
+    return predicted.select("list_id", "brand", "split", "omv", "predicted", "residual")
 
 
 def value_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str = DEFAULT_PRESET, log_target: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    preset: str = DEFAULT_PRESET,
+    log_target: bool = False,
 ) -> DataFrame:
     """Every car's value, or with ``log_target`` its logarithm, as boosted trees predict it."""
     data = Inputs(spark, data_dir).dataset("value")
@@ -80,13 +87,15 @@ def _tuned_coefficients(
         **dict(zip(parameters, np.atleast_1d(search.candidates[search.best]).tolist())),
         f"cv_{score}": search.best_score,
     }
-    terms = local_table(inputs.spark, "term string, coefficient double", [[*data.layout.names, "intercept"], search.fit])
+    names = [*data.layout.names, "intercept"]
+    terms = local_table(inputs.spark, "term string, coefficient double", [names, search.fit])
     return terms.withColumns({name: F.lit(number).cast("double") for name, number in chosen.items()})
 
 
 def ridge_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ridge coefficients for log value, at the best of 50 penalties by ten-fold R-squared."""
-    return _tuned_coefficients(Inputs(spark, data_dir), out_dir, linear.tune_ridge, 10, ["alpha"], "r2").drop("alpha_max")
+    tuned = _tuned_coefficients(Inputs(spark, data_dir), out_dir, linear.tune_ridge, 10, ["alpha"], "r2")
+    return tuned.drop("alpha_max")
 
 
 def lasso_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,7 +106,9 @@ def lasso_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def elastic_net_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Elastic-net coefficients for log value, at the best of 20 mixes and 100 strengths by five folds."""
-    return _tuned_coefficients(Inputs(spark, data_dir), out_dir, linear.tune_elastic_net, 5, ["alpha", "l1_ratio"], "mse")
+    return _tuned_coefficients(
+        Inputs(spark, data_dir), out_dir, linear.tune_elastic_net, 5, ["alpha", "l1_ratio"], "mse"
+    )
 
 
 def _compare(data: Dataset, ensembles: dict[str, TreeSettings], out_dir: str | None) -> DataFrame:
@@ -110,7 +121,8 @@ def omv_model_comparison(
 ) -> DataFrame:
     """Compare a forest, ridge and lasso for log OMV, by five folds and by held-out error in dollars."""
     cars = Inputs(spark, data_dir).modelling_cars.where(F.col("omv") > 0)
-    return _compare(datasets.prepare(cars, datasets.OMV_STUDY).on_log_scale(), {"forest": PRESETS[preset]["omv"]}, out_dir)
+    data = datasets.prepare(cars, datasets.OMV_STUDY).on_log_scale()
+    return _compare(data, {"forest": PRESETS[preset]["omv"]}, out_dir)
 
 
 def value_model_comparison(

@@ -13,7 +13,9 @@ from importlib import resources
 
 def names() -> list[str]:
     """The names of all statements."""
-    return sorted(file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+    return sorted(
+        file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql")
+    )
 
 
 def statement(name: str) -> str:

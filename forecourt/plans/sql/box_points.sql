@@ -5,9 +5,12 @@ WITH points AS (
     UNION ALL SELECT 'value_by_brand', brand, value FROM clean_cars
     UNION ALL SELECT 'log10_value_by_owners', trunc(no_of_owners)::BIGINT::VARCHAR, log10(value) FROM clean_cars
     UNION ALL SELECT 'power_by_model', model, power FROM power_dispersion
-    UNION ALL SELECT 'days_by_company', company, days_to_sell FROM sold_with_dealer SEMI JOIN dealer_speed USING (company)
+    UNION ALL SELECT 'days_by_company', company, days_to_sell
+    FROM sold_with_dealer SEMI JOIN dealer_speed USING (company)
 ), quartiles AS (
-    SELECT chart, group_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+    SELECT
+        chart, group_name,
+        quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
     FROM points
     GROUP BY ALL
 )

@@ -17,7 +17,9 @@ WITH outcomes AS (
     SELECT list_id, CASE WHEN filled_dereg_value IS NULL THEN 9 WHEN price - filled_dereg_value <= 0 THEN 10 END
     FROM imputed_cars
     UNION ALL
-    SELECT list_id, if(engine_cap + power + curb_weight + omv + mileage + veh_age_mths + month_to_coe_expiry IS NULL, 11, 12)
+    SELECT
+        list_id,
+        if(engine_cap + power + curb_weight + omv + mileage + veh_age_mths + month_to_coe_expiry IS NULL, 11, 12)
     FROM modelling_cars
 )
 SELECT step_no, outcome, count(list_id) AS n_rows, count(DISTINCT list_id) AS adverts

@@ -6,8 +6,11 @@ WITH axes AS (
         min(x) AS lowest,
         max(x) - min(x) AS span,
         2 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) / pow(count(*), 1 / 3) AS width,
-        least(CASE WHEN span = 0 THEN 1 WHEN width = 0 THEN floor(sqrt(count(*))) ELSE ceil(span / width) END, 50)::INTEGER
-            AS bins
+        least(50, CASE
+            WHEN span = 0 THEN 1
+            WHEN width = 0 THEN floor(sqrt(count(*)))
+            ELSE ceil(span / width)
+        END)::INTEGER AS bins
     FROM measure_values
     GROUP BY measure
 ), counts AS (

@@ -1,7 +1,10 @@
 -- The cleaned cars with their mileage filled from a line on age.
 -- uses: clean_cars
 WITH lines AS (
-    SELECT is_low_mileage_car AS flag, regr_intercept(mileage, veh_age_mths) AS a, regr_slope(mileage, veh_age_mths) AS b
+    SELECT
+        is_low_mileage_car AS flag,
+        regr_intercept(mileage, veh_age_mths) AS a,
+        regr_slope(mileage, veh_age_mths) AS b
     FROM clean_cars
     WHERE mileage IS NOT NULL
     GROUP BY ROLLUP (is_low_mileage_car)

@@ -1,7 +1,8 @@
 -- The cars on sale near each seller's asking price.
 -- uses: stored_cars
 WITH bands AS (
-    SELECT DISTINCT request_id, trim(price, ' ')::BIGINT - 5000 AS price_lower, trim(price, ' ')::BIGINT + 5000 AS price_upper
+    SELECT DISTINCT
+        request_id, trim(price, ' ')::BIGINT - 5000 AS price_lower, trim(price, ' ')::BIGINT + 5000 AS price_upper
     FROM quote_requests
     WHERE regexp_full_match(trim(price, ' '), '-?[0-9]{1,9}')
 ), prices AS (

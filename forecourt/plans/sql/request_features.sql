@@ -15,5 +15,6 @@ SELECT
     coe_rebate + parf_rebate AS dereg_value,
     trunc(round(dereg_value, 4))::BIGINT AS dereg_dollars
 FROM validate_requests
-JOIN (SELECT DISTINCT request_id, make_timestamp(epoch_us(requested_at)) AS asked FROM quote_requests) USING (request_id)
+JOIN (SELECT DISTINCT request_id, make_timestamp(epoch_us(requested_at)) AS asked FROM quote_requests)
+    USING (request_id)
 WHERE reject_reason IS NULL

@@ -8,7 +8,9 @@ WITH forms AS (
         WHEN model || reg_month || reg_year || mileage || coe || omv || power || engine_cap || curb_weight IS NULL
             THEN 'missing_field'
         WHEN NOT regexp_full_match(concat_ws(';', coe, omv, coalesce(price, '0'), ''), '(-?\d{1,9};){3}')
-            OR NOT regexp_full_match(concat_ws(';', mileage, power, engine_cap, curb_weight, ''), '(-?\d{1,9}(\.\d+)?;){4}')
+            OR NOT regexp_full_match(
+                concat_ws(';', mileage, power, engine_cap, curb_weight, ''), '(-?\d{1,9}(\.\d+)?;){4}'
+            )
             THEN 'bad_number'
         WHEN NOT regexp_full_match(concat_ws(';', reg_month, reg_year, ''), '(-?\d{1,9};){2}')
             OR try_cast(reg_month AS INTEGER) NOT BETWEEN 0 AND 11

@@ -4,7 +4,8 @@ WITH terms AS (
     SELECT
         *,
         list_sort(list_distinct([
-            'is_' || replace(lower(piece), ' ', '_') FOR piece IN string_split(coalesce(category, ''), ', ') IF piece <> ''
+            'is_' || replace(lower(piece), ' ', '_')
+            FOR piece IN string_split(coalesce(category, ''), ', ') IF piece <> ''
         ])) AS flags,
         (year(date_posted) - year(reg_date))::INTEGER AS veh_age,
         date_diff('month', date_trunc('month', reg_date), date_trunc('month', date_posted))::INTEGER AS veh_age_mths,

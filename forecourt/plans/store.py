@@ -42,7 +42,9 @@ def dedupe_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write listings, dealers and salespeople without whole-row repeats, and count them per dealer."""
     tables = {name: read_table(spark, data_dir, name) for name in ("listings", "dealers", "salespeople")}
     written = publish_tables(out_dir, **{name: rows.distinct() for name, rows in tables.items()})
-    counts = (audit.count_repeats(tables[name], written[name]).select(F.lit(name).alias("table_name"), "*") for name in tables)
+    counts = (
+        audit.count_repeats(tables[name], written[name]).select(F.lit(name).alias("table_name"), "*") for name in tables
+    )
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -14,7 +14,7 @@ from forecourt.functions.dates import day_first_date, year_first_date
 from forecourt.functions.text import all_matches, first_word, matching
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A﻿)?({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"(?:\A\ufeff)?({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def _text(field: Column) -> Column:

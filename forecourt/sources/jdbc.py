@@ -23,7 +23,9 @@ class Database:
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
-    def read(self, spark: SparkSession, table: str, predicates: Sequence[str], stored_as: str | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, table: str, predicates: Sequence[str], stored_as: str | None = None
+    ) -> DataFrame:
         """Read a table with one task per predicate; see :func:`key_ranges`."""
         rows = spark.read.jdbc(self.url, stored_as or table, predicates=list(predicates), properties=self.properties)
         return from_database_types(rows, table)

@@ -55,7 +55,11 @@ class Ledger:
 
     def record(self, batch_id: int, build: Callable[[], DataFrame]) -> DataFrame:
         """The batch's rows. They are built and written unless an earlier attempt has done so."""
-        return publish_once(self.spark, f"{self.folder}/batch={batch_id}", lambda: build().withColumn("batch_id", F.lit(batch_id).cast("long")))
+        return publish_once(
+            self.spark,
+            f"{self.folder}/batch={batch_id}",
+            lambda: build().withColumn("batch_id", F.lit(batch_id).cast("long")),
+        )
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to an id, each with its ``batch_id``."""
@@ -81,6 +85,13 @@ def latest_per_advert(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, "list_id", [-F.col("batch_id")])
 
 
+def links_touched_by(all_links: DataFrame, new_links: DataFrame, new_pages: DataFrame) -> DataFrame:
+    """Every link so far of the adverts that got a new link, or a new page at one of their addresses."""
+    fetched = lookup(new_pages.select(F.col("url").alias("query_url")).distinct())
+    touched = all_links.join(fetched, "query_url").select("list_id").union(new_links.select("list_id"))
+    return all_links.join(lookup(touched.distinct()), "list_id", "left_semi")
+
+
 @dataclass(frozen=True)
 class Baseline:
     """A store as it was when a stream first started on it."""
@@ -92,7 +103,10 @@ class Baseline:
     @classmethod
     def of(cls, store: Store, state_dir: str) -> Baseline:
         """Note the store's versions in ``state_dir``, or take up those noted before."""
-        now = {"stream_name": f"stream-{uuid.uuid4().hex}", "versions": {table: store.version(table) for table in UPSERT_KEYS}}
+        now = {
+            "stream_name": f"stream-{uuid.uuid4().hex}",
+            "versions": {table: store.version(table) for table in UPSERT_KEYS},
+        }
         return cls(store, **remember(store.spark, f"{state_dir}/baseline", now))
 
     def read(self, table: str) -> DataFrame:

@@ -48,7 +48,8 @@ class DailyCountStream:
 
         def changes() -> DataFrame:
             stacked = new_pages.unionByName(new_sightings.withColumn("adverts", F.lit(1)), allowMissingColumns=True)
-            return _sum_per_day(stacked.unionByName(self._moved_debuts(new_sightings, batch_id), allowMissingColumns=True))
+            debuts = self._moved_debuts(new_sightings, batch_id)
+            return _sum_per_day(stacked.unionByName(debuts, allowMissingColumns=True))
 
         self.changes.record(batch_id, changes)
 

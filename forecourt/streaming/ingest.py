@@ -12,7 +12,7 @@ from forecourt.operators import advert_pages, index_pages, ingest
 from forecourt.operators.joins import lookup, rows_missing_from
 from forecourt.runtime import checkpoint, in_parallel
 from forecourt.sources.tables import UPSERT_KEYS, Store
-from forecourt.streaming.batches import Baseline, Feed, Ledger, latest_per_advert
+from forecourt.streaming.batches import Baseline, Feed, Ledger, latest_per_advert, links_touched_by
 
 
 class IngestStream:
@@ -41,14 +41,19 @@ class IngestStream:
         def unstored_links() -> DataFrame:
             return ingest.unstored_links(index_pages.links_on_sale(pages), stored("listings"), stored("cars"))
 
+        def carless_adverts() -> DataFrame:
+            return advert_pages.extract_adverts(pages, ingest.carless_urls(pages, stored("cars")))
+
         recordings = [
             lambda: self.links.record(batch_id, unstored_links),
-            lambda: self.adverts.record(batch_id, lambda: advert_pages.extract_adverts(pages)),
+            lambda: self.adverts.record(batch_id, carless_adverts),
         ]
         links, adverts = in_parallel(spark, call, recordings)
         intake = self.intakes.record(batch_id, lambda: self._reconsider(links, adverts, batch_id))
         history = self.intakes.read(batch_id)
-        displaced = checkpoint(history.where(F.col("batch_id") < batch_id).join(lookup(intake.select("list_id")), "list_id", "left_semi"))
+        displaced = checkpoint(
+            history.where(F.col("batch_id") < batch_id).join(lookup(intake.select("list_id")), "list_id", "left_semi")
+        )
         in_parallel(spark, lambda table: self._update(table, intake, displaced, history, batch_id), UPSERT_KEYS)
 
     def added(self) -> DataFrame:
@@ -57,10 +62,8 @@ class IngestStream:
 
     def _reconsider(self, new_links: DataFrame, new_adverts: DataFrame, batch_id: int) -> DataFrame:
         """The intake, from all pages so far, of the adverts that got a link or a page in this batch."""
-        all_links = self.links.read(batch_id)
-        fetched = lookup(new_adverts.select(F.col("url").alias("query_url")))
-        touched = new_links.select("list_id").union(all_links.join(fetched, "query_url").select("list_id")).distinct()
-        links = checkpoint(index_pages.first_links(all_links.join(lookup(touched), "list_id", "left_semi")))
+        touched = links_touched_by(self.links.read(batch_id), new_links, new_adverts)
+        links = checkpoint(index_pages.first_links(touched))
         pages = self.adverts.read(batch_id).drop("batch_id").join(ingest.wanted_urls(links), "url", "left_semi")
         return ingest.match_pages(links, advert_pages.earliest_per_url(pages))
 
@@ -69,7 +72,9 @@ class IngestStream:
         if "list_id" not in rows.columns:
             # Adverts share dealer and salesperson rows, so one goes only when nothing vouches for it.
             stored = self.baseline.read(table)
-            sellers = history.select("list_id", "batch_id", "car_added", "dealer_id", *advert_pages.DEALER_FIELDS, "contacts")
+            sellers = history.select(
+                "list_id", "batch_id", "car_added", "dealer_id", *advert_pages.DEALER_FIELDS, "contacts"
+            )
             vouched = stored.unionByName(ingest.table_rows(latest_per_advert(sellers), table))
             rows = rows_missing_from(stored, rows)
             withdrawn = None if withdrawn.isEmpty() else rows_missing_from(vouched, withdrawn)

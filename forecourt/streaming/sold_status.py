@@ -12,7 +12,7 @@ from forecourt.operators import index_pages, sold_status
 from forecourt.operators.joins import lookup
 from forecourt.runtime import in_parallel
 from forecourt.sources.tables import Store
-from forecourt.streaming.batches import Baseline, Feed, Ledger, latest_per_advert
+from forecourt.streaming.batches import Baseline, Feed, Ledger, latest_per_advert, links_touched_by
 
 
 class SoldStatusStream:
@@ -46,7 +46,8 @@ class SoldStatusStream:
         ]
         sightings, dated = in_parallel(self.store.spark, call, recordings)
         sales = lookup(self.sales.record(batch_id, lambda: self._reconsider(sightings, dated, batch_id)))
-        self.store.upsert("cars", sold_status.mark_sold(cars, sales).where("was_updated"), tag=self.baseline.tag(batch_id))
+        changed = sold_status.mark_sold(cars, sales).where("was_updated")
+        self.store.upsert("cars", changed, tag=self.baseline.tag(batch_id))
 
     def marked(self) -> DataFrame:
         """One row per advert marked so far: the page that won, the dates now stored, and its ``n_rows``."""
@@ -57,10 +58,8 @@ class SoldStatusStream:
     def _reconsider(self, new_sightings: DataFrame, new_pages: DataFrame, batch_id: int) -> DataFrame:
         """The sales, from all pages so far, of the adverts that were sighted or fetched in this batch."""
         sightings = self.sightings.read(batch_id)
-        fetched = lookup(new_pages.select(F.col("url").alias("query_url")).distinct())
-        touched = new_sightings.select("list_id").union(sightings.join(fetched, "query_url").select("list_id")).distinct()
         candidates = (
-            sightings.join(lookup(touched), "list_id", "left_semi")
+            links_touched_by(sightings, new_sightings, new_pages)
             .groupBy("list_id", "query_url")
             .agg(F.min("first_seen_sold").alias("first_seen_sold"))
         )

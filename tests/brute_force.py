@@ -118,7 +118,8 @@ def _typed(stated: dict[str, str]) -> Row:
     for name in schemas.CAR_NUMBERS:
         cell = unbracketed[name] if name in ("power", "mileage") else stated.get(name, "")
         row[name] = _number("".join(character for character in cell if character in "0123456789."))
-    row["manufactured"] = int(stated["manufactured"]) if re.fullmatch("[0-9]{4}", stated.get("manufactured", "")) else None
+    year = stated.get("manufactured", "")
+    row["manufactured"] = int(year) if re.fullmatch("[0-9]{4}", year) else None
     return row | {name: _named_date(unbracketed[name].strip(" ")) for name in schemas.REGISTRATION_DATES}
 
 
@@ -142,12 +143,22 @@ def _read_car(page: Row, root: Element, table: Element) -> Row:
     if link:
         word = link.text.partition(" ")[0]
         model = re.sub(r"(?s)\(.*?\)", "", link.text).strip(" ")
-        row |= {"list_title": link.text, "first_word": word, "brand": {"Land": "Land Rover"}.get(word, word), "model": model}
+        row |= {
+            "list_title": link.text,
+            "first_word": word,
+            "brand": {"Land": "Land Rover"}.get(word, word),
+            "model": model,
+        }
     tags, dates = table.find("div", id="cartags"), table.find("div", id="usedcar_postdate")
     row["car_tags"] = tags and tags.text.removeprefix("Tags:").replace(" ", "")
     words = unicodedata.normalize("NFKD", dates.text).split(" ") if dates else []
     posted, updated = _named_date(_at(words, 2)), _named_date(_at(words, 9))
-    row |= {"has_dates": bool(dates), "date_posted": posted, "date_updated": updated, "date_scraped": page["fetched_at"].date()}
+    row |= {
+        "has_dates": bool(dates),
+        "date_posted": posted,
+        "date_updated": updated,
+        "date_scraped": page["fetched_at"].date(),
+    }
     row["days_to_sell"] = (updated - posted).days if posted and updated and row["availability"] == "SOLD" else None
 
     def sources(within: Element | None) -> list[str]:
@@ -207,7 +218,9 @@ def listing_links(data_dir: str) -> list[Row]:
     for page in _pages(data_dir, "index_available", "index_sold"):
         links = (bold.find("a") for bold in TreeBuilder(page["html"]).open[0].find_all("strong"))
         hrefs = (link.attributes.get("href") or "" for link in links if link)
-        split = ((href, re.split(r"[^\w\s]|_", href, flags=re.ASCII)) for href in hrefs if href.startswith("info.php?ID"))
+        split = (
+            (href, re.split(r"[^\w\s]|_", href, flags=re.ASCII)) for href in hrefs if href.startswith("info.php?ID")
+        )
         for link_no, (href, parts) in enumerate(pair for pair in split if len(pair[1]) > 5):
             listing = dict(zip(schemas.LISTING_COLUMNS, (href, parts[3], parts[5], BASE_URL + href)))
             rows += [head | {"link_no": link_no} | listing for head in pick([page], "fetch_id", "kind", "fetched_at")]
@@ -300,7 +313,12 @@ def master_json_load(data_dir: str) -> list[Row]:
         records = _json(file["content"])
         if isinstance(records, list) and all(map(_is_record, records)):
             for record_no, record in enumerate(records):
-                row = {"file_id": file["file_id"], "record_no": record_no, "kind": file["kind"], "is_null": record is None}
+                row = {
+                    "file_id": file["file_id"],
+                    "record_no": record_no,
+                    "kind": file["kind"],
+                    "is_null": record is None,
+                }
                 row["img_links"] = None if record is None else record.pop("img_links", None)
                 rows.append(row | {"cells": None if record is None else _cell_list(record)})
     return rows
@@ -311,7 +329,11 @@ def master_cars_typed(data_dir: str) -> list[Row]:
     for record in master_json_load(data_dir):
         if record["kind"] == "car":
             stated = _stated({_normalized(entry["label"]): entry["cell"] for entry in reversed(record["cells"] or [])})
-            row = {"file_id": record["file_id"], "record_no": record["record_no"], "list_title": stated.get("list_title")}
+            row = {
+                "file_id": record["file_id"],
+                "record_no": record["record_no"],
+                "list_title": stated.get("list_title"),
+            }
             row["brand"] = "Land Rover" if stated.get("brand") == "Land" else stated.get("brand")
             rows.append(row | _typed(stated) | {"date_of_listing": _day_first_date(stated.get("date_of_listing"))})
     return rows
@@ -372,7 +394,8 @@ def master_append(data_dir: str) -> list[Row]:
                 cells = dict(advert[kind].values())
                 if kind == "car":
                     cells |= {"list_title": advert.get("list_title"), "brand": advert.get("first_word")}
-                    cells["date_of_listing"], row["img_links"] = f"{advert['fetched_at']:%d-%m-%Y}", advert["legacy_links"]
+                    cells["date_of_listing"] = f"{advert['fetched_at']:%d-%m-%Y}"
+                    row["img_links"] = advert["legacy_links"]
                 row["cells"] = _cell_list(cells)
             rows.append(row)
     return pick(rows, "kind", "origin", "is_null", "cells", "img_links")
@@ -395,7 +418,10 @@ def daily_counts(data_dir: str) -> list[Row]:
     debuts, days = Counter(row["first_seen"].date() for row in new_listings(data_dir)), defaultdict(list)
     for link in _links(data_dir, "index_available"):
         days[link["fetched_at"].date()].append(link["list_id"])
-    return [dict(crawl_date=day, links=len(ids), adverts=len(set(ids)), new_adverts=debuts[day]) for day, ids in days.items()]
+    return [
+        dict(crawl_date=day, links=len(ids), adverts=len(set(ids)), new_adverts=debuts[day])
+        for day, ids in days.items()
+    ]
 
 
 def ingest(data_dir: str, tables: dict[str, list[Row]]) -> list[Row]:
@@ -405,7 +431,9 @@ def ingest(data_dir: str, tables: dict[str, list[Row]]) -> list[Row]:
     for listing in pick(_earliest(_links(data_dir, "index_available"), "list_id").values(), *schemas.LISTING_COLUMNS):
         advert = {} if listing["list_id"] in stocked else adverts.get(listing["query_url"], {})
         if advert or listing["list_id"] not in listed:
-            rows.append(advert | listing | {"listing_added": listing["list_id"] not in listed, "car_added": bool(advert)})
+            rows.append(
+                advert | listing | {"listing_added": listing["list_id"] not in listed, "car_added": bool(advert)}
+            )
     extracted = [row for row in rows if row["car_added"]]
     tables["listings"] += pick((row for row in rows if row["listing_added"]), *schemas.LISTING_COLUMNS)
     tables["cars"] += pick(extracted, *schemas.CARS.names)
@@ -459,7 +487,9 @@ def marked_adverts(data_dir: str) -> list[Row]:
     """Each advert that the crawl marks as sold, with its winning page and its number of rows."""
     tables = stored_tables(data_dir)
     winners, sizes = mark_sold(data_dir, tables), Counter(car["list_id"] for car in tables["cars"])
-    marked = pick((car for car in tables["cars"] if car["list_id"] in winners), "list_id", *schemas.ADVERT_DATES, "days_to_sell")
+    marked = pick(
+        (car for car in tables["cars"] if car["list_id"] in winners), "list_id", *schemas.ADVERT_DATES, "days_to_sell"
+    )
     return [car | {"fetch_id": winners[car["list_id"]], "n_rows": sizes[car["list_id"]]} for car in distinct(marked)]
 
 
@@ -483,7 +513,9 @@ def daily_refresh(data_dir: str) -> list[Row]:
     rows = []
     for model, cars in by_model.items():
         statuses = Counter(car["availability"] for car in cars)
-        days = [car["days_to_sell"] for car in cars if car["availability"] == "SOLD" and car["days_to_sell"] is not None]
+        days = [
+            car["days_to_sell"] for car in cars if car["availability"] == "SOLD" and car["days_to_sell"] is not None
+        ]
         row = {"model": model, "n_available": statuses["Available"], "n_sold": statuses["SOLD"]}
         row["n_added"], row["n_updated"] = (sum(car["list_id"] in ids for car in cars) for ids in (added, updated))
         rows.append(row | {"mean_days_to_sell": fmean(days) if days else None})

@@ -35,7 +35,7 @@ def advert_page(fetch_id: int, of: Row, hour: float = 0, price: int = 50_000, up
     html = f"""<a class="link_redbanner">Tavrin Ulo 1.6A</a>
         {TABLE}<tr><td class="label">Price</td><td>${price:,}</td></tr>
         <tr><td class="label">Availability</td><td>Available</td></tr>
-        <tr><td><div id="usedcar_postdate">Posted on: 05-Feb-2019 &nbsp;|&nbsp; Last Updated on: {updated}</div></td></tr>
+        <tr><td>{_dates("05-Feb-2019", updated)}</td></tr>
         </table>{TABLE}<tr><td class="sellerlabel">Company</td><td>Motors » Profile » {price} sold</td></tr>
         <tr><td class="sellerlabel">Contact Person(s)</td><td>Lomal {price}</td></tr></table>"""
     return page(fetch_id, "advert", of["query_url"], html, hour)
@@ -55,17 +55,21 @@ ODD_ADVERTS = [
     "",
     "table of contents",
     f"<!-- {_table('label', {'Price': '$1'})} --><script>'{TABLE}'</script><p>Expired</p>",
-    '<table data-cellspacing="0" cellpadding="5" width="100%"></table><table title=\'cellspacing="0"\' cellpadding=5 width=100%></table>',
+    '<table data-cellspacing="0" cellpadding="5" width="100%"></table>'
+    '<table title=\'cellspacing="0"\' cellpadding=5 width=100%></table>',
     f"{TABLE}</table>" * 3,
-    "<A HREF=x CLASS='big link_redbanner'> Land (a) Rover (b\n) )(</A><TABLE WIDTH = 100% CELLPADDING='5' title='a>b' CELLSPACING=0>"
-    "<TR><TD>skip</TD><TD CLASS='x\tlabel'><b>No. of</b> Owners</TD><TD>More than 6</TD><TD class=label>Price</TD><TD>1</TD></TR>"
+    "<A HREF=x CLASS='big link_redbanner'> Land (a) Rover (b\n) )(</A>"
+    "<TABLE WIDTH = 100% CELLPADDING='5' title='a>b' CELLSPACING=0>"
+    "<TR><TD>skip</TD><TD CLASS='x\tlabel'><b>No. of</b> Owners</TD>"
+    "<TD>More than 6</TD><TD class=label>Price</TD><TD>1</TD></TR>"
     "<tr><td class=label>Alone</td></tr><tr><td class=LABEL>Upper</td><td>1</td></tr>"
     "<tr><td class='sellerlabel label-x'>Other</td><td>1</td></tr><tr><td class=label></td><td></td></tr></TABLE>",
     '<a class="link_redbanner_x">no</a><a class="link_redbanner">Land Rover &amp;amp; &#x1F697;&apos;s 1 < 2</a>'
     + _table(
         "label",
         {
-            "Features": "a<table><tr><td>b<table><tr><td class=label>Deep</td><td>c</td></tr></table>d</td></tr></table>e",
+            "Features": "a<table><tr><td>b<table><tr><td class=label>Deep</td><td>c</td></tr></table>"
+            "d</td></tr></table>e",
             "Price": "\n\t$900 p.a.\r\n",
             "PRICE.": "$5",
             "Power": "110.0 kW (147 bhp)",
@@ -80,7 +84,8 @@ ODD_ADVERTS = [
             "Ünïcode İ": "N.A.",
             "Description": "long <b>text</b> &amp; more. " * 5_000,
         },
-        f"<div><div>{_dates('5-FEB-2019', '01-Feb-2019', '&#8239;')}</div></div><div id=cartags>Tags: Tags: <div>a b</div> c</div>",
+        f"<div><div>{_dates('5-FEB-2019', '01-Feb-2019', '&#8239;')}</div></div>"
+        "<div id=cartags>Tags: Tags: <div>a b</div> c</div>",
     )
     + _table(
         "sellerlabel",
@@ -90,7 +95,8 @@ ODD_ADVERTS = [
             "Contact Person(s)": "Lomal 007 Lomal 007 0 Nopal 12",
         },
     ),
-    '<div id="gallery_holder"><div><IMG alt="src=no" SRC=b.jpg></div><img><img src=""><img data-src="x" src=\'a?x&amp;y\'/></div>'
+    '<div id="gallery_holder"><div><IMG alt="src=no" SRC=b.jpg></div><img>'
+    '<img src=""><img data-src="x" src=\'a?x&amp;y\'/></div>'
     '<img src="https://h/cars_used"><img src="https://h/cars_used/"><img src="https://h/cars_used/sold_tag.gif">'
     + _table("label", {"Availability": "Sold"}, _dates("31-Apr-2019", "1-Sept-2019"))
     + _table("sellerlabel", {"Company": "-", "Address": "", "Contact Person(s)": "Lomal 1001 "}),
@@ -129,7 +135,10 @@ ODD_MASTER_FILES = [
     '[{}, null, {"img_links": []}, {"img_links": null, "A": null}, {"img_links": ["b", null, "a"], "": ""}]',
     r'[{"Price": "$1", "price": "$2", "PRICE": "-", "brand": "Land", "date_of_listing": "30-02-2018", "q\"": "é\n"}]',
     '[{"Price": "$1", "Price": "$2", "date_of_listing": "3-1-2018", "Z": "[\\"text\\"]", "Y": "null"}]',
-    *('[{"Price": "$1"}, ' + fault for fault in ('{"Price": 5}]', '{"img_links": "a"}]', "7]", "[]]", '{"Pri', "null] x")),
+    *(
+        '[{"Price": "$1"}, ' + fault
+        for fault in ('{"Price": 5}]', '{"img_links": "a"}]', "7]", "[]]", '{"Pri', "null] x")
+    ),
     '{"Price": "$1"}',
     None,
     "",
@@ -139,7 +148,8 @@ ODD_CSV_FILES = [
     None,
     "",
     "list_id,price",
-    'description,"list_id",price,other\r\n"a,""b""\r\nc",1,-5.50,x\r\n\r\n"",2,"$41,000",\r\n5" rims, 3 ,1e5,\r\n,,,\r\nshort,4\r\n',
+    'description,"list_id",price,other\r\n"a,""b""\r\nc",1,-5.50,x\r\n\r\n"",2,"$41,000",\r\n'
+    '5" rims, 3 ,1e5,\r\n,,,\r\nshort,4\r\n',
     "reg_date,date_scraped,date_posted\n2018-1-5 10:00,5-1-2018 x,18-01-05\n2018-02-30,2018-01-05, 2018-01-05\n1,2,3,4",
     'list_id,description\n1,"' + 'long, ""quoted""\n' * 5_000 + '"\n',
 ]
@@ -161,7 +171,8 @@ def _roughened(rows: list[Row], protected: set[str], chance: random.Random) -> l
     for row in rows:
         for name, value in row.items():
             if name not in protected and chance.random() < 0.02:
-                row[name] = math.nan if isinstance(value, float) and "list_id" in row and chance.random() < 0.5 else None
+                is_car_number = isinstance(value, float) and "list_id" in row
+                row[name] = math.nan if is_car_number and chance.random() < 0.5 else None
     return rows + [dict(row) for row in chance.sample(rows, len(rows) // 10)]
 
 
@@ -172,15 +183,25 @@ def _odd_cars(cars: list[Row]) -> list[Row]:
     sound = next(
         car
         for car in cars
-        if car["model"] == commonest and all(car[name] for name in known) and car["manufactured"] > 2009 and not car["opc_scheme"]
+        if car["model"] == commonest and all(car[name] for name in known)
+        if car["manufactured"] > 2009 and not car["opc_scheme"]
     )
     unstated = {"coe": None, "dereg_value": None, "road_tax": None}
-    notes = ("COE till 13/2028", "COE till 3/2028", "COE till x COE till 03/2028", "COE till03/2028", "COE till 03/20281")
+    notes = (
+        "COE till 13/2028",
+        "COE till 3/2028",
+        "COE till x COE till 03/2028",
+        "COE till03/2028",
+        "COE till 03/20281",
+    )
     changes = [
         *({"list_title": f"Car (x) ({note})", **unstated} for note in notes),
         {"list_title": "(New 5-yr COE) (New 10-yr COE)", "date_posted": date(2016, 2, 29), **unstated},
         {"list_title": "Car", "reg_date": date(2008, 2, 29), **unstated},
-        *({"category": text} for text in ("", ", ", "COE Car,Premium Ad Car", " COE Car, coe car, , A,  b,, c, ", "Ünï É")),
+        *(
+            {"category": text}
+            for text in ("", ", ", "COE Car,Premium Ad Car", " COE Car, coe car, , A,  b,, c, ", "Ünï É")
+        ),
         *({"engine_cap": size, **unstated} for size in (600.0, 1000.0, 1599.9, 1600.0, 3000.0, 3500.0, None)),
         {"omv": 0.0},
         {"omv": -1.0},
@@ -201,8 +222,17 @@ def build(folder: Path, sample_dir: str) -> str:
     tables["dealers"] = _roughened(tables["dealers"], {"dealer_id"}, chance)
 
     form = {"requested_at": START, "model": f" {odd_cars[0]['model']}", "reg_month": "5", "reg_year": "2012"}
-    numbers = {"mileage": "9", "coe": "35000", "omv": "26000", "power": "90", "engine_cap": "1598", "curb_weight": "1200"}
-    tables["quote_requests"] += [form | numbers | fields | {"request_id": -1 - i} for i, fields in enumerate(ODD_FORM_FIELDS)]
+    numbers = {
+        "mileage": "9",
+        "coe": "35000",
+        "omv": "26000",
+        "power": "90",
+        "engine_cap": "1598",
+        "curb_weight": "1200",
+    }
+    tables["quote_requests"] += [
+        form | numbers | fields | {"request_id": -1 - i} for i, fields in enumerate(ODD_FORM_FIELDS)
+    ]
     tables["autofill_requests"] += [
         form | {"brand": odd_cars[0]["brand"], "reg_month": "mAr"} | fields | {"request_id": -1 - i}
         for i, fields in enumerate([*ODD_FORM_FIELDS, {"reg_year": "0999"}, {"reg_year": "9999", "coe_extend": "5"}])
@@ -210,7 +240,10 @@ def build(folder: Path, sample_dir: str) -> str:
 
     odd_listings = [listing(f"7000{i}", "1001") for i in range(len(ODD_ADVERTS))]
     tables["raw_pages"] += [
-        *(page(-1 - i, "advert", row["query_url"], html) for i, (row, html) in enumerate(zip(odd_listings, ODD_ADVERTS))),
+        *(
+            page(-1 - i, "advert", row["query_url"], html)
+            for i, (row, html) in enumerate(zip(odd_listings, ODD_ADVERTS))
+        ),
         index_page(-100, "index_available", odd_listings),
         page(-101, "index_available", BASE_URL, ODD_INDEX),
         page(-102, "index_sold", BASE_URL, None),
@@ -227,6 +260,12 @@ def build(folder: Path, sample_dir: str) -> str:
     }
     for name, contents in files.items():
         tables[name] += [
-            {"file_id": -1 - i, "file_name": "odd", "kind": kind, "content": content} for i, (kind, content) in enumerate(contents)
+            {
+                "file_id": -1 - i,
+                "file_name": "odd",
+                "kind": kind,
+                "content": content,
+            }
+            for i, (kind, content) in enumerate(contents)
         ]
     return write_tables(folder, **tables)

@@ -60,7 +60,9 @@ def write_tables(folder: Path, **tables: Iterable[Row]) -> str:
     """A data folder with the given rows. The other tables are there too, but empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in schemas.TABLES.items():
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema)), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 

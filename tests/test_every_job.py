@@ -10,11 +10,8 @@ from forecourt.sources.versions import read_published
 from tests import brute_force
 from tests.support import rows_of, run_jobs
 
-BATCH_JOBS = [
-    name
-    for name, job in cli.jobs().items()
-    if [one.name for one in inspect.signature(job).parameters.values() if one.default is one.empty] == ["spark", "data_dir"]
-]
+PARAMETERS = {name: inspect.signature(job).parameters for name, job in cli.jobs().items()}
+BATCH_JOBS = [name for name, taken in PARAMETERS.items() if "data_dir" in taken and "landing_dir" not in taken]
 # The others meet the odd rows where they are compared with their exact results.
 INEXACT_JOBS = [name for name in BATCH_JOBS if name not in sql.names() and not hasattr(brute_force, name)]
 
@@ -36,8 +33,12 @@ def on_empty_tables(spark, empty_dir):
 
 
 @pytest.fixture(scope="module")
-def on_odd_rows(spark, odd_dir):
-    return run_jobs(spark, INEXACT_JOBS, odd_dir)
+def on_odd_rows(spark, odd_dir, tmp_path_factory):
+    shared = {"model_dir": str(tmp_path_factory.mktemp("models"))}
+    trained = run_jobs(spark, ["retrain_models"], odd_dir, retrain_models=shared)
+    others = [name for name in INEXACT_JOBS if name not in trained]
+    options = {name: shared for name in others if "model_dir" in PARAMETERS[name]}
+    return trained | run_jobs(spark, others, odd_dir, **options)
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
@@ -60,4 +61,6 @@ def test_options_reach_the_job_with_their_types(spark, tiny_dir, tmp_path, monke
 
 
 def test_the_help_lists_every_job():
-    assert all(name in cli.build_parser().format_help() for name in ("retrain_models", "stream_ingest", "compact_store"))
+    assert all(
+        name in cli.build_parser().format_help() for name in ("retrain_models", "stream_ingest", "compact_store")
+    )

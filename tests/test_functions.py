@@ -61,7 +61,9 @@ def test_dollar_amounts(check):
 
 
 def test_calendar_months_ignore_days(check):
-    check(dates.calendar_months, "date date", (date(2019, 1, 1), date(2014, 12, 31), 49), (None, date(2014, 1, 1), None))
+    check(
+        dates.calendar_months, "date date", (date(2019, 1, 1), date(2014, 12, 31), 49), (None, date(2014, 1, 1), None)
+    )
 
 
 def test_utc_date_ignores_the_session_time_zone(check):

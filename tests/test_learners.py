@@ -48,7 +48,9 @@ def regression_problem():
     """Features of very different sizes, one of them nearly fixed by the level."""
     draw = np.random.default_rng(1)
     levels = draw.integers(len(LEVELS), size=400)
-    numerics = np.column_stack([draw.normal(1e5, 4e4, 400), 1600 + 400 * levels + draw.normal(0, 5, 400), draw.normal(0, 1, 400)])
+    numerics = np.column_stack(
+        [draw.normal(1e5, 4e4, 400), 1600 + 400 * levels + draw.normal(0, 5, 400), draw.normal(0, 1, 400)]
+    )
     return numerics, levels, _design(numerics, levels) @ [-5e-6, 4e-4, 0.3, 0.2, -0.4, 0.1] + draw.normal(10, 0.1, 400)
 
 
@@ -74,11 +76,18 @@ def test_vectors_cross_products_and_leverage_match_the_dense_design(spark, regre
     expected = [_products(design[fold::5], target[fold::5]) for fold in range(5)]
     np.testing.assert_allclose(cross_products(data, F.col("fold"), 5), expected, rtol=1e-10)
     leverage = np.sum(np.linalg.qr(design).Q ** 2, axis=1)
-    np.testing.assert_allclose(_column(IntervalStats.fit(data).with_leverage(data.rows), "leverage"), leverage, rtol=1e-8)
+    np.testing.assert_allclose(
+        _column(IntervalStats.fit(data).with_leverage(data.rows), "leverage"), leverage, rtol=1e-8
+    )
 
 
 def test_incomplete_rows_are_counted_and_teach_no_level(spark):
-    rows = [(1.0, 1.0, 1.0, "a", 1.0), (None, 1.0, 1.0, "b", 1.0), (1.0, 1.0, 1.0, None, 1.0), (1.0, 1.0, 1.0, "c", None)]
+    rows = [
+        (1.0, 1.0, 1.0, "a", 1.0),
+        (None, 1.0, 1.0, "b", 1.0),
+        (1.0, 1.0, 1.0, None, 1.0),
+        (1.0, 1.0, 1.0, "c", None),
+    ]
     data = datasets.prepare(frame_of(spark, "u double, v double, w double, model string, y double", rows), TASK)
     assert (data.rows.count(), data.dropped_rows, data.layout.width) == (1, 3, 3)
 
@@ -87,7 +96,9 @@ def test_pseudo_inverse_of_dependent_and_empty_columns():
     draw = np.random.default_rng(3)
     levels, free = draw.integers(3, size=50), draw.normal(size=50)
     design = _design(np.column_stack([free, 2 * free + 3 * (levels == 1), np.zeros(50)]), levels)
-    np.testing.assert_allclose(pseudo_inverse(design.T @ design, 3), np.linalg.pinv(design.T @ design, 1e-10), atol=1e-12)
+    np.testing.assert_allclose(
+        pseudo_inverse(design.T @ design, 3), np.linalg.pinv(design.T @ design, 1e-10), atol=1e-12
+    )
 
 
 def test_ridge_and_least_squares_match_a_direct_solution(regression_problem):
@@ -107,7 +118,9 @@ def test_elastic_net_meets_the_optimality_conditions(regression_problem, ratio):
     penalties = np.array([(alpha, ratio) for alpha in np.logspace(5, -4, 40)])
     for (alpha, _), fit in zip(penalties, linear.Sample(_products(design, target)).elastic_net(penalties)):
         slopes, residuals = fit[:-1], target - design @ fit[:-1] - fit[-1]
-        pull = ((design - design.mean(axis=0)).T @ residuals / len(target) - alpha * (1 - ratio) * slopes) / (alpha * ratio)
+        pull = (
+            (design - design.mean(axis=0)).T @ residuals / len(target) - alpha * (1 - ratio) * slopes
+        ) / (alpha * ratio)
         np.testing.assert_allclose(pull[slopes != 0], np.sign(slopes[slopes != 0]), atol=1e-2)
         assert np.all(np.abs(pull[slopes == 0]) <= 1 + 1e-6) and abs(residuals.mean()) < 1e-9
 
@@ -138,7 +151,10 @@ def test_logistic_regression_matches_dense_newton_steps(spark, class_problem):
 
     search, fold = logistic.tune_logistic(_dataset(spark, *class_problem)), np.arange(len(labels)) % 5
     accuracy = [
-        [np.mean((design @ dense_fit(fold != one, strength) > 0)[fold == one] == labels[fold == one]) for strength in logistic.STRENGTHS]
+        [
+            np.mean((design @ dense_fit(fold != one, strength) > 0)[fold == one] == labels[fold == one])
+            for strength in logistic.STRENGTHS
+        ]
         for one in range(5)
     ]
     np.testing.assert_allclose(search.scores, accuracy)
@@ -159,7 +175,9 @@ def test_the_kernel_machine_is_close_to_an_exact_one(spark, class_problem):
     for _ in range(5_000):
         gain = signs - kernel @ pull
         up, down = np.where(pull < high, gain, -np.inf).argmax(), np.where(pull > low, gain, np.inf).argmin()
-        step = min(high[up] - pull[up], pull[down] - low[down], (gain[up] - gain[down]) / (2 + 1e-12 - 2 * kernel[up, down]))
+        step = min(
+            high[up] - pull[up], pull[down] - low[down], (gain[up] - gain[down]) / (2 + 1e-12 - 2 * kernel[up, down])
+        )
         pull[[up, down]] += step, -step
     exact = kernel @ pull + (gain[up] + gain[down]) / 2
 
@@ -195,7 +213,9 @@ def test_a_tree_fit_ignores_row_order_and_refuses_other_features(spark, regressi
     model, again = (trees.fit_trees(data.with_rows(rows), settings) for rows in (data.rows, data.rows.repartition(5)))
     np.testing.assert_array_equal(*(_column(one.predict(data.rows), "predicted") for one in (model, again)))
 
-    unusable = data.rows.limit(1).withColumn("model", F.lit("unseen")).union(data.rows.limit(1).withColumn("u", F.lit(None)))
+    unusable = data.rows.limit(1).withColumn("model", F.lit("unseen")).union(
+        data.rows.limit(1).withColumn("u", F.lit(None))
+    )
     assert _column(model.predict(unusable), "predicted").tolist() == [None, None]
     with pytest.raises(FeatureMismatch):
         model.predict(data.rows.drop("u"))
@@ -213,7 +233,9 @@ def test_the_roc_curve_counts_scores_at_a_threshold_and_the_area_halves_ties(spa
     draw = np.random.default_rng(5)
     scores = np.concatenate([np.arange(101) / 100, np.nextafter(np.arange(1, 101) / 100, 0), [0.5] * 100])
     labels = (draw.random(len(scores)) < scores).astype(int)
-    curve = rows_of(metrics.roc_curve(frame_of(spark, "y int, p double", zip(labels.tolist(), scores.tolist())), "y", "p"))
+    curve = rows_of(
+        metrics.roc_curve(frame_of(spark, "y int, p double", zip(labels.tolist(), scores.tolist())), "y", "p")
+    )
     assert len(curve) == 101
     for point in curve:
         passed = labels[scores >= point["threshold_pct"] / 100]
@@ -223,7 +245,9 @@ def test_the_roc_curve_counts_scores_at_a_threshold_and_the_area_halves_ties(spa
 
 def test_one_class_has_no_area(spark):
     (scores,) = rows_of(
-        metrics.classification_scores(frame_of(spark, "fold int, y int, score double, predicted int", [(0, 0, 0.2, 0)]), "y", ["fold"])
+        metrics.classification_scores(
+            frame_of(spark, "fold int, y int, score double, predicted int", [(0, 0, 0.2, 0)]), "y", ["fold"]
+        )
     )
     assert (scores["accuracy"], scores["precision"], scores["auc"]) == (1, 0, None)
 

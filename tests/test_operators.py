@@ -83,11 +83,14 @@ def test_competition_takes_any_bounds(spark, many_slices):
     prices = [50.0] * 300 + [float(chance.randrange(100)) for _ in range(600)] + [49.5]
     bands = [(i, chance.randrange(-5, 105), chance.randrange(-5, 105)) for i in range(200)]
     bands += [(-1, 50, 50), (-2, None, 70), (-3, 10, None)]
-    cars = [{"availability": "Available", "price": price} for price in [*prices, None]] + [{"availability": "SOLD", "price": 50}]
-    counted = market.with_competition(
-        frame_of(spark, "request_id long, price_lower long, price_upper long", bands), frame_of(spark, schemas.CARS, cars)
-    )
-    expected = {key: 0 if None in ends else sum(ends[0] <= price <= ends[1] for price in prices) for key, *ends in bands}
+    cars = [
+        {"availability": "Available", "price": price} for price in [*prices, None]
+    ] + [{"availability": "SOLD", "price": 50}]
+    bounds = frame_of(spark, "request_id long, price_lower long, price_upper long", bands)
+    counted = market.with_competition(bounds, frame_of(spark, schemas.CARS, cars))
+    expected = {
+        key: 0 if None in ends else sum(ends[0] <= price <= ends[1] for price in prices) for key, *ends in bands
+    }
     assert {row["request_id"]: row["price_comp"] for row in rows_of(counted)} == expected
 
 
@@ -107,7 +110,9 @@ def test_a_top_dealer_needs_eleven_sales_within_a_week_on_average(spark):
 def test_category_flags_split_only_at_comma_and_space(spark):
     categories = ["A,  b,, c, ", "COE Car,Premium Ad Car", "coe CAR, İ x", ","]
     flagged = rows_of(valuation.with_category_flags(frame_of(spark, "category string", zip(categories))))
-    expected = [sorted({"is_" + piece.lower().replace(" ", "_") for piece in text.split(", ") if piece}) for text in categories]
+    expected = [
+        sorted({"is_" + piece.lower().replace(" ", "_") for piece in text.split(", ") if piece}) for text in categories
+    ]
     assert [row["flags"] for row in flagged] == expected
     assert [row["is_coe_car"] for row in flagged] == [0, 0, 1, 0]
 
@@ -123,7 +128,11 @@ def test_only_a_five_year_renewal_pays_half_the_premium(spark, halve_all, expect
 def test_terms_of_a_car_renewed_earlier(spark):
     car = {"list_title": "X (COE till 03/2028)", "reg_date": date(2008, 3, 5), "date_posted": date(2019, 2, 5)}
     (row,) = rows_of(valuation.with_coe_terms(frame_of(spark, schemas.CARS, [car | {"engine_cap": 2000}])))
-    assert (row["coe_expiry_date"], row["month_to_coe_expiry"], row["coe_my_cat"]) == (date(2028, 3, 1), 109, "Mar-2018-CAT_B")
+    assert (
+        row["coe_expiry_date"],
+        row["month_to_coe_expiry"],
+        row["coe_my_cat"],
+    ) == (date(2028, 3, 1), 109, "Mar-2018-CAT_B")
 
 
 @pytest.mark.parametrize(

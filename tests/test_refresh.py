@@ -99,10 +99,13 @@ def test_a_stopped_ingest_is_completed_and_a_further_run_adds_nothing(spark, dat
 
 
 def test_the_sold_refresh_reports_what_it_skips_and_a_rerun_changes_nothing(spark, data_dir, tmp_path):
-    updated = [store_jobs.sold_status_refresh(spark, data_dir, str(tmp_path)).where("was_updated").count() for _ in range(2)]
+    updated = [
+        store_jobs.sold_status_refresh(spark, data_dir, str(tmp_path)).where("was_updated").count() for _ in range(2)
+    ]
     assert updated == [2, 0]
     _assert_tables(spark, str(tmp_path), data_dir, brute_force.mark_sold)
-    assert [row["list_id"] for row in rows_of(read_published(spark, f"{tmp_path}/skipped_sales", "candidates"))] == ["2"]
+    skipped = read_published(spark, f"{tmp_path}/skipped_sales", "candidates")
+    assert [row["list_id"] for row in rows_of(skipped)] == ["2"]
 
 
 def test_the_daily_refresh_ends_the_same_after_stops_in_both_stages(spark, data_dir, tmp_path, monkeypatch):
@@ -120,7 +123,9 @@ def test_the_ingest_stream_equals_the_batch_after_late_pages_a_stop_and_a_replay
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         _stop_before(patch, "upsert", "cars")
         streams.stream_ingest(spark, data_dir, **folders, files_per_batch=1)
-    assert_same_rows(streams.stream_ingest(spark, data_dir, **folders, files_per_batch=1), brute_force.incremental_ingest(data_dir))
+    assert_same_rows(
+        streams.stream_ingest(spark, data_dir, **folders, files_per_batch=1), brute_force.incremental_ingest(data_dir)
+    )
     _assert_tables(spark, folders["store_dir"], data_dir, brute_force.ingest)
 
 
@@ -137,5 +142,7 @@ def test_the_sold_stream_lets_a_late_earlier_sighting_take_over(spark, data_dir,
 def test_late_pages_move_new_adverts_to_an_earlier_day(spark, data_dir, folders):
     for numbers in ((0,), (1, 2)):
         _deliver(folders["landing_dir"], *numbers)
-        counts = streams.stream_new_listings(spark, data_dir, folders["landing_dir"], folders["state_dir"], files_per_batch=1)
+        counts = streams.stream_new_listings(
+            spark, data_dir, folders["landing_dir"], folders["state_dir"], files_per_batch=1
+        )
     assert_same_rows(counts, brute_force.daily_counts(data_dir))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from forecourt import runtime
 from forecourt.operators import advert_pages, market
-from forecourt.operators.joins import BROADCAST_SETTING, lookup
+from forecourt.operators.joins import BROADCAST_SETTING, lookup, salted_join
 from forecourt.plans import store
 from forecourt.plans.inputs import Inputs
 from forecourt.sources.tables import read_table
+from tests.support import assert_same_rows, rows_of
 
 
 def _plan(frame) -> str:
@@ -31,12 +32,26 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, set
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     set_conf("spark.sql.shuffle.partitions", 40)
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS payload")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS payload"
+    )
     joined = rows.join(lookup(rows.groupBy("key").count()), "key").agg(F.max("payload"), F.count("*"))
     assert joined.collect()[0][1] == 90_000
     assert "skew=true" in _plan(joined)
 
 
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", False)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.shuffle.partitions", 30)
+    rows = spark.range(9_000, numPartitions=30).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 999, 1)) AS key")
+    table = spark.range(1_000).selectExpr("id % 500 AS key", "id AS partner")
+    joined = salted_join(rows, table, "key", "left")
+    assert_same_rows(joined, rows_of(rows.join(table, "key", "left")))
+    sizes = [row["count"] for row in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < sum(sizes) / 8
+
+
 def test_cleaning_reads_only_its_columns_and_shuffles_no_car(spark, sample_dir, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.maxMetadataStringLength", 10_000)
@@ -67,7 +82,10 @@ def test_the_car_search_pushes_all_its_parameters_into_the_scan(spark, sample_di
 
 def test_counting_competitors_joins_no_range(spark, sample_dir):
     bands = spark.range(10).selectExpr("id AS request_id", "id AS price_lower", "id * 10000 AS price_upper")
-    assert not re.search("NestedLoop|Cartesian|SinglePartition", _plan(market.with_competition(bands, read_table(spark, sample_dir, "cars"))))
+    assert not re.search(
+        "NestedLoop|Cartesian|SinglePartition",
+        _plan(market.with_competition(bands, read_table(spark, sample_dir, "cars"))),
+    )
 
 
 def test_scratch_tables_go_where_the_session_says(spark, tmp_path, set_conf):

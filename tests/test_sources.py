@@ -62,11 +62,15 @@ def test_a_data_folder_cannot_be_turned_into_a_store(spark, empty_dir):
 
 
 def test_table_scan_binds_parameters_drops_stray_columns_and_checks_the_rest(spark, tmp_path):
-    cars = [{"list_id": brand, "brand": brand, "availability": "Available", "price": 20_000} for brand in ("x' OR '1'='1", "y")]
+    cars = [
+        {"list_id": brand, "brand": brand, "availability": "Available", "price": 20_000}
+        for brand in ("x' OR '1'='1", "y")
+    ]
     path = Path(write_tables(tmp_path, cars=cars)) / "cars.parquet"
     table = pq.read_table(path)
     pq.write_table(table.append_column("index", pa.array([0, 1])).append_column("level_0", pa.array([0, 1])), path)
-    assert [row["list_id"] for row in rows_of(store_jobs.table_scan(spark, str(tmp_path), brand=cars[0]["brand"]))] == [cars[0]["brand"]]
+    found = store_jobs.table_scan(spark, str(tmp_path), brand=cars[0]["brand"])
+    assert [row["list_id"] for row in rows_of(found)] == [cars[0]["brand"]]
 
     pq.write_table(table.drop_columns("omv"), path)
     with pytest.raises(SchemaMismatch, match="omv is missing"):
@@ -75,10 +79,31 @@ def test_table_scan_binds_parameters_drops_stray_columns_and_checks_the_rest(spa
 
 def test_csv_exports_read_back_without_loss(spark, tmp_path):
     # Made-up texts that CSV writers and readers tend to damage.
-    texts = [None, "", " a ", "a\rb", "a\r\nb", "\n", '"', '""', "\\", 'a\\"', "#x", "\x00", "\\N", "null", "é车🚗", '",', "list_id"]
+    texts = [
+        None,
+        "",
+        " a ",
+        "a\rb",
+        "a\r\nb",
+        "\n",
+        '"',
+        '""',
+        "\\",
+        'a\\"',
+        "#x",
+        "\x00",
+        "\\N",
+        "null",
+        "é车🚗",
+        '",',
+        "list_id",
+    ]
     tables = {
         "cars": [{"list_id": "1", "img_links": [], "extra": [], "price": 0.1 + 0.2, "reg_date": date(1999, 1, 2)}]
-        + [{"list_id": t or "", "model": t, "img_links": [t, "z"], "extra": [{"label": t, "cell": None}, None]} for t in texts],
+        + [
+            {"list_id": t or "", "model": t, "img_links": [t, "z"], "extra": [{"label": t, "cell": None}, None]}
+            for t in texts
+        ],
         "dealers": [{"dealer_id": "1", "address": text, "company": text, "sold_vehicles": 1e300} for text in texts],
         "salespeople": [dict.fromkeys(schemas.SALESPEOPLE.names, text or "") for text in texts],
     }
@@ -129,14 +154,19 @@ def test_faults_are_quarantined_with_their_reason(spark, odd_dir, tmp_path, job,
 
 
 def test_rejected_requests_are_quarantined_as_typed(spark, odd_dir, tmp_path):
-    reasons = {row["request_id"]: row["reject_reason"] for row in rows_of(quoting.validate_requests(spark, odd_dir, str(tmp_path)))}
+    reasons = {
+        row["request_id"]: row["reject_reason"]
+        for row in rows_of(quoting.validate_requests(spark, odd_dir, str(tmp_path)))
+    }
     forms = {form["request_id"]: form for form in stored_rows(odd_dir, "quote_requests")}
     expected = [forms[key] | {"reject_reason": reason} for key, reason in reasons.items() if reason]
     assert_same_rows(read_published(spark, str(tmp_path), "quarantine"), expected)
 
 
 def test_the_funnel_writes_the_removed_rows_unchanged(spark, tiny_dir, tmp_path):
-    counts = {row["outcome"]: row["n_rows"] for row in rows_of(cleaning.eligibility_funnel(spark, tiny_dir, str(tmp_path)))}
+    counts = {
+        row["outcome"]: row["n_rows"] for row in rows_of(cleaning.eligibility_funnel(spark, tiny_dir, str(tmp_path)))
+    }
     removed, stored = rows_of(read_published(spark, str(tmp_path), "removed")), stored_rows(tiny_dir, "cars")
     assert len(removed) + counts["kept"] == len(stored)
     assert all(row in stored for row in pick(removed, *schemas.CARS.names))
@@ -145,7 +175,10 @@ def test_the_funnel_writes_the_removed_rows_unchanged(spark, tiny_dir, tmp_path)
 def test_bulk_extract_writes_the_three_tables_and_its_reports(spark, odd_dir, tmp_path):
     files.bulk_extract(spark, odd_dir, str(tmp_path))
     extracted = brute_force.extracted_listings(odd_dir)
-    for name, expected in {"cars": pick(extracted, *schemas.CARS.names), **brute_force.seller_tables(extracted)}.items():
+    for name, expected in {
+        "cars": pick(extracted, *schemas.CARS.names),
+        **brute_force.seller_tables(extracted),
+    }.items():
         assert_same_rows(read_csv(spark, str(_published(spark, tmp_path) / name), schemas.TABLES[name]), expected)
     assert "u" in {row["query_url"] for row in rows_of(read_published(spark, str(tmp_path), "listings_without_page"))}
     assert read_published(spark, str(tmp_path), "malformed_files").count() > 0
@@ -173,8 +206,15 @@ def test_database_rows_are_brought_to_the_declared_schema(spark):
         "index long, list_id long, manufactured string, reg_date string, date_scraped string, img_links string",
         [(0, 800001, "2015", "2015-01-19 00:00:00", "10-01-2018", '["a"]')],
     )
-    typed = {"list_id": "800001", "manufactured": 2015, "reg_date": date(2015, 1, 19), "date_scraped": date(2018, 1, 10)}
-    assert rows_of(jdbc.from_database_types(loose, "cars")) == [dict.fromkeys(schemas.CARS.names) | typed | {"img_links": ["a"]}]
+    typed = {
+        "list_id": "800001",
+        "manufactured": 2015,
+        "reg_date": date(2015, 1, 19),
+        "date_scraped": date(2018, 1, 10),
+    }
+    assert rows_of(jdbc.from_database_types(loose, "cars")) == [
+        dict.fromkeys(schemas.CARS.names) | typed | {"img_links": ["a"]}
+    ]
 
 
 @pytest.mark.parametrize("cuts", [[], ["5"], ["7", "3", "3", "o'x"]])

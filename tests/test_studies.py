@@ -11,7 +11,14 @@ from forecourt.models.datasets import VALUE_NUMERICS
 from forecourt.sources.versions import read_published
 from tests.support import assert_same_rows, pick, roc_area, run_jobs, sql_rows, value_design
 
-WRITING = ["ridge_cv", "lasso_cv", "elastic_net_cv", "logistic_cv", "value_model_comparison", "sale_classifier_comparison"]
+WRITING = [
+    "ridge_cv",
+    "lasso_cv",
+    "elastic_net_cv",
+    "logistic_cv",
+    "value_model_comparison",
+    "sale_classifier_comparison",
+]
 OTHERS = """
     omv_model_comparison omv_model value_model interval_coverage interval_stats sale_model boosted_classifier
     kernel_classifier roc_auc holdout_split stratified_split approx_spec_medians approx_brand_quartiles
@@ -25,7 +32,9 @@ def out_dirs(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def result(spark, sample_dir, out_dirs):
-    results = run_jobs(spark, [*reversed(WRITING), *OTHERS], sample_dir, **{name: {"out_dir": out_dirs[name]} for name in WRITING})
+    results = run_jobs(
+        spark, [*reversed(WRITING), *OTHERS], sample_dir, **{name: {"out_dir": out_dirs[name]} for name in WRITING}
+    )
     return lambda name: pd.DataFrame(results[name].result())
 
 
@@ -64,7 +73,9 @@ def test_a_fifth_of_each_class_is_held_out(result):
 def test_the_omv_forest_predicts_held_out_cars(result, sample_dir):
     rows = result("omv_model")
     needed = ("omv", "engine_cap", "power", "curb_weight", "brand")
-    _assert_same(rows, [car for car in sql_rows(sample_dir, "clean_cars") if None not in map(car.get, needed)], "list_id", "omv")
+    _assert_same(
+        rows, [car for car in sql_rows(sample_dir, "clean_cars") if None not in map(car.get, needed)], "list_id", "omv"
+    )
     train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]
     assert _r_squared(test["omv"], test["predicted"]) > 0.8
     assert rows["predicted"].between(train["omv"].min(), train["omv"].max()).all()
@@ -94,7 +105,9 @@ def test_interval_widths_follow_from_the_training_side(result, design):
     train = ranges[ranges["split"] == "train"]
     variance = ((train["value"] - train["predicted"]) ** 2).sum() / (len(train) - matrix.shape[1])
     leverage = np.sum((matrix.to_numpy() @ np.linalg.pinv(matrix[rows["list_id"].isin(train["list_id"])])) ** 2, axis=1)
-    np.testing.assert_allclose(np.sort(ranges["half_width"]), np.sort(1.96 * np.sqrt(variance * (1 + leverage))), rtol=1e-7)
+    np.testing.assert_allclose(
+        np.sort(ranges["half_width"]), np.sort(1.96 * np.sqrt(variance * (1 + leverage))), rtol=1e-7
+    )
     assert (ranges["covered"] == ((ranges["value"] - ranges["predicted"]).abs() <= ranges["half_width"])).all()
 
 
@@ -115,7 +128,9 @@ def test_penalized_fits_are_optimal_at_the_best_penalty(result, written, design,
         pull = (pull - (chosen["alpha"] - l1) * slopes) / l1
         np.testing.assert_allclose(pull[slopes != 0], np.sign(slopes[slopes != 0]), atol=1e-6)
         assert pull[slopes == 0].abs().max() <= 1
-        assert chosen["alpha_max"] == pytest.approx(((matrix - matrix.mean()).T @ rows["ln_value"]).abs().max() / len(rows))
+        assert chosen["alpha_max"] == pytest.approx(
+            ((matrix - matrix.mean()).T @ rows["ln_value"]).abs().max() / len(rows)
+        )
         assert scores.groupby(["alpha", "l1_ratio"])["mse"].mean().min() == pytest.approx(chosen["cv_mse"])
         assert chosen["cv_mse"] < rows["ln_value"].var() / 2
 
@@ -133,7 +148,9 @@ def test_regression_comparisons_share_their_folds(result, name, least_r2):
     assert folds["fold_rows"].max() < 1.05 * folds["fold_rows"].min()
     for candidate, own in folds.groupby("candidate"):
         assert own["r2"].mean() > least_r2[candidate]
-        np.testing.assert_allclose(own[["mean_neg_mse", "sd_neg_mse"]], [[own["neg_mse"].mean(), own["neg_mse"].std(ddof=0)]] * 5)
+        np.testing.assert_allclose(
+            own[["mean_neg_mse", "sd_neg_mse"]], [[own["neg_mse"].mean(), own["neg_mse"].std(ddof=0)]] * 5
+        )
 
 
 def test_the_value_comparison_follows_from_its_written_predictions(result, written, design):
@@ -143,7 +160,9 @@ def test_the_value_comparison_follows_from_its_written_predictions(result, writt
         scored, test = own[own["fold"] == fold.fold], own[own["split"] == "test"]
         assert len(own) == fold.total_rows == len(design[0])
         assert fold.r2 == pytest.approx(_r_squared(scored["ln_value"], scored["predicted"]))
-        assert fold.dollar_rmse == pytest.approx(np.sqrt(np.mean((np.exp(test["ln_value"]) - np.exp(test["predicted"])) ** 2)))
+        assert fold.dollar_rmse == pytest.approx(
+            np.sqrt(np.mean((np.exp(test["ln_value"]) - np.exp(test["predicted"])) ** 2))
+        )
 
 
 @pytest.mark.parametrize(
@@ -191,7 +210,9 @@ def _is_within_rank_error(estimate, values, share):
     values = np.sort(values.dropna())
     if len(values) == 0:
         return np.isnan(estimate)
-    low, high = max(1, math.floor((share - 0.01) * len(values))), min(len(values), math.ceil((share + 0.01) * len(values)) + 1)
+    low, high = max(1, math.floor((share - 0.01) * len(values))), min(
+        len(values), math.ceil((share + 0.01) * len(values)) + 1
+    )
     return values[low - 1] <= estimate <= values[high - 1]
 
 
@@ -200,7 +221,9 @@ def test_sketched_medians_are_near_the_middle_rank(result, sample_dir):
     groups = pd.DataFrame(sql_rows(sample_dir, "stored_cars")).groupby(["model", "brand"])
     assert medians["adverts"].to_dict() == groups.size().to_dict()
     for key, cars in groups:
-        assert all(_is_within_rank_error(medians.at[key, f"est_{name}"], cars[name], 0.5) for name in VALUE_NUMERICS[:3])
+        assert all(
+            _is_within_rank_error(medians.at[key, f"est_{name}"], cars[name], 0.5) for name in VALUE_NUMERICS[:3]
+        )
 
 
 def test_sketched_quartiles_are_near_their_ranks(result, sample_dir):
@@ -209,4 +232,7 @@ def test_sketched_quartiles_are_near_their_ranks(result, sample_dir):
     for row in quartiles.itertuples():
         values = cars[cars["brand"] == row.brand][row.measure]
         assert (row.n_rows, row.lowest, row.highest) == pytest.approx((values.count(), values.min(), values.max()))
-        assert all(_is_within_rank_error(*pair) for pair in ((row.q1, values, 0.25), (row.median, values, 0.5), (row.q3, values, 0.75)))
+        assert all(
+            _is_within_rank_error(*pair)
+            for pair in ((row.q1, values, 0.25), (row.median, values, 0.5), (row.q3, values, 0.75))
+        )
