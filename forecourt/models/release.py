@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.models.datasets import Dataset
 from forecourt.models.intervals import IntervalStats, residual_variance
 from forecourt.models.trees import DEFAULT_PRESET, PRESETS, TreeModel, TreeSettings, fit_trees, saved_settings
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import as_lookup
 from forecourt.runtime import in_parallel
 from forecourt.sources import folders
 from forecourt.sources.versions import committed_versions, latest_version, publishing
@@ -62,7 +62,7 @@ class Release:
 
     def menu(self) -> DataFrame:
         """A lookup of the models that were priceable at training time."""
-        return lookup(self.spark.read.schema("model string").parquet(f"{self.path}/menu"))
+        return as_lookup(self.spark.read.schema("model string").parquet(f"{self.path}/menu"))
 
 
 def choose_settings(spark: SparkSession, model_dir: str | None, name: str, preset: str | None = None) -> TreeSettings:

@@ -157,7 +157,7 @@ def _weighted_examples(data: Dataset) -> tuple[DataFrame, int]:
     distinct, n_rows = examples.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).collect()[0]
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, distinct // _MIN_TASK_ROWS), math.ceil(distinct / _MAX_TASK_ROWS))
-    return examples.repartition(tasks, *columns).sortWithinPartitions(columns), n_rows
+    return examples.repartition(tasks, *columns).sortWithinPartitions(F.xxhash64(*columns)), n_rows
 
 
 def fit_trees(data: Dataset, settings: TreeSettings) -> TreeModel:

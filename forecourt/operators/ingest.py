@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators import advert_pages, index_pages
-from forecourt.operators.joins import keys_found_in, lookup, with_membership
+from forecourt.operators.joins import absent_from, as_lookup, keys_found_in, lookup, with_membership
 from forecourt.runtime import checkpoint
 from forecourt.sources import schemas
 
@@ -31,14 +31,9 @@ REPORT_COLUMNS = (
 )
 
 
-def _absent_from(stored: DataFrame, adverts: DataFrame) -> DataFrame:
-    adverts = checkpoint(adverts)
-    return adverts.join(keys_found_in(stored, lookup(adverts.select("list_id"))), "list_id", "left_anti")
-
-
 def new_links(links: DataFrame, stored: DataFrame) -> DataFrame:
     """The first link of every advert that a ``stored`` table lacks."""
-    return _absent_from(stored, index_pages.first_links(links))
+    return absent_from(stored, index_pages.first_links(links), "list_id")
 
 
 def unfetched_links(pages: DataFrame, cars: DataFrame) -> DataFrame:
@@ -53,7 +48,7 @@ def unstored_links(links: DataFrame, listings: DataFrame, cars: DataFrame) -> Da
     Each table is asked on its own, so that a run which stopped between its writes gets completed.
     """
     first = checkpoint(index_pages.first_links(links))
-    ids = lookup(first.select("list_id"))
+    ids = as_lookup(first.select("list_id"))
     return (
         first.transform(with_membership, keys_found_in(listings, ids), "has_listing")
         .transform(with_membership, keys_found_in(cars, ids), "has_car")
@@ -62,15 +57,15 @@ def unstored_links(links: DataFrame, listings: DataFrame, cars: DataFrame) -> Da
 
 
 def wanted_urls(links: DataFrame) -> DataFrame:
-    """A lookup of the addresses whose pages the :func:`unstored_links` wait for."""
-    return lookup(links.where(~F.col("has_car")).select(F.col("query_url").alias("url")))
+    """A lookup of the addresses whose pages checkpointed :func:`unstored_links` wait for."""
+    return as_lookup(links.where(~F.col("has_car")).select(F.col("query_url").alias("url")))
 
 
 def carless_urls(pages: DataFrame, cars: DataFrame) -> DataFrame:
     """A lookup of the fetched addresses that a link may yet want, as their advert has no stored car."""
     urls = advert_pages.advert_rows(pages).select("url").distinct()
     fetched = urls.withColumn("list_id", index_pages.advert_at(F.col("url")))
-    return lookup(_absent_from(cars, fetched).select("url"))
+    return lookup(absent_from(cars, fetched, "list_id").select("url"))
 
 
 def match_pages(links: DataFrame, adverts: DataFrame) -> DataFrame:

@@ -25,7 +25,11 @@ def lookup(table: DataFrame) -> DataFrame:
     this one is a plain scan by then, adaptive execution can split the partitions of a hot key. It
     cannot do so next to an aggregation on the join key.
     """
-    stored = checkpoint(table)
+    return as_lookup(checkpoint(table))
+
+
+def as_lookup(stored: DataFrame) -> DataFrame:
+    """:func:`lookup` of rows that are in a checkpoint or a file already."""
     widths = [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
         for field in stored.schema
@@ -33,7 +37,7 @@ def lookup(table: DataFrame) -> DataFrame:
     ]
     row_bytes = " + ".join([f"{_FIELD_BYTES * len(stored.columns)}L", *widths])
     size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return F.broadcast(stored) if size <= limit else stored.hint("merge")
 
 
@@ -67,11 +71,16 @@ def keys_found_in(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.select(keys.columns).join(keys, keys.columns, "left_semi").distinct()
 
 
+def absent_from(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key a much larger ``table`` lacks."""
+    stored = checkpoint(rows)
+    return stored.join(keys_found_in(table, as_lookup(stored.select(key))), key, "left_anti")
+
+
 def rows_missing_from(table: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct ``rows`` that a much larger ``table`` lacks, null being equal to null."""
     whole_row = F.struct(*table.columns).alias("row")
-    candidates = lookup(rows.select(whole_row).distinct())
-    return candidates.join(keys_found_in(table.select(whole_row), candidates), "row", "left_anti").select("row.*")
+    return absent_from(table.select(whole_row), rows.select(whole_row).distinct(), "row").select("row.*")
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:

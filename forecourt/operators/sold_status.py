@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import advert_pages, index_pages
 from forecourt.operators.eligibility import on_sale
-from forecourt.operators.joins import first_per_key, keys_found_in, lookup
+from forecourt.operators.joins import as_lookup, first_per_key, keys_found_in, lookup
 from forecourt.runtime import checkpoint
 from forecourt.sources.schemas import ADVERT_DATES, SOLD
 
@@ -54,9 +54,9 @@ def confirm_sales(candidates: DataFrame, dated: DataFrame) -> DataFrame:
 
 def find_sales(pages: DataFrame, listings: DataFrame, cars: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A lookup of the sales that a crawl confirms, and the candidates for which it has no usable page."""
-    candidates = lookup(sold_candidates(index_pages.links_sold(pages), listings, cars))
-    dated = dated_pages(pages, candidates.select(F.col("query_url").alias("url")))
-    sales = lookup(confirm_sales(candidates, dated))
+    candidates = checkpoint(sold_candidates(index_pages.links_sold(pages), listings, cars))
+    watched = as_lookup(candidates)
+    sales = lookup(confirm_sales(watched, dated_pages(pages, watched.select(F.col("query_url").alias("url")))))
     return sales, candidates.join(sales, "list_id", "left_anti")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import audit, index_pages, ingest, sold_status
-from forecourt.operators.joins import lookup, rows_missing_from, with_membership
+from forecourt.operators.joins import as_lookup, rows_missing_from, with_membership
 from forecourt.runtime import in_parallel, materialize
 from forecourt.sources.tables import UPSERT_KEYS, Store, check_schema, read_table, scan_table, without_nans
 from forecourt.sources.versions import publish_once, publish_table, publish_tables
@@ -144,11 +144,12 @@ def daily_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = No
     _append_intake(store, intake, f"{run}-ingest")
 
     cars = store.read("cars")
-    sales = lookup(
+    sales = as_lookup(
         publish_once(spark, f"{journal}/sales", lambda: sold_status.find_sales(pages, store.read("listings"), cars)[0])
     )
     store.upsert("cars", sold_status.mark_sold(cars, sales).where("was_updated"), tag=f"{run}-sales")
-    return audit.market_after_refresh(store.read("cars"), lookup(intake.where("car_added").select("list_id")), sales)
+    added = as_lookup(intake.where("car_added").select("list_id"))
+    return audit.market_after_refresh(store.read("cars"), added, sales)
 
 
 def _crawl_name(pages: DataFrame) -> str:

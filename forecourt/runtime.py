@@ -81,9 +81,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, as a Parquet table: slower to start, but later passes read only their columns."""
-    path = scratch_folder(rows.sparkSession)
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a new Parquet table, by default in the shared folder, and return a scan of it.
+
+    It is slower to start than :func:`checkpoint`, but later passes read only the columns they need.
+    """
+    path = path or scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -14,9 +14,10 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.runtime import in_parallel, scratch_folder
+from forecourt.runtime import in_parallel, materialize, scratch_folder
 from forecourt.sources import folders
 
+_ONLY_TABLE = "rows"
 _MARKER = re.compile(r"(?P<path>.*/version=(?P<number>[0-9]+))/_COMMITTED\.?(?P<label>.*)")
 
 
@@ -58,17 +59,11 @@ def publishing(spark: SparkSession, folder: str | None, label: str = "") -> Iter
     folders.create_marker(spark, f"{path}/_COMMITTED.{label}" if label else f"{path}/_COMMITTED")
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def publish_tables(folder: str | None, **tables: DataFrame) -> dict[str, DataFrame]:
     """Publish named Parquet tables together as one version, and return scans of what was written."""
     spark = next(iter(tables.values())).sparkSession
     with publishing(spark, folder) as path:
-        written = in_parallel(spark, lambda name: write_parquet(tables[name], f"{path}/{name}"), tables)
+        written = in_parallel(spark, lambda name: materialize(tables[name], f"{path}/{name}"), tables)
     return dict(zip(tables, written))
 
 
@@ -91,8 +86,13 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def publish_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table that a folder holds. It is built and published only if there is none yet."""
     if committed_versions(spark, folder):
-        return read_published(spark, folder, "rows")
-    return publish_table(folder, "rows", build())
+        return read_published(spark, folder, _ONLY_TABLE)
+    return publish_table(folder, _ONLY_TABLE, build())
+
+
+def published_once(spark: SparkSession, folder: str) -> str:
+    """The path of the table that :func:`publish_once` put in a folder."""
+    return f"{latest_version(spark, folder)}/{_ONLY_TABLE}"
 
 
 def remember(spark: SparkSession, folder: str, settings: Any) -> Any:

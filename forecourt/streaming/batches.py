@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.joins import first_per_key, keys_found_in, lookup
-from forecourt.sources import schemas
+from forecourt.sources import folders, schemas
 from forecourt.sources.tables import UPSERT_KEYS, Store
-from forecourt.sources.versions import committed_versions, publish_once, remember
+from forecourt.sources.versions import committed_versions, publish_once, published_once, remember
 
 FILES_PER_BATCH = 1_000
 
@@ -48,36 +48,67 @@ class Feed:
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table to which every batch adds its rows exactly once."""
+    """A table to which every batch, from batch 0 on, adds its rows exactly once.
+
+    Every ``merge_every`` batches are also written as one piece, and so are that many pieces in turn.
+    A read therefore opens only a few folders however long the stream has run.
+    """
 
     spark: SparkSession
     folder: str
+    merge_every: int = 16
 
     def record(self, batch_id: int, build: Callable[[], DataFrame]) -> DataFrame:
         """The batch's rows. They are built and written unless an earlier attempt has done so."""
-        return publish_once(
-            self.spark,
-            f"{self.folder}/batch={batch_id}",
-            lambda: build().withColumn("batch_id", F.lit(batch_id).cast("long")),
-        )
+        stamp = F.lit(batch_id).cast("long")
+        return publish_once(self.spark, self._piece(batch_id, 1), lambda: build().withColumn("batch_id", stamp))
+
+    def last_batch(self) -> int:
+        """The id of the last batch recorded."""
+        begun = (int(path.rpartition("=")[2]) for path in folders.glob(self.spark, f"{self.folder}/batch=*"))
+        for batch_id in sorted(begun, reverse=True):
+            if committed_versions(self.spark, self._piece(batch_id, 1)):
+                return batch_id
+        raise FileNotFoundError(f"No batch has been recorded in {self.folder}.")
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._read([(batch_id, 1)])
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to an id, each with its ``batch_id``."""
-        paths = self._paths(through)
-        if not paths:
-            raise FileNotFoundError(f"No batch has been recorded in {self.folder}.")
-        return self.spark.read.parquet(*paths)
+        end, size, pieces = 1 + (self.last_batch() if through is None else through), 1, []
+        while end:
+            while end % (size * self.merge_every) == 0:
+                size *= self.merge_every
+            end -= size
+            pieces.append((end, size))
+        return self._read(pieces)
 
     def unseen(self, rows: DataFrame, key: list[str], batch_id: int) -> DataFrame:
-        """Those of a batch's ``rows``, distinct in ``key``, whose key no earlier batch has recorded."""
-        if not self._paths(batch_id - 1):
-            return rows
-        return rows.join(keys_found_in(self.read(batch_id - 1), lookup(rows.select(key))), key, "left_anti")
+        """Those of a batch's ``rows``, distinct in ``key``, whose key no earlier batch has recorded.
 
-    def _paths(self, through: int | None) -> list[str]:
-        versions = committed_versions(self.spark, f"{self.folder}/batch=*")
-        by_batch = {int(re.findall("/batch=([0-9]+)/", version.path)[-1]): version.path for version in versions}
-        return [f"{path}/rows" for batch_id, path in by_batch.items() if through is None or batch_id <= through]
+        The key's first column should grow with time. Its range in the batch then lets the Parquet
+        reader skip most of the history.
+        """
+        if batch_id == 0:
+            return rows
+        keys = lookup(rows.select(key))
+        in_range = F.col(key[0]).between(*keys.agg(F.min(key[0]), F.max(key[0])).collect()[0])
+        return rows.join(keys_found_in(self.read(batch_id - 1).where(in_range), keys), key, "left_anti")
+
+    def _piece(self, first: int, size: int) -> str:
+        return f"{self.folder}/batch={first}" if size == 1 else f"{self.folder}/batches={first}-{first + size - 1}"
+
+    def _read(self, pieces: list[tuple[int, int]]) -> DataFrame:
+        for first, size in pieces:
+            if size > 1:
+                publish_once(self.spark, self._piece(first, size), partial(self._read_parts, first, size))
+        return self.spark.read.parquet(*(published_once(self.spark, self._piece(*piece)) for piece in pieces))
+
+    def _read_parts(self, first: int, size: int) -> DataFrame:
+        step = size // self.merge_every
+        return self._read([(start, step) for start in range(first, first + size, step)])
 
 
 def latest_per_advert(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,13 @@ _COUNTS = ("links", "adverts", "new_adverts")
 class DailyCountStream:
     """Keeps ``links``, ``adverts`` and ``new_adverts`` per ``crawl_date`` current.
 
-    The counts' ledger holds each batch's changes, and a day's figures are their sums. A change can
-    be negative: a late page moves a new advert to an earlier day.
+    Each batch writes the whole small table of counts anew, as the last one plus its own changes. A
+    change can be negative: a late page moves a new advert to an earlier day.
     """
 
     def __init__(self, spark: SparkSession, listings: DataFrame, state_dir: str) -> None:
         self.spark, self.listings, self.state_dir = spark, listings, state_dir
-        self.pages, self.sightings, self.changes = (
+        self.pages, self.sightings, self.tables = (
             Ledger(spark, f"{state_dir}/{name}") for name in ("pages", "sightings", "daily_counts")
         )
 
@@ -46,16 +47,19 @@ class DailyCountStream:
         ]
         new_pages, new_sightings = in_parallel(self.spark, call, recordings)
 
-        def changes() -> DataFrame:
-            stacked = new_pages.unionByName(new_sightings.withColumn("adverts", F.lit(1)), allowMissingColumns=True)
-            debuts = self._moved_debuts(new_sightings, batch_id)
-            return _sum_per_day(stacked.unionByName(debuts, allowMissingColumns=True))
+        def updated_table() -> DataFrame:
+            parts = [
+                new_pages,
+                new_sightings.withColumn("adverts", F.lit(1)),
+                self._moved_debuts(new_sightings, batch_id),
+            ]
+            return _sum_per_day([self.tables.batch(batch_id - 1), *parts] if batch_id else parts)
 
-        self.changes.record(batch_id, changes)
+        self.tables.record(batch_id, updated_table)
 
     def counts(self) -> DataFrame:
         """The daily counts so far."""
-        return _sum_per_day(self.changes.read())
+        return self.tables.batch(self.tables.last_batch()).drop("batch_id")
 
     def _moved_debuts(self, new_sightings: DataFrame, batch_id: int) -> DataFrame:
         """For each unlisted advert in the batch: -1 on the day it had been first seen, +1 on the day it now has."""
@@ -73,5 +77,6 @@ class DailyCountStream:
         )
 
 
-def _sum_per_day(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("crawl_date").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS))
+def _sum_per_day(parts: list[DataFrame]) -> DataFrame:
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+    return stacked.groupBy("crawl_date").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS))

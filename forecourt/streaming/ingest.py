@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import advert_pages, index_pages, ingest
-from forecourt.operators.joins import lookup, rows_missing_from
+from forecourt.operators.joins import as_lookup, rows_missing_from
 from forecourt.runtime import checkpoint, in_parallel
 from forecourt.sources.tables import UPSERT_KEYS, Store
 from forecourt.streaming.batches import Baseline, Feed, Ledger, latest_per_advert, links_touched_by
@@ -51,9 +51,8 @@ class IngestStream:
         links, adverts = in_parallel(spark, call, recordings)
         intake = self.intakes.record(batch_id, lambda: self._reconsider(links, adverts, batch_id))
         history = self.intakes.read(batch_id)
-        displaced = checkpoint(
-            history.where(F.col("batch_id") < batch_id).join(lookup(intake.select("list_id")), "list_id", "left_semi")
-        )
+        earlier = history.where(F.col("batch_id") < batch_id)
+        displaced = checkpoint(earlier.join(as_lookup(intake.select("list_id")), "list_id", "left_semi"))
         in_parallel(spark, lambda table: self._update(table, intake, displaced, history, batch_id), UPSERT_KEYS)
 
     def added(self) -> DataFrame:

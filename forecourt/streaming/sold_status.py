@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import index_pages, sold_status
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import as_lookup, lookup
 from forecourt.runtime import in_parallel
 from forecourt.sources.tables import Store
 from forecourt.streaming.batches import Baseline, Feed, Ledger, latest_per_advert, links_touched_by
@@ -45,7 +45,7 @@ class SoldStatusStream:
             lambda: self.dated_pages.record(batch_id, lambda: sold_status.dated_pages(pages)),
         ]
         sightings, dated = in_parallel(self.store.spark, call, recordings)
-        sales = lookup(self.sales.record(batch_id, lambda: self._reconsider(sightings, dated, batch_id)))
+        sales = as_lookup(self.sales.record(batch_id, lambda: self._reconsider(sightings, dated, batch_id)))
         changed = sold_status.mark_sold(cars, sales).where("was_updated")
         self.store.upsert("cars", changed, tag=self.baseline.tag(batch_id))
 

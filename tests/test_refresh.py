@@ -14,6 +14,7 @@ from forecourt.runtime import in_parallel
 from forecourt.sources import schemas
 from forecourt.sources.tables import Store, read_table
 from forecourt.sources.versions import read_published
+from forecourt.streaming.batches import Ledger
 from tests import brute_force
 from tests.odd_tables import advert_page, index_page, listing, page
 from tests.support import assert_same_rows, rows_of, write_tables
@@ -146,3 +147,12 @@ def test_late_pages_move_new_adverts_to_an_earlier_day(spark, data_dir, folders)
             spark, data_dir, folders["landing_dir"], folders["state_dir"], files_per_batch=1
         )
     assert_same_rows(counts, brute_force.daily_counts(data_dir))
+
+
+def test_a_ledger_merges_old_batches_and_ignores_a_replay(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), merge_every=2)
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        ledger.record(batch_id, lambda: ledger.unseen(spark.range(batch_id + 1), ["id"], batch_id))
+    assert_same_rows(ledger.read(), [{"id": one, "batch_id": one} for one in range(5)])
+    assert {path.split("/")[-4] for path in ledger.read().inputFiles()} == {"batches=0-3", "batch=4"}
+    assert ledger.read(through=2).count() == 3

@@ -90,6 +90,14 @@ def test_the_value_trees_predict_held_out_cars(result, design):
     assert test["residual"].abs().median() < test["value"].median() / 5
 
 
+def test_a_named_baseline_and_a_log_target_can_be_chosen(spark, tiny_dir):
+    last = max(row["model"] for row in sql_rows(tiny_dir, "design_matrix"))
+    options = {"design_matrix": {"baseline": last}, "value_model": {"log_target": True}}
+    matrix, logs = (pd.DataFrame(job.result()) for job in run_jobs(spark, options, tiny_dir, **options).values())
+    assert set(matrix[matrix["model_position"].isna()]["model"]) == {last}
+    assert _r_squared(logs["ln_value"], logs["predicted"]) > 0.6
+
+
 def test_interval_stats_match_numpy(result, design):
     stats, matrix = result("interval_stats"), design[1]
     assert stats[stats["j"] == 0].sort_values("i")["feature_i"].tolist() == list(matrix.columns)
