@@ -49,7 +49,7 @@ class Vocabulary:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Number each row's level. The baseline follows the indicators, and unseen levels follow it."""
         named = rows.drop(self.code).withColumn("_level", F.concat(F.lit(f"{self.column}="), self.column))
-        return self._indexer.transform(named).drop("_level")
+        return self._indexer.copy().transform(named).drop("_level")
 
     def is_known(self) -> Column:
         """Whether an encoded row's level was seen in training."""

@@ -7,7 +7,7 @@ models. Scoring needs nothing else, and in particular not the training data.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from operator import call
@@ -75,26 +75,30 @@ def choose_settings(spark: SparkSession, model_dir: str | None, name: str, prese
 
 
 def train_release(
-    model_dir: str | None, datasets: Mapping[str, Dataset], settings: Mapping[str, TreeSettings], menu: DataFrame
+    model_dir: str | None, settings: Mapping[str, TreeSettings], dataset: Callable[[str], Dataset], menu: DataFrame
 ) -> tuple[Release, dict[str, TreeModel]]:
-    """Fit a model on each dataset and publish them all at once. Also returns the models as fitted."""
-    spark, fitted = menu.sparkSession, {}
+    """Fit each model named in ``settings`` and publish them all at once. Also returns the models as fitted."""
+    spark = menu.sparkSession
     with publishing(spark, model_dir) as path:
 
-        def train(name: str) -> None:
-            data = datasets[name]
-            model = fitted[name] = fit_trees(data, settings[name])
-            model.save(spark, f"{path}/{name}")
+        def train(name: str) -> TreeModel:
+            data = dataset(name)
+            model = fit_trees(data, settings[name])
+            writes = [partial(model.save, spark, f"{path}/{name}")]
             if name == "value":
-                variance = residual_variance(model.predict(data.rows), data.target, data.layout.width)
-                folders.write_json(spark, f"{path}/residual_variance.json", variance)
+                writes += [partial(_write_interval_stats, path, data), partial(_write_variance, path, data, model)]
+            in_parallel(spark, call, writes)
+            return model
 
-        def write_menu() -> None:
-            menu.write.parquet(f"{path}/menu")
+        write_menu = partial(menu.write.parquet, f"{path}/menu")
+        _, *fitted = in_parallel(spark, call, [write_menu, *(partial(train, name) for name in settings)])
+    return Release(spark, path), dict(zip(settings, fitted))
 
-        def write_interval_stats() -> None:
-            if "value" in datasets:
-                IntervalStats.fit(datasets["value"]).table(spark).write.parquet(f"{path}/interval_stats")
 
-        in_parallel(spark, call, [*(partial(train, name) for name in datasets), write_menu, write_interval_stats])
-    return Release(spark, path), fitted
+def _write_interval_stats(path: str, data: Dataset) -> None:
+    IntervalStats.fit(data).table(data.rows.sparkSession).write.parquet(f"{path}/interval_stats")
+
+
+def _write_variance(path: str, data: Dataset, model: TreeModel) -> None:
+    variance = residual_variance(model.predict(data.rows), data.target, model.layout.width)
+    folders.write_json(data.rows.sparkSession, f"{path}/residual_variance.json", variance)

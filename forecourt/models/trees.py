@@ -106,7 +106,8 @@ class TreeModel:
         """Add the prediction, which is null where a feature is null or a level was not seen in training."""
         if self.ensemble is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        scored = self.ensemble.transform(self.layout.vectorize(rows))
+        # MLlib sets a model's parameters at each use, so threads that share one work on copies.
+        scored = self.ensemble.copy().transform(self.layout.vectorize(rows))
         prediction = F.get(vector_to_array("probability"), 1) if self.settings.classifies else F.col("prediction")
         usable = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in self.layout.numerics))
         for vocabulary in self.layout.vocabularies:
@@ -128,7 +129,7 @@ class TreeModel:
         }
         folders.write_json(spark, f"{path}/model.json", described)
         if self.ensemble is not None:
-            self.ensemble.write().session(spark).save(f"{path}/trees")
+            self.ensemble.copy().write().session(spark).save(f"{path}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:

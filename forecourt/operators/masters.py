@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import first_per_label
+from forecourt.functions.arrays import bind, first_per_label
 from forecourt.functions.dates import day_first_date, utc_date
 from forecourt.functions.text import column_name, first_word
 from forecourt.operators import advert_pages, car_cells
 from forecourt.operators.joins import lookup
+from forecourt.operators.steps import Columns, column_step
 from forecourt.runtime import checkpoint
 
 CAR, SELLER = "car", "seller"
@@ -34,6 +35,17 @@ def _record(kind: str, cells: Column, images: Column) -> Column:
     )
 
 
+@column_step
+def _with_records() -> Columns:
+    heading = F.array(
+        _cell(F.lit("list_title"), F.col("list_title")),
+        _cell(F.lit("brand"), first_word(F.col("list_title"))),
+        _cell(F.lit("date_of_listing"), F.date_format(utc_date(F.col("fetched_at")), "dd-MM-yyyy")),
+    )
+    car = _record(CAR, F.concat(heading, _under_raw_labels("car_cells")), F.col("legacy_links"))
+    yield {"records": F.array(car, _record(SELLER, _under_raw_labels("seller_cells"), F.lit(None)))}
+
+
 def new_records(entries: DataFrame, pages: DataFrame) -> DataFrame:
     """A car and a seller record for each listing entry that has an advert page, repeats included."""
     entries = checkpoint(entries.select(F.col("query_url").alias("url")))
@@ -43,33 +55,27 @@ def new_records(entries: DataFrame, pages: DataFrame) -> DataFrame:
         .transform(advert_pages.with_images)
         .transform(advert_pages.with_car_cells)
         .transform(advert_pages.with_seller_cells)
+        .transform(_with_records)
     )
-    heading = F.array(
-        _cell(F.lit("list_title"), F.col("list_title")),
-        _cell(F.lit("brand"), first_word(F.col("list_title"))),
-        _cell(F.lit("date_of_listing"), F.date_format(utc_date(F.col("fetched_at")), "dd-MM-yyyy")),
-    )
-    records = F.array(
-        _record(CAR, F.concat(heading, _under_raw_labels("car_cells")), F.col("legacy_links")),
-        _record(SELLER, _under_raw_labels("seller_cells"), F.lit(None)),
-    )
-    earliest = advert_pages.earliest_per_url(adverts.select("url", *advert_pages.PAGE_ORDER, records.alias("records")))
+    earliest = advert_pages.earliest_per_url(adverts.select("url", *advert_pages.PAGE_ORDER, "records"))
     return entries.join(lookup(earliest.select("url", "records")), "url").select(F.inline("records"))
 
 
+@column_step
+def _with_typed_car() -> Columns:
+    def typed(stated: Column) -> Column:
+        columns = {
+            "list_title": stated["list_title"],
+            "brand": car_cells.full_brand(stated["brand"]),
+            **car_cells.typed_columns(stated),
+            "date_of_listing": day_first_date(stated["date_of_listing"]),
+        }
+        return F.struct(*(column.alias(name) for name, column in columns.items()))
+
+    named = F.transform("cells", lambda entry: _cell(column_name(entry["label"]), entry["cell"]))
+    yield {"car": bind(car_cells.stated_cells(first_per_label(named)), typed)}
+
+
 def typed_car_records(records: DataFrame) -> DataFrame:
     """One typed row per car record. A null record keeps only its place in its file."""
-    named = F.transform("cells", lambda entry: _cell(column_name(entry["label"]), entry["cell"]))
-    stated = F.col("stated")
-    columns = {
-        "list_title": stated["list_title"],
-        "brand": car_cells.full_brand(stated["brand"]),
-        **car_cells.typed_columns(stated),
-        "date_of_listing": day_first_date(stated["date_of_listing"]),
-    }
-    return (
-        records.where(F.col("kind") == CAR)
-        .select("file_id", "record_no", car_cells.stated_cells(first_per_label(named)).alias("stated"))
-        .withColumns(columns)
-        .drop("stated")
-    )
+    return _with_typed_car(records.where(F.col("kind") == CAR)).select("file_id", "record_no", "car.*")

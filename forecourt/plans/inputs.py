@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark, self.data_dir = spark, data_dir
         self._datasets: dict[str, Dataset] = {}
+        self._lock = threading.Lock()
 
     def table(self, name: str) -> DataFrame:
         """A stored table."""
@@ -59,9 +61,10 @@ class Inputs:
         return dealers.sales_by_company(cars, self.table("listings"), self.table("dealers"))
 
     def dataset(self, model_name: str) -> Dataset:
-        """The training rows of the ``omv``, ``value`` or ``sale`` model."""
+        """The training rows of the ``omv``, ``value`` or ``sale`` model. Each may be asked for in its own thread."""
         if model_name not in self._datasets:
-            rows = self.modelling_cars
+            with self._lock:
+                rows = self.modelling_cars
             if model_name == "sale":
                 rows = dealers.with_top_dealer(materialize(self.sales_of(rows)))
             self._datasets[model_name] = datasets.prepare(rows, _TASKS[model_name])
