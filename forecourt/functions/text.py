@@ -39,7 +39,7 @@ def first_word(text: Column) -> Column:
 
 
 def before_bracket(text: Column) -> Column:
-    """The text up to the first round bracket of either kind."""
+    """The text up to the first parenthesis, opening or closing."""
     return F.regexp_extract(text, r"\A[^()]*", 0)
 
 

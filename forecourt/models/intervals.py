@@ -79,40 +79,53 @@ class IntervalStats:
             .select("i", "j", "feature_i", "feature_j", "entry.*")
         )
 
-    @classmethod
-    def from_table(cls, table: DataFrame, layout: Layout) -> IntervalStats:
-        """Read a saved :meth:`table`, which must have been made for ``layout``."""
-        name = F.when(F.col("i") == F.col("j"), F.col("feature_i")).alias("name")
-        entries = table.select("i", "j", name, "gram", "inverse").toArrow()
-        entries = entries.sort_by([("i", "ascending"), ("j", "ascending")])
-        shape = (layout.width, layout.width)
-        if not entries:
-            return cls(layout, np.zeros(shape), np.zeros(shape))
-        if entries["name"].drop_null().to_pylist() != layout.names:
-            raise FeatureMismatch("The interval statistics were made for other features than the model's; retrain.")
-        return cls(layout, entries["gram"].to_numpy().reshape(shape), entries["inverse"].to_numpy().reshape(shape))
+    def leverage(self) -> Leverage:
+        """The part of the inverse that scoring needs."""
+        return Leverage(self.layout, self.inverse[:, : len(self.layout.numerics)], np.diag(self.inverse))
+
+
+@dataclass(frozen=True)
+class Leverage:
+    """The numerics' columns and the diagonal of ``C``. A row has one indicator at most, so it meets no other entry."""
 
-    def with_leverage(self, rows: DataFrame) -> DataFrame:
-        """Add ``leverage``, the ``x'Cx`` of each row.
+    layout: Layout
+    with_numerics: np.ndarray
+    with_itself: np.ndarray
 
-        A row has one indicator at most, so it needs only the numerics' block of ``C`` and one row
-        of a broadcast table that has a row per level.
-        """
-        numerics, k = self.layout.numerics, len(self.layout.numerics)
+    @classmethod
+    def from_table(cls, table: DataFrame, layout: Layout) -> Leverage:
+        """Read a saved :meth:`IntervalStats.table`, which must have been made for ``layout``."""
+        k = len(layout.numerics)
+        entries = table.where((F.col("j") < k) | (F.col("i") == F.col("j"))).collect()
+        if entries and {(entry.i, entry.feature_i) for entry in entries} != set(enumerate(layout.names)):
+            raise FeatureMismatch("The interval statistics were made for other features than the model's; retrain.")
+        with_numerics, with_itself = np.zeros((layout.width, k)), np.zeros(layout.width)
+        for entry in entries:
+            if entry.j < k:
+                with_numerics[entry.i, entry.j] = entry.inverse
+            if entry.j == entry.i:
+                with_itself[entry.i] = entry.inverse
+        return cls(layout, with_numerics, with_itself)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add ``leverage``, the ``x'Cx`` of each row, by a broadcast table with one row per level."""
+        numerics, vocabulary, k = self.layout.numerics, self.layout.vocabulary, len(self.layout.numerics)
         per_level = local_table(
             rows.sparkSession,
-            f"{self.layout.vocabulary.column} string, _with_numerics array<double>, _with_itself double",
-            [self.layout.vocabulary.levels, list(self.inverse[k:, :k]), np.diag(self.inverse)[k:]],
+            f"{vocabulary.column} string, _with_numerics array<double>, _with_itself double",
+            [vocabulary.levels, list(self.with_numerics[k:]), self.with_itself[k:]],
         )
 
         def weight(i: int) -> str:
-            products = (f"{float(self.inverse[i, j])!r}D * {name}" for j, name in enumerate(numerics))
+            products = (f"{float(self.with_numerics[i, j])!r}D * {name}" for j, name in enumerate(numerics))
             return " + ".join([*products, f"2 * coalesce(_with_numerics[{i}], 0)"])
 
-        terms = [f"{name} * ({weight(i)})" for i, name in enumerate(numerics)]
-        leverage = F.expr(" + ".join([*terms, "coalesce(_with_itself, 0)"]))
-        joined = rows.join(F.broadcast(per_level), self.layout.vocabulary.column, "left")
-        return joined.select(*rows.columns, leverage.alias("leverage"))
+        terms = [*(f"{name} * ({weight(i)})" for i, name in enumerate(numerics)), "coalesce(_with_itself, 0)"]
+        return (
+            rows.join(F.broadcast(per_level), vocabulary.column, "left")
+            .withColumn("leverage", F.expr(" + ".join(terms)))
+            .drop("_with_numerics", "_with_itself")
+        )
 
 
 def residual_variance(predicted: DataFrame, target: str, width: int) -> float | None:

@@ -15,7 +15,7 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models.datasets import Dataset
-from forecourt.models.intervals import IntervalStats, residual_variance
+from forecourt.models.intervals import IntervalStats, Leverage, residual_variance
 from forecourt.models.trees import DEFAULT_PRESET, PRESETS, TreeModel, TreeSettings, fit_trees, saved_settings
 from forecourt.operators.joins import as_lookup
 from forecourt.runtime import in_parallel
@@ -30,7 +30,7 @@ class Pricer:
     """The value model with what its price ranges rest on."""
 
     model: TreeModel
-    intervals: IntervalStats
+    leverage: Leverage
     residual_variance: float | None
 
 
@@ -54,7 +54,7 @@ class Release:
         """Load the value model and its interval statistics."""
         model = self.model("value")
         table = self.spark.read.schema(_INTERVAL_TABLE).parquet(f"{self.path}/interval_stats")
-        return Pricer(model, IntervalStats.from_table(table, model.layout), self.residual_variance())
+        return Pricer(model, Leverage.from_table(table, model.layout), self.residual_variance())
 
     def residual_variance(self) -> float | None:
         """The variance of the value model's training residuals."""

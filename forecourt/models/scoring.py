@@ -37,7 +37,7 @@ def with_suggested_price(cars: DataFrame, pricer: Pricer) -> DataFrame:
     """Add ``predicted_value``, the ``suggested_price`` on top of ``dereg_dollars``, and its range."""
     price, reach = F.col("suggested_price"), nearest_dollar(half_width(pricer.residual_variance))
     return (
-        pricer.intervals.with_leverage(pricer.model.predict(cars))
+        pricer.leverage.add_to(pricer.model.predict(cars))
         .withColumn("predicted_value", nearest_dollar(F.col("predicted")))
         .withColumn("suggested_price", F.col("predicted_value") + F.col("dereg_dollars"))
         .withColumns(

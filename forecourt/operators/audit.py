@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, eligibility
-from forecourt.operators.joins import lookup, with_membership
+from forecourt.operators.joins import join_lookup, with_membership
 from forecourt.runtime import local_table
 
 KEPT = "kept"
@@ -38,7 +38,7 @@ def with_outcome(cars: DataFrame, premiums: DataFrame, features: Sequence[str])
     breach = F.when(F.isnull("model"), "no_model").when(F.isnull("has_sold"), "rare_model")
     for name, rule in eligibility.soundness_rules().items():
         breach = breach.when(~rule.eqNullSafe(True), name)
-    judged = cars.join(lookup(eligibility.frequent_models(cars)), "model", "left").withColumns(
+    judged = join_lookup(cars, eligibility.frequent_models(cars), "model", "left").withColumns(
         {"outcome": breach.when(~F.col("has_sold"), "never_sold"), "stored": F.struct(*cleaning.FILLED_COLUMNS)}
     )
 
@@ -67,7 +67,8 @@ def find_problems(listings: DataFrame, cars: DataFrame, dealers: DataFrame) -> D
 
     Stacking both tables and aggregating once needs a single shuffle, in which repeats have collapsed.
     """
-    listed = with_membership(listings, lookup(dealers.select("dealer_id").distinct()), "dealer_known")
+    known = dealers.select("dealer_id", F.lit(True).alias("dealer_known")).distinct()
+    listed = join_lookup(listings, known, "dealer_id", "left").fillna(False, ["dealer_known"])
     stacked = listed.select("list_id", "dealer_id", "dealer_known").unionByName(
         cars.select("list_id", "availability", F.lit(True).alias("is_car")), allowMissingColumns=True
     )

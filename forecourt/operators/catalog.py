@@ -30,7 +30,10 @@ def numbered_menu(cars: DataFrame) -> DataFrame:
 
 
 def nest_by_brand(menu: DataFrame) -> DataFrame:
-    """One row per brand of a :func:`numbered_menu`, with its entries as ``children``."""
+    """One row per brand of a :func:`numbered_menu`, with its entries as ``children``.
+
+    A brand's list grows with its priceable models, not with their adverts.
+    """
     child = F.struct(F.col("model_id").alias("id"), F.col("model").alias("text"))
     return (
         menu.groupBy("brand")

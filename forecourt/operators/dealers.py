@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.eligibility import sold
-from forecourt.operators.joins import first_per_key, lookup, salted_join, with_membership
+from forecourt.operators.joins import first_per_key, join_lookup, lookup, salted_join
 from forecourt.operators.ordering import with_position
 
 QUICK_SALE_DAYS = 7
@@ -22,14 +22,14 @@ def _is_quick(days: str) -> Column:
 
 
 def company_names(dealers: DataFrame) -> DataFrame:
-    """A lookup of the distinct ``(dealer_id, company)`` among a dealer's many snapshots."""
-    return lookup(dealers.where(F.isnotnull("company")).select("dealer_id", "company").distinct())
+    """The distinct ``(dealer_id, company)`` among a dealer's many snapshots."""
+    return dealers.where(F.isnotnull("company")).select("dealer_id", "company").distinct()
 
 
 def advert_companies(listings: DataFrame, dealers: DataFrame) -> DataFrame:
     """Every distinct ``(list_id, dealer_id, company)``."""
-    adverts = listings.select("list_id", "dealer_id").distinct()
-    return adverts.join(company_names(dealers), "dealer_id").select("list_id", "dealer_id", "company")
+    named = join_lookup(listings, company_names(dealers), "dealer_id")
+    return named.select("list_id", "dealer_id", "company").distinct()
 
 
 def sales_by_company(cars: DataFrame, listings: DataFrame, dealers: DataFrame) -> DataFrame:
@@ -61,9 +61,8 @@ def with_top_dealer(sales: DataFrame, judged_on: DataFrame | None = None) -> Dat
     the training rows as ``judged_on`` so that nothing of the others leaks into it.
     """
     speeds = company_speed(sales if judged_on is None else judged_on)
-    top = lookup(speeds.where(F.col("is_top_dealer") == 1).select("company"))
-    flagged = with_membership(sales.drop("is_top_dealer"), top, "is_top_dealer")
-    return flagged.withColumn("is_top_dealer", F.col("is_top_dealer").cast("int"))
+    top = speeds.where(F.col("is_top_dealer") == 1).select("company", "is_top_dealer")
+    return join_lookup(sales.drop("is_top_dealer"), top, "company", "left").fillna(0, ["is_top_dealer"])
 
 
 def best_seller_per_model(cars: DataFrame, listings: DataFrame, dealers: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def best_seller_per_model(cars: DataFrame, listings: DataFrame, dealers: DataFra
         sold_adverts.join(listed, "list_id")
         .groupBy("model", "dealer_id")
         .agg(F.sum("listed").alias("listed"))
-        .join(company_names(dealers), "dealer_id")
+        .join(lookup(company_names(dealers)), "dealer_id")
         .groupBy("model", F.col("company").alias("top_dealer"))
         .agg(F.sum("listed").alias("top_dealer_sold"))
     )

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import join_lookup
 from forecourt.sources.schemas import AVAILABLE, SOLD
 
 MADE_AFTER = 2000
@@ -76,4 +76,4 @@ def priceable_models(cars: DataFrame) -> DataFrame:
 
 def select_eligible(cars: DataFrame) -> DataFrame:
     """The sound rows, sold or not, of the priceable models."""
-    return cars.where(is_sound()).join(lookup(priceable_models(cars)), "model", "left_semi").selectExpr(*cars.columns)
+    return join_lookup(cars.where(is_sound()), priceable_models(cars), "model", "left_semi").selectExpr(*cars.columns)

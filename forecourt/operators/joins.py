@@ -30,6 +30,16 @@ def lookup(table: DataFrame) -> DataFrame:
 
 def as_lookup(stored: DataFrame) -> DataFrame:
     """:func:`lookup` of rows that are in a checkpoint or a file already."""
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("merge")
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on a key that is expected to be hot: by broadcast if ``table`` is measured to fit, else by salting."""
+    stored = checkpoint(table)
+    return rows.join(F.broadcast(stored), key, how) if _fits_broadcast(stored) else salted_join(rows, stored, key, how)
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
     widths = [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
         for field in stored.schema
@@ -37,12 +47,11 @@ def as_lookup(stored: DataFrame) -> DataFrame:
     ]
     row_bytes = " + ".join([f"{_FIELD_BYTES * len(stored.columns)}L", *widths])
     size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return size <= int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join of two large tables, where ``rows`` may have hot keys and ``table`` has none.
+    """An inner, left or semi join of two large tables, where ``rows`` may have hot keys and ``table`` has none.
 
     A sketch first finds the keys with more than a partition's share of ``rows``, which should
     therefore be cheap to read twice. Their rows stay as spread out as they came, and their few
@@ -52,7 +61,9 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     frequent = checkpoint(rows.select(key).freqItems([key], 1 / ways).toDF("keys"))
     hot = F.broadcast(frequent.select(F.explode("keys").alias(key), F.lit(ways).alias("_salt")))
     salts = F.coalesce("_salt", F.lit(1))
-    spread_out = rows.join(hot, key, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    # Null keys match nothing, so their rows are free to go anywhere.
+    salt = F.spark_partition_id() % F.nvl2(key, salts, F.lit(ways))
+    spread_out = rows.join(hot, key, "left").withColumn("_salt", salt)
     copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread_out.join(copied, [key, "_salt"], how).drop("_salt")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import quantiles
 from forecourt.operators.dealers import best_seller_per_model
 from forecourt.operators.eligibility import on_sale
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import join_lookup, lookup
 from forecourt.operators.ordering import with_position, with_running_total
 from forecourt.runtime import checkpoint
 
@@ -89,4 +89,4 @@ def sketch_brand_quartiles(cleaned: DataFrame, rank_error: float = quantiles.RAN
 def mixed_power_adverts(cars: DataFrame, spread_kw: float = WIDE_POWER_SPREAD_KW) -> DataFrame:
     """The adverts of models whose power has a sample deviation, ``power_sd``, above ``spread_kw``."""
     wide = cars.groupBy("model").agg(F.stddev_samp("power").alias("power_sd")).where(F.col("power_sd") > spread_kw)
-    return cars.join(lookup(wide), "model").select("list_id", "model", "power", "power_sd")
+    return join_lookup(cars, wide, "model").select("list_id", "model", "power", "power_sd")

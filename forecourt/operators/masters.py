@@ -9,7 +9,7 @@ from forecourt.functions.arrays import bind, first_per_label
 from forecourt.functions.dates import day_first_date, utc_date
 from forecourt.functions.text import column_name, first_word
 from forecourt.operators import advert_pages, car_cells
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import join_lookup, lookup
 from forecourt.operators.steps import Columns, column_step
 from forecourt.runtime import checkpoint
 
@@ -58,7 +58,7 @@ def new_records(entries: DataFrame, pages: DataFrame) -> DataFrame:
         .transform(_with_records)
     )
     earliest = advert_pages.earliest_per_url(adverts.select("url", *advert_pages.PAGE_ORDER, "records"))
-    return entries.join(lookup(earliest.select("url", "records")), "url").select(F.inline("records"))
+    return join_lookup(entries, earliest.select("url", "records"), "url").select(F.inline("records"))
 
 
 @column_step

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, correlation, dealers, distributions, market
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import join_lookup
 from forecourt.operators.quantiles import value_counts
 from forecourt.plans.inputs import Inputs
 from forecourt.runtime import materialize
@@ -39,7 +39,7 @@ def _box_counts(inputs: Inputs) -> DataFrame:
         inputs.cleaned.select("list_id", "availability", "brand", "no_of_owners", "omv", "value", "days_to_sell")
     )
     sales = materialize(inputs.sales_of(cars).select("company", "days_to_sell"))
-    ranked_sales = sales.join(lookup(dealers.company_speed(sales)), "company", "left_semi")
+    ranked_sales = join_lookup(sales, dealers.company_speed(sales), "company", "left_semi")
     prices = points(
         cars,
         omv_by_brand=(F.col("omv"), F.col("brand")),

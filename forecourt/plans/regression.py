@@ -60,7 +60,8 @@ def interval_coverage(
     variance = intervals.residual_variance(training.rows, data.target, data.layout.width)
     ranges = (
         intervals.IntervalStats.fit(training)
-        .with_leverage(predicted.rows)
+        .leverage()
+        .add_to(predicted.rows)
         .withColumn("half_width", intervals.half_width(variance))
         .withColumn("covered", F.abs("residual") <= F.col("half_width"))
     )

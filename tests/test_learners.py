@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.models import datasets, linear, logistic, metrics, splits, trees
 from forecourt.models.derivatives import gaussian_examples
 from forecourt.models.features import FeatureMismatch, Scaling, Vocabulary
-from forecourt.models.intervals import IntervalStats, pseudo_inverse
+from forecourt.models.intervals import IntervalStats, Leverage, pseudo_inverse
 from forecourt.models.kernel import KernelMachine
 from forecourt.models.moments import cross_products
 from forecourt.models.neighbours import NeighbourIndex
@@ -77,10 +77,16 @@ def test_vectors_cross_products_and_leverage_match_the_dense_design(spark, regre
     np.testing.assert_allclose(cross_products(data, F.col("fold"), 5), expected, rtol=1e-10)
     leverage = np.sum(np.linalg.qr(design).Q ** 2, axis=1)
     np.testing.assert_allclose(
-        _column(IntervalStats.fit(data).with_leverage(data.rows), "leverage"), leverage, rtol=1e-8
+        _column(IntervalStats.fit(data).leverage().add_to(data.rows), "leverage"), leverage, rtol=1e-8
     )
 
 
+def test_interval_statistics_of_another_layout_are_refused(spark, regression_problem):
+    data = _dataset(spark, *regression_problem)
+    with pytest.raises(FeatureMismatch):
+        Leverage.from_table(IntervalStats.fit(data).table(spark), replace(data.layout, numerics=("v", "u", "w")))
+
+
 def test_incomplete_rows_are_counted_and_teach_no_level(spark):
     rows = [
         (1.0, 1.0, 1.0, "a", 1.0),
