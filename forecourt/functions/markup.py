@@ -17,7 +17,7 @@ from forecourt.functions.text import all_matches, decode_entities
 
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r""""[^"]*"|'[^']*'"""
-_TAG_REST = rf"(?>[^>=]+|=\s*(?:{_QUOTED})?)*+>"
+_TAG_REST = rf"(?>[^>=]+|=\s*(?:{_QUOTED})?)*+(?:>|\z)"
 _ATTRIBUTE = rf"(?>[\s/]*[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?)"
 _VALUE = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
 _NOT_MARKUP = rf"(?is)<(?=[!s])(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"

@@ -158,7 +158,10 @@ def _weighted_examples(data: Dataset) -> tuple[DataFrame, int]:
     distinct, n_rows = examples.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).collect()[0]
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, distinct // _MIN_TASK_ROWS), math.ceil(distinct / _MAX_TASK_ROWS))
-    return examples.repartition(tasks, *columns).sortWithinPartitions(F.xxhash64(*columns)), n_rows
+    # Single precision hides the last digits of filled-in means, which depend on the order of summing.
+    numbers = (F.col(name).cast("float") for name in (*data.layout.numerics, "label"))
+    place = F.xxhash64(*numbers, *(vocabulary.column for vocabulary in data.layout.vocabularies))
+    return examples.repartition(tasks, place).sortWithinPartitions(place), n_rows
 
 
 def fit_trees(data: Dataset, settings: TreeSettings) -> TreeModel:

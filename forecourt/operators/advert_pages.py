@@ -15,7 +15,7 @@ from forecourt.functions.arrays import evaluated_once, first_per_label
 from forecourt.functions.dates import named_month_date, utc_date
 from forecourt.functions.text import all_matches, column_name, first_word, is_stated, nfkd, token
 from forecourt.operators import car_cells
-from forecourt.operators.joins import first_per_key
+from forecourt.operators.joins import first_per_key, lookup
 from forecourt.operators.steps import Columns, column_step
 from forecourt.runtime import spread
 from forecourt.sources import schemas
@@ -47,18 +47,27 @@ def advert_rows(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("kind") == schemas.ADVERT)
 
 
-def open_adverts(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+def open_adverts(pages: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Advert pages with their ``markup``, ``car_table`` and ``seller_table``.
 
-    An expired advert has neither table. With ``urls``, a lookup of ``url``, other pages are dropped
-    before they are parsed.
+    An expired advert has neither table. With ``only``, a lookup of ``url`` or of ``fetch_id``, other
+    pages are dropped before they are parsed.
     """
     adverts = spread(advert_rows(pages))
-    if urls is not None:
-        adverts = adverts.join(urls, "url", "left_semi")
+    if only is not None:
+        adverts = adverts.join(only, only.columns, "left_semi")
     return _with_tables(adverts).drop("kind", "html")
 
 
+def open_first_fetches(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """:func:`open_adverts` of the first fetch, and its copies, of each of the distinct ``urls``.
+
+    It is chosen without reading any markup, so an address that is fetched again and again costs nothing.
+    """
+    first = advert_rows(pages).groupBy("url").agg(F.min(F.struct(*PAGE_ORDER))["fetch_id"].alias("fetch_id"))
+    return open_adverts(pages, lookup(first.join(urls, "url", "left_semi").select("fetch_id")))
+
+
 @column_step
 def _with_tables() -> Columns:
     yield {"markup": markup.live_markup(F.col("html"))}
@@ -233,10 +242,10 @@ def earliest_per_url(adverts: DataFrame) -> DataFrame:
     return first_per_key(adverts, "url", PAGE_ORDER)
 
 
-def extract_adverts(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """Per address, all that its first fetch says: the car's and dealer's fields, and ``contacts``."""
+def extract_adverts(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """For each of ``urls``, all that its first fetch says: the car's and dealer's fields, and ``contacts``."""
     adverts = (
-        open_adverts(pages, urls)
+        open_first_fetches(pages, urls)
         .transform(with_title)
         .transform(with_tags)
         .transform(with_images)

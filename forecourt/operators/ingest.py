@@ -57,15 +57,15 @@ def unstored_links(links: DataFrame, listings: DataFrame, cars: DataFrame) -> Da
 
 
 def wanted_urls(links: DataFrame) -> DataFrame:
-    """A lookup of the addresses whose pages checkpointed :func:`unstored_links` wait for."""
-    return as_lookup(links.where(~F.col("has_car")).select(F.col("query_url").alias("url")))
+    """The addresses whose pages the :func:`unstored_links` wait for."""
+    return links.where(~F.col("has_car")).select(F.col("query_url").alias("url"))
 
 
 def carless_urls(pages: DataFrame, cars: DataFrame) -> DataFrame:
-    """A lookup of the fetched addresses that a link may yet want, as their advert has no stored car."""
+    """The fetched addresses that a link may yet want, as their advert has no stored car."""
     urls = advert_pages.advert_rows(pages).select("url").distinct()
     fetched = urls.withColumn("list_id", index_pages.advert_at(F.col("url")))
-    return lookup(absent_from(cars, fetched, "list_id").select("url"))
+    return absent_from(cars, fetched, "list_id").select("url")
 
 
 def match_pages(links: DataFrame, adverts: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def find_intake(pages: DataFrame, listings: DataFrame, cars: DataFrame) -> DataF
 def bulk_intake(listings: DataFrame, pages: DataFrame) -> DataFrame:
     """The intake of an empty store: every distinct listing, with the first page at its address."""
     links = checkpoint(listings.select(*schemas.LISTING_COLUMNS).distinct())
-    urls = lookup(links.select(F.col("query_url").alias("url")).distinct())
+    urls = links.select(F.col("query_url").alias("url")).distinct()
     adverts = lookup(advert_pages.extract_adverts(pages, urls))
     return match_pages(links.withColumn("has_listing", F.lit(False)), adverts)
 

@@ -9,7 +9,7 @@ from forecourt.functions.arrays import bind, first_per_label
 from forecourt.functions.dates import day_first_date, utc_date
 from forecourt.functions.text import column_name, first_word
 from forecourt.operators import advert_pages, car_cells
-from forecourt.operators.joins import join_lookup, lookup
+from forecourt.operators.joins import join_lookup
 from forecourt.operators.steps import Columns, column_step
 from forecourt.runtime import checkpoint
 
@@ -50,7 +50,7 @@ def new_records(entries: DataFrame, pages: DataFrame) -> DataFrame:
     """A car and a seller record for each listing entry that has an advert page, repeats included."""
     entries = checkpoint(entries.select(F.col("query_url").alias("url")))
     adverts = (
-        advert_pages.open_adverts(pages, lookup(entries.distinct()))
+        advert_pages.open_first_fetches(pages, entries.distinct())
         .transform(advert_pages.with_title)
         .transform(advert_pages.with_images)
         .transform(advert_pages.with_car_cells)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,7 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+    found = system.globStatus(location)
+    if not found:
+        return []
+    # Joined in the JVM, as a call per path would take seconds for a long list.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\n").split("\n")
 
 
 def create_marker(spark: SparkSession, path: str) -> bool:

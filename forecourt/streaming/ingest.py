@@ -63,7 +63,8 @@ class IngestStream:
         """The intake, from all pages so far, of the adverts that got a link or a page in this batch."""
         touched = links_touched_by(self.links.read(batch_id), new_links, new_adverts)
         links = checkpoint(index_pages.first_links(touched))
-        pages = self.adverts.read(batch_id).drop("batch_id").join(ingest.wanted_urls(links), "url", "left_semi")
+        wanted = as_lookup(ingest.wanted_urls(links))
+        pages = self.adverts.read(batch_id).drop("batch_id").join(wanted, "url", "left_semi")
         return ingest.match_pages(links, advert_pages.earliest_per_url(pages))
 
     def _update(self, table: str, intake: DataFrame, displaced: DataFrame, history: DataFrame, batch_id: int) -> None:

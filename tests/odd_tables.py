@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from forecourt.sources import schemas
+from tests.random_pages import PageWriter
 from tests.support import Row, stored_rows, write_tables
 
 BASE_URL = "https://cars.example.com/used_cars/"
@@ -247,6 +248,8 @@ def build(folder: Path, sample_dir: str) -> str:
         index_page(-100, "index_available", odd_listings),
         page(-101, "index_available", BASE_URL, ODD_INDEX),
         page(-102, "index_sold", BASE_URL, None),
+        *(page(-1_000 - seed, "advert", BASE_URL, PageWriter(seed).advert()) for seed in range(150)),
+        *(page(-2_000 - seed, "index_available", BASE_URL, PageWriter(seed).index()) for seed in range(20)),
     ]
     for name in ("raw_pages", "quote_requests", "autofill_requests", "listings", "salespeople"):
         tables[name] += chance.sample(tables[name], len(tables[name]) // 5)

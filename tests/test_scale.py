@@ -67,10 +67,11 @@ def test_cleaning_compiles_to_methods_short_enough_for_the_jit(spark, sample_dir
 
 
 def test_pages_are_parsed_once_in_the_jvm_and_shuffled_only_as_fields(spark, sample_dir, set_conf):
-    set_conf("spark.sql.files.maxPartitionBytes", "1k")
-    plan = _plan(advert_pages.extract_adverts(read_table(spark, sample_dir, "raw_pages")))
+    set_conf("spark.sql.files.maxPartitionBytes", 100_000 // spark.sparkContext.defaultParallelism)
+    pages = read_table(spark, sample_dir, "raw_pages")
+    plan = _plan(advert_pages.extract_adverts(pages, pages.select("url").distinct()))
     assert "Python" not in plan and "EqualTo(kind,advert)" in plan
-    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_min_by")
+    assert plan.count("- Exchange") == 1 and plan.index("- Exchange") < plan.index("partial_min_by")
     assert plan.count("regexp_replace(html#") == 1
 
 
