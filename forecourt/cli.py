@@ -14,6 +14,7 @@ from forecourt.plans import (
     charts,
     classification,
     cleaning,
+    database,
     features,
     files,
     market,
@@ -30,6 +31,7 @@ from forecourt.sources.versions import publish_table
 _MODULES = (
     pages,
     files,
+    database,
     store,
     cleaning,
     market,

@@ -2,15 +2,17 @@
 
 import json
 from datetime import date
+from functools import reduce
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from forecourt.operators import index_pages
-from forecourt.plans import cleaning, files, market, quoting
+from forecourt.plans import cleaning, database, files, market, quoting
 from forecourt.plans import store as store_jobs
 from forecourt.sources import jdbc, listing_files, schemas
 from forecourt.sources.csv_tables import read_csv
@@ -217,6 +219,24 @@ def test_database_rows_are_brought_to_the_declared_schema(spark):
     ]
 
 
+def test_cars_survive_export_and_import_through_a_stand_in_for_the_database(spark, tiny_dir, tmp_path, monkeypatch):
+    held, reads = {}, []
+
+    def write(writer, url, table, mode, properties):
+        held[url, table] = writer._df
+
+    def read(reader, url, table, predicates, properties):
+        reads.extend(predicates)
+        return reduce(lambda above, below: above.union(below), map(held[url, table].where, predicates))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    database.export_table(spark, tiny_dir, "cars", "jdbc:none", stored_as="stock")
+    database.import_table(spark, "jdbc:none", "cars", str(tmp_path), stored_as="stock", split_at="800300,800600")
+    assert len(reads) == 3
+    assert_same_rows(read_table(spark, str(tmp_path), "cars"), stored_rows(tiny_dir, "cars"))
+
+
 @pytest.mark.parametrize("cuts", [[], ["5"], ["7", "3", "3", "o'x"]])
 def test_key_ranges_take_every_row_exactly_once(cuts):
     hits = " + ".join(f"coalesce(({predicate})::INTEGER, 0)" for predicate in jdbc.key_ranges("id", cuts))
