@@ -29,7 +29,7 @@ SESSION_DEFAULTS = {
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Folds, batches and jobs repeat far more generated classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "600",
     # The JVM never compiles a longer method, so Spark should not generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
