@@ -12,6 +12,8 @@ import xxhash
 SLICE_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 LETTERS_AND_DIGITS = bytes(byte for byte in range(128) if chr(byte).isalnum())
+# An odd number with well-mixed bits (2**64 over the golden ratio), for hashing sequences of hashes.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The first bytes, in UTF-8, of the white-space characters outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -46,19 +48,23 @@ def translate(data: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table.tobytes()), np.uint8)
 
 
-def token_hashes(texts: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every token, and the offsets between which each text's tokens lie.
+def tokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The tokens of all texts, end to end, and the offsets between which each text's tokens lie.
 
     A token is a longest run of bytes of one class, other than class 0.
     """
     data, offsets = utf8(texts)
     kinds = translate(data, classes)
     bounds = _bounds(changes(kinds), offsets)
-    runs = np.flatnonzero(kinds[bounds[:-1]])
-    tokens = _binary(data[kinds != 0], offsets_of(bounds[runs + 1] - bounds[runs])).dictionary_encode()
-    distinct = tokens.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[tokens.indices.to_numpy()], np.searchsorted(bounds[runs], offsets)
+    wanted = kinds[bounds[:-1]] != 0
+    runs = _binary(data, bounds).filter(wanted)
+    return runs.dictionary_encode(), np.searchsorted(bounds[:-1][wanted], offsets)
+
+
+def hashes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every string."""
+    raw = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
 def fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -89,13 +95,6 @@ def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit words that spreads every bit over all others (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each element differs from the one before it; true for the first."""
     differs = np.ones(len(values), bool)

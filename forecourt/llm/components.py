@@ -1,0 +1,37 @@
+"""Connected components of a graph of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.llm.frames import join_groups, store
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its smallest reachable node, for ``links`` between the first two columns.
+
+    A component's smallest node has no row. Each round hooks every node to its smallest neighbour, lets
+    that edge skip a generation, and moves the other edges to the parents of their ends. The rounds end
+    when only stars are left, after O(log² n) at worst (Liu and Tarjan, 2019).
+    """
+    edges = _downhill(links)
+    while True:
+        parents = edges.groupBy("child").agg(F.min("parent").alias("best"), F.count("*").alias("members"))
+        ends = parents.selectExpr("child AS node", "best", "members").unionByName(
+            edges.selectExpr("parent AS node", "CAST(NULL AS LONG) AS best", "1L AS members")
+        )
+        nodes = store(ends.groupBy("node").agg(F.min("best").alias("best"), F.sum("members").alias("members")))
+        if nodes.where("best IS NOT NULL AND members > 1").isEmpty():
+            return edges.toDF("node", "component")
+
+        above_child = nodes.selectExpr("node AS child", "best AS hook", "members")
+        above_parent = nodes.selectExpr("node AS parent", "coalesce(best, node) AS grandparent", "members")
+        hooked = join_groups(edges, above_child, "child", ["parent"]).drop("members")
+        moved = join_groups(hooked, above_parent, "parent", ["child"])
+        edges = _downhill(moved.selectExpr("IF(parent = hook, child, hook)", "grandparent"))
+
+
+def _downhill(links: DataFrame) -> DataFrame:
+    ends = links.toDF("one", "other").where("one != other")
+    return store(ends.selectExpr("greatest(one, other) AS child", "least(one, other) AS parent").distinct())

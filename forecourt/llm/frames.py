@@ -28,9 +28,13 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose :func:`document_key` is in the ``document`` column of ``chosen``."""
-    return unpack(pack(docs, document=document_key()).join(chosen.select("document"), "document", "left_semi"))
+def keep_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose :func:`document_key` is in the ``document`` column of ``chosen``.
+
+    With ``once``, only one of the rows with the same key stays.
+    """
+    kept = pack(docs, document=document_key()).join(chosen.select("document"), "document", "left_semi")
+    return unpack(kept.dropDuplicates(["document"]) if once else kept)
 
 
 def pack(rows: DataFrame, **columns: Column) -> DataFrame:

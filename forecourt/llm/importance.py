@@ -1,7 +1,7 @@
 """Quality selection by importance resampling (Xie et al., 2023).
 
-Two generative models, bags of hashed unigrams and bigrams, are counted: one on text that is known to
-be good and one on the raw corpus. A document's importance weight is the ratio of its likelihoods.
+Two generative models, bags of hashed n-grams, are counted: one on text that is known to be good and
+one on the raw corpus. A document's importance weight is the ratio of its likelihoods.
 Adding Gumbel noise to the log weights and taking the largest ``k`` draws ``k`` documents without
 replacement, in proportion to their weights.
 """
@@ -9,6 +9,7 @@ replacement, in proportion to their weights.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +21,18 @@ from forecourt.llm import buffers
 from forecourt.llm.frames import document_key, store
 from forecourt.operators.ordering import with_position
 
-BUCKETS = 10_000
-PRIOR_COUNT = 5.0
+BUCKETS = 1 << 14
+PRIOR_COUNT = 200.0
 
 # Tokens are runs of letters, digits and characters outside ASCII (class 2) or of punctuation (class 1).
 _TOKEN_CLASSES = (
     1 + buffers.byte_table([*buffers.LETTERS_AND_DIGITS, *range(128, 256)]) - buffers.byte_table(buffers.WHITE_SPACE)
 )
-_REPEAT = np.uint64(1)
+# A token's shape is its first and last byte under this table: small letter, capital, digit, or the byte itself.
+_SHAPES = np.frombuffer(
+    re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(rb"[A-Z]", b"A", re.sub(rb"[0-9]", b"0", bytes(range(256))))), np.uint8
+)
+_REPEAT = np.uint64(1 << 16)
 
 
 def select_by_quality(
@@ -73,11 +78,12 @@ def count_ngrams(docs: DataFrame) -> np.ndarray:
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     """Per bucket, the log of its target probability over its raw one.
 
-    The target model is smoothed towards the raw one, so a bucket without evidence counts for nothing.
+    The target model is smoothed towards the raw one, so a bucket speaks only once it has been seen
+    about ``PRIOR_COUNT`` times. A rare word then cannot make a good document look bad.
     """
     raw = (raw_counts + 1) / (raw_counts.sum() + BUCKETS)
-    prior = PRIOR_COUNT * BUCKETS
-    return np.log((target_counts / raw + prior) / (target_counts.sum() + prior))
+    ratios = (target_counts + PRIOR_COUNT) / (raw * target_counts.sum() + PRIOR_COUNT)
+    return np.log(ratios / np.average(ratios, weights=raw))
 
 
 def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
@@ -87,9 +93,8 @@ def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
         for part in buffers.slices(batches):
             buckets, offsets = _ngram_buckets(part["text"])
             weights = np.bincount(buffers.owners_of(offsets), ratios[buckets].sum(axis=0), len(part))
-            yield pa.record_batch(
-                {"document": part["document"], "n_features": 2 * np.diff(offsets), "log_weight": weights.astype(float)}
-            )
+            counts = len(buckets) * np.diff(offsets)
+            yield pa.record_batch({"document": part["document"], "n_features": counts, "log_weight": weights.astype(float)})
 
     schema = "document struct<doc_id: long, text_hash: long>, n_features long, log_weight double"
     return docs.select(document_key().alias("document"), "text").mapInArrow(weigh, schema).select("document.doc_id", "*")
@@ -110,20 +115,27 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
 
 def _ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every token, the buckets of its unigram and of the bigram that it ends; and each text's offsets.
+    """Three buckets per token: of itself, of the bigram that it ends, and of that bigram's shapes.
 
-    A token that repeats its predecessor becomes one shared symbol. Otherwise stuttering text would be
-    scattered over as many buckets as there are words, and look ordinary in each.
+    Shapes carry over between languages and topics. A token that repeats its predecessor has a shape of its
+    own, or stuttering text would be scattered over as many buckets as there are words and look ordinary
+    in each. Also returns each text's offsets.
     """
-    tokens, offsets = buffers.token_hashes(texts, _TOKEN_CLASSES)
-    firsts = offsets[offsets < len(tokens)]
-    fresh = buffers.changes(tokens)
-    fresh[firsts] = True
-    tokens = np.where(fresh, tokens, _REPEAT)
-    before = np.roll(tokens, 1)
-    before[firsts] = 0
-    bigrams = buffers.scramble(before + np.uint64(1)) + tokens
-    return (np.stack([tokens, bigrams]) % np.uint64(BUCKETS)).view(np.int64), offsets
+    tokens, offsets = buffers.tokens(texts, _TOKEN_CLASSES)
+    entries, firsts = tokens.indices.to_numpy(), offsets[offsets < len(tokens)]
+    data, bounds = buffers.utf8(tokens.dictionary)
+    shapes = (_SHAPES[data[bounds[:-1]]].astype(np.uint64) << 8 | _SHAPES[data[bounds[1:] - 1]])[entries]
+    repeats = ~buffers.changes(entries)
+    repeats[firsts] = False
+    shapes[repeats] = _REPEAT
+
+    def bigrams(symbols: np.ndarray) -> np.ndarray:
+        before = np.roll(symbols, 1)
+        before[firsts] = 0
+        return (before * buffers.MULTIPLIER + symbols) * buffers.MULTIPLIER
+
+    words = buffers.hashes(tokens.dictionary)[entries]
+    return (np.stack([words, bigrams(words), bigrams(shapes)]) // np.uint64(2**64 // BUCKETS)).view(np.int64), offsets
 
 
 def _estimate_good(weighted: DataFrame, verdicts: DataFrame) -> int:

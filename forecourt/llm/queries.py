@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import chunk_recipes, importance, line_templates, mixing
+from forecourt.llm import chunk_recipes, importance, jaccard, line_templates, mixing, nearest, pii, token_files
+from forecourt.llm.byte_bpe import BytePairCodec
+from forecourt.llm.pii_rules import BASE_KINDS
 
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 EXACT_DUPLICATES_SQL = r"""
 WITH normalised AS (
@@ -28,6 +35,36 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A vocabulary file in ``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents' token ids as Arrow files, and read back each document's place and checksum."""
+    tokenizer = vocabulary_path(TOKENIZER_FILE, tokenizer_dir)
+    folder = token_files.write_token_files(read(spark, data_dir, "documents"), tokenizer, END_OF_DOCUMENT)
+    return token_files.read_documents(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that pass a strict test."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span["base"])
+    return pii.find_personal_data(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against the well-labelled ones, and whether resampling keeps it."""
     drawn = importance.select_by_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
@@ -46,6 +83,28 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_dropped", F.size("dropped_lines"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products, among all embeddings, of each one whose id is divisible by 20."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one of them that stays."""
     return chunk_recipes.exact_duplicates(read(spark, data_dir, "documents")).drop("n_chunks")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard.near_duplicate_groups(read(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token count, and digests of its ids and of the bytes that they decode to."""
+    codec = BytePairCodec.from_file(vocabulary_path(RANK_FILE, tokenizer_dir))
+    return codec.encode(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
