@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import bind
+from forecourt.functions.references import RARE_REFERENCE, with_plain_references
 from forecourt.functions.text import all_matches, decode_entities
 
 _NAME_END = r"(?=[\s/>])"
@@ -21,6 +22,7 @@ _TAG_REST = rf"(?>[^>=]+|=\s*(?:{_QUOTED})?)*+(?:>|\z)"
 _ATTRIBUTE = rf"(?>[\s/]*[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?)"
 _VALUE = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
 _NOT_MARKUP = rf"(?is)<(?=[!s])(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
+_IRREGULAR = rf"""[&=](?:(?<=&){RARE_REFERENCE}|(?<==)\s*+(?:"[^"<]*+<|'[^'<]*+<))"""
 
 
 def _name(tag: str) -> str:
@@ -52,8 +54,19 @@ def having_class(name: str) -> str:
 
 
 def live_markup(html: Column) -> Column:
-    """A page without its comments, scripts and styles, whose content only looks like markup."""
-    return F.regexp_replace(html, _NOT_MARKUP, "")
+    """A page without its comments, scripts and styles, whose content only looks like markup.
+
+    The few pages with a rare character reference, or a ``<`` inside a quoted attribute, are cut into their
+    tags and texts and rewritten so that they have neither. The selectors below rely on that.
+    """
+
+    def regular(piece: Column) -> Column:
+        escaped = F.regexp_replace(piece, r"(?!\A)<", "&lt;")
+        return F.when(piece.contains("&"), with_plain_references(escaped, piece.startswith("<"))).otherwise(escaped)
+
+    pieces = all_matches(html, rf"{_NOT_MARKUP}|(<[A-Za-z/!?]{_TAG_REST}|[^<]+|<)", 2)
+    rewritten = F.concat_ws("", F.transform(pieces, regular))
+    return F.when(html.rlike(_IRREGULAR), rewritten).otherwise(F.regexp_replace(html, _NOT_MARKUP, ""))
 
 
 def text_of(fragment: Column) -> Column:
@@ -117,9 +130,22 @@ def attribute_values(markup: Column, tag: str, attribute: str) -> Column:
     return F.transform(all_matches(markup, f"<{_name(tag)}{_up_to_value(attribute)}{_VALUE}", 1), decode_entities)
 
 
-def first_tag_attribute(markup: Column, tag: str, attribute: str) -> Column:
-    """The decoded ``attribute`` of the first ``tag`` element; empty if there is none or it lacks one."""
-    return decode_entities(F.regexp_extract(markup, f"<{_name(tag)}(?:{_up_to_value(attribute)}{_VALUE})?", 1))
+def first_attribute_within(markup: Column, outer: str, tag: str, attribute: str) -> Column:
+    """For every ``outer`` element that holds a ``tag`` element, the decoded ``attribute`` of the first, or empty.
+
+    No element's content is built, so the work is linear even if none is ever closed. Each stretch from an
+    ``outer`` to the next ``tag`` gives that tag's attribute once for every ``outer`` that it leaves open.
+    """
+    opening, wanted = _name(outer), _name(tag)
+    stretch = rf"<{opening}{_up_to_tag(wanted)}(?:<{wanted}{_TAG_REST})?"
+
+    def values(part: Column) -> Column:
+        slashes = all_matches(part, f"<(/?){opening}", 1)
+        left_open = F.aggregate(slashes, F.lit(0), lambda n, slash: F.greatest(n + 1 - 2 * F.length(slash), F.lit(0)))
+        found = all_matches(part, f"<{wanted}(?:{_up_to_value(attribute)}{_VALUE})?", 1)
+        return F.flatten(F.array_repeat(F.transform(found, decode_entities), left_open))
+
+    return F.flatten(F.transform(all_matches(markup, stretch), values))
 
 
 def labelled_cells(table: Column, label_class: str) -> Column:

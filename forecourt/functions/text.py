@@ -14,8 +14,8 @@ UNSTATED = ("-", "N.A.")
 _UNESCAPE_HTML = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
 _DECOMPOSE = ("com.ibm.icu.text.Normalizer", "decompose")
 
-# The start of a character code from the private planes upward. Those past Unicode would make the decoder fail.
-_BEYOND_UNICODE = r"&(?=#0*+(?:[0-9]{7}|[xX]0*+[0-9a-fA-F]{6}))"
+# The start of a character code that may be past Unicode, which would make the decoder fail.
+_BEYOND_UNICODE = r"&(?=#0*+(?:[0-9]{7}|[xX]0*+(?!10[0-9a-fA-F]{4};)[0-9a-fA-F]{6}))"
 
 
 def matching(text: Column, pattern: str) -> Column:

@@ -23,8 +23,7 @@ LINK_ORDER = ("fetched_at", "fetch_id", "link_no")
 
 @column_step
 def _with_hrefs() -> Columns:
-    bold = markup.elements(markup.live_markup(F.col("html")), "strong")
-    hrefs = F.transform(bold, lambda inner: markup.first_tag_attribute(inner, "a", "href"))
+    hrefs = markup.first_attribute_within(markup.live_markup(F.col("html")), "strong", "a", "href")
     yield {"hrefs": F.filter(hrefs, lambda href: href.rlike(ADVERT_LINK))}
 
 

@@ -105,6 +105,17 @@ ODD_ADVERTS = [
     + _table("label", {"Fuel Type": ""})
     + _table("sellerlabel", {"Company": "Solo", "Contact Person(s)": "Anne-Zoé 1 2 3"}),
     f"{TABLE}<tr><td class=label>Outer</td><td>{_table('sellerlabel', {'Company': 'Inside'})}</td></tr>",
+    '<a class="link_redbanner">Ab Cd &lpar;New 5-yr COE&rpar; &AMP; co</a>'
+    '<div id=gallery_holder><img alt="</div><!--" src="a&sol;b?x&#150"><img title=\'<img src=no>\' src="&lt"></div>'
+    + _table(
+        "label",
+        {
+            "Features": 'a<img alt="</table>">b &notit; &notin; &copy=1 &amplt; &fjlig; &nope; &; &#; &#x',
+            "Price": "&#36 68,800",
+            "Codes": "&#150; &#x80 &#0; &#1; &#xD800; &#xFFFF; &#99999999999999; &#x00000041; &#1000000;",
+        },
+        _dates("05&#45Feb-2019", "12-Feb-2019", "&nbsp") + "<div id=cartags>Tags&colon; a&comma; b</div>",
+    ),
 ]
 
 ODD_INDEX = """
@@ -115,6 +126,8 @@ ODD_INDEX = """
     <strong><a href="info.php?ID=5">short</a></strong><strong><a href="info.php?id=6&amp;DL=6">case</a></strong>
     <strong><strong>inner</strong><abbr href="x"></abbr><a href=info.php?ID=7&DL=>empty dealer</a></strong>
     <strong><strong><a href="info.php?ID=8&#38;DL=8">twice</a></strong></strong>
+    </strong><strong title="</strong>"><a title="<a href=x>" href="info.php&quest;ID=9&AMP;DL=9">rare</a></strong>
+    <strong><strong>never closed<strong></strong><a href="info.php?ID=10&amp;DL=1">a</a><a href="info.php?ID=11&DL=1">
 """
 
 _ONE_LISTING = {"list_query": ["q"], "list_id": [None], "dealer_id": ["é\n"], "query_url": ["u"]}

@@ -1,6 +1,9 @@
 """Hand-worked cases for the column functions."""
 
+import html as python_html
+import time
 from datetime import UTC, date, datetime
+from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +89,27 @@ def test_entities_are_decoded_once(check):
     check(text.decode_entities, "string", *cases, ("&amp; &#99999999;", "& &#99999999;"))
 
 
+def test_every_reference_of_html5_is_decoded(check):
+    pages = [" ".join(f"&{name}x" for name in html5), "".join(f"&#{code} &#x{code:x};" for code in range(300))]
+    cases = [(page, python_html.unescape(page)) for page in pages]
+    check(lambda page: markup.text_of(markup.live_markup(page)), "string", *cases, (None, None))
+
+
+def test_a_bare_name_in_an_address_stays(check):
+    case = ('<a href="?a&copy=1&regx&copy;&copy">', ["?a&copy=1&regx©©"])
+    check(lambda page: markup.attribute_values(markup.live_markup(page), "a", "href"), "string", case)
+
+
+def test_unclosed_elements_cost_no_more_than_closed_ones(check):
+    def seconds(link):
+        started = time.perf_counter()
+        check(lambda page: markup.first_attribute_within(page, "b", "a", "href"), "string", (link * 9_000, ["x"] * 9_000))
+        return time.perf_counter() - started
+
+    closed = seconds("<b><a href=x>car</a></b>")
+    assert seconds("<b><a href=x>car</a>") < 3 * closed + 5
+
+
 def test_elements_nest_to_any_depth(check):
     deep = "<div id=a>" + "<div>" * 3_000 + "x" + "</div>" * 3_000 + "y</div>z"
     stray = "</div></div><div id=a>1<div>2</div>3</div>4"
