@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from forecourt.sources import schemas
 from forecourt.sources.jdbc import Database, key_ranges
 from forecourt.sources.tables import read_table
 
@@ -14,16 +15,19 @@ def import_table(
     table: str,
     target_dir: str,
     stored_as: str | None = None,
-    split_column: str = "list_id",
+    split_column: str | None = None,
     split_at: str = "",
 ) -> None:
     """Copy a database table into a data folder that does not have it yet, under its declared schema.
 
-    ``split_at`` lists values of ``split_column``, separated by commas, at which to divide the read
-    among tasks. ``stored_as`` is the table's name in the database, if that differs.
+    The read is divided among tasks by ``split_column``, by default the advert's or else the dealer's id.
+    ``split_at`` lists the values at which to divide it, separated by commas; without it the database is
+    asked for even shares. ``stored_as`` is the table's name in the database, if that differs.
     """
-    ranges = key_ranges(split_column, [cut for cut in split_at.split(",") if cut])
-    Database(url).read(spark, table, ranges, stored_as).write.parquet(f"{target_dir}/{table}.parquet")
+    database = Database(url)
+    column = split_column or ("list_id" if "list_id" in schemas.TABLES[table].names else "dealer_id")
+    cuts = database.cuts(spark, stored_as or table, column, [cut for cut in split_at.split(",") if cut])
+    database.read(spark, table, key_ranges(column, cuts), stored_as).write.parquet(f"{target_dir}/{table}.parquet")
 
 
 def export_table(spark: SparkSession, source_dir: str, table: str, url: str, stored_as: str | None = None) -> None:

@@ -13,7 +13,7 @@ from forecourt.sources import car_dumps, listing_files, master_files, schemas
 from forecourt.sources.csv_tables import read_csv, write_csv
 from forecourt.sources.documents import malformed_files, read_documents
 from forecourt.sources.tables import read_table
-from forecourt.sources.versions import latest_version, publish_table, publish_tables, publishing
+from forecourt.sources.versions import exporting, latest_version, publish_table, publish_tables, publishing
 
 _EXPORTED_TABLES = ("cars", "dealers", "salespeople")
 
@@ -63,8 +63,11 @@ def car_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export cars, dealers and salespeople as lossless CSV, and return the cars as read back."""
-    with publishing(spark, out_dir) as path:
+    """Export cars, dealers and salespeople as lossless CSV, and return the cars as read back.
+
+    ``current.json`` in ``out_dir`` names the files of the latest export.
+    """
+    with exporting(spark, out_dir, _EXPORTED_TABLES) as path:
         in_parallel(
             spark, lambda table: write_csv(read_table(spark, data_dir, table), f"{path}/{table}"), _EXPORTED_TABLES
         )
@@ -72,8 +75,11 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def listing_index_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the links of cars on sale as JSON listing files, and count each listing's ``copies`` in them."""
-    with publishing(spark, out_dir) as path:
+    """Write the links of cars on sale as JSON listing files, and count each listing's ``copies`` in them.
+
+    ``current.json`` in ``out_dir`` names the files of the latest export.
+    """
+    with exporting(spark, out_dir, ["listings"]) as path:
         links = index_pages.links_on_sale(read_table(spark, data_dir, "raw_pages"))
         listing_files.write_listing_files(links, f"{path}/listings")
     written = listing_files.parse_listing_files(read_documents(spark, f"{path}/listings", listing_files.MASTER))

@@ -18,6 +18,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -41,6 +43,7 @@ MAX_CONCURRENT_JOBS = 8
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 _folder_lock = threading.Lock()
+_own_folders: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -73,8 +76,13 @@ def _temporary_folder(master: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/forecourt-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses. What is written there goes when the process ends."""
+    shared = shared_folder(spark)
+    with _folder_lock:
+        if shared not in _own_folders:
+            _own_folders[shared] = f"{shared}/forecourt-{uuid.uuid4().hex}"
+            folders.create_transient(spark, _own_folders[shared])
+    return f"{_own_folders[shared]}/{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

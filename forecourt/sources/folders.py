@@ -42,10 +42,19 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return system.createNewFile(location)
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new small JSON file. An existing file is an error."""
+def create_transient(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the process ends. An existing path is an error."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def write_json(spark: SparkSession, path: str, content: Any, update: bool = False) -> None:
+    """Write a small JSON file. An existing file is an error, unless it is to be updated."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, update)
     try:
         stream.write(json.dumps(content, indent=1).encode())
     finally:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StructField
+from pyspark.sql.types import ArrayType, DateType, NumericType, StructField
 
 from forecourt.functions.dates import day_first_date, year_first_date
 from forecourt.functions.text import first_word
@@ -30,6 +31,15 @@ class Database:
         rows = spark.read.jdbc(self.url, stored_as or table, predicates=list(predicates), properties=self.properties)
         return from_database_types(rows, table)
 
+    def cuts(self, spark: SparkSession, stored_as: str, column: str, given: Sequence[str] = ()) -> list:
+        """Where to divide a table: the ``given`` values in the column's type, or else a share per connection."""
+        if given:
+            schema = spark.read.jdbc(self.url, stored_as, properties=self.properties).select(column).schema
+            return list(map(Decimal if isinstance(schema[0].dataType, NumericType) else str, given))
+        tiles = f"SELECT {column}, NTILE({self.connections}) OVER (ORDER BY {column}) AS tile FROM {stored_as}"
+        query = f"(SELECT MIN({column}) AS cut FROM ({tiles}) tiles WHERE tile > 1 GROUP BY tile) cuts"
+        return [cut for (cut,) in spark.read.jdbc(self.url, query, properties=self.properties).dropna().collect()]
+
     def append(self, rows: DataFrame, stored_as: str) -> None:
         """Append rows, with arrays as JSON text. A retried task may insert its rows a second time."""
         arrays = [column.name for column in rows.schema if isinstance(column.dataType, ArrayType)]
@@ -37,13 +47,20 @@ class Database:
         writer.option("numPartitions", self.connections).jdbc(self.url, stored_as, "append", self.properties)
 
 
-def key_ranges(column: str, cuts: Sequence[str]) -> list[str]:
-    """Predicates that divide a table at the given values of a text column, missing no row."""
-    literals = ["'" + cut.replace("'", "''") + "'" for cut in sorted(set(cuts))]
+def key_ranges(column: str, cuts: Sequence) -> list[str]:
+    """Predicates that divide a table at the given texts or numbers, and take every row exactly once.
+
+    Each range excludes all before it, so that holds even where the database sorts text in its own way.
+    """
+    literals = [
+        str(cut) if isinstance(cut, int | float | Decimal) else "'" + str(cut).replace("'", "''") + "'"
+        for cut in sorted(set(cuts))
+    ]
     if not literals:
         return ["1 = 1"]
-    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(literals, literals[1:])]
-    return [f"{column} < {literals[0]} OR {column} IS NULL", *between, f"{column} >= {literals[-1]}"]
+    above = [f"{column} >= {literal}" for literal in literals]
+    between = [" AND ".join([*above[:at], f"{column} < {literals[at]}"]) for at in range(1, len(literals))]
+    return [f"{column} < {literals[0]} OR {column} IS NULL", *between, " AND ".join(above)]
 
 
 def from_database_types(rows: DataFrame, table: str) -> DataFrame:

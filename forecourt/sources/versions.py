@@ -2,13 +2,13 @@
 
 Every run writes a new ``version=N`` subfolder and, last of all, an empty commit marker in it.
 Readers look only at marked versions. So a rerun supersedes the earlier output, a stopped run leaves
-it readable, and nothing is ever overwritten or deleted.
+it readable, and no data is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.runtime import in_parallel, materialize, scratch_folder
 from forecourt.sources import folders
 
+MANIFEST = "current.json"
+
 _ONLY_TABLE = "rows"
 _MARKER = re.compile(r"(?P<path>.*/version=(?P<number>[0-9]+))/_COMMITTED\.?(?P<label>.*)")
 
@@ -59,6 +61,21 @@ def publishing(spark: SparkSession, folder: str | None, label: str = "") -> Iter
     folders.create_marker(spark, f"{path}/_COMMITTED.{label}" if label else f"{path}/_COMMITTED")
 
 
+@contextmanager
+def exporting(spark: SparkSession, folder: str | None, names: Sequence[str]) -> Iterator[str]:
+    """:func:`publishing` for other programs to read.
+
+    Once the version is committed, the folder's ``current.json`` lists its files under each of ``names``, by
+    their paths within the folder.
+    """
+    with publishing(spark, folder) as path:
+        yield path
+    folder, _, version = path.rpartition("/")
+    found = {name: sorted(folders.glob(spark, f"{path}/{name}/part-*")) for name in names}
+    files = {name: [f"{version}/{name}/{file.rpartition('/')[2]}" for file in found[name]] for name in names}
+    folders.write_json(spark, f"{folder}/{MANIFEST}", files, update=True)
+
+
 def publish_tables(folder: str | None, **tables: DataFrame) -> dict[str, DataFrame]:
     """Publish named Parquet tables together as one version, and return scans of what was written."""
     spark = next(iter(tables.values())).sparkSession

@@ -1,5 +1,6 @@
 """Versioned outputs, the store, and the file formats."""
 
+import csv
 import json
 from datetime import date
 from functools import reduce
@@ -219,26 +220,51 @@ def test_database_rows_are_brought_to_the_declared_schema(spark):
     ]
 
 
-def test_cars_survive_export_and_import_through_a_stand_in_for_the_database(spark, tiny_dir, tmp_path, monkeypatch):
-    held, reads = {}, []
+@pytest.mark.parametrize(
+    ("id_type", "split_at", "tasks"), [("string", "800300,800600", 3), ("long", "1000000,800300", 3), ("long", "", 16)]
+)
+def test_cars_survive_export_and_import_through_a_stand_in_for_the_database(
+    spark, tiny_dir, tmp_path, monkeypatch, id_type, split_at, tasks
+):
+    reads = []
 
     def write(writer, url, table, mode, properties):
-        held[url, table] = writer._df
+        writer._df.withColumn("list_id", writer._df["list_id"].cast(id_type)).createOrReplaceTempView(table)
 
-    def read(reader, url, table, predicates, properties):
+    def read(reader, url, table, properties, predicates=()):
         reads.extend(predicates)
-        return reduce(lambda above, below: above.union(below), map(held[url, table].where, predicates))
+        rows = spark.sql(f"SELECT * FROM {table}")
+        return reduce(lambda above, below: above.union(below), map(rows.where, predicates or ["true"]))
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write)
     monkeypatch.setattr(DataFrameReader, "jdbc", read)
     database.export_table(spark, tiny_dir, "cars", "jdbc:none", stored_as="stock")
-    database.import_table(spark, "jdbc:none", "cars", str(tmp_path), stored_as="stock", split_at="800300,800600")
-    assert len(reads) == 3
+    database.import_table(spark, "jdbc:none", "cars", str(tmp_path), stored_as="stock", split_at=split_at)
+    assert len(reads) == tasks and ("'" in reads[0]) == (id_type == "string")
     assert_same_rows(read_table(spark, str(tmp_path), "cars"), stored_rows(tiny_dir, "cars"))
 
 
-@pytest.mark.parametrize("cuts", [[], ["5"], ["7", "3", "3", "o'x"]])
-def test_key_ranges_take_every_row_exactly_once(cuts):
+@pytest.mark.parametrize(
+    ("ids", "cuts"),
+    [
+        *(("unnest([NULL, '', '3', '4', '5', '7', 'z'])", cuts) for cuts in ([], ["5"], ["7", "3", "3", "o'x"])),
+        ("unnest([NULL, 800000, 900000, 950000, 1000000, 1100000])", [900_000, 1_000_000]),
+        ("unnest(['A', 'a', 'aa', 'B', 'c']) COLLATE NOCASE", ["B", "a"]),
+    ],
+)
+def test_key_ranges_take_every_row_exactly_once(ids, cuts):
     hits = " + ".join(f"coalesce(({predicate})::INTEGER, 0)" for predicate in jdbc.key_ranges("id", cuts))
-    query = f"SELECT DISTINCT {hits} FROM (SELECT unnest([NULL, '', '3', '4', '5', '7', 'z']) AS id)"
-    assert duckdb.connect().sql(query).fetchall() == [(1,)]
+    assert duckdb.connect().sql(f"SELECT DISTINCT {hits} FROM (SELECT {ids} AS id)").fetchall() == [(1,)]
+
+
+def test_an_outside_reader_finds_only_the_latest_export(spark, tiny_dir, tmp_path):
+    for data_dir in (tiny_dir, write_tables(tmp_path / "data", cars=[{"list_id": "7"}])):
+        files.csv_export(spark, data_dir, str(tmp_path / "csv"))
+        copies = sum(row["copies"] for row in rows_of(files.listing_index_export(spark, tiny_dir, str(tmp_path / "json"))))
+
+    def current(folder, name):
+        return [(folder / path).read_text() for path in json.loads((folder / "current.json").read_text())[name]]
+
+    cars = [car for text in current(tmp_path / "csv", "cars") for car in csv.DictReader(text.splitlines())]
+    assert [car["list_id"] for car in cars] == ["7"]
+    assert sum(len(json.loads(text)["list_id"]) for text in current(tmp_path / "json", "listings") if text) == copies > 0
