@@ -15,9 +15,9 @@ from forecourt.functions.arrays import evaluated_once, first_per_label
 from forecourt.functions.dates import named_month_date, utc_date
 from forecourt.functions.text import all_matches, column_name, first_word, is_stated, nfkd, token
 from forecourt.operators import car_cells
-from forecourt.operators.joins import first_per_key, lookup
+from forecourt.operators.joins import first_per_key, join_stored
 from forecourt.operators.steps import Columns, column_step
-from forecourt.runtime import spread
+from forecourt.runtime import checkpoint, spread
 from forecourt.sources import schemas
 
 PAGE_ORDER = ("fetched_at", "fetch_id")
@@ -50,12 +50,12 @@ def advert_rows(pages: DataFrame) -> DataFrame:
 def open_adverts(pages: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Advert pages with their ``markup``, ``car_table`` and ``seller_table``.
 
-    An expired advert has neither table. With ``only``, a lookup of ``url`` or of ``fetch_id``, other
-    pages are dropped before they are parsed.
+    An expired advert has neither table. With ``only``, a stored table of distinct ``url`` or of
+    ``fetch_id``, other pages are dropped before they are parsed.
     """
     adverts = spread(advert_rows(pages))
     if only is not None:
-        adverts = adverts.join(only, only.columns, "left_semi")
+        adverts = join_stored(adverts, only, *only.columns, "left_semi")
     return _with_tables(adverts).drop("kind", "html")
 
 
@@ -65,7 +65,7 @@ def open_first_fetches(pages: DataFrame, urls: DataFrame) -> DataFrame:
     It is chosen without reading any markup, so an address that is fetched again and again costs nothing.
     """
     first = advert_rows(pages).groupBy("url").agg(F.min(F.struct(*PAGE_ORDER))["fetch_id"].alias("fetch_id"))
-    return open_adverts(pages, lookup(first.join(urls, "url", "left_semi").select("fetch_id")))
+    return open_adverts(pages, checkpoint(first.join(urls, "url", "left_semi").select("fetch_id")))
 
 
 @column_step

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, eligibility
 from forecourt.operators.joins import join_lookup, with_membership
-from forecourt.runtime import local_table
+from forecourt.runtime import local_table, materialize
 
 KEPT = "kept"
 
@@ -33,16 +33,19 @@ OUTCOMES = (
 def with_outcome(cars: DataFrame, premiums: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every stored row, unchanged, with the first of the ``OUTCOMES`` that applies to it.
 
-    A row is incomplete if one of ``features`` is still null after all fills.
+    A row is incomplete if one of ``features`` is still null after all fills. Each car is valued once,
+    into a scratch table, so the result is cheap to read again.
     """
     breach = F.when(F.isnull("model"), "no_model").when(F.isnull("has_sold"), "rare_model")
     for name, rule in eligibility.soundness_rules().items():
         breach = breach.when(~rule.eqNullSafe(True), name)
     judged = join_lookup(cars, eligibility.frequent_models(cars), "model", "left").withColumns(
-        {"outcome": breach.when(~F.col("has_sold"), "never_sold"), "stored": F.struct(*cleaning.FILLED_COLUMNS)}
+        {"breach": breach.when(~F.col("has_sold"), "never_sold"), "stored": F.struct(*cleaning.FILLED_COLUMNS)}
     )
+    working = dict.fromkeys([*cars.columns, "breach", "stored", "value", "veh_age_mths", "is_low_mileage_car", *features])
+    eligible = cleaning.with_value(judged.where(F.isnull("breach")), premiums).select(*working)
+    valued = materialize(eligible.unionByName(judged.where(F.isnotnull("breach")), allowMissingColumns=True))
 
-    valued = cleaning.with_value(judged.where(F.isnull("outcome")), premiums)
     filled = cleaning.fill_mileage(valued, fitted_on=valued.where(F.col("value") > 0))
     outcome = (
         F.when(F.isnull("value"), "no_dereg_value")
@@ -51,8 +54,7 @@ def with_outcome(cars: DataFrame, premiums: DataFrame, features: Sequence[str])
         .otherwise(KEPT)
     )
     as_stored = [f"stored.{name}" if name in cleaning.FILLED_COLUMNS else name for name in cars.columns]
-    ineligible = judged.where(F.isnotnull("outcome")).select(*cars.columns, "outcome")
-    return ineligible.unionByName(filled.select(*as_stored, outcome.alias("outcome")))
+    return filled.select(*as_stored, F.coalesce("breach", outcome).alias("outcome"))
 
 
 def count_outcomes(outcomes: DataFrame) -> DataFrame:

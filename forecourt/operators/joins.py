@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from forecourt.runtime import checkpoint
+from forecourt.runtime import checkpoint, local_table
 
 BROADCAST_SETTING = "spark.forecourt.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -33,9 +34,25 @@ def as_lookup(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("merge")
 
 
+def local_lookup(spark: SparkSession, schema: str, columns: Iterable[Sequence]) -> DataFrame:
+    """:func:`lookup` of a :func:`~forecourt.runtime.local_table`, which is measured without a job."""
+    arrays = [pa.array(column) for column in columns]
+    table = local_table(spark, schema, arrays)
+    size = sum(array.nbytes + _FIELD_BYTES * len(array) for array in arrays)
+    return F.broadcast(table) if size <= _broadcast_limit(spark) else table.hint("merge")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a key that is expected to be hot: by broadcast if ``table`` is measured to fit, else by salting."""
-    stored = checkpoint(table)
+    return join_stored(rows, checkpoint(table), key, how)
+
+
+def join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`join_lookup` with rows that are in a checkpoint or a file already."""
     return rows.join(F.broadcast(stored), key, how) if _fits_broadcast(stored) else salted_join(rows, stored, key, how)
 
 
@@ -47,19 +64,31 @@ def _fits_broadcast(stored: DataFrame) -> bool:
     ]
     row_bytes = " + ".join([f"{_FIELD_BYTES * len(stored.columns)}L", *widths])
     size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-    return size <= int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size <= _broadcast_limit(stored.sparkSession)
+
+
+def hot_keys(rows: DataFrame, key: str, ways: int) -> DataFrame:
+    """The keys that more than one in ``ways`` of the rows have, so fewer than ``ways`` keys.
+
+    A sketch names up to ``ways`` candidates, most of which may be rare, and a second pass counts those.
+    """
+    keys = rows.select(key)
+    candidates = keys.freqItems([key], 1 / ways).toDF("keys").select(F.explode("keys").alias("_candidate"))
+    counts = keys.join(F.broadcast(candidates), F.col(key) == F.col("_candidate"), "left").groupBy("_candidate").count()
+    counted = counts.toDF(key, "n").toArrow()
+    sizes = counted["n"].to_numpy()
+    return rows.sparkSession.createDataFrame(counted.filter(sizes * ways > sizes.sum()).select([key]).drop_null())
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left or semi join of two large tables, where ``rows`` may have hot keys and ``table`` has none.
 
-    A sketch first finds the keys with more than a partition's share of ``rows``, which should
-    therefore be cheap to read twice. Their rows stay as spread out as they came, and their few
-    partners are copied to meet them. The sketch holds at most ``MAX_HOT_KEYS``, so it is broadcast.
+    It first finds the keys with more than a partition's share of ``rows``, whose key column should
+    therefore be cheap to read again. Their rows stay as spread out as they came, and their few
+    partners are copied to meet them. There are at most ``MAX_HOT_KEYS``, so they are broadcast.
     """
     ways = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
-    frequent = checkpoint(rows.select(key).freqItems([key], 1 / ways).toDF("keys"))
-    hot = F.broadcast(frequent.select(F.explode("keys").alias(key), F.lit(ways).alias("_salt")))
+    hot = F.broadcast(hot_keys(rows, key, ways).withColumn("_salt", F.lit(ways)))
     salts = F.coalesce("_salt", F.lit(1))
     # Null keys match nothing, so their rows are free to go anywhere.
     salt = F.spark_partition_id() % F.nvl2(key, salts, F.lit(ways))

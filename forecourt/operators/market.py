@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import quantiles
 from forecourt.operators.dealers import best_seller_per_model
 from forecourt.operators.eligibility import on_sale
-from forecourt.operators.joins import join_lookup, lookup
+from forecourt.operators.joins import join_lookup
 from forecourt.operators.ordering import with_position, with_running_total
 from forecourt.runtime import checkpoint
 
@@ -21,9 +21,13 @@ def count_supply(cars: DataFrame) -> DataFrame:
 
 
 def with_model_market(rows: DataFrame, cars: DataFrame, listings: DataFrame, dealers: DataFrame) -> DataFrame:
-    """Add the supply and the best-selling dealer of each row's ``model``. Missing counts are 0."""
-    figures = count_supply(cars).join(best_seller_per_model(cars, listings, dealers), "model", "full")
-    return rows.join(lookup(figures), "model", "left").fillna(0, ["num_models", "top_dealer_sold"])
+    """Add the supply and the best-selling dealer of each row's ``model``. Missing counts are 0.
+
+    Only the cars of those models are counted, so ``rows`` should be cheap to read twice.
+    """
+    asked = join_lookup(cars, rows.select("model").distinct(), "model", "left_semi")
+    figures = count_supply(asked).join(best_seller_per_model(asked, listings, dealers), "model", "full")
+    return join_lookup(rows, figures, "model", "left").fillna(0, ["num_models", "top_dealer_sold"])
 
 
 def with_competition(bands: DataFrame, cars: DataFrame) -> DataFrame:

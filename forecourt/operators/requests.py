@@ -17,7 +17,7 @@ from forecourt.functions.dates import calendar_months, named_month_date, utc_dat
 from forecourt.functions.tariffs import COE_MONTHS, COE_YEARS, SHORT_RENEWAL_YEARS
 from forecourt.functions.text import decimal_number, form_field, whole_number
 from forecourt.operators import catalog
-from forecourt.operators.joins import lookup, with_membership
+from forecourt.operators.joins import join_lookup, with_membership
 from forecourt.operators.steps import Columns, column_step
 from forecourt.operators.valuation import with_premium
 from forecourt.sources.schemas import ADVERT_OPTIONS
@@ -174,7 +174,9 @@ def check_autofill_forms(requests: DataFrame, cars: DataFrame, premiums: DataFra
 
     ``reg_month`` is a name here. A renewed certificate was bought ten years after registration.
     """
-    menu = catalog.specification_medians(cars).join(catalog.menu_entries(cars), catalog.ENTRY, "left_semi")
+    entry = F.struct(*catalog.ENTRY).alias("entry")
+    on_menu = join_lookup(cars.select("*", entry), catalog.menu_entries(cars).select(entry), "entry", "left_semi")
+    menu = catalog.specification_medians(on_menu).select("*", entry).drop(*catalog.ENTRY)
     registered = F.col("registered")
     reason = (
         F.when(_any_null(["model", "brand", "reg_month", "reg_year"]), "missing_field")
@@ -187,7 +189,9 @@ def check_autofill_forms(requests: DataFrame, cars: DataFrame, premiums: DataFra
     return (
         _trimmed(requests)
         .distinct()
-        .join(lookup(menu), catalog.ENTRY, "left")
+        .select("*", entry)
+        .transform(join_lookup, menu, "entry", "left")
+        .drop("entry")
         .withColumn("registered", named_month_date(F.concat_ws("-", F.lit("1"), "reg_month", "reg_year")))
         .withColumns({"reject_reason": reason, "coe_my_cat": tariffs.premium_key(bought, F.col("est_engine_cap"))})
         .transform(with_premium, premiums)

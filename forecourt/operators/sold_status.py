@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import advert_pages, index_pages
 from forecourt.operators.eligibility import on_sale
-from forecourt.operators.joins import as_lookup, first_per_key, keys_found_in, lookup
+from forecourt.operators.joins import first_per_key, join_stored, keys_found_in, lookup
 from forecourt.runtime import checkpoint
 from forecourt.sources.schemas import ADVERT_DATES, SOLD
 
@@ -33,8 +33,14 @@ def sold_candidates(sold_links: DataFrame, listings: DataFrame, cars: DataFrame)
     return sighted.join(still_open, "list_id", "left_semi")
 
 
-def dated_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """The advert pages that state both their posting and their last update."""
+def watched_urls(pages: DataFrame, listings: DataFrame, cars: DataFrame) -> DataFrame:
+    """The fetched addresses that belong to :func:`open_listings`. No other page can ever confirm a sale."""
+    fetched = advert_pages.advert_rows(pages).select(F.col("url").alias("query_url"), "fetched_at")
+    return checkpoint(sold_candidates(fetched, listings, cars).select(F.col("query_url").alias("url")).distinct())
+
+
+def dated_pages(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """The advert pages at the stored ``urls`` that state both their posting and their last update."""
     return (
         advert_pages.with_dates(advert_pages.open_adverts(pages, urls))
         .select("url", *advert_pages.PAGE_ORDER, *ADVERT_DATES)
@@ -43,10 +49,12 @@ def dated_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
 
 
 def confirm_sales(candidates: DataFrame, dated: DataFrame) -> DataFrame:
-    """One sale per advert, from its first dated page fetched once it showed in the sold index."""
-    usable = dated.join(
-        candidates, (F.col("url") == F.col("query_url")) & (F.col("fetched_at") >= F.col("first_seen_sold"))
-    ).select("list_id", *advert_pages.PAGE_ORDER, *ADVERT_DATES)
+    """One sale per stored candidate, from its first dated page fetched once it showed in the sold index."""
+    usable = (
+        join_stored(dated, candidates.withColumnRenamed("query_url", "url"), "url")
+        .where(F.col("fetched_at") >= F.col("first_seen_sold"))
+        .select("list_id", *advert_pages.PAGE_ORDER, *ADVERT_DATES)
+    )
     return first_per_key(usable, "list_id", advert_pages.PAGE_ORDER).select(
         "list_id", "fetch_id", *ADVERT_DATES, F.datediff("date_updated", "date_posted").alias("days_to_sell")
     )
@@ -55,8 +63,8 @@ def confirm_sales(candidates: DataFrame, dated: DataFrame) -> DataFrame:
 def find_sales(pages: DataFrame, listings: DataFrame, cars: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A lookup of the sales that a crawl confirms, and the candidates for which it has no usable page."""
     candidates = checkpoint(sold_candidates(index_pages.links_sold(pages), listings, cars))
-    watched = as_lookup(candidates)
-    sales = lookup(confirm_sales(watched, dated_pages(pages, watched.select(F.col("query_url").alias("url")))))
+    watched = candidates.select(F.col("query_url").alias("url"))
+    sales = lookup(confirm_sales(candidates, dated_pages(pages, watched)))
     return sales, candidates.join(sales, "list_id", "left_anti")
 
 
@@ -67,4 +75,4 @@ def mark_sold(cars: DataFrame, sales: DataFrame) -> DataFrame:
     merged = {
         name: F.when(updated, F.col(f"sale.{name}")).otherwise(F.col(name)) for name in ("availability", *SALE_COLUMNS)
     }
-    return cars.join(update, "list_id", "left").withColumns({**merged, "was_updated": updated}).drop("sale")
+    return join_stored(cars, update, "list_id", "left").withColumns({**merged, "was_updated": updated}).drop("sale")

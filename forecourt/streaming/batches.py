@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.operators.joins import first_per_key, keys_found_in, lookup
+from forecourt.operators.joins import as_lookup, first_per_key, keys_found_in, lookup
+from forecourt.runtime import checkpoint
 from forecourt.sources import folders, schemas
 from forecourt.sources.tables import UPSERT_KEYS, Store
 from forecourt.sources.versions import committed_versions, publish_once, published_once, remember
@@ -93,7 +94,8 @@ class Ledger:
         """
         if batch_id == 0:
             return rows
-        keys = lookup(rows.select(key))
+        rows = checkpoint(rows)
+        keys = as_lookup(rows.select(key))
         in_range = F.col(key[0]).between(*keys.agg(F.min(key[0]), F.max(key[0])).collect()[0])
         return rows.join(keys_found_in(self.read(batch_id - 1).where(in_range), keys), key, "left_anti")
 

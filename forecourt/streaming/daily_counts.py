@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.dates import utc_date
 from forecourt.operators import index_pages
-from forecourt.operators.joins import keys_found_in, lookup
+from forecourt.operators.joins import as_lookup, keys_found_in
 from forecourt.runtime import checkpoint, in_parallel
 from forecourt.streaming.batches import Feed, Ledger
 
@@ -22,13 +22,14 @@ class DailyCountStream:
     """Keeps ``links``, ``adverts`` and ``new_adverts`` per ``crawl_date`` current.
 
     Each batch writes the whole small table of counts anew, as the last one plus its own changes. A
-    change can be negative: a late page moves a new advert to an earlier day.
+    change can be negative: a late page moves a new advert to an earlier day. Sightings are looked
+    up only within the batch's days, and a first day is kept only for adverts that have no listing.
     """
 
     def __init__(self, spark: SparkSession, listings: DataFrame, state_dir: str) -> None:
         self.spark, self.listings, self.state_dir = spark, listings, state_dir
-        self.pages, self.sightings, self.tables = (
-            Ledger(spark, f"{state_dir}/{name}") for name in ("pages", "sightings", "daily_counts")
+        self.pages, self.sightings, self.debuts, self.tables = (
+            Ledger(spark, f"{state_dir}/{name}") for name in ("pages", "sightings", "debuts", "daily_counts")
         )
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -40,18 +41,20 @@ class DailyCountStream:
         day = utc_date(F.col("fetched_at")).alias("crawl_date")
         links = checkpoint(index_pages.links_on_sale(pages).select("fetch_id", "list_id", day))
         per_page = links.groupBy("fetch_id", "crawl_date").agg(F.count("*").alias("links"))
-        per_day = links.select("list_id", "crawl_date").distinct()
+        per_day = links.select("crawl_date", "list_id").distinct()
         recordings = [
             lambda: self.pages.record(batch_id, lambda: self.pages.unseen(per_page, ["fetch_id"], batch_id)),
             lambda: self.sightings.record(batch_id, lambda: self.sightings.unseen(per_day, per_day.columns, batch_id)),
+            lambda: self.debuts.record(batch_id, lambda: self._earlier_debuts(links, batch_id)),
         ]
-        new_pages, new_sightings = in_parallel(self.spark, call, recordings)
+        new_pages, new_sightings, debuts = in_parallel(self.spark, call, recordings)
 
         def updated_table() -> DataFrame:
+            moves = F.create_map(F.lit(-1), F.col("former_date"), F.lit(1), F.col("crawl_date"))
             parts = [
                 new_pages,
                 new_sightings.withColumn("adverts", F.lit(1)),
-                self._moved_debuts(new_sightings, batch_id),
+                debuts.select(F.explode(moves).alias("new_adverts", "crawl_date")).dropna(),
             ]
             return _sum_per_day([self.tables.batch(batch_id - 1), *parts] if batch_id else parts)
 
@@ -61,19 +64,18 @@ class DailyCountStream:
         """The daily counts so far."""
         return self.tables.batch(self.tables.last_batch()).drop("batch_id")
 
-    def _moved_debuts(self, new_sightings: DataFrame, batch_id: int) -> DataFrame:
-        """For each unlisted advert in the batch: -1 on the day it had been first seen, +1 on the day it now has."""
-        touched = lookup(new_sightings.select("list_id").distinct())
-        day = F.col("crawl_date")
-        before = F.min(F.when(F.col("batch_id") < batch_id, day))
+    def _earlier_debuts(self, links: DataFrame, batch_id: int) -> DataFrame:
+        """The unlisted adverts whose first ``crawl_date`` this batch sets, each with its ``former_date`` or null."""
+        touched, day, former = as_lookup(links.select("list_id")), F.col("crawl_date"), F.col("former_date")
+        days = links.select("list_id", day, F.lit(None).cast("date").alias("former_date"))
+        if batch_id:
+            known = self.debuts.read(batch_id - 1).join(touched, "list_id", "left_semi")
+            days = days.union(known.select("list_id", day, day))
         return (
-            self.sightings.read(batch_id)
-            .join(touched, "list_id", "left_semi")
-            .groupBy("list_id")
-            .agg(F.create_map(F.lit(-1), before, F.lit(1), F.min(day)).alias("moves"))
+            days.groupBy("list_id")
+            .agg(F.min(day).alias("crawl_date"), F.min(former).alias("former_date"))
+            .where(~day.eqNullSafe(former))
             .join(keys_found_in(self.listings, touched), "list_id", "left_anti")
-            .select(F.explode("moves").alias("new_adverts", "crawl_date"))
-            .dropna()
         )
 
 

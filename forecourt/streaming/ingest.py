@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 from operator import call
 
 from pyspark.sql import DataFrame
@@ -9,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import advert_pages, index_pages, ingest
-from forecourt.operators.joins import as_lookup, rows_missing_from
+from forecourt.operators.joins import as_lookup, lookup, rows_missing_from
 from forecourt.runtime import checkpoint, in_parallel
 from forecourt.sources.tables import UPSERT_KEYS, Store
 from forecourt.streaming.batches import Baseline, Feed, Ledger, latest_per_advert, links_touched_by
 
+# An advert's rows follow from these columns of its intake: the link and the page that they were made from.
+_SOURCES = ("list_id", "list_query", "fetch_id")
+
 
 class IngestStream:
     """Adds new adverts to a store, ending where one batch ingest over all pages would.
@@ -21,13 +26,14 @@ class IngestStream:
     Links and extracted adverts go to ledgers, where a page waits for its link or a link for its
     page. Each batch then works out anew the adverts that it says anything about. A late page that
     is earlier than the one used takes over, and the rows made from the other are withdrawn.
+    Ledgers are only scanned for the batch's adverts, and never shuffled.
     """
 
     def __init__(self, store: Store, state_dir: str) -> None:
         self.store, self.state_dir = store, state_dir
         self.baseline = Baseline.of(store, state_dir)
-        self.links, self.adverts, self.intakes = (
-            Ledger(store.spark, f"{state_dir}/{name}") for name in ("links", "adverts", "intakes")
+        self.links, self.adverts, self.intakes, self.displaced = (
+            Ledger(store.spark, f"{state_dir}/{name}") for name in ("links", "adverts", "intakes", "displaced")
         )
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -50,32 +56,48 @@ class IngestStream:
         ]
         links, adverts = in_parallel(spark, call, recordings)
         intake = self.intakes.record(batch_id, lambda: self._reconsider(links, adverts, batch_id))
-        history = self.intakes.read(batch_id)
-        earlier = history.where(F.col("batch_id") < batch_id)
-        displaced = checkpoint(earlier.join(as_lookup(intake.select("list_id")), "list_id", "left_semi"))
-        in_parallel(spark, lambda table: self._update(table, intake, displaced, history, batch_id), UPSERT_KEYS)
+        displaced = self.displaced.record(batch_id, lambda: self._standing(intake, batch_id))
+        if not intake.isEmpty():
+            in_parallel(spark, lambda table: self._update(table, intake, displaced, batch_id), UPSERT_KEYS)
 
     def added(self) -> DataFrame:
         """One row per advert that the stream has added to ``listings`` or ``cars`` so far."""
         return ingest.report(latest_per_advert(self.intakes.read().select(*ingest.REPORT_COLUMNS, "batch_id")))
 
     def _reconsider(self, new_links: DataFrame, new_adverts: DataFrame, batch_id: int) -> DataFrame:
-        """The intake, from all pages so far, of the adverts that got a link or a page in this batch."""
+        """The intake, from all pages so far, of the adverts whose first link or page this batch changes."""
         touched = links_touched_by(self.links.read(batch_id), new_links, new_adverts)
         links = checkpoint(index_pages.first_links(touched))
         wanted = as_lookup(ingest.wanted_urls(links))
         pages = self.adverts.read(batch_id).drop("batch_id").join(wanted, "url", "left_semi")
-        return ingest.match_pages(links, advert_pages.earliest_per_url(pages))
-
-    def _update(self, table: str, intake: DataFrame, displaced: DataFrame, history: DataFrame, batch_id: int) -> None:
+        intake = ingest.match_pages(links, advert_pages.earliest_per_url(pages))
+        if batch_id == 0:
+            return intake
+        sources = F.struct(*_SOURCES)
+        standing = self._standing(links, batch_id, _SOURCES).select(sources.alias("standing"))
+        return intake.join(standing, sources == F.col("standing"), "left_anti")
+
+    def _standing(self, adverts: DataFrame, batch_id: int, columns: Sequence[str] = ()) -> DataFrame:
+        """Some or all columns of the intake that each of the stored ``adverts`` had before this batch."""
+        if batch_id == 0:
+            return adverts.limit(0)
+        earlier = self.intakes.read(batch_id - 1).join(as_lookup(adverts.select("list_id")), "list_id", "left_semi")
+        return latest_per_advert(earlier.select(*columns, "batch_id") if columns else earlier)
+
+    def _update(self, table: str, intake: DataFrame, displaced: DataFrame, batch_id: int) -> None:
         rows, withdrawn = ingest.table_rows(intake, table), ingest.table_rows(displaced, table)
         if "list_id" not in rows.columns:
-            # Adverts share dealer and salesperson rows, so one goes only when nothing vouches for it.
-            stored = self.baseline.read(table)
-            sellers = history.select(
-                "list_id", "batch_id", "car_added", "dealer_id", *advert_pages.DEALER_FIELDS, "contacts"
-            )
-            vouched = stored.unionByName(ingest.table_rows(latest_per_advert(sellers), table))
-            rows = rows_missing_from(stored, rows)
-            withdrawn = None if withdrawn.isEmpty() else rows_missing_from(vouched, withdrawn)
+            rows = rows_missing_from(self.baseline.read(table), rows)
+            withdrawn = None if withdrawn.isEmpty() else self._unvouched(table, withdrawn, batch_id)
         self.store.upsert(table, rows, withdrawn, self.baseline.tag(batch_id))
+
+    def _unvouched(self, table: str, withdrawn: DataFrame, batch_id: int) -> DataFrame:
+        """Adverts share dealer and salesperson rows, so one goes only once it is withdrawn as often as it was added."""
+        whole_row = F.struct(*withdrawn.columns).alias("row")
+        votes = [
+            self.baseline.read(table).select(whole_row, F.lit(1).alias("vote")),
+            ingest.table_rows(self.intakes.read(batch_id), table).select(whole_row, F.lit(1)),
+            ingest.table_rows(self.displaced.read(batch_id), table).select(whole_row, F.lit(-1)),
+        ]
+        concerned = reduce(DataFrame.union, votes).join(lookup(withdrawn.select(whole_row).distinct()), "row")
+        return concerned.groupBy("row").agg(F.sum("vote").alias("votes")).where("votes = 0").select("row.*")

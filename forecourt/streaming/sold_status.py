@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import index_pages, sold_status
-from forecourt.operators.joins import as_lookup, lookup
-from forecourt.runtime import in_parallel
+from forecourt.operators.joins import lookup
+from forecourt.runtime import checkpoint, in_parallel
 from forecourt.sources.tables import Store
 from forecourt.streaming.batches import Baseline, Feed, Ledger, latest_per_advert, links_touched_by
 
@@ -35,19 +35,23 @@ class SoldStatusStream:
 
     def process(self, pages: DataFrame, batch_id: int) -> None:
         """Take in one batch of pages."""
-        cars = self.baseline.read("cars")
+        listings, cars = self.baseline.read("listings"), self.baseline.read("cars")
 
         def candidates() -> DataFrame:
-            return sold_status.sold_candidates(index_pages.links_sold(pages), self.baseline.read("listings"), cars)
+            return sold_status.sold_candidates(index_pages.links_sold(pages), listings, cars)
+
+        def watched_pages() -> DataFrame:
+            return sold_status.dated_pages(pages, sold_status.watched_urls(pages, listings, cars))
 
         recordings = [
             lambda: self.sightings.record(batch_id, candidates),
-            lambda: self.dated_pages.record(batch_id, lambda: sold_status.dated_pages(pages)),
+            lambda: self.dated_pages.record(batch_id, watched_pages),
         ]
         sightings, dated = in_parallel(self.store.spark, call, recordings)
-        sales = as_lookup(self.sales.record(batch_id, lambda: self._reconsider(sightings, dated, batch_id)))
-        changed = sold_status.mark_sold(cars, sales).where("was_updated")
-        self.store.upsert("cars", changed, tag=self.baseline.tag(batch_id))
+        sales = self.sales.record(batch_id, lambda: self._reconsider(sightings, dated, batch_id))
+        if not sales.isEmpty():
+            changed = sold_status.mark_sold(cars, sales).where("was_updated")
+            self.store.upsert("cars", changed, tag=self.baseline.tag(batch_id))
 
     def marked(self) -> DataFrame:
         """One row per advert marked so far: the page that won, the dates now stored, and its ``n_rows``."""
@@ -56,11 +60,12 @@ class SoldStatusStream:
         return stored.groupBy("list_id", "fetch_id", *sold_status.SALE_COLUMNS).agg(F.count("*").alias("n_rows"))
 
     def _reconsider(self, new_sightings: DataFrame, new_pages: DataFrame, batch_id: int) -> DataFrame:
-        """The sales, from all pages so far, of the adverts that were sighted or fetched in this batch."""
+        """The sales, from all pages so far, that this batch's sightings and pages add or correct."""
         sightings = self.sightings.read(batch_id)
         candidates = (
             links_touched_by(sightings, new_sightings, new_pages)
             .groupBy("list_id", "query_url")
             .agg(F.min("first_seen_sold").alias("first_seen_sold"))
         )
-        return sold_status.confirm_sales(lookup(candidates), self.dated_pages.read(batch_id))
+        sales = sold_status.confirm_sales(checkpoint(candidates), self.dated_pages.read(batch_id))
+        return self.sales.unseen(sales, ["fetch_id", "list_id"], batch_id)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
@@ -43,6 +44,20 @@ def _run_job(spark: SparkSession, name: str, data_dir: str, options: Row) -> lis
     return rows_of(jobs()[name](spark, data_dir, **options))
 
 
+def rows_shuffled(spark: SparkSession, work: Callable[[], Any]) -> int:
+    """How many rows the jobs of ``work`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def frame_of(spark: SparkSession, schema: str | StructType, rows: Iterable[Row | tuple]) -> DataFrame:
     """A DataFrame from tuples, or from dictionaries whose missing keys are null."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

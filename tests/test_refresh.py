@@ -12,12 +12,13 @@ from forecourt.plans import store as store_jobs
 from forecourt.plans import streams
 from forecourt.runtime import in_parallel
 from forecourt.sources import schemas
-from forecourt.sources.tables import Store, read_table
+from forecourt.sources.tables import UPSERT_KEYS, Store, read_table
 from forecourt.sources.versions import read_published
 from forecourt.streaming.batches import Ledger
+from forecourt.streaming.ingest import IngestStream
 from tests import brute_force
 from tests.odd_tables import advert_page, index_page, listing, page
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, frame_of, rows_of, rows_shuffled, write_tables
 
 STORED, UNDATED, CARLESS = listing("1", "a"), listing("2", "a"), listing("3", "a")
 REPRICED, SHARING, WAITING = listing("4", "a"), listing("5", "a"), listing("6", "a")
@@ -66,7 +67,7 @@ def folders(tmp_path):
 def _deliver(landing_dir, *numbers):
     os.makedirs(landing_dir, exist_ok=True)
     for number in numbers:
-        path = f"{landing_dir}/{number}.parquet"
+        path = f"{landing_dir}/{len(os.listdir(landing_dir))}.parquet"
         pq.write_table(pa.Table.from_pylist(DELIVERIES[number], to_arrow_schema(schemas.RAW_PAGES)), path)
         os.utime(path, (1_600_000_000 + number,) * 2)
 
@@ -90,6 +91,14 @@ def _assert_tables(spark, store_dir, data_dir, *stages):
     in_parallel(spark, lambda table: assert_same_rows(read_table(spark, store_dir, table), expected[table]), expected)
 
 
+def _assert_a_redelivery_changes_nothing(spark, stream, data_dir, folders):
+    store = Store.find(spark, folders["store_dir"])
+    versions = [store.version(table) for table in UPSERT_KEYS]
+    _deliver(folders["landing_dir"], 0)
+    stream(spark, data_dir, **folders)
+    assert [store.version(table) for table in UPSERT_KEYS] == versions
+
+
 def test_a_stopped_ingest_is_completed_and_a_further_run_adds_nothing(spark, data_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         _stop_before(patch, "append", "salespeople")
@@ -128,6 +137,7 @@ def test_the_ingest_stream_equals_the_batch_after_late_pages_a_stop_and_a_replay
         streams.stream_ingest(spark, data_dir, **folders, files_per_batch=1), brute_force.incremental_ingest(data_dir)
     )
     _assert_tables(spark, folders["store_dir"], data_dir, brute_force.ingest)
+    _assert_a_redelivery_changes_nothing(spark, streams.stream_ingest, data_dir, folders)
 
 
 def test_the_sold_stream_lets_a_late_earlier_sighting_take_over(spark, data_dir, folders):
@@ -138,6 +148,26 @@ def test_the_sold_stream_lets_a_late_earlier_sighting_take_over(spark, data_dir,
     assert [row["fetch_id"] for row in marked] == [14]
     assert_same_rows(marked, brute_force.marked_adverts(data_dir))
     _assert_tables(spark, folders["store_dir"], data_dir, brute_force.mark_sold)
+    _assert_a_redelivery_changes_nothing(spark, streams.stream_sold_status, data_dir, folders)
+
+
+def test_the_sold_stream_parses_only_the_pages_of_open_listings(spark, data_dir, folders):
+    _deliver(folders["landing_dir"], 0)
+    streams.stream_sold_status(spark, data_dir, **folders)
+    parsed = Ledger(spark, f"{folders['state_dir']}/dated_pages").read()
+    assert {row["url"] for row in rows_of(parsed)} == {STORED["query_url"]}
+
+
+def test_a_small_batch_shuffles_none_of_a_long_history(spark, data_dir, folders):
+    adverts = [listing(str(number), "a") for number in range(100, 1_100)]
+    history = [index_page(1, "index_available", adverts)]
+    history += [advert_page(number, advert, hour=9, price=number) for number, advert in enumerate(adverts, 100)]
+    stream = IngestStream(Store.copy_of(spark, data_dir, folders["store_dir"]), folders["state_dir"])
+    stream.process(frame_of(spark, schemas.RAW_PAGES, history), 0)
+    late_page = frame_of(spark, schemas.RAW_PAGES, [advert_page(2, adverts[0], hour=1, price=7)])
+    assert 0 < rows_shuffled(spark, lambda: stream.process(late_page, 1)) < len(adverts) / 4
+    sold_counts = {row["sold_vehicles"] for row in rows_of(stream.store.read("dealers"))}
+    assert sold_counts == {7, *range(101, 1_100)}
 
 
 def test_late_pages_move_new_adverts_to_an_earlier_day(spark, data_dir, folders):

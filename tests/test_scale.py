@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt import runtime
 from forecourt.operators import advert_pages, market
-from forecourt.operators.joins import BROADCAST_SETTING, lookup, salted_join
+from forecourt.operators.joins import BROADCAST_SETTING, hot_keys, lookup, salted_join
 from forecourt.plans import store
 from forecourt.plans.inputs import Inputs
 from forecourt.sources.tables import read_table
@@ -52,6 +52,12 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, set_conf):
     assert max(sizes) < sum(sizes) / 8
 
 
+def test_only_keys_that_are_hot_get_salt(spark):
+    unique = spark.range(20_000).selectExpr("id AS key")
+    assert rows_of(hot_keys(unique, "key", 200)) == []
+    assert rows_of(hot_keys(unique.selectExpr("if(key % 3 = 0, -1, key) AS key"), "key", 200)) == [{"key": -1}]
+
+
 def test_cleaning_reads_only_its_columns_and_shuffles_no_car(spark, sample_dir, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.maxMetadataStringLength", 10_000)
