@@ -16,9 +16,6 @@ from forecourt.sources.schemas import ADVERT_OPTIONS
 
 logger = logging.getLogger(__name__)
 
-# Vocabularies are part of a model, and linear fits hold a square matrix of their size in memory.
-MAX_LEVELS = 5_000
-
 
 @dataclass(frozen=True)
 class Task:
@@ -29,6 +26,10 @@ class Task:
     categories: tuple[str, ...]
     baselines: Mapping[str, str] = field(default_factory=dict)
 
+    def is_complete(self) -> Column:
+        """Whether a row has the target and every feature."""
+        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (self.target, *self.numerics, *self.categories)))
+
 
 VALUE_NUMERICS = (*SPECIFICATIONS, "omv", "mileage", "veh_age_mths", "month_to_coe_expiry")
 SALE_NUMERICS = ("price", "value", *VALUE_NUMERICS, "has_renewed_coe", *ADVERT_OPTIONS)
@@ -67,14 +68,11 @@ class Dataset:
 
 
 def prepare(rows: DataFrame, task: Task) -> Dataset:
-    """Drop and count the incomplete rows, and learn the vocabularies from the rest, in one pass."""
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (task.target, *task.numerics, *task.categories)))
+    """Drop and count the incomplete rows, and learn the vocabularies, which are part of a model, in one pass."""
+    complete = task.is_complete()
     levels = F.when(complete, F.struct(*task.categories)).alias("levels")
-    census = rows.groupBy(levels).agg(F.count("*").alias("n")).take(MAX_LEVELS + 2)
+    census = rows.groupBy(levels).agg(F.count("*").alias("n")).collect()
     seen = [group.levels for group in census if group.levels is not None]
-    if len(seen) > MAX_LEVELS:
-        raise ValueError(f"{' and '.join(task.categories)} have over {MAX_LEVELS} levels, too many for indicators.")
-
     dropped = sum(group.n for group in census if group.levels is None)
     logger.info("Target %s: dropped %d incomplete rows of %d.", task.target, dropped, sum(group.n for group in census))
     vocabularies = tuple(

@@ -7,6 +7,7 @@ the variance of the trees' training residuals. That mix is not calibrated, so me
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,73 +16,100 @@ from pyspark.sql import functions as F
 from forecourt.models.datasets import Dataset
 from forecourt.models.features import FeatureMismatch, Layout
 from forecourt.models.moments import cross_products
-from forecourt.runtime import local_table
+from forecourt.operators.joins import local_lookup
 
 NORMAL_95 = 1.96
 
 # A direction counts as dependent below this share of its features' own sums of squares.
 _RANK_TOLERANCE = 1e-12
+_ENTRIES_PER_TASK = 1_000_000
 
 
-def pseudo_inverse(gram: np.ndarray, n_numerics: int) -> np.ndarray:
+class Factored(NamedTuple):
+    """The symmetric matrix ``diag(diagonal) + left @ right.T``, whose factors have only a few columns."""
+
+    diagonal: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+def pseudo_inverse(gram: np.ndarray, counts: np.ndarray) -> Factored:
     """The Moore-Penrose inverse of ``X'X`` for some numeric columns followed by one category's indicators.
 
-    The indicators' block is diagonal, so eliminating it leaves a matrix of the numerics alone. Its
-    rank is judged on a common scale, lest mileage's size make the other columns look negligible.
+    ``gram`` has the numerics' columns of ``X'X``. The indicators' block is the diagonal of their ``counts``,
+    so eliminating it leaves a matrix of the numerics alone. Its rank is judged on a common scale, lest
+    mileage's size make the other columns look negligible.
     """
-    counts = np.diag(gram)[n_numerics:]
+    n_numerics = gram.shape[1]
     reciprocals = np.divide(1.0, counts, out=np.zeros_like(counts), where=counts > 0)
-    level_sums = gram[n_numerics:, :n_numerics]
+    level_sums = gram[n_numerics:]
     level_means = level_sums * reciprocals[:, None]
-    within_levels = gram[:n_numerics, :n_numerics] - level_sums.T @ level_means
+    within_levels = gram[:n_numerics] - level_sums.T @ level_means
 
-    scale = np.sqrt(np.diag(gram)[:n_numerics])
+    scale = np.sqrt(gram.diagonal())
     scale[scale == 0] = 1.0
     strengths, axes = np.linalg.eigh(within_levels / np.outer(scale, scale))
     directions = np.vstack([np.eye(n_numerics), -level_means]) @ (axes / scale[:, None])
     free = strengths > _RANK_TOLERANCE
 
-    inverse = (directions[:, free] / strengths[free]) @ directions[:, free].T
-    inverse += np.diag(np.concatenate([np.zeros(n_numerics), reciprocals]))
+    # That gives one generalized inverse. Projecting the null space out of both its sides gives the wanted one.
+    diagonal = np.concatenate([np.zeros(n_numerics), reciprocals])
     null_space = np.linalg.qr(directions[:, ~free]).Q
-    inverse -= null_space @ (null_space.T @ inverse)
-    inverse -= (inverse @ null_space) @ null_space.T
-    return (inverse + inverse.T) / 2
+    projected = directions[:, free] - null_space @ (null_space.T @ directions[:, free])
+    stretched = diagonal[:, None] * null_space
+    correction = null_space @ (null_space.T @ stretched) / 2 - stretched
+    left = np.hstack([projected / strengths[free], null_space, correction])
+    return Factored(diagonal, left, np.hstack([projected, correction, null_space]))
 
 
 @dataclass(frozen=True)
 class IntervalStats:
-    """``X'X`` of a dataset's feature vectors, without an intercept, and its inverse."""
+    """``X'X`` of a dataset's feature vectors, without an intercept, and its inverse; see :func:`pseudo_inverse`."""
 
     layout: Layout
     gram: np.ndarray
-    inverse: np.ndarray
+    counts: np.ndarray
+    inverse: Factored
 
     @classmethod
     def fit(cls, data: Dataset) -> IntervalStats:
         """Compute both matrices from one aggregation."""
-        gram = cross_products(data)[0, :-2, :-2]
-        return cls(data.layout, gram, pseudo_inverse(gram, len(data.layout.numerics)))
+        products, k = cross_products(data)[0, :-2], len(data.layout.numerics)
+        gram, counts = products[:, :k], products[k:, k]
+        return cls(data.layout, gram, counts, pseudo_inverse(gram, counts))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """One row per pair of positions, with their names; no rows if nothing was trained on."""
-        width = self.layout.width if self.gram.any() else 0
-        entries = local_table(
+        """One row per pair of positions, with their names; no rows if nothing was trained on.
+
+        Executors multiply the entries out, so the square matrices exist only in the table.
+        """
+        width, k = self.layout.width if self.gram.any() or self.counts.any() else 0, self.gram.shape[1]
+        diagonal, left, right = self.inverse
+        positions = local_lookup(
             spark,
-            "i int, gram array<double>, inverse array<double>",
-            [range(width), list(self.gram[:width]), list(self.inverse[:width])],
+            "at int, name string, gram array<double>, n double, diagonal double, l array<double>, r array<double>",
+            [range(len(left)), self.layout.names, [*self.gram], np.pad(self.counts, (k, 0)), diagonal, [*left], [*right]],
         )
-        names = F.broadcast(local_table(spark, "position int, name string", [range(width), self.layout.names[:width]]))
+        products = [f"(a.l[{at}] * b.r[{at}] + b.l[{at}] * a.r[{at}]) / 2" for at in range(left.shape[1])]
         return (
-            entries.select("i", F.posexplode(F.arrays_zip("gram", "inverse")).alias("j", "entry"))
-            .join(names.toDF("i", "feature_i"), "i")
-            .join(names.toDF("j", "feature_j"), "j")
-            .select("i", "j", "feature_i", "feature_j", "entry.*")
+            spark.range(width, numPartitions=1 + width**2 // _ENTRIES_PER_TASK)
+            .selectExpr("int(id) AS i", f"explode(sequence(0, {width - 1})) AS j")
+            .join(positions.alias("a"), F.expr("i = a.at"))
+            .join(positions.alias("b"), F.expr("j = b.at"))
+            .selectExpr(
+                "i",
+                "j",
+                "a.name AS feature_i",
+                "b.name AS feature_j",
+                "coalesce(get(a.gram, j), get(b.gram, i), if(i = j, a.n, 0)) AS gram",
+                " + ".join([*products, "if(i = j, a.diagonal, 0) AS inverse"]),
+            )
         )
 
     def leverage(self) -> Leverage:
         """The part of the inverse that scoring needs."""
-        return Leverage(self.layout, self.inverse[:, : len(self.layout.numerics)], np.diag(self.inverse))
+        diagonal, left, right = self.inverse
+        return Leverage(self.layout, left @ right[: len(self.layout.numerics)].T, diagonal + np.vecdot(left, right))
 
 
 @dataclass(frozen=True)
@@ -108,9 +136,9 @@ class Leverage:
         return cls(layout, with_numerics, with_itself)
 
     def add_to(self, rows: DataFrame) -> DataFrame:
-        """Add ``leverage``, the ``x'Cx`` of each row, by a broadcast table with one row per level."""
+        """Add ``leverage``, the ``x'Cx`` of each row, by a lookup table with one row per level."""
         numerics, vocabulary, k = self.layout.numerics, self.layout.vocabulary, len(self.layout.numerics)
-        per_level = local_table(
+        per_level = local_lookup(
             rows.sparkSession,
             f"{vocabulary.column} string, _with_numerics array<double>, _with_itself double",
             [vocabulary.levels, list(self.with_numerics[k:]), self.with_itself[k:]],
@@ -122,7 +150,7 @@ class Leverage:
 
         terms = [*(f"{name} * ({weight(i)})" for i, name in enumerate(numerics)), "coalesce(_with_itself, 0)"]
         return (
-            rows.join(F.broadcast(per_level), vocabulary.column, "left")
+            rows.join(per_level, vocabulary.column, "left")
             .withColumn("leverage", F.expr(" + ".join(terms)))
             .drop("_with_numerics", "_with_itself")
         )

@@ -2,19 +2,24 @@
 
 Everything here starts from :func:`forecourt.models.moments.cross_products`. Those sums add up across
 folds and determine both a fit and its squared error, so a search of 10,000 fits reads the data once.
-Features are not scaled, and the intercept is never penalized.
+Features are not scaled, and the intercept is never penalized. The indicators of the car models are
+eliminated from every system, so time and memory grow only in proportion to their number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.models.datasets import Dataset
 from forecourt.models.features import Layout
+from forecourt.models.moments import cross_products
+from forecourt.operators.joins import local_lookup
 from forecourt.runtime import local_table
 
 RIDGE_ALPHAS = np.logspace(-2, 7, 50)
@@ -27,15 +32,65 @@ _RANK_TOLERANCE = 1e-12
 _STEPS_PER_FEATURE = 20
 
 
+@dataclass(frozen=True)
+class Covariances:
+    """The covariances among features, without the square block of one category's indicators.
+
+    ``columns`` has those of all features with each one that is not ``is_level``. Among the indicators
+    they are ``diag(m) - m m'``, where ``m`` are their ``means``.
+    """
+
+    columns: np.ndarray
+    is_level: np.ndarray
+    means: np.ndarray
+
+    @cached_property
+    def diagonal(self) -> np.ndarray:
+        """The variance of each feature."""
+        variances = self.means * (1 - self.means)
+        variances[~self.is_level] = self.columns[~self.is_level].diagonal()
+        return variances
+
+    def times(self, slopes: np.ndarray) -> np.ndarray:
+        """The product of the whole matrix with a vector."""
+        shares, effects = self.means * self.is_level, slopes * self.is_level
+        product = self.columns @ slopes[~self.is_level] + shares * (effects - shares @ effects)
+        product[~self.is_level] += effects @ self.columns
+        return product
+
+    def solve(self, active: np.ndarray, l2: float, goal: np.ndarray) -> np.ndarray:
+        """The slopes, zero where not ``active``, that give ``goal`` there under the matrix plus ``l2`` on its diagonal."""
+        levels, others = np.flatnonzero(active & self.is_level), np.flatnonzero(active & ~self.is_level)
+        used, shares = active[~self.is_level], self.means[levels]
+        border = self.columns[levels][:, used]
+
+        # The Sherman-Morrison formula inverts the indicators' block.
+        stiffness = shares + l2
+        eliminated = np.column_stack([border, goal[levels]]) / stiffness[:, None]
+        slack = max(1 - shares @ (shares / stiffness), _RANK_TOLERANCE)
+        eliminated += np.outer(shares / stiffness, shares @ eliminated / slack)
+
+        # What is left is solved on a common scale, lest mileage's size make the other columns look dependent.
+        scale = np.sqrt(self.diagonal[others] + l2)
+        system = self.columns[others][:, used] + l2 * np.eye(len(others)) - border.T @ eliminated[:, :-1]
+        strengths, axes = np.linalg.eigh(system / np.outer(scale, scale))
+        along = (goal[others] - border.T @ eliminated[:, -1]) / scale @ axes
+        slopes = np.zeros(len(goal))
+        slopes[others] = axes @ (along / np.maximum(strengths, _RANK_TOLERANCE)) / scale
+        slopes[levels] = eliminated[:, -1] - eliminated[:, :-1] @ slopes[others]
+        return slopes
+
+
 @dataclass(frozen=True)
 class Sample:
-    """Some rows, known only by their cross products.
+    """Some rows, known only by their cross products. The indicators without a column start at ``first_level``.
 
     A fit is an array of one coefficient per feature and then the intercept; methods that take or
     give several fits have one per row.
     """
 
     products: np.ndarray
+    first_level: int = 0
 
     @property
     def n_rows(self) -> int:
@@ -45,22 +100,27 @@ class Sample:
     @property
     def means(self) -> np.ndarray:
         """The mean of each feature, of the constant and of the target; zeros without rows."""
-        return self.products[-2] / max(self.n_rows, 1)
+        return self.products[:, -2] / max(self.n_rows, 1)
+
+    @cached_property
+    def _is_level(self) -> np.ndarray:
+        rows, columns = self.products.shape
+        return np.repeat([False, True, False], [self.first_level, rows - columns, columns - self.first_level])
 
-    def covariances(self) -> tuple[np.ndarray, np.ndarray, float]:
+    def covariances(self) -> tuple[Covariances, np.ndarray, float]:
         """Population covariances: among the features, of each with the target, and the target's own."""
-        matrix = self.products / max(self.n_rows, 1) - np.outer(self.means, self.means)
+        means, others = self.means, ~self._is_level
+        matrix = self.products / max(self.n_rows, 1) - np.outer(means, means[others])
         # Subtracting the means leaves a speck of error where a column is in fact constant.
-        varies = np.diag(matrix) > _RANK_TOLERANCE * self.means**2
-        matrix *= np.outer(varies, varies)
-        return matrix[:-2, :-2], matrix[:-2, -1], matrix[-1, -1]
+        varies = Covariances(matrix, self._is_level, means).diagonal > _RANK_TOLERANCE * means**2
+        matrix *= np.outer(varies, varies[others])
+        return Covariances(matrix[:-2, :-2].copy(), self._is_level[:-2], means[:-2]), matrix[:-2, -1], matrix[-1, -1]
 
     def mean_squared_error(self, fits: np.ndarray) -> np.ndarray:
         """The error of each fit on these rows."""
-        weights = np.column_stack([fits, -np.ones(len(fits))])
-        used = weights.any(axis=0)
-        weights = weights[:, used]
-        return np.sum((weights @ self.products[np.ix_(used, used)]) * weights, axis=1) / self.n_rows
+        weights, levels = np.column_stack([fits, -np.ones(len(fits))]), self._is_level
+        with_others = np.sum((weights * (1 + levels)) @ self.products * weights[:, ~levels], axis=1)
+        return (with_others + weights[:, levels] ** 2 @ self.products[levels, -2]) / self.n_rows
 
     def r_squared(self, fits: np.ndarray) -> np.ndarray:
         """The share of the target's variance that each fit explains; 0 for a constant target."""
@@ -73,32 +133,20 @@ class Sample:
 
     def least_squares(self) -> np.ndarray:
         """The unpenalized fit. Dependent features share their effect, which leaves predictions unique."""
-        among, with_target, _ = self.covariances()
-        scale = np.sqrt(np.diag(among))
-        scale[scale == 0] = 1.0
-        inverse = np.linalg.pinv(among / np.outer(scale, scale), rcond=_RANK_TOLERANCE, hermitian=True)
-        return self._with_intercepts((inverse @ (with_target / scale) / scale)[None, :])[0]
+        return self.ridge(np.zeros(1))[0]
 
     def ridge(self, alphas: np.ndarray) -> np.ndarray:
         """For each alpha, the minimizer of the summed squared error plus ``alpha * |b|^2``."""
         among, with_target, _ = self.covariances()
-        # Decomposing the covariances themselves would lose the small eigenvalues beside mileage's.
-        # The inverse at one middling penalty is well scaled, and gives all others by a shift.
-        pivot = np.sqrt(alphas.min() * alphas.max())
-        penalized = self.n_rows * among + pivot * np.eye(len(among))
-        scale = np.sqrt(np.outer(np.diag(penalized), np.diag(penalized)))
-        inverse = np.linalg.inv(penalized / scale) / scale
-        at_pivot = inverse @ (self.n_rows * with_target)
-        strengths, axes = np.linalg.eigh(inverse)
-        shifts = np.outer(alphas - pivot, strengths)
-        return self._with_intercepts(at_pivot - (shifts / (1 + shifts) * (at_pivot @ axes)) @ axes.T)
+        slopes = [among.solve(among.diagonal > 0, alpha / max(self.n_rows, 1), with_target) for alpha in alphas]
+        return self._with_intercepts(np.array(slopes))
 
     def elastic_net(self, penalties: np.ndarray) -> np.ndarray:
         """For each ``(alpha, l1_ratio)``, the minimizer of half the mean squared error plus
         ``alpha * (l1_ratio * |b|_1 + (1 - l1_ratio) * |b|^2 / 2)``. A ratio of 1 is the lasso.
         """
         among, with_target, _ = self.covariances()
-        slopes, current = np.zeros((len(penalties), len(among))), np.zeros(len(among))
+        slopes, current = np.zeros((len(penalties), len(with_target))), np.zeros(len(with_target))
         for row, (alpha, ratio) in enumerate(penalties):
             current = _feature_sign_search(among, with_target, alpha * ratio, alpha * (1 - ratio), current)
             slopes[row] = current
@@ -108,35 +156,41 @@ class Sample:
         return np.column_stack([slopes, self.means[-1] - slopes @ self.means[:-2]])
 
 
+def samples_of(data: Dataset, fold: Column | None = None, folds: int = 1) -> list[Sample]:
+    """The rows of each fold, from one pass."""
+    return [Sample(products, len(data.layout.numerics)) for products in cross_products(data, fold, folds)]
+
+
+def pooled(samples: Sequence[Sample]) -> Sample:
+    """The rows of several samples together."""
+    return replace(samples[0], products=sum(sample.products for sample in samples))
+
+
 def _feature_sign_search(
-    among: np.ndarray, with_target: np.ndarray, l1: float, l2: float, start: np.ndarray
+    among: Covariances, with_target: np.ndarray, l1: float, l2: float, start: np.ndarray
 ) -> np.ndarray:
     """Solve one L1-penalized problem exactly, from a nearby solution (Lee, Battle, Raina and Ng, 2006).
 
     Given the signs of the non-zero slopes the problem is a linear system. Each step either drops a
     slope whose sign would flip or takes in the feature that the penalty holds back least.
     """
-    slopes = start.copy()
+    slopes = start
     for _ in range(_STEPS_PER_FEATURE * len(slopes)):
-        active = np.flatnonzero(slopes)
-        now, rows = slopes[active], among[active]
-        system = rows[:, active]
-        system.flat[:: len(active) + 1] = system.diagonal() * (1 + _RANK_TOLERANCE) + l2
-        goal = np.linalg.solve(system, with_target[active] - l1 * np.sign(now))
-        flips = np.flatnonzero(goal * now <= 0)
+        active = slopes != 0
+        goal = among.solve(active, l2, with_target - l1 * np.sign(slopes))
+        flips = np.flatnonzero(active & (goal * slopes <= 0))
         if len(flips):
-            reach = now[flips] / (now[flips] - goal[flips])
-            slopes[active] = now + reach.min() * (goal - now)
-            slopes[active[flips[reach.argmin()]]] = 0.0
+            reach = slopes[flips] / (slopes[flips] - goal[flips])
+            slopes = slopes + reach.min() * (goal - slopes)
+            slopes[flips[reach.argmin()]] = 0.0
             continue
-        slopes[active] = goal
-        pull = with_target - goal @ rows
-        pull[active] = 0.0
+        slopes = goal
+        pull = np.where(active, 0.0, with_target - among.times(goal))
         strongest = np.abs(pull).argmax()
         excess = abs(pull[strongest]) - l1
         if excess <= 1e-9 * l1:
             return slopes
-        slopes[strongest] = np.sign(pull[strongest]) * excess / (among[strongest, strongest] + l2)
+        slopes[strongest] = np.sign(pull[strongest]) * excess / (among.diagonal[strongest] + l2)
     raise ArithmeticError("The penalized fit did not converge.")
 
 
@@ -166,49 +220,51 @@ class Search:
 _Fitter = Callable[[Sample, np.ndarray], np.ndarray]
 
 
-def _search(by_fold: np.ndarray, candidates: np.ndarray, fitter: _Fitter, scorer: _Fitter, pick: Callable) -> Search:
-    whole = Sample(by_fold.sum(axis=0))
-    folds = [fold for fold, products in enumerate(by_fold) if 0 < Sample(products).n_rows < whole.n_rows]
+def _search(
+    by_fold: Sequence[Sample], candidates: np.ndarray, fitter: _Fitter, scorer: _Fitter, pick: Callable
+) -> Search:
+    whole = pooled(by_fold)
+    folds = [fold for fold, sample in enumerate(by_fold) if 0 < sample.n_rows < whole.n_rows]
     scores = np.zeros((len(folds), len(candidates)))
     for row, fold in enumerate(folds):
-        scores[row] = scorer(Sample(by_fold[fold]), fitter(Sample(whole.products - by_fold[fold]), candidates))
+        scores[row] = scorer(by_fold[fold], fitter(pooled([*by_fold[:fold], *by_fold[fold + 1 :]]), candidates))
     best = int(pick(scores.sum(axis=0)))
     return Search(candidates, folds, scores, best, fitter(whole, candidates[[best]])[0])
 
 
-def tune_ridge(by_fold: np.ndarray, alphas: np.ndarray = RIDGE_ALPHAS) -> Search:
+def tune_ridge(by_fold: Sequence[Sample], alphas: np.ndarray = RIDGE_ALPHAS) -> Search:
     """Choose the alpha with the best mean out-of-fold R-squared, the first on ties, and refit."""
     return _search(by_fold, alphas, Sample.ridge, Sample.r_squared, np.argmax)
 
 
 def tune_elastic_net(
-    by_fold: np.ndarray, ratios: np.ndarray = ELASTIC_NET_RATIOS, path_length: int = ELASTIC_NET_PATH_LENGTH
+    by_fold: Sequence[Sample], ratios: np.ndarray = ELASTIC_NET_RATIOS, path_length: int = ELASTIC_NET_PATH_LENGTH
 ) -> Search:
     """Choose the ``(alpha, l1_ratio)`` with the least mean out-of-fold squared error, and refit.
 
     Each ratio's path starts at the alpha that zeroes every slope and falls by ``PATH_DECADES``.
     """
-    path = Sample(by_fold.sum(axis=0)).alpha_max() * np.logspace(0, -PATH_DECADES, path_length)
+    path = pooled(by_fold).alpha_max() * np.logspace(0, -PATH_DECADES, path_length)
     penalties = np.array([(strength / ratio, ratio) for ratio in ratios for strength in path])
     return _search(by_fold, penalties, Sample.elastic_net, Sample.mean_squared_error, np.argmin)
 
 
-def tune_lasso(by_fold: np.ndarray, path_length: int = LASSO_PATH_LENGTH) -> Search:
+def tune_lasso(by_fold: Sequence[Sample], path_length: int = LASSO_PATH_LENGTH) -> Search:
     """:func:`tune_elastic_net` with a pure L1 penalty."""
     return tune_elastic_net(by_fold, np.ones(1), path_length)
 
 
 def with_linear_prediction(rows: DataFrame, layout: Layout, fit: np.ndarray, name: str = "predicted") -> DataFrame:
-    """Add a fit's prediction. Each category's coefficients come from a broadcast table of its levels."""
+    """Add a fit's prediction. Each category's coefficients come from a lookup table of its levels."""
     slopes = dict(zip(layout.names, fit.tolist()))
     terms = [f"{float(fit[-1])!r}D", *(f"{slopes[column]!r}D * {column}" for column in layout.numerics)]
     joined = rows
     for vocabulary in layout.vocabularies:
-        effects = local_table(
+        effects = local_lookup(
             rows.sparkSession,
             f"{vocabulary.column} string, _{vocabulary.column}_effect double",
             [vocabulary.levels, [slopes[indicator] for indicator in vocabulary.names]],
         )
-        joined = joined.join(F.broadcast(effects), vocabulary.column, "left")
+        joined = joined.join(effects, vocabulary.column, "left")
         terms.append(f"coalesce(_{vocabulary.column}_effect, 0)")
     return joined.select(*rows.columns, F.expr(" + ".join(terms)).alias(name))

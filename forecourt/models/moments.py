@@ -10,11 +10,14 @@ from forecourt.models.datasets import Dataset
 
 
 def cross_products(data: Dataset, fold: Column | None = None, folds: int = 1) -> np.ndarray:
-    """Per fold, the sum over rows of ``v v'``, where ``v`` is the features, then 1, then the target.
+    """Per fold, the sum over rows of ``v w'``, where ``v`` is the features, then 1, then the target.
+
+    ``w`` is ``v`` without the indicators of the first category. No two of those are ever set together
+    and each has the same square as it has product with 1, so their columns would add nothing, and the
+    result grows only in proportion to their number.
 
     Indicators are never expanded. Spark sums the products of the few other entries per fold and
-    level, and the indicators' rows of the matrix are those same sums. So one pass serves any number
-    of fits, and what is collected depends on the vocabulary only.
+    level, and the indicators' rows of the matrix are those same sums. So one pass serves any number of fits.
     """
     layout = data.layout
     terms = [*(f"double({name})" for name in layout.numerics), "1D", f"double({data.target})"]
@@ -26,13 +29,15 @@ def cross_products(data: Dataset, fold: Column | None = None, folds: int = 1) ->
         .agg(sums.alias("sums"))
     )
 
-    size = layout.width + 2
-    dense = [*range(len(layout.numerics)), size - 2, size - 1]
-    products, block = np.zeros((folds, size, size)), np.empty((len(terms), len(terms)))
+    size, k, left_out = layout.width + 2, len(layout.numerics), len(layout.vocabularies[0].levels)
+    products, block = np.zeros((folds, size, size - left_out)), np.empty((len(terms), len(terms)))
     for fold_no, positions, totals in groups.collect():
         block[left, right] = block[right, left] = totals
         # An indicator that is set has the same products as the constant 1.
         ones = [position for position in positions if position is not None]
-        source = [*range(len(terms)), *[len(terms) - 2] * len(ones)]
-        products[fold_no][np.ix_(dense + ones, dense + ones)] += block[np.ix_(source, source)]
+        source = np.array([*range(len(terms)), *[k] * len(ones)])
+        rows = np.array([*range(k), size - 2, size - 1, *ones])
+        kept = (rows < k) | (rows >= k + left_out)
+        columns = np.where(rows < k, rows, rows - left_out)[kept]
+        products[fold_no][np.ix_(rows, columns)] += block[np.ix_(source, source[kept])]
     return products

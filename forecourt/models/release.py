@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models.datasets import Dataset
 from forecourt.models.intervals import IntervalStats, Leverage, residual_variance
-from forecourt.models.trees import DEFAULT_PRESET, PRESETS, TreeModel, TreeSettings, fit_trees, saved_settings
+from forecourt.models.trees import TreeModel, TreeSettings, fit_trees, preset_settings, saved_settings
 from forecourt.operators.joins import as_lookup
 from forecourt.runtime import in_parallel
 from forecourt.sources import folders
@@ -71,7 +71,7 @@ def choose_settings(spark: SparkSession, model_dir: str | None, name: str, prese
         for version in reversed(committed_versions(spark, model_dir)):
             if folders.exists(spark, f"{version.path}/{name}"):
                 return saved_settings(spark, f"{version.path}/{name}")
-    return PRESETS[preset or DEFAULT_PRESET][name]
+    return preset_settings(preset, name)
 
 
 def train_release(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -27,9 +28,13 @@ _LEARNERS: dict[str, tuple[type[Estimator], Any]] = {
     BOOSTED_CLASSIFIER: (classification.GBTClassifier, classification.GBTClassificationModel),
 }
 
-_MLLIB_MAX_DEPTH = 30
+# MLlib grows no deeper trees.
+MAX_DEPTH = 30
+
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 5_000, 250_000
+_SMALL_FIT_TASKS = 8
+_COPIES_PER_CHUNK = 100
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,10 @@ class TreeSettings:
     bins: int = 32
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.depth > MAX_DEPTH:
+            raise ValueError(f"Trees can be at most {MAX_DEPTH} levels deep, not {self.depth}.")
+
     @property
     def classifies(self) -> bool:
         """Whether predictions are probabilities of class 1."""
@@ -59,8 +68,7 @@ class TreeSettings:
             step = self.learning_rate if self.classifies else self.learning_rate / 2
             ensemble = {"maxIter": self.trees, "stepSize": step}
         return _LEARNERS[self.learner][0](
-            weightCol="weight",
-            maxDepth=min(self.depth, _MLLIB_MAX_DEPTH),
+            maxDepth=self.depth,
             maxBins=self.bins,
             minInstancesPerNode=self.min_leaf_rows,
             # min_gain is a drop in the summed loss, and MLlib measures gain per row.
@@ -73,9 +81,9 @@ class TreeSettings:
 # "full" is for production runs. "compact" gives up a little accuracy for a small fraction of the time.
 PRESETS = {
     "full": {
-        "omv": TreeSettings(FOREST_REGRESSOR, trees=500, depth=100),
+        "omv": TreeSettings(FOREST_REGRESSOR, trees=500, depth=MAX_DEPTH),
         "value": TreeSettings(BOOSTED_REGRESSOR, trees=500, depth=6),
-        "sale": TreeSettings(FOREST_CLASSIFIER, trees=500, depth=40),
+        "sale": TreeSettings(FOREST_CLASSIFIER, trees=500, depth=MAX_DEPTH),
         "boosted_sale": TreeSettings(BOOSTED_CLASSIFIER, trees=500, depth=6, min_gain=0.1, min_leaf_rows=3),
     },
     "compact": {
@@ -85,7 +93,13 @@ PRESETS = {
         "boosted_sale": TreeSettings(BOOSTED_CLASSIFIER, trees=10, depth=4, min_gain=0.1, min_leaf_rows=3),
     },
 }
-DEFAULT_PRESET = "compact"
+DEFAULT_PRESET = "full"
+PRESET_VARIABLE = "FORECOURT_PRESET"
+
+
+def preset_settings(preset: str | None, model_name: str) -> TreeSettings:
+    """A model's settings in a preset: the one given, else the one that ``FORECOURT_PRESET`` names, else ``full``."""
+    return PRESETS[preset or os.environ.get(PRESET_VARIABLE) or DEFAULT_PRESET][model_name]
 
 
 @dataclass(frozen=True)
@@ -146,29 +160,37 @@ def saved_settings(spark: SparkSession, path: str) -> TreeSettings:
     return TreeSettings(**folders.read_json(spark, f"{path}/model.json")["settings"])
 
 
-def _weighted_examples(data: Dataset) -> tuple[DataFrame, int]:
-    """The distinct examples with their ``label`` and ``weight``, and the number of rows they stand for.
+def training_examples(data: Dataset) -> tuple[DataFrame, int]:
+    """Every row's features and ``label``, repeats included, and the number of rows.
 
-    Learners draw their samples by position. Laying the examples out by content makes a fit depend
-    on the data alone, and merging copies keeps a much-repeated row from filling one partition.
+    Learners draw their samples by partition and position. Both follow here from the content and the
+    number of rows, so a fit is the same on any cluster. The copies of a row are dealt out in numbered
+    chunks, which keeps a much-repeated row from filling one partition.
     """
     columns = [*data.layout.columns, "label"]
     labelled = data.rows.withColumn("label", F.col(data.target).cast("double"))
-    examples = checkpoint(labelled.groupBy(columns).agg(F.count("*").alias("weight")))
-    distinct, n_rows = examples.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).collect()[0]
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, distinct // _MIN_TASK_ROWS), math.ceil(distinct / _MAX_TASK_ROWS))
+    distinct = checkpoint(labelled.groupBy(columns).agg(F.count("*").alias("copies")))
+    n_rows = distinct.agg(F.sum("copies")).collect()[0][0] or 0
+    tasks = max(1, min(_SMALL_FIT_TASKS, n_rows // _MIN_TASK_ROWS), math.ceil(n_rows / _MAX_TASK_ROWS))
+    copies, first = F.col("copies"), F.col("first_copy")
+    per_chunk = F.greatest(F.ceil(F.sqrt(copies)), F.lit(_COPIES_PER_CHUNK))
     # Single precision hides the last digits of filled-in means, which depend on the order of summing.
     numbers = (F.col(name).cast("float") for name in (*data.layout.numerics, "label"))
-    place = F.xxhash64(*numbers, *(vocabulary.column for vocabulary in data.layout.vocabularies))
-    return examples.repartition(tasks, place).sortWithinPartitions(place), n_rows
+    place = F.xxhash64(*numbers, *(vocabulary.column for vocabulary in data.layout.vocabularies), first)
+    examples = (
+        distinct.withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, per_chunk)))
+        .repartition(tasks, place)
+        .sortWithinPartitions(place)
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + per_chunk, copies) - 1)))
+    )
+    return examples.select(columns), n_rows
 
 
 def fit_trees(data: Dataset, settings: TreeSettings) -> TreeModel:
     """Fit an ensemble on all rows of ``data``."""
-    examples, n_rows = _weighted_examples(data)
+    examples, n_rows = training_examples(data)
     if n_rows == 0:
         return TreeModel(data.layout, settings, None)
     label = F.col("label").alias("label", metadata=_TWO_CLASSES if settings.classifies else {})
-    vectors = data.layout.vectorize(examples).select(FEATURES, label, "weight")
+    vectors = data.layout.vectorize(examples).select(FEATURES, label)
     return TreeModel(data.layout, settings, settings.estimator(n_rows).fit(vectors))

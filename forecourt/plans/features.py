@@ -37,13 +37,17 @@ def design_matrix(
     )
 
 
+def _complete_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).rows_for("sale").where(datasets.SALE.is_complete())
+
+
 def standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quick-sale features as z-scores. ``scaling.json`` keeps the means and deviations."""
-    data = Inputs(spark, data_dir).dataset("sale")
-    scaling = Scaling.fit(data.rows, data.layout.numerics)
+    sales = _complete_sales(spark, data_dir)
+    scaling = Scaling.fit(sales, datasets.SALE_NUMERICS)
     publish_json(spark, out_dir, "scaling.json", asdict(scaling))
-    scores = (f"z_{name}" for name in data.layout.numerics)
-    return scaling.apply(data.rows, "z_").select("list_id", "company", "model", "quick_sale", *scores)
+    scores = (f"z_{name}" for name in datasets.SALE_NUMERICS)
+    return scaling.apply(sales, "z_").select("list_id", "company", "model", "quick_sale", *scores)
 
 
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:
@@ -54,7 +58,7 @@ def holdout_split(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:
     """Each sold advert's side in a repeatable random split, a fifth of each class going to test."""
-    return splits.stratified_sides(Inputs(spark, data_dir).dataset("sale").rows, seed).drop("fold")
+    return splits.stratified_sides(_complete_sales(spark, data_dir), seed).drop("fold")
 
 
 def interval_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

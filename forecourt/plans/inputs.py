@@ -60,14 +60,16 @@ class Inputs:
         """The sold ones of some cleaned cars, with their companies and the quick-sale label."""
         return dealers.sales_by_company(cars, self.table("listings"), self.table("dealers"))
 
+    def rows_for(self, model_name: str) -> DataFrame:
+        """The cars that the ``omv``, ``value`` or ``sale`` model would learn from if none had a gap."""
+        with self._lock:
+            rows = self.modelling_cars
+        return dealers.with_top_dealer(materialize(self.sales_of(rows))) if model_name == "sale" else rows
+
     def dataset(self, model_name: str) -> Dataset:
-        """The training rows of the ``omv``, ``value`` or ``sale`` model. Each may be asked for in its own thread."""
+        """A model's training rows and vocabularies. Each model's may be asked for in its own thread."""
         if model_name not in self._datasets:
-            with self._lock:
-                rows = self.modelling_cars
-            if model_name == "sale":
-                rows = dealers.with_top_dealer(materialize(self.sales_of(rows)))
-            self._datasets[model_name] = datasets.prepare(rows, _TASKS[model_name])
+            self._datasets[model_name] = datasets.prepare(self.rows_for(model_name), _TASKS[model_name])
         return self._datasets[model_name]
 
     def split_sales(self, seed: int = splits.SEED) -> Dataset:

@@ -1,6 +1,7 @@
 """Jobs that answer whole tables of sellers' requests.
 
-Those that need a model load it from ``model_dir``. Without one they first train and publish it.
+Those that need a model load it from ``model_dir``. Without one they first train and publish it,
+at the size that ``preset`` names.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ def _quotes(inputs: Inputs, release: Release) -> DataFrame:
     return scoring.quote(inputs.table("quote_requests"), release.menu(), release.pricer())
 
 
-def _written_quotes(inputs: Inputs, model_dir: str | None, out_dir: str | None) -> DataFrame:
-    quotes = _quotes(inputs, open_release(inputs, model_dir, "value"))
+def _written_quotes(inputs: Inputs, model_dir: str | None, out_dir: str | None, preset: str | None) -> DataFrame:
+    quotes = _quotes(inputs, open_release(inputs, model_dir, preset, "value"))
     return publish_table(out_dir, "quotes", requests.answer(quotes, "model", *scoring.QUOTE_COLUMNS))
 
 
@@ -55,82 +56,111 @@ def coe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer(_checked_autofill_forms(Inputs(spark, data_dir)), "coe_my_cat", "est_coe")
 
 
-def autofill(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+def autofill(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
+    preset: str | None = None,
+) -> DataFrame:
     """Write ``suggestions`` of engine size, power, weight, OMV and COE for the autofill requests."""
     inputs = Inputs(spark, data_dir)
-    model = open_release(inputs, model_dir, "omv").model("omv")
+    model = open_release(inputs, model_dir, preset, "omv").model("omv")
     return publish_table(out_dir, "suggestions", scoring.suggest_specifications(_checked_autofill_forms(inputs), model))
 
 
 def price_quote(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
+    preset: str | None = None,
 ) -> DataFrame:
     """Write ``quotes``: a suggested asking price and a price range for every pricing request."""
-    return _written_quotes(Inputs(spark, data_dir), model_dir, out_dir).drop("model")
+    return _written_quotes(Inputs(spark, data_dir), model_dir, out_dir, preset).drop("model")
 
 
 def market_metrics(
-    spark: SparkSession, data_dir: str, quotes_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    quotes_dir: str | None = None,
+    out_dir: str | None = None,
+    preset: str | None = None,
 ) -> DataFrame:
     """Write each quote's ``dashboard``: its model's supply and best dealer, and the cars in its price range.
 
     ``quotes_dir`` is the output of :func:`price_quote`, which is run first if there is none.
     """
     inputs = Inputs(spark, data_dir)
-    quotes = read_published(spark, quotes_dir, "quotes") if quotes_dir else _written_quotes(inputs, None, None)
+    quotes = read_published(spark, quotes_dir, "quotes") if quotes_dir else _written_quotes(inputs, None, None, preset)
     band = ("request_id", "model", "price_lower", "price_upper")
     figures = (
         quotes.where(requests.is_accepted())
         .select(*band)
-        .transform(market.with_competition, inputs.cars)
         .transform(market.with_model_market, inputs.cars, inputs.table("listings"), inputs.table("dealers"))
+        .transform(market.with_competition, inputs.cars)
         .select(*band, "num_models", "price_comp", "top_dealer", "top_dealer_sold")
     )
     return publish_table(out_dir, "dashboard", figures)
 
 
 def sale_probability(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
+    preset: str | None = None,
 ) -> DataFrame:
     """Write ``probabilities``: the percent chance of a sale within seven days at each seller's own price."""
     inputs = Inputs(spark, data_dir)
-    release = open_release(inputs, model_dir, "sale")
+    release = open_release(inputs, model_dir, preset, "sale")
     chances = scoring.estimate_sale_chance(inputs.table("quote_requests"), release.menu(), release.model("sale"))
     return publish_table(out_dir, "probabilities", chances)
 
 
 def price_sweep(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, steps: int = scoring.SWEEP_STEPS
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    steps: int = scoring.SWEEP_STEPS,
+    preset: str | None = None,
 ) -> DataFrame:
     """How each seller's chance of a quick sale moves across the quoted range and the four advert options."""
     inputs = Inputs(spark, data_dir)
-    release = open_release(inputs, model_dir, "value", "sale")
+    release = open_release(inputs, model_dir, preset, "value", "sale")
     return scoring.sweep_prices(_quotes(inputs, release), release.model("sale"), steps)
 
 
-def stock_repricing(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def stock_repricing(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, preset: str | None = None
+) -> DataFrame:
     """Quote every car now on sale, and flag the asking prices outside their range."""
     inputs = Inputs(spark, data_dir)
-    return scoring.reprice_stock(inputs.dataset("value").rows, open_release(inputs, model_dir, "value").pricer())
+    pricer = open_release(inputs, model_dir, preset, "value").pricer()
+    return scoring.reprice_stock(inputs.dataset("value").rows, pricer)
 
 
-def _nearest_sold(inputs: Inputs, k: int, factor: float) -> DataFrame:
+def _nearest_sold(inputs: Inputs, k: int, factor: float = 1.0, max_cells: int | None = None) -> DataFrame:
     sales = inputs.dataset("sale")
     scaling, vocabulary = Scaling.fit(sales.rows, sales.layout.numerics), sales.layout.vocabulary
     offers = requests.with_asked_value(requests.with_derived_fields(_checked_quote_forms(inputs)))
     usable = vocabulary.encode(offers).where(requests.is_accepted() & vocabulary.is_known())
     index = neighbours.NeighbourIndex.build(sales.with_rows(scaling.apply(sales.rows)), k)
-    return index.search(scaling.apply(usable), "request_id", factor)
+    return index.search(scaling.apply(usable), "request_id", factor, max_cells)
 
 
 def knn_classifier(spark: SparkSession, data_dir: str, k: int = neighbours.NEIGHBOURS) -> DataFrame:
     """Each priced request's chance of a quick sale by a vote of its ``k`` most similar sold cars, exactly."""
-    votes = neighbours.vote(_nearest_sold(Inputs(spark, data_dir), k, factor=1.0), "request_id")
+    votes = neighbours.vote(_nearest_sold(Inputs(spark, data_dir), k), "request_id")
     return votes.withColumn("predicted", metrics.is_likely())
 
 
 def approx_nearest_sold(
-    spark: SparkSession, data_dir: str, k: int = neighbours.NEIGHBOURS, factor: float = neighbours.APPROXIMATE_FACTOR
+    spark: SparkSession,
+    data_dir: str,
+    k: int = neighbours.NEIGHBOURS,
+    factor: float = neighbours.APPROXIMATE_FACTOR,
+    max_cells: int = neighbours.APPROXIMATE_CELLS,
 ) -> DataFrame:
-    """``k`` similar sold cars for each priced request, none over ``factor`` times as far as the true one."""
-    return _nearest_sold(Inputs(spark, data_dir), k, factor).withColumnRenamed("label", "quick_sale")
+    """``k`` similar sold cars for each priced request, from the ``max_cells`` cells of sold cars nearest to it."""
+    return _nearest_sold(Inputs(spark, data_dir), k, factor, max_cells).withColumnRenamed("label", "quick_sale")

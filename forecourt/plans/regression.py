@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from forecourt.models import comparison, datasets, intervals, linear
 from forecourt.models.datasets import Dataset
-from forecourt.models.moments import cross_products
 from forecourt.models.splits import hashed_fold, holdout_side, is_training
-from forecourt.models.trees import DEFAULT_PRESET, PRESETS, TreeSettings, fit_trees
+from forecourt.models.trees import TreeSettings, fit_trees, preset_settings
 from forecourt.plans.inputs import Inputs
 from forecourt.runtime import local_table, materialize
 from forecourt.sources.versions import publish_json, publish_table
@@ -26,12 +25,12 @@ def _held_out_fit(data: Dataset, settings: TreeSettings) -> DataFrame:
 
 
 def omv_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str = DEFAULT_PRESET
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str | None = None
 ) -> DataFrame:
     """Every car's OMV as a random forest predicts it from engine size, power, weight and brand."""
     data = Inputs(spark, data_dir).dataset("omv")
     publish_json(spark, out_dir, "dataset.json", data.description())
-    predicted = _held_out_fit(data, PRESETS[preset]["omv"])
+    predicted = _held_out_fit(data, preset_settings(preset, "omv"))
     return predicted.select("list_id", "brand", "split", "omv", "predicted", "residual")
 
 
@@ -39,23 +38,23 @@ def value_model(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    preset: str = DEFAULT_PRESET,
+    preset: str | None = None,
     log_target: bool = False,
 ) -> DataFrame:
     """Every car's value, or with ``log_target`` its logarithm, as boosted trees predict it."""
     data = Inputs(spark, data_dir).dataset("value")
     data = data.on_log_scale() if log_target else data
     publish_json(spark, out_dir, "dataset.json", data.description())
-    predicted = _held_out_fit(data, PRESETS[preset]["value"])
+    predicted = _held_out_fit(data, preset_settings(preset, "value"))
     return predicted.select("list_id", "model", "split", data.target, "predicted", "residual")
 
 
 def interval_coverage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str = DEFAULT_PRESET
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str | None = None
 ) -> DataFrame:
     """Whether each car's true value lies in the range it would be quoted. Writes each side's ``coverage``."""
     data = Inputs(spark, data_dir).dataset("value")
-    predicted = data.with_rows(materialize(_held_out_fit(data, PRESETS[preset]["value"])))
+    predicted = data.with_rows(materialize(_held_out_fit(data, preset_settings(preset, "value"))))
     training = predicted.where(is_training())
     variance = intervals.residual_variance(training.rows, data.target, data.layout.width)
     ranges = (
@@ -73,18 +72,18 @@ def interval_coverage(
 def _tuned_coefficients(
     inputs: Inputs,
     out_dir: str | None,
-    tune: Callable[[np.ndarray], linear.Search],
+    tune: Callable[[Sequence[linear.Sample]], linear.Search],
     folds: int,
     parameters: Sequence[str],
     score: str,
 ) -> DataFrame:
     """Tune a linear model of log value, write all ``scores``, and return the refit with what was chosen."""
     data = inputs.dataset("value").on_log_scale()
-    by_fold = cross_products(data, hashed_fold(folds), folds)
+    by_fold = linear.samples_of(data, hashed_fold(folds), folds)
     search = tune(by_fold)
     publish_table(out_dir, "scores", search.score_table(inputs.spark, parameters, score))
     chosen = {
-        "alpha_max": linear.Sample(by_fold.sum(axis=0)).alpha_max(),
+        "alpha_max": linear.pooled(by_fold).alpha_max(),
         **dict(zip(parameters, np.atleast_1d(search.candidates[search.best]).tolist())),
         f"cv_{score}": search.best_score,
     }
@@ -118,17 +117,17 @@ def _compare(data: Dataset, ensembles: dict[str, TreeSettings], out_dir: str | N
 
 
 def omv_model_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str = DEFAULT_PRESET
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str | None = None
 ) -> DataFrame:
     """Compare a forest, ridge and lasso for log OMV, by five folds and by held-out error in dollars."""
     cars = Inputs(spark, data_dir).modelling_cars.where(F.col("omv") > 0)
     data = datasets.prepare(cars, datasets.OMV_STUDY).on_log_scale()
-    return _compare(data, {"forest": PRESETS[preset]["omv"]}, out_dir)
+    return _compare(data, {"forest": preset_settings(preset, "omv")}, out_dir)
 
 
 def value_model_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str = DEFAULT_PRESET
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str | None = None
 ) -> DataFrame:
     """Compare boosted trees, a forest, ridge and lasso for log value, by five folds and in dollars."""
-    ensembles = {"boosted": PRESETS[preset]["value"], "forest": PRESETS[preset]["omv"]}
+    ensembles = {"boosted": preset_settings(preset, "value"), "forest": preset_settings(preset, "omv")}
     return _compare(Inputs(spark, data_dir).dataset("value").on_log_scale(), ensembles, out_dir)

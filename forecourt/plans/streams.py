@@ -69,7 +69,7 @@ def stream_price_quotes(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Quote arriving pricing requests, exactly once each, from the published value model."""
+    """Quote arriving pricing requests, exactly once each, from the value model published when it first ran."""
     stream = QuoteStream(Release.latest(spark, model_dir), state_dir)
     stream.start(Feed(landing_dir, files_per_batch, interval)).awaitTermination()
     return stream.quotes()

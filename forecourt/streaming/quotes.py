@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.models import scoring
 from forecourt.models.release import Release
 from forecourt.operators import requests
+from forecourt.sources.versions import remember
 from forecourt.streaming.batches import Feed, Ledger
 
 
 class QuoteStream:
-    """Answers every request exactly once, from the release that the stream was started with."""
+    """Answers every request exactly once, from the release that the stream was first started with."""
 
     def __init__(self, release: Release, state_dir: str) -> None:
         self.spark, self.state_dir = release.spark, state_dir
-        self.menu, self.pricer = release.menu(), release.pricer()
+        first = Release(self.spark, remember(self.spark, f"{state_dir}/release", release.path))
+        self.menu, self.pricer = first.menu(), first.pricer()
         self.answers = Ledger(self.spark, f"{state_dir}/quotes")
 
     def start(self, feed: Feed) -> StreamingQuery:

@@ -9,11 +9,20 @@ import pytest
 from pyspark.sql import SparkSession
 
 from forecourt import build_session
+from forecourt.models.trees import PRESET_VARIABLE
 from forecourt.runtime import CHECKPOINT_SETTING
 from tests import odd_tables
 from tests.support import write_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def compact_trees() -> Iterator[None]:
+    """Jobs that are given no preset grow the small ensembles."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(PRESET_VARIABLE, "compact")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
@@ -47,14 +56,20 @@ def set_conf(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

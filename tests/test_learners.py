@@ -1,9 +1,11 @@
 """The learners against dense NumPy solutions of the same problems."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from forecourt.models.features import FeatureMismatch, Scaling, Vocabulary
 from forecourt.models.intervals import IntervalStats, Leverage, pseudo_inverse
 from forecourt.models.kernel import KernelMachine
 from forecourt.models.moments import cross_products
-from forecourt.models.neighbours import NeighbourIndex
+from forecourt.models.neighbours import APPROXIMATE_CELLS, APPROXIMATE_FACTOR, NeighbourIndex
 from tests.support import frame_of, roc_area, rows_of
 
 LEVELS = ["", "a", "b", "é"]
@@ -36,7 +38,11 @@ def _dataset(spark, numerics, levels, target):
 
 def _products(design, target):
     augmented = np.column_stack([design, np.ones(len(target)), target])
-    return augmented.T @ augmented
+    return augmented.T @ np.delete(augmented, slice(3, 2 + len(LEVELS)), axis=1)
+
+
+def _sample(design, target):
+    return linear.Sample(_products(design, target), first_level=3)
 
 
 def _column(frame, name):
@@ -102,27 +108,35 @@ def test_pseudo_inverse_of_dependent_and_empty_columns():
     draw = np.random.default_rng(3)
     levels, free = draw.integers(3, size=50), draw.normal(size=50)
     design = _design(np.column_stack([free, 2 * free + 3 * (levels == 1), np.zeros(50)]), levels)
-    np.testing.assert_allclose(
-        pseudo_inverse(design.T @ design, 3), np.linalg.pinv(design.T @ design, 1e-10), atol=1e-12
-    )
+    diagonal, left, right = pseudo_inverse(design.T @ design[:, :3], design[:, 3:].sum(axis=0))
+    np.testing.assert_allclose(np.diag(diagonal) + left @ right.T, np.linalg.pinv(design.T @ design, 1e-10), atol=1e-12)
 
 
 def test_ridge_and_least_squares_match_a_direct_solution(regression_problem):
     numerics, levels, target = regression_problem
     design = np.column_stack([_design(numerics, levels), numerics[:, 2], np.full(len(target), 0.1)])
-    sample, with_intercept = linear.Sample(_products(design, target)), np.column_stack([design, np.ones(len(target))])
+    sample, with_intercept = _sample(design, target), np.column_stack([design, np.ones(len(target))])
     for alpha, fit in [(0.0, sample.least_squares()), *zip(linear.RIDGE_ALPHAS, sample.ridge(linear.RIDGE_ALPHAS))]:
         stacked = np.vstack([with_intercept, np.sqrt(alpha) * np.eye(*(design.shape[1], design.shape[1] + 1))])
         direct = np.linalg.lstsq(stacked, np.append(target, np.zeros(design.shape[1])))[0]
         np.testing.assert_allclose(with_intercept @ fit, with_intercept @ direct, atol=1e-6)
 
 
+@pytest.mark.parametrize("absent", [0, 2], ids=["baseline", "indicator"])
+def test_least_squares_with_an_absent_level_and_a_feature_that_the_levels_fix(regression_problem, absent):
+    numerics, levels, target = (part[regression_problem[1] != absent] for part in regression_problem)
+    design = np.column_stack([_design(numerics, levels), 900.0 + 200 * levels])
+    with_intercept = np.column_stack([design, np.ones(len(target))])
+    direct = with_intercept @ np.linalg.lstsq(with_intercept, target)[0]
+    np.testing.assert_allclose(with_intercept @ _sample(design, target).least_squares(), direct, atol=1e-6)
+
+
 @pytest.mark.parametrize("ratio", [1.0, 0.5, 0.05])
 def test_elastic_net_meets_the_optimality_conditions(regression_problem, ratio):
     numerics, levels, target = regression_problem
     design = np.column_stack([_design(numerics, levels), numerics[:, 2] + (levels == 1)])
     penalties = np.array([(alpha, ratio) for alpha in np.logspace(5, -4, 40)])
-    for (alpha, _), fit in zip(penalties, linear.Sample(_products(design, target)).elastic_net(penalties)):
+    for (alpha, _), fit in zip(penalties, _sample(design, target).elastic_net(penalties)):
         slopes, residuals = fit[:-1], target - design @ fit[:-1] - fit[-1]
         pull = (
             (design - design.mean(axis=0)).T @ residuals / len(target) - alpha * (1 - ratio) * slopes
@@ -134,9 +148,9 @@ def test_elastic_net_meets_the_optimality_conditions(regression_problem, ratio):
 def test_cross_validation_scores_each_fold_from_the_others_and_skips_empty_ones(regression_problem):
     numerics, levels, target = regression_problem
     design = _design(numerics, levels)
-    by_fold = np.array([_products(design[rows], target[rows]) for rows in (slice(100), slice(0), slice(100, None))])
+    by_fold = [_sample(design[rows], target[rows]) for rows in (slice(100), slice(0), slice(100, None))]
     search = linear.tune_ridge(by_fold)
-    fits = linear.Sample(by_fold[2]).ridge(linear.RIDGE_ALPHAS)
+    fits = by_fold[2].ridge(linear.RIDGE_ALPHAS)
     errors = np.mean((design[:100] @ fits[:, :-1].T + fits[:, -1] - target[:100, None]) ** 2, axis=0)
     assert search.folds == [0, 2]
     np.testing.assert_allclose(search.scores[0], 1 - errors / target[:100].var(), atol=1e-8)
@@ -213,6 +227,31 @@ def test_neighbours_match_a_full_comparison_despite_copies_and_outliers(spark, k
         assert factor > 1 or got == nearest
 
 
+@pytest.mark.parametrize("n_rows", [5_000, 50_000])
+def test_an_approximate_search_visits_few_cells_however_large_the_table(spark, n_rows):
+    draw = np.random.default_rng(6)
+    numerics, levels = draw.normal(size=(n_rows + 200, 3)), draw.integers(len(LEVELS), size=n_rows + 200)
+    numerics[-1] = 1e4
+    data, design = _dataset(spark, numerics, levels, levels % 2), _design(numerics, levels)
+    index = NeighbourIndex.build(data.where(F.col("row_no") < n_rows), 70, cell_rows=600)
+    asked = data.rows.where(F.col("row_no") >= n_rows)
+
+    queries = data.layout.as_points(asked, F.col("row_no").alias("query_id"))
+    routes = index._search_at_home(queries, APPROXIMATE_FACTOR, APPROXIMATE_CELLS)
+    assert max(len(row["cells"]) for row in rows_of(routes.select("cells"))) <= APPROXIMATE_CELLS
+
+    found = rows_of(index.search(asked, "row_no", APPROXIMATE_FACTOR, APPROXIMATE_CELLS))
+    radii = [np.sort(np.linalg.norm(design[:n_rows] - vector, axis=1))[69] for vector in design[n_rows:]]
+    assert len(found) == 200 * 70
+    assert np.mean([row["distance"] <= radii[row["row_no"] - n_rows] + 1e-9 for row in found]) >= 0.9
+
+
+def test_an_approximate_search_widens_until_it_has_enough_neighbours(spark, class_problem):
+    data = _dataset(spark, *class_problem)
+    index = NeighbourIndex.build(data, 70, cell_rows=10)
+    assert index.search(data.rows.where("row_no < 3"), "row_no", APPROXIMATE_FACTOR, max_cells=1).count() == 3 * 70
+
+
 def test_a_tree_fit_ignores_row_order_and_refuses_other_features(spark, regression_problem):
     data = _dataset(spark, *regression_problem)
     settings = trees.TreeSettings(trees.FOREST_REGRESSOR, trees=3, depth=4)
@@ -229,6 +268,65 @@ def test_a_tree_fit_ignores_row_order_and_refuses_other_features(spark, regressi
         replace(model, layout=replace(model.layout, numerics=("u", "v")))
 
 
+def _generated(spark, n_rows, n_models):
+    columns = ["sin(id) AS u", "cos(3 * id) AS v", "double(id % 7) AS w", f"string(id % {n_models}) AS model"]
+    rows = spark.range(n_rows).selectExpr("id AS row_no", *columns, f"u + sin(id % {n_models}) AS y")
+    return datasets.prepare(rows, TASK)
+
+
+def test_six_thousand_models_need_no_square_matrix(spark):
+    data = _generated(spark, 18_000, 6_000)
+    by_fold = linear.samples_of(data, F.pmod(F.hash("row_no"), 10), 10)
+    tracemalloc.start()
+    search, stats = linear.tune_ridge(by_fold), IntervalStats.fit(data)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert search.best_score > 0.98 and len(search.fit) == len(stats.leverage().with_itself) + 1 == 6_003
+    assert peak + sum(sample.products.nbytes for sample in by_fold) < 30e6
+
+    once_each = data.where(F.col("row_no") < 6_000)
+    model = trees.fit_trees(once_each, trees.TreeSettings(trees.BOOSTED_REGRESSOR, trees=1, depth=2))
+    assert model.predict(once_each.rows).agg(F.corr("y", "predicted")).first()[0] > 0.6
+
+
+def test_a_tree_fit_ignores_the_number_of_cores(spark, monkeypatch):
+    data, predictions = _generated(spark, 60_000, 5), []
+    for cores in (4, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = trees.fit_trees(data, trees.TreeSettings(trees.FOREST_REGRESSOR, trees=2, depth=3))
+        predictions.append(_column(model.predict(data.rows.limit(100)), "predicted"))
+    np.testing.assert_allclose(*predictions, rtol=1e-9)
+
+
+@pytest.mark.parametrize("name", ["sale", "boosted_sale"])
+def test_every_copy_of_a_row_counts_in_a_tree_fit(spark, name):
+    labels = np.arange(2_000) % 2
+    data = _dataset(spark, np.outer(labels, np.ones(3)), labels, labels)
+    unlikely, likely = _column(trees.fit_trees(data, trees.PRESETS["compact"][name]).predict(data.rows), "predicted")[:2]
+    assert unlikely < 0.1 and likely > 0.9
+
+
+def test_the_copies_of_a_hot_row_spread_over_the_tasks(spark):
+    data = _generated(spark, 1, 1)
+    examples, n_rows = trees.training_examples(data.with_rows(data.rows.selectExpr("*", "explode(sequence(1, 50001))")))
+    sizes = [row["count"] for row in rows_of(examples.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == n_rows == 50_001 and max(sizes) < n_rows / 4
+
+
+def test_full_size_is_the_default_and_a_depth_is_never_cut_silently(monkeypatch):
+    monkeypatch.delenv(trees.PRESET_VARIABLE)
+    assert (trees.preset_settings(None, "omv").trees, trees.preset_settings("compact", "omv").trees) == (500, 12)
+    with pytest.raises(ValueError, match="at most 30"):
+        trees.TreeSettings(trees.FOREST_REGRESSOR, trees=1, depth=31)
+
+
+def test_a_full_size_forest_is_saved_as_it_was_grown(spark, regression_problem, tmp_path):
+    data = _dataset(spark, *(part[:30] for part in regression_problem))
+    trees.fit_trees(data, trees.preset_settings("full", "omv")).save(spark, str(tmp_path))
+    loaded = trees.TreeModel.load(spark, str(tmp_path))
+    assert (loaded.ensemble.getNumTrees, loaded.ensemble.getMaxDepth()) == (500, loaded.settings.depth)
+
+
 def test_a_constant_feature_scales_to_zero(spark):
     frame = frame_of(spark, "flat double, step int", [(0.1, 0), (0.1, 0), (0.1, 2), (0.1, 2)])
     scaled = rows_of(Scaling.fit(frame, frame.columns).apply(frame))
