@@ -47,7 +47,9 @@ def content_chunks(text: Column, mean_sentences: int) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), regroup)
 
 
-def recipes(docs: DataFrame, mean_sentences: int = 16, fingerprint: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+def recipes(
+    docs: DataFrame, mean_sentences: int = 16, fingerprint: Callable[[Column], Column] = F.xxhash64
+) -> DataFrame:
     """``doc_id``, ``text_sha256`` and ``recipe`` of the normalised texts; a row stands for ``repeats`` input rows.
 
     A chunk's identifier is its fingerprint and its rank among the different chunks with that

@@ -28,6 +28,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
+def precedence() -> Column:
+    """Orders rows by their ``document`` key: smaller ids first, and null ids last."""
+    return F.struct(F.isnull("document.doc_id").alias("unnamed"), "document")
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs`` whose :func:`document_key` is in the ``document`` column of ``chosen``.
 
@@ -64,7 +69,9 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to the figures of their group, splitting large groups over many tasks.
 
     ``groups`` is a stored table with one row per ``key`` and the group's row count in ``members``. The

@@ -93,11 +93,12 @@ def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
         for part in buffers.slices(batches):
             buckets, offsets = _ngram_buckets(part["text"])
             weights = np.bincount(buffers.owners_of(offsets), ratios[buckets].sum(axis=0), len(part))
-            counts = len(buckets) * np.diff(offsets)
-            yield pa.record_batch({"document": part["document"], "n_features": counts, "log_weight": weights.astype(float)})
+            columns = [part["document"], len(buckets) * np.diff(offsets), weights.astype(float)]
+            yield pa.record_batch(columns, ["document", "n_features", "log_weight"])
 
     schema = "document struct<doc_id: long, text_hash: long>, n_features long, log_weight double"
-    return docs.select(document_key().alias("document"), "text").mapInArrow(weigh, schema).select("document.doc_id", "*")
+    weighted = docs.select(document_key().alias("document"), "text").mapInArrow(weigh, schema)
+    return weighted.select("document.doc_id", "*")
 
 
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -107,8 +108,8 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     found exactly, by a distributed ranking.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64("document", F.lit(seed)), 12) + 0.5) / 2.0**52
-    key = F.col("gumbel_key")
-    keyed = weighted.withColumn("gumbel_key", F.when(F.col("n_features") > 0, F.col("log_weight") - F.log(-F.log(uniform))))
+    noise, key = -F.log(-F.log(uniform)), F.col("gumbel_key")
+    keyed = weighted.withColumn("gumbel_key", F.when(F.col("n_features") > 0, F.col("log_weight") + noise))
     ranked = with_position(keyed.select(key).dropna(), "position", [key.desc()])
     cutoff = ranked.where(F.col("position") < k).agg(F.min(key)).first()[0]
     return keyed.withColumn("selected", F.coalesce(key >= F.lit(cutoff), F.lit(False)))

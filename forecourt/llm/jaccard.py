@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.components import connected_components
-from forecourt.llm.frames import join_groups, store
+from forecourt.llm.frames import join_groups, precedence, store
 from forecourt.llm.shingles import shared_shingles
 from forecourt.llm.size_aware import SUBSET_SIZE, JoinRule
 
@@ -61,7 +61,8 @@ def near_duplicate_groups(
     rule = JoinRule(percent, cheapest_boundary(nodes) if boundary is None else boundary)
     nodes = nodes.withColumn("light", (F.col("prefix") <= rule.boundary) & (F.col("least_overlap") >= SUBSET_SIZE))
     components = _join_neighbourhoods(nodes, _neighbourhoods(nodes, rule), rule, tile_shingles)
-    return _label_documents(sets.select("document", "set_id", "size"), _with_component(nodes.select("set_id", "node"), components))
+    set_components = _with_component(nodes.select("set_id", "node"), components)
+    return _label_documents(sets.select("document", "set_id", "size"), set_components)
 
 
 def cheapest_boundary(nodes: DataFrame) -> int:
@@ -72,80 +73,95 @@ def cheapest_boundary(nodes: DataFrame) -> int:
     return max([(0.0, 0), *zip(totals, (size for size, _ in by_size))])[1]
 
 
-def _neighbourhoods(nodes: DataFrame, rule: JoinRule) -> DataFrame:
-    """``centre``, ``node`` and ``load``, such that any two similar sets stand under a common centre.
+def _signatures(nodes: DataFrame) -> DataFrame:
+    """One row per set and ``key``: each shingle of its prefix and, for a light set, each subset of two.
 
-    ``most`` is the largest overlap that a set can have with another whose first common shingles are ``key``.
-    Of two similar sets the smaller one leads: it could reach the similarity with a set of its own size. A
-    member that cannot reach it with the smallest leader of its key is left out.
+    ``most`` is the largest overlap that the set can have with another whose first common shingles are ``key``.
+    A key is searched only if some set ``opens`` it: light sets open their subsets, and heavy sets their lists.
     """
-    shared, length, size = F.col("shared"), F.size("shared"), F.col("size")
+    shared, length, light = F.col("shared"), F.size("shared"), F.col("light")
 
     def entry(key: Column, most: Column, opens: Column) -> Column:
         return F.struct(key.alias("key"), most.cast("long").alias("most"), opens.alias("opens"))
 
-    def subsets_ending_at(second: Column) -> Column:
-        firsts = F.slice(shared, 1, second)
-        return F.transform(firsts, lambda first: entry(F.xxhash64(first, shared[second]), length - second + 1, F.lit(True)))
+    def subsets_ending_at(at: Column) -> Column:
+        firsts, second = F.slice(shared, 1, at), shared[at]
+        return F.transform(firsts, lambda first: entry(F.xxhash64(first, second), length - at + 1, light))
 
-    # A light set is only found in a list; it takes a heavy set to open one.
-    listed = F.transform(
-        F.slice(shared, 1, (length - F.col("least_overlap") + 1).cast("int")),
-        lambda shingle, at: entry(shingle, length - at, ~F.col("light")),
-    )
+    prefix = F.slice(shared, 1, (length - F.col("least_overlap") + 1).cast("int"))
+    listed = F.transform(prefix, lambda shingle, at: entry(shingle, length - at, ~light))
     subsets = F.flatten(F.transform(F.sequence(F.lit(1), F.col("prefix") - 1), subsets_ending_at))
-    entries = nodes.withColumn("load", F.greatest(length, F.lit(MIN_LOAD))).select(
-        "node", "size", "centrality", "load", F.inline(F.when(F.col("light"), F.concat(listed, subsets)).otherwise(listed))
-    )
-    leads = rule.linked(F.col("most"), size, size)
-    keys = entries.groupBy("key").agg(
+    entries = F.when(light, F.concat(listed, subsets)).otherwise(listed)
+    loaded = nodes.withColumn("load", F.greatest(length, F.lit(MIN_LOAD)))
+    return loaded.select("node", "size", "centrality", "load", F.inline(entries))
+
+
+def _neighbourhoods(nodes: DataFrame, rule: JoinRule) -> DataFrame:
+    """``centre``, ``node`` and ``load``, such that any two similar sets stand under a common centre.
+
+    Of two similar sets the smaller one leads: it could reach the similarity with a set of its own size. A
+    member that cannot reach it with the smallest leader of its key is left out.
+    """
+    signatures, most, size = _signatures(nodes), F.col("most"), F.col("size")
+    leads = rule.linked(most, size, size)
+    keys = signatures.groupBy("key").agg(
         F.count("*").alias("members"),
         F.bool_or("opens").alias("open"),
         F.min(F.when(leads, size)).alias("smallest"),
         F.max(F.when(leads, F.struct("centrality", "node")))["node"].alias("centre"),
     )
-    met = join_groups(entries.drop("centrality", "opens"), store(keys.where("members > 1 AND open AND smallest > 0")), "key", ["node"])
-    return store(met.where(rule.linked(F.col("most"), size, F.col("smallest"))).select("centre", "node", "load").distinct())
+    searched = store(keys.where("members > 1 AND open AND smallest IS NOT NULL"))
+    met = join_groups(signatures, searched, "key", ["node"]).where(rule.linked(most, size, F.col("smallest")))
+    return store(met.select("centre", "node", "load").distinct())
 
 
 def _join_neighbourhoods(nodes: DataFrame, members: DataFrame, rule: JoinRule, tile_shingles: int) -> DataFrame:
     """The connected components of all similar pairs."""
 
-    def blocks(load: Column) -> Column:
-        return F.ceil(load / tile_shingles)
-
-    def join_tiles(tiles: DataFrame) -> DataFrame:
-        filled = tiles.join(nodes.select("node", "size", "prefix", "light", "centrality", "shared"), "node")
-        return filled.groupBy("centre", "tile").applyInArrow(lambda tile: rule.spanning_links(tile), "one long, other long")
+    def links_in(tiles: DataFrame) -> DataFrame:
+        sets = nodes.select("node", "size", "prefix", "light", "centrality", "shared")
+        filled = tiles.join(sets, "node").groupBy("centre", "tile")
+        return filled.applyInArrow(lambda tile: rule.spanning_links(tile), "one long, other long")
 
-    loads = members.groupBy("centre").agg(F.count("*").alias("members"), blocks(F.sum("load")).alias("blocks"))
-    members = store(join_groups(members, store(loads.where("members > 1")), "centre", ["node"]).drop("members"))
-    lot = F.xxhash64("node")
-    own_tiles = F.when(F.col("node") == F.col("centre"), _below(F.col("blocks"))).otherwise(F.array(F.pmod(lot, "blocks")))
-    components = connected_components(
-        join_tiles(members.select("centre", "node", F.col("node").alias("component"), F.explode(own_tiles).alias("tile")))
-    )
+    blocks = F.ceil(F.sum("load") / tile_shingles).alias("blocks")
+    loads = store(members.groupBy("centre").agg(F.count("*").alias("members"), blocks).where("members > 1"))
+    members = store(join_groups(members, loads, "centre", ["node"]).drop("members"))
+    components = connected_components(links_in(_tiles_around_centres(members)))
 
     divided = store(_with_component(members.where("blocks > 1"), components))
-    parts = divided.groupBy("centre", "component").agg(F.sum("load").alias("load"), F.count("*").alias("members"))
-    unsettled = store(
-        parts.groupBy("centre")
-        .agg(
-            F.sum("members").alias("members"),
-            F.max_by("component", "load").alias("core"),
-            blocks(F.max("load")).alias("core_blocks"),
-            blocks(F.sum("load") - F.max("load")).alias("outer_blocks"),
-        )
-        .where("outer_blocks > 0")
-    )
+    unsettled = store(_unsettled(divided, tile_shingles))
     if unsettled.isEmpty():
         return components
-    in_core, outer = F.col("component") == F.col("core"), F.col("outer_blocks")
+    remaining = _tiles_across_blocks(join_groups(divided, unsettled, "centre", ["node"]))
+    return connected_components(components.union(links_in(remaining)))
+
+
+def _tiles_around_centres(members: DataFrame) -> DataFrame:
+    """Deal a neighbourhood's members into its ``blocks`` tiles, and put its centre into each."""
+    node, blocks = F.col("node"), F.col("blocks")
+    tiles = F.when(node == F.col("centre"), _below(blocks)).otherwise(F.array(F.pmod(F.xxhash64(node), blocks)))
+    return members.select("centre", node, node.alias("component"), F.explode(tiles).alias("tile"))
+
+
+def _unsettled(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """The neighbourhoods with members outside their largest component, the ``core``, and the blocks of each part."""
+    parts = members.groupBy("centre", "component").agg(F.sum("load").alias("load"), F.count("*").alias("members"))
+    sizes = parts.groupBy("centre").agg(
+        F.sum("members").alias("members"),
+        F.max_by("component", "load").alias("core"),
+        F.ceil(F.max("load") / tile_shingles).alias("core_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / tile_shingles).alias("outer_blocks"),
+    )
+    return sizes.where("outer_blocks > 0")
+
+
+def _tiles_across_blocks(members: DataFrame) -> DataFrame:
+    """Pair every outer block with every block. The core's blocks, being connected, need not meet each other."""
+    in_core, outer, lot = F.col("component") == F.col("core"), F.col("outer_blocks"), F.xxhash64("node")
     block = F.when(in_core, outer + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, outer))
     partners = _below(F.when(in_core, outer).otherwise(outer + F.col("core_blocks")))
     tiles = F.transform(partners, lambda partner: F.array_sort(F.array(block, partner)))
-    crossed = join_groups(divided, unsettled, "centre", ["node"]).select("centre", "node", "component", F.explode(tiles).alias("tile"))
-    return connected_components(components.union(join_tiles(crossed)))
+    return members.select("centre", "node", "component", F.explode(tiles).alias("tile"))
 
 
 def _below(count: Column) -> Column:
@@ -158,18 +174,19 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _label_documents(sets: DataFrame, components: DataFrame) -> DataFrame:
     """Carry the components of distinct sets back to the documents, and name each by its first document."""
-    precedence = F.struct(F.isnull("document.doc_id").alias("unnamed"), "document")
-    copies = sets.groupBy("set_id").agg(F.min(precedence).alias("first"), F.count("*").alias("members"))
+    copies = sets.groupBy("set_id").agg(F.min(precedence()).alias("first"), F.count("*").alias("members"))
     copies = store(copies.join(components, "set_id", "left"))
-    linkable, alone = copies.where(F.isnotnull("component")), copies.where(F.isnull("component"))
+    alone = copies.where(F.isnull("component")).selectExpr("set_id", "members", "first", "members AS total")
+    linkable = copies.where(F.isnotnull("component")).withColumnRenamed("members", "copies")
     families = linkable.groupBy("component").agg(
-        F.min("first").alias("first"), F.sum("members").alias("total"), F.count("*").alias("members")
+        F.min("first").alias("first"), F.sum("copies").alias("total"), F.count("*").alias("members")
     )
-    named = join_groups(linkable.selectExpr("set_id", "component", "members AS copies"), store(families), "component", ["set_id"])
-    groups = alone.selectExpr("set_id", "members", "first", "members AS total").union(named.select("set_id", "copies", "first", "total"))
+    named = join_groups(linkable.drop("first"), store(families), "component", ["set_id"])
+    groups = store(alone.unionByName(named.selectExpr("set_id", "copies AS members", "first", "total")))
+
     empty = F.col("size") == 0
     first = F.when(empty, F.col("document")).otherwise(F.col("first.document"))
-    return join_groups(sets, store(groups), "set_id", ["document"]).select(
+    return join_groups(sets, groups, "set_id", ["document"]).select(
         "document.doc_id",
         F.col("size").alias("n_shingles"),
         first["doc_id"].alias("component_id"),

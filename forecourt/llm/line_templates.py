@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import bind, evaluated_once
-from forecourt.llm.frames import WORD, document_key, join_groups, pack, store, unpack
+from forecourt.llm.frames import WORD, document_key, join_groups, pack, precedence, store, unpack
 
 WILDCARD = "<*>"
 FIELDS = 12
 BANDS = 4
 
+_PLACE = ("document", "number")
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _PLAIN_WORD = r"(?<!\S)[^\s0-9\p{L}]*+\p{L}[^\s0-9]*+(?!\S)"
 
@@ -45,29 +46,12 @@ def drop_recurring_lines(
     """
     lines = store(_parsed_lines(docs, depth))
     merged = store(_merged_lines(lines, depth, similarity))
-    assigned = store(
-        join_groups(lines.select("document", "number", "line"), merged, "line", ["document", "number"], "left").select(
-            "document", "number", F.coalesce("seed", "line").alias("template"), "variable"
-        )
-    )
-    text_hash = F.col("document.text_hash")
-    precedence = F.struct(F.isnull("document.doc_id").alias("unnamed"), "document")
-    recurring = store(
-        assigned.groupBy("template", text_hash.alias("text_hash"))
-        .agg(F.min("document.doc_id").alias("doc_id"), F.count("*").alias("members"), F.bit_or("variable").alias("variable"))
-        .withColumn("document", F.struct("doc_id", "text_hash"))
-        .groupBy("template")
-        .agg(
-            F.count("*").alias("texts"),
-            F.sum("members").alias("members"),
-            F.coalesce(F.bit_or("variable"), F.lit(0)).alias("variable"),
-            F.min(precedence)["document"]["text_hash"].alias("first_text"),
-        )
-        .where(F.col("texts") >= min_documents)
-    )
-    doomed = join_groups(assigned.drop("variable"), recurring, "template", ["document", "number"])
+    places = join_groups(lines.select(*_PLACE, "line"), merged, "line", _PLACE, "left")
+    assigned = store(places.select(*_PLACE, F.coalesce("seed", "line").alias("template"), "variable"))
+    recurring = store(_template_counts(assigned).where(F.col("texts") >= min_documents))
+    doomed = join_groups(assigned.drop("variable"), recurring, "template", _PLACE)
     if keep_first:
-        doomed = doomed.where(text_hash != F.col("first_text"))
+        doomed = doomed.where("document.text_hash != first.document.text_hash")
     drops = doomed.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("number", "variable"))).alias("drops"))
     return _without_lines(docs, store(drops), depth)
 
@@ -114,7 +98,8 @@ def _merged_lines(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
     ]
     banded = distinct.select("line", F.explode(F.array(*bands)).alias("band"))
     seeds = banded.groupBy("band").agg(F.min("line").alias("seed"), F.count("*").alias("members")).where("members > 1")
-    pairs = store(join_groups(banded, store(seeds), "band", ["line"]).where("line != seed").select("line", "seed").distinct())
+    seeded = join_groups(banded, store(seeds), "band", ["line"])
+    pairs = store(seeded.where("line != seed").select("line", "seed").distinct())
     followers = pairs.groupBy("seed").agg(F.count("*").alias("members"))
     seed_fields = store(distinct.selectExpr("line AS seed", "fields AS seed_fields").join(followers, "seed"))
 
@@ -132,6 +117,14 @@ def _merged_lines(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
     )
 
 
+def _template_counts(assigned: DataFrame) -> DataFrame:
+    """Per template: its different ``texts``, lines (``members``), ``variable`` fields and ``first`` document."""
+    lines = assigned.withColumns({"members": F.lit(1), "first": precedence()}).fillna(0, ["variable"])
+    totals = F.sum("members").alias("members"), F.bit_or("variable").alias("variable"), F.min("first").alias("first")
+    per_text = lines.groupBy("template", "document.text_hash").agg(*totals)
+    return per_text.groupBy("template").agg(F.count("*").alias("texts"), *totals)
+
+
 def _template_text(line: Column, variable: Column, depth: int) -> Column:
     def generalised(tokens: Column) -> Column:
         def token_or_wildcard(token: Column, at: Column) -> Column:

@@ -95,7 +95,8 @@ def plan_mix(
     sized = store(docs.select(_row_key().alias("row_key"), F.struct("source").alias("origin"), size.alias("size")))
     weighted = weights.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").alias("weight"))
     totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size")).join(weighted, "origin", "left")
-    sources, words = _with_targets(store(totals.withColumn("weight", F.greatest("weight", F.lit(0.0)))), volume, max_epochs)
+    totals = store(totals.withColumn("weight", F.greatest("weight", F.lit(0.0))))
+    sources, words = _with_targets(totals, volume, max_epochs)
 
     block_words = max(block_words, math.ceil(words / MAX_BLOCKS))
     quotas = sources.withColumn("quota", F.ceil(F.col("target") / block_words))
@@ -103,12 +104,9 @@ def plan_mix(
 
     shuffled = sized.withColumn("lot", F.xxhash64("row_key", F.lit(seed)))
     streams = with_running_total(shuffled, F.col("size"), ["lot", "row_key"], ["origin"])
-    documents = store(
-        join_lookup(streams, quotas.select("origin", "source_size", "target", "first_block"), "origin").select(
-            "row_key", "row_key.doc_id", "origin.source", "size", "source_size", "target", "first_block",
-            F.col("preceding").alias("start"),
-        )
-    )
+    placed = join_lookup(streams, quotas.select("origin", "source_size", "target", "first_block"), "origin")
+    named = placed.withColumns({"doc_id": F.col("row_key.doc_id"), "source": F.col("origin.source")})
+    documents = store(named.withColumnRenamed("preceding", "start").drop("origin", "lot", "total"))
     position = F.col("epoch") * F.col("source_size") + F.col("start")
     draws = (
         documents.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))

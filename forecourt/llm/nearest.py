@@ -10,6 +10,7 @@ search for a sample of the queries, as the number that reaches the wanted recall
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections import Counter
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import bind
@@ -32,7 +33,7 @@ MERGE_WAYS = 8
 
 _FOUND = "query_id long, found array<struct<distance: double, vec_id: long>>"
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def nearest_neighbours(
@@ -49,8 +50,8 @@ def nearest_neighbours(
     """Each query's ``k`` largest inner products found: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. The forest is fitted
-    on at most ``max_sample`` vectors. A crowded cell is cut into tiles of about ``tile_rows`` vectors and
-    as many queries, all of which are searched. Scores are exact, in double precision.
+    on at most ``max_sample`` vectors. A crowded cell is cut into tiles of up to twice ``tile_rows`` vectors
+    and as many queries, all of which are searched. Scores are exact, in double precision.
 
     A query has fewer than ``k`` rows only if there are fewer candidates, and ties go to the smaller id. A
     row takes no part if its id or vector is null, or its vector is empty, zero, or holds a null or
@@ -72,23 +73,31 @@ def nearest_neighbours(
 
     cell_leaves = 2 ** min(depth, int(math.log2(max(1, 2**depth * tile_rows / count))))
     indexed = _index(vectors, forest, cell_leaves)
-    occupancy = indexed.groupBy("leaf").agg(F.count("*").alias("rows"), F.count_distinct("vec_id").alias("ids")).toArrow()
-    leaf, n_leaves = occupancy["leaf"].to_numpy(), trees * 2**depth
-    leaf_ids = np.bincount(leaf, occupancy["ids"].to_numpy(), n_leaves)
+    leaf_ids = _dense(indexed.groupBy("leaf").agg(F.count_distinct("vec_id")), trees * 2**depth)
     visits = store(_visit(queries, forest, cell_leaves, probes, leaf_ids, k))
-    demand = visits.groupBy("cell").count().toArrow()
 
-    def blocks(cells: np.ndarray, rows: pa.ChunkedArray) -> Column:
-        per_cell = np.bincount(cells, rows.to_numpy(), n_leaves // cell_leaves) // (2 * tile_rows) + 1
-        return F.from_json(F.lit(str(per_cell.astype(int).tolist())), "array<long>")[F.col("cell").cast("int")]
+    cell_ids = leaf_ids.reshape(-1, cell_leaves).sum(axis=1)
+    cell_visits = _dense(visits.groupBy("cell").count(), len(cell_ids))
+    grid = {"row": _blocks(cell_ids, tile_rows), "column": _blocks(cell_visits, tile_rows)}
+    tiles = _tiled(visits, grid, "column", "row").cogroup(_tiled(indexed, grid, "row", "column"))
+    return _ranked(tiles.applyInArrow(lambda asked, held: _rerank(asked, held, width, k), _FOUND), k)
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.withColumn(own, F.pmod(_lot(seed), ways[own])).withColumn(other, F.explode(F.sequence(F.lit(0), ways[other] - 1)))
 
-    ways = {"row": blocks(leaf // cell_leaves, occupancy["rows"]), "column": blocks(demand["cell"].to_numpy(), demand["count"])}
-    tile = "cell", "row", "column"
-    tiles = tiled(visits, "column", "row").groupBy(*tile).cogroup(tiled(indexed, "row", "column").groupBy(*tile))
-    return _ranked(tiles.applyInArrow(lambda asked, held: _rerank(asked, held, width, k), _FOUND), k)
+def _dense(counts: DataFrame, length: int) -> np.ndarray:
+    """A count per leaf or per cell, as an array. The forest's sample bounds their number."""
+    return np.bincount(*(column.to_numpy() for column in counts.toArrow().columns), length)
+
+
+def _blocks(cell_sizes: np.ndarray, tile_rows: int) -> Column:
+    """Into how many blocks a row's ``cell`` is cut."""
+    counts = (cell_sizes // (2 * tile_rows) + 1).astype(int).tolist()
+    return F.from_json(F.lit(json.dumps(counts)), "array<long>")[F.col("cell").cast("int")]
+
+
+def _tiled(rows: DataFrame, grid: dict[str, Column], own: str, other: str) -> GroupedData:
+    """Put each row into one block along its ``own`` side of its cell's grid, and into all along the ``other``."""
+    placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), grid[own]))
+    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), grid[other] - 1))).groupBy("cell", *grid)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -125,7 +134,8 @@ def _calibrate(forest: Forest, vectors: DataFrame, asked: pa.Table, k: int, reca
         yield from best.table().to_batches()
 
     truth = _ranked(vectors.mapInArrow(scan, _FOUND), k).select("query_id", "vec_id")
-    neighbours = vectors.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id").agg(F.max("embedding")).toArrow()
+    located = vectors.join(F.broadcast(truth), "vec_id")
+    neighbours = located.groupBy("query_id", "vec_id").agg(F.max("embedding")).toArrow()
     homes, owners = forest.leaves(_matrix(neighbours.column(2), width)), neighbours["query_id"].to_numpy()
     needed = [1]
     for query_id, point in zip(ids, points):
@@ -136,7 +146,8 @@ def _calibrate(forest: Forest, vectors: DataFrame, asked: pa.Table, k: int, reca
             if not (waiting := still):
                 break
     probes = max(int(np.quantile(needed, recall, method="higher")), len(forest.cuts))
-    log.info("%d of %d leaves give a recall of %.3f on the sample", probes, forest.cuts.size, np.mean(np.array(needed) <= probes))
+    reached = np.mean(np.array(needed) <= probes)
+    logger.info("%d of %d leaves give a recall of %.3f on the sampled queries.", probes, forest.cuts.size, reached)
     return probes
 
 
@@ -147,14 +158,21 @@ def _index(vectors: DataFrame, forest: Broadcast, cell_leaves: int) -> DataFrame
         trees = Forest(*forest.value)
         for batch in batches:
             leaves = trees.leaves(_matrix(batch["embedding"], trees.dimensions))
-            yield batch.append_column("leaves", buffers.as_lists(leaves.ravel(), np.arange(len(batch) + 1) * leaves.shape[1]))
+            offsets = np.arange(len(batch) + 1) * leaves.shape[1]
+            yield batch.append_column("leaves", buffers.as_lists(leaves.ravel(), offsets))
 
     routed = vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, leaves array<long>")
-    return routed.select("vec_id", "embedding", F.explode("leaves").alias("leaf")).withColumn("cell", F.floor(F.col("leaf") / cell_leaves))
+    entries = routed.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
+    return entries.withColumn("cell", F.floor(F.col("leaf") / cell_leaves))
+
 
+def _visit(
+    queries: DataFrame, forest: Broadcast, cell_leaves: int, probes: int, leaf_ids: np.ndarray, k: int
+) -> DataFrame:
+    """Every query once per ``cell``, with its ``leaves`` there.
 
-def _visit(queries: DataFrame, forest: Broadcast, cell_leaves: int, probes: int, leaf_ids: np.ndarray, k: int) -> DataFrame:
-    """Every query once per ``cell``, with its ``leaves`` there. It goes on past ``probes`` until it is sure of ``k`` others."""
+    A query goes on past ``probes`` leaves until those of one tree hold ``k`` other ids, so none goes short.
+    """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = Forest(*forest.value)
@@ -176,7 +194,8 @@ def _visit(queries: DataFrame, forest: Broadcast, cell_leaves: int, probes: int,
             owners, cells = buffers.owners_of(offsets), leaves // cell_leaves
             firsts = np.flatnonzero(buffers.changes(owners) | buffers.changes(cells))
             grouped = buffers.as_lists(leaves, np.append(firsts, len(leaves)))
-            yield part.take(owners[firsts]).append_column("cell", pa.array(cells[firsts])).append_column("leaves", grouped)
+            visitors = part.take(owners[firsts])
+            yield visitors.append_column("cell", pa.array(cells[firsts])).append_column("leaves", grouped)
 
     return queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell long, leaves array<long>")
 
@@ -212,7 +231,8 @@ class _Shortlists:
         for at in range(0, len(ids), step):
             some_ids, some = ids[at : at + step], vectors[at : at + step]
             bar = self._floor[queries] - self._slack[queries] * np.abs(some).max()
-            rows, columns = np.nonzero((self._points[queries] @ some.T >= bar[:, None]) & (self._ids[queries, None] != some_ids))
+            promising = self._points[queries] @ some.T >= bar[:, None]
+            rows, columns = np.nonzero(promising & (self._ids[queries, None] != some_ids))
             scores = np.cumsum(self._points[queries[rows]] * some[columns], axis=1)[:, -1].copy()
             self._entries.append((queries[rows], some_ids[columns], scores))
             self._size += len(rows)

@@ -38,7 +38,8 @@ class SpanClassifier(NamedTuple):
         features, counts = table[:, :-1], table[:, -1]
         votes, kinds, _ = np.hsplit(features, [len(labelers), len(labelers) + len(KINDS)])
         model = LabelModel.fit(votes, kinds, counts)
-        weights = fit_logistic(features, model.posterior(votes, kinds), counts, np.pad(model.log_odds(), (0, len(shapes))))
+        by_votes_alone = np.pad(model.log_odds(), (0, len(shapes)))
+        weights = fit_logistic(features, model.posterior(votes, kinds), counts, by_votes_alone)
         return cls(dict(zip(labelers, model.accuracies.tolist())), dict(zip(names, weights.tolist())))
 
     def probability(self) -> Column:
@@ -65,16 +66,18 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     candidates = store(candidate_spans(docs))
     scored = candidates.withColumn("probability", SpanClassifier.fit(candidates).probability())
-    in_order = Window.partitionBy("document").orderBy("start", F.desc("base"), F.desc("end"), "kind")
+    document = Window.partitionBy("document")
+    in_order = document.orderBy("start", F.desc("base"), F.desc("end"), "kind")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    next_base = F.min(F.when(F.col("base"), F.col("start"))).over(Window.partitionBy("document").orderBy(F.desc("start")))
-    span = F.struct("kind", "start", "end", "base", "probability")
+    next_base = F.min(F.when(F.col("base"), F.col("start"))).over(document.orderBy(F.desc("start")))
+    kind_number = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    span = F.struct("kind", "start", "end", "base", "probability").alias("span")
     spans = (
         scored.where(F.col("base") | (F.col("probability") > threshold))
         .withColumn("overlaps", (covered_to > F.col("start")) | (next_base < F.col("end")))
         .where("base OR `overlaps` IS NOT TRUE")
         .groupBy("document")
-        .agg(F.collect_list(F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span.alias("span"))).alias("found"))
+        .agg(F.collect_list(F.struct(kind_number, span)).alias("found"))
     )
     everything = docs.select(document_key().alias("document")).join(spans, "document", "left")
     return everything.select("document.doc_id", F.coalesce(F.sort_array("found")["span"], F.array()).alias("spans"))

@@ -12,8 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import bind
-
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "secret", "name")
 
@@ -63,13 +61,12 @@ def _digits(value: Column) -> Column:
 
 
 def _luhn(value: Column) -> Column:
-    def total(backwards: Column) -> Column:
-        terms = F.transform(
-            backwards, lambda digit, at: F.when(at % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit)
-        )
-        return F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + F.ascii(term) - ord("0"))
+    def term(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 1, doubled).otherwise(digit).cast("int")
 
-    return bind(F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0)), total) % 10 == 0
+    terms = F.transform(F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0)), term)
+    return F.aggregate(terms, F.lit(0), lambda total, one: total + one) % 10 == 0
 
 
 def _octets_fit(value: Column) -> Column:
@@ -94,7 +91,9 @@ PROPOSERS = (
         r"[0-9](?:[\x20-]?[0-9])++",
         lambda value: F.when(F.length(_digits(value)).between(16, 19), _luhn(value)).otherwise(False),
     ),
-    Proposer("phone", True, "[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)),
+    Proposer(
+        "phone", True, "[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)
+    ),
     Proposer(
         "email",
         False,
@@ -169,13 +168,15 @@ def labelers() -> dict[str, Column]:
             "name": f"(?:^| ){_any_of(GIVEN_NAMES)} ",
         },
     )
-    impersonal = value.rlike(rf"^(?i:{_any_of(STAND_INS)})(?![0-9])") | _by_kind(value, {"name": rf"\b{_any_of(INSTITUTION_WORDS)}\b"})
+    stand_in = value.rlike(rf"^(?i:{_any_of(STAND_INS)})(?![0-9])")
+    institution = _by_kind(value, {"name": rf"\b{_any_of(INSTITUTION_WORDS)}\b"})
+    announced = _by_kind(before, {kind: announced_by(cues.split()) for kind, cues in CUES.items()})
     return {
         "regex_check": _vote(F.col("passes"), ~F.col("passes")),
         "regex_fragment": _vote(never, before.rlike(r"[0-9][./-]\z") | after.rlike("^[./-][0-9]")),
         "gazetteer_known": _vote(listed, (F.col("kind") == "card") & ~listed),
-        "gazetteer_impersonal": _vote(never, impersonal),
-        "context_cue": _vote(_by_kind(before, {kind: announced_by(cues.split()) for kind, cues in CUES.items()}), never),
+        "gazetteer_impersonal": _vote(never, stand_in | institution),
+        "context_cue": _vote(announced, never),
         "context_counter_cue": _vote(never, before.rlike(announced_by(COUNTER_CUES))),
     }
 

@@ -25,7 +25,7 @@ class Forest(NamedTuple):
 
     @classmethod
     def fit(cls, sample: np.ndarray, radius: float, trees: int, depth: int, seed: int) -> Forest:
-        """Halve the sample at every node, across the line through two of its points. No vector may exceed ``radius``."""
+        """Halve the sample at every node, across the line through two of its points. ``radius`` bounds all norms."""
         random, points = np.random.default_rng(seed), _lifted(sample, radius)
         normals, cuts = random.normal(size=(trees, 2**depth, points.shape[1])), np.zeros((trees, 2**depth))
         for tree in range(trees):

@@ -51,7 +51,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those that pass a strict test."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -96,7 +97,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.75 on five-word shingles."""
-    return jaccard.near_duplicate_groups(read(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+    groups = jaccard.near_duplicate_groups(read(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

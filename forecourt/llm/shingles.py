@@ -49,7 +49,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def shared_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per input row: ``document``, ``set_id`` (a 128-bit hash of its set), ``size``, ``shared`` and ``scan_cost``.
+    """Per row: ``document``, ``set_id`` (a 128-bit hash of its set), ``size``, ``shared`` and ``scan_cost``.
 
     ``shared`` lists the shingles that occur elsewhere too, in one order for all sets, rarest first. It is
     null where they are under ``percent`` of the set, and may be null for all but one of the rows with the
@@ -64,7 +64,8 @@ def shared_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield _messages(part, TaskContext.get().partitionId() << 32 | number, width, buckets)
 
     # Sorted, so that a repeated task forms the same batches, and so that copies meet in one.
-    ordered = docs.select(document_key().alias("document"), "text").sortWithinPartitions("document.text_hash", "document.doc_id")
+    texts = docs.select(document_key().alias("document"), "text")
+    ordered = texts.sortWithinPartitions("document.text_hash", "document.doc_id")
     replies = ordered.mapInArrow(post, _MESSAGE).groupBy("bucket").applyInArrow(_count_bucket, _MESSAGE)
     schema = f"struct<{_DOCUMENT}, shared: array<long>, scan_cost: double>"
     return replies.groupBy("batch").applyInArrow(lambda messages: _order_batch(messages, percent), schema)
@@ -113,7 +114,8 @@ def _count_bucket(messages: pa.Table) -> pa.Table:
     runs = np.cumsum(buffers.changes(shingles[order])) - 1
     counts[order] = np.minimum(np.bincount(runs, counts[order]), 2**32 - 1)[runs]
     shared = np.flatnonzero(counts > 1)
-    answers = np.split(_postings(shingles[shared], owners[shared], counts[shared]), np.searchsorted(shared, offsets[1:-1]))
+    counted = _postings(shingles[shared], owners[shared], counts[shared])
+    answers = np.split(counted, np.searchsorted(shared, offsets[1:-1]))
     return messages.set_column(2, "postings", pa.array([_packed(answer) for answer in answers]))
 
 

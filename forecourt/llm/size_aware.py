@@ -38,8 +38,8 @@ class JoinRule(NamedTuple):
         lengths, component = np.diff(offsets), tile["component"].to_numpy().copy()
         size, prefix, light = (tile[name].to_numpy() for name in ("size", "prefix", "light"))
         prefixes = [shingles[start : start + length] for start, length in zip(offsets, prefix)]
-        lists = _InvertedIndex(prefixes)
-        subsets = _InvertedIndex([_pairs(own, len(vocabulary)) if small else own[:0] for own, small in zip(prefixes, light)])
+        pairs = [_pairs(own, len(vocabulary)) if is_light else own[:0] for own, is_light in zip(prefixes, light)]
+        lists, subsets = _InvertedIndex(prefixes), _InvertedIndex(pairs)
 
         links: list[tuple[int, int]] = []
         searched, held = np.zeros(len(tile), bool), np.zeros(len(vocabulary), bool)

@@ -52,7 +52,9 @@ _FEATURE_SIZES = (8, 3, 3, 2, 4, 2)
 _FEATURE_STARTS = buffers.offsets_of(_FEATURE_SIZES)
 _LENGTH_STEPS = (1, 80, 400)
 
-_CHAT = "turns array<struct<role: string, text: string>>, chat string, assistant_spans array<struct<start: int, `end`: int>>"
+_CHAT = """
+    turns array<struct<role: string, text: string>>, chat string, assistant_spans array<struct<start: int, `end`: int>>
+"""
 
 
 class _Line(NamedTuple):
@@ -80,8 +82,8 @@ class TranscriptModel(NamedTuple):
             share = min(1.0, 1.2 * max_transcripts / max(labelled.count(), 1))
             thinned = labelled.select("text", "openings").where(F.pmod(F.xxhash64("text"), 2**40) < share * 2**40)
             sample = thinned.orderBy(F.hash("text"), "text").limit(max_transcripts)
-            counts = sample.mapInArrow(_count_events, "state long, event long, n long").groupBy("state", "event").sum("n")
-            for state, event, n in counts.collect():
+            counts = sample.mapInArrow(_count_events, "state long, event long, n long")
+            for state, event, n in counts.groupBy("state", "event").sum("n").collect():
                 table, column = (transitions, event) if event < _STATES else (emissions, event - _STATES)
                 table[state, column] += n
         totals = np.repeat(np.add.reduceat(emissions, _FEATURE_STARTS[:-1], axis=1), _FEATURE_SIZES, axis=1)
@@ -196,7 +198,8 @@ def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Per state, how often each next state follows and each feature value occurs, numbered as one range of events."""
     counts = np.zeros((_STATES + 1, _STATES + _FEATURE_STARTS[-1]), np.int64)
     for row in (row for part in buffers.slices(batches) for row in part.to_pylist()):
-        roles = {turn["line"]: ROLES.index(turn["role"]) for turn in row["openings"] or () if turn and turn["role"] in ROLES}
+        openings = (turn for turn in row["openings"] or () if turn and turn["role"] in ROLES)
+        roles = {turn["line"]: ROLES.index(turn["role"]) for turn in openings}
         previous = _STATES
         for line in _observe(row["text"])[1]:
             if line.number in roles or previous < _STATES:

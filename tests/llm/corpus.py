@@ -11,7 +11,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
+SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+)
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ["row", "document", "size", "ids", "members", "_salt", "line", "start", "shard", "n_lines", "chat", "a.b"]

@@ -18,7 +18,9 @@ def labels_of(spark, pairs):
 
 def test_held_out_accuracy(spark, sample_dir):
     shown = queries.read(spark, sample_dir, "labels").where("doc_id % 3 != 0")
-    kept = dict(select_by_quality(queries.read(spark, sample_dir, "documents"), shown).select("doc_id", "selected").collect())
+    kept = dict(
+        select_by_quality(queries.read(spark, sample_dir, "documents"), shown).select("doc_id", "selected").collect()
+    )
     hidden = [label for label in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist() if label["doc_id"] % 3 == 0]
     good, bad = ([kept[label["doc_id"]] for label in hidden if label["quality"] == quality] for quality in (1, 0))
     assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.1 * len(bad)

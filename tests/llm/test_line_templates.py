@@ -11,7 +11,11 @@ from tests.llm.corpus import awkward_rows, frame, prose, sample_rows
 # Made-up boilerplate. The long line has more tokens than the tree has fields.
 LONG = "Terms apply " + " ".join(f"clause-{letter}" for letter in "abcdefghijklmnopqrstuvw") + " {}"
 BOILERPLATE = [
-    (doc_id, f"Accept all cookies\n{prose(doc_id, 30)}\n\nPage {doc_id} of 9\nPosted by {name} in the forum\n{LONG.format(name)}")
+    (
+        doc_id,
+        f"Accept all cookies\n{prose(doc_id, 30)}\n\nPage {doc_id} of 9\n"
+        f"Posted by {name} in the forum\n{LONG.format(name)}",
+    )
     for doc_id, name in [(1, "ann"), (2, "bob"), (3, "cy")]
 ]
 INNOCENT = [
@@ -54,7 +58,10 @@ def test_other_rows_come_back_as_they_were(cleaned):
 
 def test_the_first_text_can_keep_its_lines(spark):
     rows = [*BOILERPLATE, (7, BOILERPLATE[0][1]), (None, "Accept all cookies")]
-    dropped = {row.doc_id: len(row.dropped_lines) for row in drop_recurring_lines(frame(spark, rows), keep_first=True).collect()}
+    dropped = {
+        row.doc_id: len(row.dropped_lines)
+        for row in drop_recurring_lines(frame(spark, rows), keep_first=True).collect()
+    }
     assert dropped == {1: 0, 7: 0, 2: 4, 3: 4, None: 1}
 
 
@@ -63,7 +70,12 @@ def test_every_repeated_line_of_the_sample_goes(spark, tiny_dir):
     for text in texts.values():
         for line in text.split("\n"):
             holders[line].add(text)
-    repeated = {(doc_id, at) for doc_id, text in texts.items() for at, line in enumerate(text.split("\n")) if len(holders[line]) > 2}
+    repeated = {
+        (doc_id, at)
+        for doc_id, text in texts.items()
+        for at, line in enumerate(text.split("\n"))
+        if len(holders[line]) > 2
+    }
     dropped = {(row.doc_id, at) for row in queries.line_dedup(spark, tiny_dir).collect() for at in row.dropped_lines}
     assert repeated and repeated <= dropped and len(dropped - repeated) < 0.02 * len(holders)
 

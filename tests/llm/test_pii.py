@@ -52,7 +52,9 @@ LEFT_ALONE = [
 
 def expected(doc_id, text):
     spans = {
-        kind: [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, text or "") if passes(match[0])]
+        kind: [
+            f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, text or "") if passes(match[0])
+        ]
         for kind, (pattern, passes) in BASE.items()
     }
     listed = ",".join(span for own in spans.values() for span in own)
@@ -71,7 +73,12 @@ def test_base_spans_are_those_of_plain_patterns(spark, tiny_dir, tmp_path):
 def test_the_classifier_adds_spans_and_leaves_decoys(spark):
     texts = [*ADDED, *LEFT_ALONE, "phone +1 (555) 010-4477", "a" * 200_000 + "1@"]
     found = {texts[row.doc_id]: row.spans for row in find_personal_data(frame(spark, enumerate(texts))).collect()}
-    added = {text: (span.kind, text[span.start : span.end]) for text, spans in found.items() for span in spans if not span.base}
+    added = {
+        text: (span.kind, text[span.start : span.end])
+        for text, spans in found.items()
+        for span in spans
+        if not span.base
+    }
     assert added == ADDED
     assert [span.kind for span in found["phone +1 (555) 010-4477"]] == ["phone"]
 
@@ -87,7 +94,9 @@ def test_reliabilities_are_recovered_without_the_truth():
 
     weights = fit_logistic(np.hstack([patterns, group]), model.posterior(patterns, group), counts, np.zeros(5))
     held_out, actual = votes[30_000:], truth[30_000:, 0] > 0
-    assert np.mean((held_out @ weights[:4] + weights[4] > 0) == actual) > np.mean((held_out.sum(axis=1) > 0) == actual) + 0.05
+    assert np.mean(
+        (held_out @ weights[:4] + weights[4] > 0) == actual
+    ) > np.mean((held_out.sum(axis=1) > 0) == actual) + 0.05
 
 
 def test_an_empty_table(spark):

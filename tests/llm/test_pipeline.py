@@ -68,7 +68,10 @@ def test_every_drawn_row_is_encoded(results):
 
 def test_each_later_stage_takes_texts_without_words(spark, tmp_path):
     folder = folder_of(tmp_path, [(1, None, None), (2, "", None), (None, " ", "a")])
-    counts = {name: stage(spark, queries.read(spark, folder, "documents"), folder).count() for name, stage in corpus_pipeline.STAGES}
+    counts = {
+        name: stage(spark, queries.read(spark, folder, "documents"), folder).count()
+        for name, stage in corpus_pipeline.STAGES
+    }
     assert counts == {"quality": 0, "line_dedup": 3, "near_dedup": 3, "mixing": 0, "byte_bpe": 3}
 
 

@@ -48,7 +48,9 @@ def sha256(data: bytes) -> str:
 def test_fragments_split_as_their_text_does(texts):
     fragments, offsets = buffers.fragments(pa.array(texts, pa.string()))
     for text, start, end in zip(texts, offsets, offsets[1:]):
-        pieces = [piece for fragment in fragments[start:end].to_pylist() for piece in regex.findall(SPLIT_PATTERN, fragment)]
+        pieces = [
+            piece for fragment in fragments[start:end].to_pylist() for piece in regex.findall(SPLIT_PATTERN, fragment)
+        ]
         assert pieces == regex.findall(SPLIT_PATTERN, text or "")
 
 
@@ -86,19 +88,25 @@ def test_token_files_give_back_every_document(spark, tiny_dir, tmp_path):
     streams = [np.array([*encode(text), 2], "<u4") for _, text in rows]
     starts = accumulate(map(len, streams), initial=0)
     expected = [(row[0], start, len(ids), zlib.crc32(ids)) for row, start, ids in zip(rows, starts, streams)]
-    assert sorted(map(tuple, queries.token_file_round_trip(spark, data_folder(tmp_path, rows[::-1])).collect())) == expected
+    assert sorted(
+        map(tuple, queries.token_file_round_trip(spark, data_folder(tmp_path, rows[::-1])).collect())
+    ) == expected
 
 
 @pytest.mark.parametrize(("name", "end_id"), [(queries.TOKENIZER_FILE, 2), ("word_bpe_49k.json", 70_000)])
 def test_sequences_are_read_at_random_without_a_copy(spark, tmp_path, name, end_id):
     rows, encode = [*awkward_rows(), *TRICKY[:40]], library_tokenizer(name)
     tokenizer = queries.vocabulary_path(name)
-    folder = write_token_files(frame(spark, rows), tokenizer, end_id, str(tmp_path), sequence_length=64, file_text_bytes=60_000)
+    folder = write_token_files(
+        frame(spark, rows), tokenizer, end_id, str(tmp_path), sequence_length=64, file_text_bytes=60_000
+    )
     (next(tmp_path.iterdir()) / "tokens-0000000-lost.arrows").write_bytes(b"what a lost executor left")
 
     documents = sorted(read_documents(spark, folder).collect(), key=lambda row: row.start)
     ids = [tuple(np.frombuffer(row.ids, "<u4").tolist()) for row in documents]
-    assert Counter(zip((row.doc_id for row in documents), ids)) == Counter((row[0], (*encode(row[1]), end_id)) for row in rows)
+    assert Counter(zip((row.doc_id for row in documents), ids)) == Counter(
+        (row[0], (*encode(row[1]), end_id)) for row in rows
+    )
     assert [row.doc_id for row in documents] == sorted((row[0] for row in rows), key=nulls_last)
     assert [row.start for row in documents] == list(accumulate(map(len, ids[:-1]), initial=0))
 
@@ -111,4 +119,6 @@ def test_sequences_are_read_at_random_without_a_copy(spark, tmp_path, name, end_
 
 def test_an_empty_table(spark, tmp_path):
     folder = data_folder(tmp_path, [])
-    assert queries.token_file_round_trip(spark, folder).collect() == queries.byte_bpe_round_trip(spark, folder).collect() == []
+    assert queries.token_file_round_trip(
+        spark, folder
+    ).collect() == queries.byte_bpe_round_trip(spark, folder).collect() == []

@@ -18,9 +18,15 @@ PLAIN = [("user", "Hi?"), ("assistant", "Hello.\n\nAsk away.")]
         ("### Human:\nHi?\n\n### Response:\nHello.\n\nAsk away.\n", PLAIN),
         ("[09:01] <ada> Hi?\n[09:02] <max> Hello.\n\nAsk away.", PLAIN),
         ("<|im_start|>user\nHi?<|im_end|>\n<|im_start|>assistant\nHello.\n\nAsk away.<|im_end|>\n", PLAIN),
-        ("**System:** Be brief.\n**Q:** Why?\n**Q:** Well?", [("system", "Be brief."), ("user", "Why?"), ("user", "Well?")]),
+        (
+            "**System:** Be brief.\n**Q:** Why?\n**Q:** Well?",
+            [("system", "Be brief."), ("user", "Why?"), ("user", "Well?")],
+        ),
         ("[user] Explain\nNote: briefly\n[bot] No.", [("user", "Explain\nNote: briefly"), ("assistant", "No.")]),
-        ("User: See\n```\nAssistant: x\n```\nAssistant: Seen.", [("user", "See\n```\nAssistant: x\n```"), ("assistant", "Seen.")]),
+        (
+            "User: See\n```\nAssistant: x\n```\nAssistant: Seen.",
+            [("user", "See\n```\nAssistant: x\n```"), ("assistant", "Seen.")],
+        ),
         ("just a line", [("user", "just a line")]),
     ],
 )
