@@ -6,13 +6,17 @@ last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt import build_session
 from forecourt.llm import importance, jaccard, line_templates, mixing
 from forecourt.llm.byte_bpe import BytePairCodec
-from forecourt.llm.frames import keep_documents, pack, store, unpack
+from forecourt.llm.frames import keep_documents, pack, store, text_or_empty, unpack
 from forecourt.llm.queries import RANK_FILE, SOURCE_WEIGHT_CYCLE, read, vocabulary_path
+from forecourt.sources.versions import publish_table
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,16 +49,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words are never drawn, and the null source is weighted like any other.
     """
-    mix = mixing.plan_mix(packed := _with_columns(docs, "doc_id", "text", "source"), mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE))
+    packed = _with_columns(docs, "doc_id", "text", "source")
+    mix = mixing.plan_mix(packed, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE))
     return unpack(mix.rows(packed), text=F.col("text"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, its byte-level BPE ``ids`` and whether they decode to its text. A null text has no ids."""
     codec = BytePairCodec.from_file(vocabulary_path(RANK_FILE))
-    decodes = codec.decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    encoded = codec.encode(docs.select("doc_id", "source", "text"))
-    return encoded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", decodes.alias("round_trip"))
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    round_trip = (codec.decode(F.col("ids")) == text_or_empty().cast("binary")).alias("round_trip")
+    return codec.encode(docs.select("doc_id", "source", "text")).select("doc_id", "source", n_tokens, "ids", round_trip)
 
 
 def _with_columns(docs: DataFrame, *names: str) -> DataFrame:
@@ -78,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and publish its result as the table ``tokens``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="the folder in which to publish a new version")
+    arguments = parser.parse_args()
+    publish_table(arguments.out_dir, "tokens", run(build_session(), arguments.data_dir))
+
+
+if __name__ == "__main__":
+    main()
