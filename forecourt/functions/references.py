@@ -32,7 +32,8 @@ def _spellings() -> str:
     plane_ends = (plane + last for plane in range(0, _LAST_CODE, 0x10000) for last in (0xFFFE, 0xFFFF))
     odd_codes = [*range(0x20), *range(0x7F, 0xA0), *range(0xFDD0, 0xFDF0), *plane_ends]
     meanings = html5 | {f"#{code}": html.unescape(f"&#{code};") for code in odd_codes}
-    return "".join(f"|{name}={''.join(f'&#{ord(one)};' for one in meaning)}" for name, meaning in meanings.items()) + "|"
+    codes = {name: "".join(f"&#{ord(character)};" for character in meaning) for name, meaning in meanings.items()}
+    return "|" + "".join(f"{name}={spelling}|" for name, spelling in codes.items())
 
 
 def with_plain_references(text: Column, in_tag: Column) -> Column:

@@ -85,10 +85,11 @@ class IntervalStats:
         """
         width, k = self.layout.width if self.gram.any() or self.counts.any() else 0, self.gram.shape[1]
         diagonal, left, right = self.inverse
+        names, counts = self.layout.names, np.pad(self.counts, (k, 0))
         positions = local_lookup(
             spark,
             "at int, name string, gram array<double>, n double, diagonal double, l array<double>, r array<double>",
-            [range(len(left)), self.layout.names, [*self.gram], np.pad(self.counts, (k, 0)), diagonal, [*left], [*right]],
+            [range(len(names)), names, [*self.gram], counts, diagonal, [*left], [*right]],
         )
         products = [f"(a.l[{at}] * b.r[{at}] + b.l[{at}] * a.r[{at}]) / 2" for at in range(left.shape[1])]
         return (

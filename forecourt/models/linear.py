@@ -59,7 +59,7 @@ class Covariances:
         return product
 
     def solve(self, active: np.ndarray, l2: float, goal: np.ndarray) -> np.ndarray:
-        """The slopes, zero where not ``active``, that give ``goal`` there under the matrix plus ``l2`` on its diagonal."""
+        """Solve the ``active`` part of the matrix, plus ``l2`` on its diagonal, for ``goal``. Other slopes are 0."""
         levels, others = np.flatnonzero(active & self.is_level), np.flatnonzero(active & ~self.is_level)
         used, shares = active[~self.is_level], self.means[levels]
         border = self.columns[levels][:, used]

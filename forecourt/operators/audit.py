@@ -42,7 +42,8 @@ def with_outcome(cars: DataFrame, premiums: DataFrame, features: Sequence[str])
     judged = join_lookup(cars, eligibility.frequent_models(cars), "model", "left").withColumns(
         {"breach": breach.when(~F.col("has_sold"), "never_sold"), "stored": F.struct(*cleaning.FILLED_COLUMNS)}
     )
-    working = dict.fromkeys([*cars.columns, "breach", "stored", "value", "veh_age_mths", "is_low_mileage_car", *features])
+    derived = ["value", "veh_age_mths", "is_low_mileage_car", *features]
+    working = dict.fromkeys([*cars.columns, "breach", "stored", *derived])
     eligible = cleaning.with_value(judged.where(F.isnull("breach")), premiums).select(*working)
     valued = materialize(eligible.unionByName(judged.where(F.isnotnull("breach")), allowMissingColumns=True))
 

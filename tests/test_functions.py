@@ -103,7 +103,9 @@ def test_a_bare_name_in_an_address_stays(check):
 def test_unclosed_elements_cost_no_more_than_closed_ones(check):
     def seconds(link):
         started = time.perf_counter()
-        check(lambda page: markup.first_attribute_within(page, "b", "a", "href"), "string", (link * 9_000, ["x"] * 9_000))
+        check(
+            lambda page: markup.first_attribute_within(page, "b", "a", "href"), "string", (link * 9_000, ["x"] * 9_000)
+        )
         return time.perf_counter() - started
 
     closed = seconds("<b><a href=x>car</a></b>")

@@ -177,7 +177,9 @@ EXPECTED = {
         "model_id brand num_models top_dealer top_dealer_sold",
         [(0, "Bea", 2, "New", 11), (1, None, 2, "New", 11)],
     ),
-    "power_dispersion": (MARKET, "model power power_sd", [("Wide", power, 11.0) for power in (89.0, 100.0, 111.0, None)]),
+    "power_dispersion": (
+        MARKET, "model power power_sd", [("Wide", power, 11.0) for power in (89.0, 100.0, 111.0, None)]
+    ),
     "brand_ranking": (
         MARKET,
         "brand adverts median_price count_rank price_rank",

@@ -302,7 +302,9 @@ def test_a_tree_fit_ignores_the_number_of_cores(spark, monkeypatch):
 def test_every_copy_of_a_row_counts_in_a_tree_fit(spark, name):
     labels = np.arange(2_000) % 2
     data = _dataset(spark, np.outer(labels, np.ones(3)), labels, labels)
-    unlikely, likely = _column(trees.fit_trees(data, trees.PRESETS["compact"][name]).predict(data.rows), "predicted")[:2]
+    unlikely, likely = _column(
+        trees.fit_trees(data, trees.PRESETS["compact"][name]).predict(data.rows), "predicted"
+    )[:2]
     assert unlikely < 0.1 and likely > 0.9
 
 

@@ -260,11 +260,15 @@ def test_key_ranges_take_every_row_exactly_once(ids, cuts):
 def test_an_outside_reader_finds_only_the_latest_export(spark, tiny_dir, tmp_path):
     for data_dir in (tiny_dir, write_tables(tmp_path / "data", cars=[{"list_id": "7"}])):
         files.csv_export(spark, data_dir, str(tmp_path / "csv"))
-        copies = sum(row["copies"] for row in rows_of(files.listing_index_export(spark, tiny_dir, str(tmp_path / "json"))))
+        copies = sum(
+            row["copies"] for row in rows_of(files.listing_index_export(spark, tiny_dir, str(tmp_path / "json")))
+        )
 
     def current(folder, name):
         return [(folder / path).read_text() for path in json.loads((folder / "current.json").read_text())[name]]
 
     cars = [car for text in current(tmp_path / "csv", "cars") for car in csv.DictReader(text.splitlines())]
     assert [car["list_id"] for car in cars] == ["7"]
-    assert sum(len(json.loads(text)["list_id"]) for text in current(tmp_path / "json", "listings") if text) == copies > 0
+    assert sum(
+        len(json.loads(text)["list_id"]) for text in current(tmp_path / "json", "listings") if text
+    ) == copies > 0
