@@ -80,8 +80,7 @@ def scratch_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     with _folder_lock:
         if shared not in _own_folders:
-            _own_folders[shared] = f"{shared}/forecourt-{uuid.uuid4().hex}"
-            folders.create_transient(spark, _own_folders[shared])
+            _own_folders[shared] = folders.create_transient(spark, shared)
     return f"{_own_folders[shared]}/{uuid.uuid4().hex}"
 
 

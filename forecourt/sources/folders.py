@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,13 +45,22 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return system.createNewFile(location)
 
 
-def create_transient(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the process ends. An existing path is an error."""
+def create_transient(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name inside ``parent``. It is removed when the process ends."""
+    path = f"{parent}/forecourt-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """:func:`create_transient`, with the new folder removed as soon as the block ends."""
+    path = create_transient(spark, parent)
+    yield path
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
 def write_json(spark: SparkSession, path: str, content: Any, update: bool = False) -> None:
