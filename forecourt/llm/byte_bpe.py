@@ -33,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WINDOW_BYTES = 192
 HELD_BACK_TOKENS = 6
 
+_HALF = 1 << 32
+_NO_RANK = 1 << 30
 _Rank = Callable[[Column], Column]
 
 
@@ -109,38 +111,41 @@ def _fold_words(words: Column, rank: _Rank) -> Column:
 def _merge(word: Column, rank: _Rank) -> Column:
     """The parts of a word after all merges.
 
-    The state holds the parts between two nulls, and the rank of each part joined with the next.
+    The state has one number per part, after a null and before one for the word's end. Its upper half is
+    the rank of the part joined with the next, and its lower half is where the part starts in the word.
+    So the smallest number is the leftmost pair of the lowest rank.
     """
 
-    def start(parts: Column) -> Column:
-        ranks = F.transform(parts, lambda part, at: rank(F.concat(part, F.get(parts, at + 1))))
-        return F.struct(parts.alias("parts"), ranks.alias("ranks"))
+    def start_of(entry: Column) -> Column:
+        return entry.bitwiseAND(_HALF - 1).cast("int")
 
-    def step(state: Column, _: Column) -> Column:
-        parts, ranks = state["parts"], state["ranks"]
+    def entry_of(start: Column, pair: Column) -> Column:
+        return F.coalesce(_let(pair, rank), F.lit(_NO_RANK)) * _HALF + start
+
+    def between(entry: Column, later: Column) -> Column:
+        return F.substring(word, start_of(entry), start_of(later - entry))
 
+    def step(state: Column, _: Column) -> Column:
         def merge_at(at: Column) -> Column:
-            def spliced(merged: Column) -> Column:
-                around = F.array(rank(F.concat(parts[at - 2], merged)), rank(F.concat(merged, parts[at + 1])))
-                return F.struct(
-                    F.concat(F.slice(parts, 1, at - 1), F.array(merged), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-                    F.concat(F.slice(ranks, 1, at - 2), around, F.slice(ranks, at + 2, F.size(ranks))).alias("ranks"),
-                )
+            before, first = state[at - 2], state[at - 1]
+            renewed = F.array(
+                entry_of(start_of(before), between(before, state[at + 1])),
+                entry_of(start_of(first), between(first, F.get(state, at + 2))),
+            )
+            merged = F.concat(F.slice(state, 1, at - 2), renewed, F.slice(state, at + 2, F.size(state)))
+            return F.when(first < _NO_RANK * _HALF, merged).otherwise(state)
 
-            return F.when(F.isnull(at), state).otherwise(_let(F.concat(parts[at - 1], parts[at]), spliced))
+        return _let(F.array_position(state, F.array_min(state)).cast("int"), merge_at)
 
-        return _let(F.array_position(ranks, F.array_min(ranks)).cast("int"), merge_at)
+    def parts(state: Column) -> Column:
+        return F.transform(F.slice(state, 2, F.size(state) - 2), lambda entry, at: between(entry, state[at + 2]))
 
     length = F.length(word)
     single_bytes = F.transform(
-        F.sequence(F.lit(0), length + 1), lambda at: F.when((at > 0) & (at <= length), F.substring(word, at, 1))
-    )
-    return F.aggregate(
-        F.array_repeat(F.lit(0), length - 1),
-        _let(single_bytes, start),
-        step,
-        lambda state: F.slice(state["parts"], 2, F.size(state["parts"]) - 2),
+        F.array_repeat(F.lit(0), length + 2),
+        lambda _, at: F.when(at > 0, entry_of(at, F.when(at < length, F.substring(word, at, 2)))),
     )
+    return F.aggregate(F.array_repeat(F.lit(0), length - 1), single_bytes, step, parts)
 
 
 def _merge_in_windows(word: Column, rank: _Rank) -> Column:
