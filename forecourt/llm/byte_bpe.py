@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.llm import buffers
 from forecourt.llm.frames import pack, unpack
-from forecourt.llm.vocabulary import Lexicon, frequent_fragments
+from forecourt.llm.vocabulary import Lexicon, frequent_fragments, with_hashes
 
 # The split pattern of byte-level vocabularies. No merge crosses the edge of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,7 +60,7 @@ class BytePairCodec:
         the same rank the left one merges first. Repeated rows and rows with nulls elsewhere are encoded like
         any other, and an empty table gives an empty result.
         """
-        words = frequent_fragments(docs, max_broadcast_words).mapInArrow(_with_words, "fragment string, words array<binary>")
+        words = frequent_fragments(docs, max_broadcast_words).mapInArrow(_with_words, "fragment string, hash long, words array<binary>")
         lexicon = Lexicon.broadcast(words.withColumn("ids", self._with_ranks(lambda rank: _fold_words(F.col("words"), rank))))
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +182,7 @@ def _words(fragments: pa.Array) -> pa.ListArray:
 
 def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("words", _words(batch["fragment"]))
+        yield with_hashes(batch).append_column("words", _words(batch["fragment"]))
 
 
 def _runs(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:

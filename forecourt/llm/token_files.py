@@ -37,7 +37,7 @@ from tokenizers import Tokenizer
 
 from forecourt.llm import buffers
 from forecourt.llm.frames import text_or_empty
-from forecourt.llm.vocabulary import Lexicon, frequent_fragments
+from forecourt.llm.vocabulary import Lexicon, frequent_fragments, with_hashes
 from forecourt.operators.ordering import with_running_total
 from forecourt.sources import folders
 from forecourt.sources.versions import publishing
@@ -72,11 +72,11 @@ def write_token_files(
 
     def encode_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for encoder, batch in _with_encoder(definition.value, batches):
-            yield batch.append_column("ids", encoder.encode_fragments(batch["fragment"]))
+            yield with_hashes(batch).append_column("ids", encoder.encode_fragments(batch["fragment"]))
 
     worth_counting = docs if _is_byte_level(definition.value) else docs.limit(0)
     frequent = frequent_fragments(worth_counting, max_broadcast_words)
-    lexicon = Lexicon.broadcast(frequent.mapInArrow(encode_fragments, "fragment string, ids array<int>"))
+    lexicon = Lexicon.broadcast(frequent.mapInArrow(encode_fragments, "fragment string, hash long, ids array<int>"))
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     volume = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1

@@ -52,6 +52,11 @@ def _count_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from merged(pending)
 
 
+def with_hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Add the ``hash`` by which a lexicon finds each ``fragment``."""
+    return batch.append_column("hash", pa.array(buffers.hashes(batch["fragment"]).view(np.int64)))
+
+
 class Lexicon(NamedTuple):
     """Fragments and their token ids, in the order of the fragments' hashes."""
 
@@ -61,18 +66,22 @@ class Lexicon(NamedTuple):
 
     @staticmethod
     def broadcast(encoded: DataFrame) -> Broadcast:
-        """Send the ``fragment`` and ``ids`` of :func:`frequent_fragments` to the executors, as a lexicon's fields."""
-        table = encoded.select("fragment", "ids").toArrow()
-        fragments, ids = (column.combine_chunks() for column in table.columns)
-        hashes = buffers.hashes(fragments)
-        order = np.argsort(hashes)
-        return encoded.sparkSession.sparkContext.broadcast((hashes[order], fragments.take(order), ids.take(order)))
+        """Send the ``ids`` of fragments :func:`with_hashes` to the executors, as the fields of a lexicon."""
+        table = encoded.select("hash", "fragment", "ids").toArrow()
+        order = np.argsort(table["hash"].to_numpy())
+        fields = []
+        while table.num_columns:
+            # Column by column, so that only one of them is held twice at a time.
+            fields.append(table.column(0).combine_chunks().take(order))
+            table = table.remove_column(0)
+            pa.default_memory_pool().release_unused()
+        return encoded.sparkSession.sparkContext.broadcast((fields[0].to_numpy(), *fields[1:]))
 
     def look_up(self, fragments: pa.Array) -> pa.ListArray:
         """The ids of each fragment, or null where the lexicon lacks it."""
         if not len(self.hashes):
             return pa.nulls(len(fragments), self.ids.type)
-        hashes = buffers.hashes(fragments)
+        hashes = buffers.hashes(fragments).view(np.int64)
         order = np.argsort(hashes)
         at = np.empty(len(hashes), np.int64)
         at[order] = np.minimum(np.searchsorted(self.hashes, hashes[order]), len(self.hashes) - 1)
