@@ -74,10 +74,10 @@ def hot_keys(rows: DataFrame, key: str, ways: int) -> DataFrame:
     """
     keys = rows.select(key)
     candidates = keys.freqItems([key], 1 / ways).toDF("keys").select(F.explode("keys").alias("_candidate"))
-    counts = keys.join(F.broadcast(candidates), F.col(key) == F.col("_candidate"), "left").groupBy("_candidate").count()
-    counted = counts.toDF(key, "n").toArrow()
-    sizes = counted["n"].to_numpy()
-    return rows.sparkSession.createDataFrame(counted.filter(sizes * ways > sizes.sum()).select([key]).drop_null())
+    matched = keys.join(F.broadcast(candidates), F.col(key) == F.col("_candidate"), "left")
+    counts = checkpoint(matched.groupBy(F.col("_candidate").alias(key)).count())
+    total = counts.agg(F.sum("count")).collect()[0][0] or 0
+    return counts.where(F.isnotnull(key) & (F.col("count") * ways > total)).select(key)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -56,6 +56,8 @@ def test_only_keys_that_are_hot_get_salt(spark):
     unique = spark.range(20_000).selectExpr("id AS key")
     assert rows_of(hot_keys(unique, "key", 200)) == []
     assert rows_of(hot_keys(unique.selectExpr("if(key % 3 = 0, -1, key) AS key"), "key", 200)) == [{"key": -1}]
+    pairs = unique.selectExpr("named_struct('model', string(if(key % 3 = 0, -1, key))) AS key")
+    assert rows_of(hot_keys(pairs, "key", 200)) == [{"key": {"model": "-1"}}]
 
 
 def test_cleaning_reads_only_its_columns_and_shuffles_no_car(spark, sample_dir, set_conf):
