@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from forecourt.llm import buffers
-from forecourt.llm.frames import pack, unpack
+from forecourt.llm.frames import in_small_batches, pack, unpack
 
 ROLES = ("system", "user", "assistant")
 # The names that transcripts commonly give to each role.
@@ -134,7 +134,7 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
             chats = [(turns, *render(turns)) for turns in map(model.turns, part["text"].to_pylist())]
             yield pa.record_batch({"row": part["row"], "parsed": pa.array(chats, arrow_type)})
 
-    parsed = packed.mapInArrow(parse, StructType([packed.schema["row"]]).add("parsed", chat_type))
+    parsed = in_small_batches(packed).mapInArrow(parse, StructType([packed.schema["row"]]).add("parsed", chat_type))
     return unpack(parsed, **{name: F.col("parsed")[name] for name in chat_type.names})
 
 
@@ -179,17 +179,21 @@ def _observe(transcript: str | None) -> tuple[list[str], list[_Line]]:
 
 
 def _prior_counts() -> tuple[np.ndarray, np.ndarray]:
-    """Turns alternate and open with a marker outside code fences. Only its own role can continue a turn."""
+    """Turns alternate and open with a marker outside code fences, and the user tends to be named first.
+
+    Only its own role can continue a turn.
+    """
     transitions, emissions = np.zeros((_STATES + 1, _STATES)), np.full((_STATES, _FEATURE_STARTS[-1]), 0.1)
-    speaker, style, _, fence, *_ = _FEATURE_STARTS
+    speaker, style, above, fence, *_ = _FEATURE_STARTS
+    emissions[:, above:] = 2
+    emissions[::2, speaker + 4 : speaker + 7] += [[1, 0, 0], [3, 1, 0], [0, 3, 1]]
     transitions[:, ::2] = 0.5
     transitions[-1, [0, 2]] += 3, 7
     for role, next_role in enumerate((1, 2, 1)):
         opens, continues = 2 * role, 2 * role + 1
         transitions[opens : continues + 1, [continues, 2 * next_role]] += 10
         emissions[opens, [speaker + 1 + role, style + 1]] += 10
-        emissions[opens, speaker + 4 : speaker + 7] += 1
-        emissions[opens, fence] += 10_000
+        emissions[opens, fence] += 200_000
         emissions[continues, [speaker, style, fence, fence + 1]] += 10, 10, 10, 2
     return transitions, emissions
 
