@@ -89,7 +89,7 @@ PRESETS = {
     "compact": {
         "omv": TreeSettings(FOREST_REGRESSOR, trees=12, depth=10),
         "value": TreeSettings(BOOSTED_REGRESSOR, trees=12, depth=6),
-        "sale": TreeSettings(FOREST_CLASSIFIER, trees=24, depth=10),
+        "sale": TreeSettings(FOREST_CLASSIFIER, trees=48, depth=12),
         "boosted_sale": TreeSettings(BOOSTED_CLASSIFIER, trees=10, depth=4, min_gain=0.1, min_leaf_rows=3),
     },
 }
