@@ -26,6 +26,8 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
         firsts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // max_bytes))
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, end - first)
+    # The worker outlives the task, and would otherwise keep the task's peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

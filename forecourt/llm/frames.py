@@ -15,6 +15,9 @@ MAX_HOT_GROUPS = 10_000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 256
 
+MAX_BATCH_BYTES = 8 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,6 +57,18 @@ def unpack(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in (own | columns).items()))
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have rows reach Python in batches of ``MAX_BATCH_BYTES``, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, and Spark's default lets whole documents fill 64 MB.
+    The limit is read when a plan runs, so it stays set.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, MAX_BATCH_BYTES)
+    return texts
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and return a scan of them.
 

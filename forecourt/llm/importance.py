@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import buffers
-from forecourt.llm.frames import document_key, store
+from forecourt.llm.frames import document_key, in_small_batches, store
 from forecourt.operators.ordering import with_position
 
 BUCKETS = 1 << 14
@@ -70,7 +70,7 @@ def count_ngrams(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "n": counts[seen]})
 
-    partial = docs.select("text").mapInArrow(count, "bucket long, n long")
+    partial = in_small_batches(docs.select("text")).mapInArrow(count, "bucket long, n long")
     totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), BUCKETS)
 

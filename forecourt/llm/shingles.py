@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import buffers
-from forecourt.llm.frames import document_key
+from forecourt.llm.frames import document_key, in_small_batches
 
 BATCH_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20
@@ -64,7 +64,7 @@ def shared_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield _messages(part, TaskContext.get().partitionId() << 32 | number, width, buckets)
 
     # Sorted, so that a repeated task forms the same batches, and so that copies meet in one.
-    texts = docs.select(document_key().alias("document"), "text")
+    texts = in_small_batches(docs.select(document_key().alias("document"), "text"))
     ordered = texts.sortWithinPartitions("document.text_hash", "document.doc_id")
     replies = ordered.mapInArrow(post, _MESSAGE).groupBy("bucket").applyInArrow(_count_bucket, _MESSAGE)
     schema = f"struct<{_DOCUMENT}, shared: array<long>, scan_cost: double>"

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import buffers
-from forecourt.llm.frames import store
+from forecourt.llm.frames import in_small_batches, store
 from forecourt.runtime import spread
 
-MAX_PENDING_COUNTS = 1_000_000
+MAX_PENDING_COUNTS = 500_000
 
 
 def frequent_fragments(docs: DataFrame, max_size: int) -> DataFrame:
@@ -25,7 +25,7 @@ def frequent_fragments(docs: DataFrame, max_size: int) -> DataFrame:
 
     Fragments of over 64 bytes are left out, so the table is bounded in bytes too.
     """
-    partial = docs.select("text").mapInArrow(_count_fragments, "fragment string, n long")
+    partial = in_small_batches(docs.select("text")).mapInArrow(_count_fragments, "fragment string, n long")
     counts = store(partial.groupBy("fragment").agg(F.sum("n").alias("n")).where("n > 1"))
     level = F.floor(8 * F.log2("n"))
     histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
