@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.runtime import scratch_folder
+from forecourt.runtime import scratch_folder, shared_folder
+from forecourt.sources import folders
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -17,6 +20,8 @@ ROWS_PER_SALT = 256
 
 MAX_BATCH_BYTES = 8 << 20
 
+Hold = Callable[[DataFrame], DataFrame]
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -69,12 +74,12 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and return a scan of them.
 
     Nothing will read the shuffle files behind the table again, so Spark is told to free them at once.
     """
-    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    spark, path = rows.sparkSession, path or scratch_folder(rows.sparkSession)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -84,6 +89,13 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Hold]:
+    """Yield a :func:`store` whose tables are removed when the block ends."""
+    with folders.temporary(spark, shared_folder(spark)) as folder:
+        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.components import connected_components
-from forecourt.llm.frames import join_groups, precedence, store
+from forecourt.llm.frames import join_groups, precedence, store, working_tables
 from forecourt.llm.shingles import shared_shingles
 from forecourt.llm.size_aware import SUBSET_SIZE, JoinRule
 
@@ -48,21 +48,26 @@ def near_duplicate_groups(
     """
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
-    sets = store(shared_shingles(docs, width, percent))
-    distinct = sets.where(F.isnotnull("shared")).drop("document").dropDuplicates(["set_id"])
-    least_overlap = F.ceil(F.col("size") * percent / 100)
-    nodes = store(distinct.withColumn("node", F.monotonically_increasing_id())).withColumns(
-        {
-            "least_overlap": least_overlap,
-            "prefix": F.least(F.size("shared") - least_overlap + SUBSET_SIZE, F.size("shared")).cast("int"),
-            "centrality": F.col("scan_cost") / F.col("size"),
-        }
-    )
-    rule = JoinRule(percent, cheapest_boundary(nodes) if boundary is None else boundary)
-    nodes = nodes.withColumn("light", (F.col("prefix") <= rule.boundary) & (F.col("least_overlap") >= SUBSET_SIZE))
-    components = _join_neighbourhoods(nodes, _neighbourhoods(nodes, rule), rule, tile_shingles)
-    set_components = _with_component(nodes.select("set_id", "node"), components)
-    return _label_documents(sets.select("document", "set_id", "size"), set_components)
+    with working_tables(docs.sparkSession) as hold:
+        sets = hold(shared_shingles(docs, width, percent))
+        nodes = hold(_linkable_sets(sets, percent))
+        rule = JoinRule(percent, cheapest_boundary(nodes) if boundary is None else boundary)
+        nodes = nodes.withColumn("light", (F.col("prefix") <= rule.boundary) & (F.col("least_overlap") >= SUBSET_SIZE))
+        components = _join_neighbourhoods(nodes, _neighbourhoods(nodes, rule), rule, tile_shingles)
+        set_components = _with_component(nodes.select("set_id", "node"), components)
+        return store(_label_documents(sets.select("document", "set_id", "size"), set_components))
+
+
+def _linkable_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """One numbered ``node`` per distinct set that shares enough shingles to be similar to another."""
+    least_overlap, length = F.ceil(F.col("size") * percent / 100), F.size("shared")
+    measures = {
+        "node": F.monotonically_increasing_id(),
+        "least_overlap": least_overlap,
+        "prefix": F.least(length - least_overlap + SUBSET_SIZE, length).cast("int"),
+        "centrality": F.col("scan_cost") / F.col("size"),
+    }
+    return sets.where(F.isnotnull("shared")).drop("document").dropDuplicates(["set_id"]).withColumns(measures)
 
 
 def cheapest_boundary(nodes: DataFrame) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import bind, evaluated_once
-from forecourt.llm.frames import WORD, document_key, join_groups, pack, precedence, store, unpack
+from forecourt.llm.frames import WORD, Hold, document_key, join_groups, pack, precedence, store, unpack, working_tables
 
 WILDCARD = "<*>"
 FIELDS = 12
@@ -44,16 +44,18 @@ def drop_recurring_lines(
     one text and get the same result. A null id sorts last, and a tie between ids goes by the texts'
     hashes. An empty table gives an empty result.
     """
-    lines = store(_parsed_lines(docs, depth))
-    merged = store(_merged_lines(lines, depth, similarity))
-    places = join_groups(lines.select(*_PLACE, "line"), merged, "line", _PLACE, "left")
-    assigned = store(places.select(*_PLACE, F.coalesce("seed", "line").alias("template"), "variable"))
-    recurring = store(_template_counts(assigned).where(F.col("texts") >= min_documents))
-    doomed = join_groups(assigned.drop("variable"), recurring, "template", _PLACE)
-    if keep_first:
-        doomed = doomed.where("document.text_hash != first.document.text_hash")
-    drops = doomed.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("number", "variable"))).alias("drops"))
-    return _without_lines(docs, store(drops), depth)
+    with working_tables(docs.sparkSession) as hold:
+        lines = hold(_parsed_lines(docs, depth))
+        merged = hold(_merged_lines(lines, depth, similarity, hold))
+        places = join_groups(lines.select(*_PLACE, "line"), merged, "line", _PLACE, "left")
+        assigned = hold(places.select(*_PLACE, F.coalesce("seed", "line").alias("template"), "variable"))
+        recurring = hold(_template_counts(assigned).where(F.col("texts") >= min_documents))
+        doomed = join_groups(assigned.drop("variable"), recurring, "template", _PLACE)
+        if keep_first:
+            doomed = doomed.where("document.text_hash != first.document.text_hash")
+        listed = F.sort_array(F.collect_set(F.struct("number", "variable")))
+        drops = store(doomed.groupBy("document").agg(listed.alias("drops")))
+    return _without_lines(docs, drops, depth)
 
 
 def _tokens(line: Column) -> Column:
@@ -89,19 +91,19 @@ def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _merged_lines(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
+def _merged_lines(lines: DataFrame, depth: int, similarity: float, hold: Hold) -> DataFrame:
     """The distinct lines that join the template of a ``seed``, with a bit in ``variable`` per differing field."""
-    distinct = store(lines.groupBy("line", "n_tokens", "leaf", "fields").agg(F.count("*").alias("members")))
+    distinct = hold(lines.groupBy("line", "n_tokens", "leaf", "fields").agg(F.count("*").alias("members")))
     bands = [
         F.xxhash64("leaf", F.lit(band), *(F.col("fields")[field] for field in range(band, FIELDS, BANDS)))
         for band in range(BANDS)
     ]
     banded = distinct.select("line", F.explode(F.array(*bands)).alias("band"))
     seeds = banded.groupBy("band").agg(F.min("line").alias("seed"), F.count("*").alias("members")).where("members > 1")
-    seeded = join_groups(banded, store(seeds), "band", ["line"])
-    pairs = store(seeded.where("line != seed").select("line", "seed").distinct())
+    seeded = join_groups(banded, hold(seeds), "band", ["line"])
+    pairs = hold(seeded.where("line != seed").select("line", "seed").distinct())
     followers = pairs.groupBy("seed").agg(F.count("*").alias("members"))
-    seed_fields = store(distinct.selectExpr("line AS seed", "fields AS seed_fields").join(followers, "seed"))
+    seed_fields = hold(distinct.selectExpr("line AS seed", "fields AS seed_fields").join(followers, "seed"))
 
     differs = [(F.col("fields")[field] != F.col("seed_fields")[field]).cast("int") for field in range(FIELDS)]
     n_variable = F.bit_count("variable")
