@@ -17,6 +17,8 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The first bytes, in UTF-8, of the white-space characters outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# The letters that take two bytes in UTF-8, as numbers: accented Latin, Greek, Cyrillic, Hebrew, Arabic and others.
+_TWO_BYTE_LETTERS = np.array([int.from_bytes(chr(code).encode()) for code in range(0x80, 0x800) if chr(code).isalpha()])
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -72,8 +74,8 @@ def hashes(values: pa.Array) -> np.ndarray:
 def fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts into word-like fragments that a byte-level BPE tokenizer encodes independently.
 
-    A cut goes before a space that is followed by something visible, and between an ASCII letter or
-    digit and any other ASCII character. The byte-level split pattern starts a new match at both, and
+    A cut goes before a space that is followed by something visible, and between a letter or digit of one
+    or two bytes and any other ASCII character. The byte-level split pattern starts a new match at both, and
     matches the same on either side with or without the other. Also returns each text's offsets.
     """
     data, offsets = utf8(texts)
@@ -82,7 +84,10 @@ def fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     visible[offsets[offsets < len(data)]] = False
     starts = np.zeros(len(data), bool)
     starts[:-1] = (data[:-1] == 0x20) & visible[1:]
-    starts[1:] |= alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
+    ends_word = ~alphanumeric & (data < 0x80)
+    starts[1:] |= ends_word[1:] & alphanumeric[:-1]
+    wide = np.flatnonzero(ends_word[2:] & (data[1:-1] >= 0x80))
+    starts[wide + 2] |= np.isin(data[wide].astype(np.int64) << 8 | data[wide + 1], _TWO_BYTE_LETTERS)
     bounds = _bounds(starts, offsets)
     return _binary(data, bounds).view(pa.large_string()).dictionary_encode(), np.searchsorted(bounds, offsets)
 
