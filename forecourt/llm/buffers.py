@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 2 << 20
+READ_AHEAD_BYTES = 48 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 LETTERS_AND_DIGITS = bytes(byte for byte in range(128) if chr(byte).isalnum())
 # An odd number with well-mixed bits (2**64 over the golden ratio), for hashing sequences of hashes.
@@ -21,9 +23,32 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _TWO_BYTE_LETTERS = np.array([int.from_bytes(chr(code).encode()) for code in range(0x80, 0x800) if chr(code).isalpha()])
 
 
+def read_ahead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, taken from Spark up to ``READ_AHEAD_BYTES`` before they are needed.
+
+    Input that waits in the worker's socket can overflow its buffer. If output is waiting at the same
+    time, the connection may stall for good.
+    """
+    waiting: deque[pa.RecordBatch] = deque()
+    held = 0
+    for batch in batches:
+        waiting.append(batch)
+        held += batch.nbytes
+        while held > READ_AHEAD_BYTES:
+            held -= waiting[0].nbytes
+            yield waiting.popleft()
+    while waiting:
+        yield waiting.popleft()
+
+
+def with_text(packed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of :func:`~forecourt.llm.frames.pack`, with their rows' ``text`` as a column that shares its memory."""
+    return (batch.append_column("text", batch["row"].field("text")) for batch in packed)
+
+
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into parts whose ``text`` exceeds ``max_bytes`` by at most its last row."""
-    for batch in batches:
+    for batch in read_ahead(batches):
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         firsts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // max_bytes))
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):

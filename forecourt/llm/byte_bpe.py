@@ -64,13 +64,13 @@ class BytePairCodec:
         lexicon = Lexicon.broadcast(words.withColumn("ids", self._with_ranks(lambda rank: _fold_words(F.col("words"), rank))))
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in buffers.slices(batches):
+            for part in buffers.slices(buffers.with_text(batches)):
                 yield pa.record_batch({"row": part["row"], "runs": _runs(part["text"], Lexicon(*lexicon.value))})
 
         def complete(rank: _Rank) -> Column:
             return F.flatten(F.transform("runs", lambda run: F.concat(_fold_words(run["words"], rank), run["ids"])))
 
-        packed = pack(docs, text=F.col("text"))
+        packed = pack(docs)
         runs = StructType.fromDDL("runs array<struct<words: array<binary>, ids: array<int>>>")
         return unpack(packed.mapInArrow(look_up, StructType([packed.schema["row"], *runs])), ids=self._with_ranks(complete))
 

@@ -126,11 +126,11 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
     ``chat``. Rows are independent, so repeated rows and nulls elsewhere change nothing, and an empty table
     gives an empty result.
     """
-    packed, chat_type = pack(transcripts, text=F.col("text")), StructType.fromDDL(_CHAT)
+    packed, chat_type = pack(transcripts), StructType.fromDDL(_CHAT)
     arrow_type = to_arrow_type(chat_type)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in buffers.slices(batches):
+        for part in buffers.slices(buffers.with_text(batches)):
             chats = [(turns, *render(turns)) for turns in map(model.turns, part["text"].to_pylist())]
             yield pa.record_batch({"row": part["row"], "parsed": pa.array(chats, arrow_type)})
 
