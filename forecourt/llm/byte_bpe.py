@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.llm import buffers
-from forecourt.llm.frames import pack, unpack
+from forecourt.llm.frames import in_small_batches, pack, unpack
 from forecourt.llm.vocabulary import Lexicon, frequent_fragments, with_hashes
 
 # The split pattern of byte-level vocabularies. No merge crosses the edge of a match.
@@ -60,8 +60,10 @@ class BytePairCodec:
         the same rank the left one merges first. Repeated rows and rows with nulls elsewhere are encoded like
         any other, and an empty table gives an empty result.
         """
-        words = frequent_fragments(docs, max_broadcast_words).mapInArrow(_with_words, "fragment string, hash long, words array<binary>")
-        lexicon = Lexicon.broadcast(words.withColumn("ids", self._with_ranks(lambda rank: _fold_words(F.col("words"), rank))))
+        frequent = frequent_fragments(docs, max_broadcast_words)
+        words = frequent.mapInArrow(_with_words, "fragment string, hash long, words array<binary>")
+        folded = self._with_ranks(lambda rank: _fold_words(F.col("words"), rank))
+        lexicon = Lexicon.broadcast(words.withColumn("ids", folded))
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in buffers.slices(buffers.with_text(batches)):
@@ -72,7 +74,8 @@ class BytePairCodec:
 
         packed = pack(docs)
         runs = StructType.fromDDL("runs array<struct<words: array<binary>, ids: array<int>>>")
-        return unpack(packed.mapInArrow(look_up, StructType([packed.schema["row"], *runs])), ids=self._with_ranks(complete))
+        looked_up = in_small_batches(packed).mapInArrow(look_up, StructType([*packed.schema, *runs]))
+        return unpack(looked_up, ids=self._with_ranks(complete))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Null gives null, and a null or unknown id gives no bytes."""
@@ -92,7 +95,11 @@ class BytePairCodec:
         for piece, rank in self._ranks.items():
             buckets[zlib.crc32(piece) % len(buckets)][piece.hex().upper()] = rank
         literal = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>")
-        return _let(literal, lambda maps: body(lambda piece: maps[(F.crc32(piece) % len(buckets)).cast("int")][F.hex(piece)]))
+
+        def rank_in(maps: Column, piece: Column) -> Column:
+            return maps[(F.crc32(piece) % len(buckets)).cast("int")][F.hex(piece)]
+
+        return _let(literal, lambda maps: body(lambda piece: rank_in(maps, piece)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -103,7 +110,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _fold_words(words: Column, rank: _Rank) -> Column:
     def ids(word: Column) -> Column:
         parts = F.coalesce(F.when(F.length(word) > WINDOW_BYTES, _merge_in_windows(word, rank)), _merge(word, rank))
-        return F.when(F.isnull(rank(word)), F.transform(parts, lambda part: rank(part))).otherwise(F.array(rank(word)))
+        return F.when(F.isnull(rank(word)), F.transform(parts, rank)).otherwise(F.array(rank(word)))
 
     return F.flatten(F.transform(words, ids))
 
@@ -167,11 +174,15 @@ def _merge_in_windows(word: Column, rank: _Rank) -> Column:
             return state_of(done, F.slice(parts, final + 1, HELD_BACK_TOKENS))
 
         held = F.aggregate(state["held"], F.lit(b""), lambda joined, part: F.concat(joined, part))
-        return _let(_let(F.concat(held, F.substring(word, start, WINDOW_BYTES)), lambda window: _merge(window, rank)), settle)
+        window = F.concat(held, F.substring(word, start, WINDOW_BYTES))
+        return _let(_let(window, lambda once: _merge(once, rank)), settle)
+
+    def all_parts(state: Column) -> Column:
+        return F.concat(state["done"], state["held"])
 
     nothing = F.array().cast("array<binary>")
     starts = F.sequence(F.lit(1), F.length(word), F.lit(WINDOW_BYTES))
-    return F.aggregate(starts, state_of(nothing, nothing), advance, lambda state: F.concat(state["done"], state["held"]))
+    return F.aggregate(starts, state_of(nothing, nothing), advance, all_parts)
 
 
 def _words(fragments: pa.Array) -> pa.ListArray:
@@ -186,7 +197,7 @@ def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
-    """Each text as a list of runs: ``words`` that still need folding, then the ``ids`` of the known words after them."""
+    """Each text as runs: ``words`` that still need folding, then the ``ids`` of the known words after them."""
     fragments, offsets = buffers.fragments(texts)
     known = lexicon.look_up(fragments.dictionary).take(fragments.indices)
     unknown = known.is_null().to_numpy(zero_copy_only=False)
@@ -198,4 +209,5 @@ def _runs(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
     words = _words(fragments.dictionary.take(fragments.indices.filter(unknown)))
     run_words = buffers.as_lists(words.values, words.offsets.to_numpy()[buffers.offsets_of(unknown[starts])])
     run_ids = buffers.as_lists(ids, np.append(id_offsets[starts], len(ids)))
-    return buffers.as_lists(pa.StructArray.from_arrays([run_words, run_ids], ["words", "ids"]), np.searchsorted(starts, offsets))
+    runs = pa.StructArray.from_arrays([run_words, run_ids], ["words", "ids"])
+    return buffers.as_lists(runs, np.searchsorted(starts, offsets))

@@ -22,8 +22,10 @@ import math
 import os
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forecourt.llm import buffers
-from forecourt.llm.frames import text_or_empty
+from forecourt.llm.frames import in_small_batches, text_or_empty
 from forecourt.llm.vocabulary import Lexicon, frequent_fragments, with_hashes
 from forecourt.operators.ordering import with_running_total
 from forecourt.sources import folders
@@ -94,7 +96,7 @@ def write_token_files(
             if writer:
                 yield writer.close()
 
-        shards.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
+        in_small_batches(shards).mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return folder
 
 
@@ -119,7 +121,7 @@ class TokenSequences:
     """Random access to a version's sequences, for a training process. It needs no Spark session."""
 
     def __init__(self, folder: str) -> None:
-        system, path = FileSystem.from_uri(folder)
+        system, path = _locate(folder)
         self._folder = folder
         self._files = pq.read_table(f"{path}/manifest", filesystem=system).sort_by("shard")
         self._firsts = buffers.offsets_of(self._files["n_sequences"].to_numpy())
@@ -140,8 +142,13 @@ class TokenSequences:
         return sequences["input_ids"][row].values.to_numpy(), sequences["attention_mask"][row].values
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Spark writes a URI without escapes, which Arrow needs."""
+    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@="))
+
+
 def _open(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     return pa.memory_map(path) if isinstance(system, LocalFileSystem) else system.open_input_file(path)
 
 
@@ -151,7 +158,9 @@ def _is_byte_level(definition: str) -> bool:
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex", True)) == ("ByteLevel", False, True)
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
         and not (parts["normalizer"] or any(map(model.get, options)))
         and all(token["special"] for token in parts["added_tokens"])
     )
@@ -190,9 +199,9 @@ class _Encoder:
     def encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
         """The ids of each fragment. Many go into one call, and the tokens' lengths in bytes tell them apart again."""
         words = fragments.to_numpy(zero_copy_only=False).tolist()
-        calls = ([words[at : at + FRAGMENTS_PER_CALL]] for at in range(0, len(words), FRAGMENTS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for [encoding] in encoded), np.int32)
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        calls = (words[at : at + FRAGMENTS_PER_CALL] for at in range(0, len(words), FRAGMENTS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(encode([call])[0].ids for call in calls), np.int32)
         ends = buffers.offsets_of(pc.binary_length(fragments).to_numpy())
         return buffers.as_lists(ids, np.searchsorted(buffers.offsets_of(self._token_bytes[ids]), ends))
 
@@ -224,7 +233,7 @@ class _SequenceWriter:
                 "doc_starts": pa.list_(pa.int32()),
             }
         )
-        system, path = FileSystem.from_uri(f"{folder}/{self._name}")
+        system, path = _locate(f"{folder}/{self._name}")
         self._sink = system.open_output_stream(path)
         self._stream = pa.ipc.new_stream(self._sink, self._schema)
 
@@ -274,7 +283,8 @@ def _documents(batches: Iterable[pa.RecordBatch], position: int) -> Iterator[pa.
 
     for batch in batches:
         within, per_sequence = buffers.flattened(batch["doc_starts"])
-        starts = np.append(starts, len(ids) + buffers.owners_of(per_sequence) * batch["input_ids"].type.list_size + within)
+        sequence_starts = len(ids) + buffers.owners_of(per_sequence) * batch["input_ids"].type.list_size
+        starts = np.append(starts, sequence_starts + within)
         doc_ids = pa.concat_arrays([doc_ids, batch["doc_ids"].flatten()])
         ids = np.append(ids, batch["input_ids"].flatten().filter(batch["attention_mask"].flatten()).to_numpy())
         yield between(starts)

@@ -54,6 +54,12 @@ def test_fragments_split_as_their_text_does(texts):
         assert pieces == regex.findall(SPLIT_PATTERN, text or "")
 
 
+def test_slices_keep_every_row_in_order_when_reading_ahead(monkeypatch):
+    monkeypatch.setattr(buffers, "READ_AHEAD_BYTES", 100)
+    texts = pa.table({"text": [None, *("x" * length for length in range(40))]})
+    assert pa.Table.from_batches(buffers.slices(texts.to_batches(3), max_bytes=20)) == texts
+
+
 def test_folded_merges_are_those_of_tiktoken(spark, tiny_dir, tmp_path):
     rows = [*sample_rows(tiny_dir), *awkward_rows(), *TRICKY]
     lines = map(bytes.split, Path(queries.vocabulary_path(queries.RANK_FILE)).read_bytes().splitlines())
@@ -96,11 +102,11 @@ def test_token_files_give_back_every_document(spark, tiny_dir, tmp_path):
 @pytest.mark.parametrize(("name", "end_id"), [(queries.TOKENIZER_FILE, 2), ("word_bpe_49k.json", 70_000)])
 def test_sequences_are_read_at_random_without_a_copy(spark, tmp_path, name, end_id):
     rows, encode = [*awkward_rows(), *TRICKY[:40]], library_tokenizer(name)
-    tokenizer = queries.vocabulary_path(name)
+    tokenizer, out_dir = queries.vocabulary_path(name), tmp_path / "token files"
     folder = write_token_files(
-        frame(spark, rows), tokenizer, end_id, str(tmp_path), sequence_length=64, file_text_bytes=60_000
+        frame(spark, rows), tokenizer, end_id, str(out_dir), sequence_length=64, file_text_bytes=60_000
     )
-    (next(tmp_path.iterdir()) / "tokens-0000000-lost.arrows").write_bytes(b"what a lost executor left")
+    (next(out_dir.iterdir()) / "tokens-0000000-lost.arrows").write_bytes(b"what a lost executor left")
 
     documents = sorted(read_documents(spark, folder).collect(), key=lambda row: row.start)
     ids = [tuple(np.frombuffer(row.ids, "<u4").tolist()) for row in documents]
