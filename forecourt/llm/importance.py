@@ -53,11 +53,15 @@ def select_by_quality(
     label. Without any good label all weights are equal. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    good = verdicts.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    target = docs.select("doc_id", "text").join(F.broadcast(good.limit(max_target_documents)), "doc_id", "left_semi")
+    rated = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    labelled, good = rated.agg(F.count("*"), F.count_if("good")).first()
+    # Thinned before the limit, for which every partition would otherwise send as many rows as are wanted.
+    lot = F.xxhash64("doc_id", F.lit(seed))
+    thinned = rated.where(F.col("good") & ((lot / 2.0**64 + 0.5) * good <= 1.2 * max_target_documents + 100))
+    chosen = thinned.select("doc_id").orderBy(lot, "doc_id").limit(max_target_documents)
+    target = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     weighted = store(importance_weights(docs, log_ratios(count_ngrams(target), count_ngrams(docs))))
-    return gumbel_top_k(weighted, _estimate_good(weighted, verdicts) if k is None else k, seed)
+    return gumbel_top_k(weighted, _estimate_good(weighted, labelled, good) if k is None else k, seed)
 
 
 def count_ngrams(docs: DataFrame) -> np.ndarray:
@@ -139,8 +143,8 @@ def _ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.stack([words, bigrams(words), bigrams(shapes)]) // np.uint64(2**64 // BUCKETS)).view(np.int64), offsets
 
 
-def _estimate_good(weighted: DataFrame, verdicts: DataFrame) -> int:
+def _estimate_good(weighted: DataFrame, labelled: int, good: int) -> int:
     total, likely = weighted.where("n_features > 0").agg(F.count("*"), F.count_if(F.col("log_weight") >= 0)).first()
-    labelled, share = verdicts.agg(F.count("*"), F.avg((F.col("quality") == 1).cast("int"))).first()
-    assured = share - 2 * math.sqrt(share * (1 - share) / labelled) if labelled else 0.0
+    share = good / max(labelled, 1)
+    assured = share - 2 * math.sqrt(share * (1 - share) / max(labelled, 1))
     return max(likely, math.floor(assured * total))
