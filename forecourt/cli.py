@@ -11,6 +11,7 @@ from typing import get_args, get_type_hints
 from pyspark.sql import DataFrame
 
 from forecourt.plans import (
+    backtest,
     charts,
     classification,
     cleaning,
@@ -38,6 +39,7 @@ _MODULES = (
     charts,
     features,
     training,
+    backtest,
     regression,
     classification,
     quoting,

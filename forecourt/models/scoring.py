@@ -17,6 +17,7 @@ from forecourt.operators.eligibility import on_sale
 from forecourt.runtime import checkpoint
 from forecourt.sources.schemas import ADVERT_OPTIONS
 
+ESTIMATES = {name: f"est_{name}" for name in (*SPECIFICATIONS, "omv", "coe")}
 RANGE_COLUMNS = ("leverage", "residual_variance", "price_lower", "price_upper")
 QUOTE_COLUMNS = ("dereg_dollars", "value", "price", "price_text", *RANGE_COLUMNS)
 SWEEP_STEPS = 10
@@ -25,12 +26,15 @@ _UNTRAINED = "untrained_model"
 _PREDICTIONS_PER_TASK = 2_000_000
 
 
+def with_estimated_omv(checked: DataFrame, omv_model: TreeModel) -> DataFrame:
+    """Add ``est_omv`` to checked autofill requests: the OMV of their model's median specifications."""
+    predicted = omv_model.predict(checked.withColumns({name: F.col(ESTIMATES[name]) for name in SPECIFICATIONS}))
+    return predicted.withColumn("est_omv", nearest_dollar(F.col("predicted"))).drop("predicted")
+
+
 def suggest_specifications(checked: DataFrame, omv_model: TreeModel) -> DataFrame:
     """Answer checked autofill requests: the model's median specifications, their OMV, and the COE."""
-    estimates = {name: f"est_{name}" for name in SPECIFICATIONS}
-    predicted = omv_model.predict(checked.withColumns({name: F.col(median) for name, median in estimates.items()}))
-    suggested = predicted.withColumn("est_omv", nearest_dollar(F.col("predicted")))
-    return requests.answer(suggested, *estimates.values(), "est_omv", "est_coe")
+    return requests.answer(with_estimated_omv(checked, omv_model), *ESTIMATES.values())
 
 
 def with_suggested_price(cars: DataFrame, pricer: Pricer) -> DataFrame:
@@ -53,7 +57,11 @@ def with_suggested_price(cars: DataFrame, pricer: Pricer) -> DataFrame:
 
 def quote(forms: DataFrame, menu: DataFrame, pricer: Pricer) -> DataFrame:
     """Check pricing forms and add the ``QUOTE_COLUMNS``. The quoted price replaces the seller's own."""
-    derived = requests.with_derived_fields(requests.check_quote_forms(forms, menu))
+    return with_quote(requests.with_derived_fields(requests.check_quote_forms(forms, menu)), pricer)
+
+
+def with_quote(derived: DataFrame, pricer: Pricer) -> DataFrame:
+    """Add the ``QUOTE_COLUMNS`` to typed forms with their derived fields, and reject those of an unseen model."""
     priced = with_suggested_price(derived, pricer).withColumns(
         {
             "value": F.col("predicted_value"),
@@ -64,14 +72,15 @@ def quote(forms: DataFrame, menu: DataFrame, pricer: Pricer) -> DataFrame:
     return requests.reject(priced, F.isnull("value"), _UNTRAINED)
 
 
-def _with_percent_chance(offers: DataFrame, sale_model: TreeModel) -> DataFrame:
+def with_percent_chance(offers: DataFrame, sale_model: TreeModel) -> DataFrame:
+    """Add ``proba``, the chance of a quick sale in whole percent."""
     return sale_model.predict(offers, "proba").withColumn("proba", F.rint(100 * F.col("proba")).cast("int"))
 
 
 def estimate_sale_chance(forms: DataFrame, menu: DataFrame, sale_model: TreeModel) -> DataFrame:
     """Per pricing form, ``proba``: the percent chance of a quick sale at the seller's own price."""
     offers = requests.with_asked_value(requests.with_derived_fields(requests.check_quote_forms(forms, menu)))
-    scored = requests.reject(_with_percent_chance(offers, sale_model), F.isnull("proba"), _UNTRAINED)
+    scored = requests.reject(with_percent_chance(offers, sale_model), F.isnull("proba"), _UNTRAINED)
     return requests.answer(scored, "price", "value", "proba")
 
 
@@ -90,7 +99,7 @@ def sweep_prices(quotes: DataFrame, sale_model: TreeModel, steps: int = SWEEP_ST
         .withColumn("mix", F.explode(F.sequence(F.lit(0), F.lit(mixes - 1))))
         .withColumns({**options, "price": price, "value": price - F.col("dereg_dollars")})
     )
-    return _with_percent_chance(offers, sale_model).select(
+    return with_percent_chance(offers, sale_model).select(
         "request_id", "step_no", *ADVERT_OPTIONS, "dereg_dollars", "price", "proba"
     )
 

@@ -81,7 +81,7 @@ def hot_keys(rows: DataFrame, key: str, ways: int) -> DataFrame:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner, left or semi join of two large tables, where ``rows`` may have hot keys and ``table`` has none.
+    """An inner, left, semi or anti join of two large tables, where only ``rows`` may have hot keys.
 
     It first finds the keys with more than a partition's share of ``rows``, whose key column should
     therefore be cheap to read again. Their rows stay as spread out as they came, and their few

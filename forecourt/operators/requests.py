@@ -50,7 +50,8 @@ FIRST_YEAR, LAST_YEAR = 1000, 9999
 DAYS_PER_YEAR = 365.25
 
 
-def _any_null(columns: Iterable[str | Column]) -> Column:
+def any_null(columns: Iterable[str | Column]) -> Column:
+    """Whether a request lacks one of the given fields."""
     return reduce(or_, map(F.isnull, columns))
 
 
@@ -97,7 +98,7 @@ def check_quote_forms(requests: DataFrame, models: DataFrame) -> DataFrame:
 @column_step
 def _type_quote_fields() -> Columns:
     yield {
-        "lacks_field": _any_null(REQUIRED_FIELDS),
+        "lacks_field": any_null(REQUIRED_FIELDS),
         "states_price": F.isnotnull("price"),
         "bad_renewal": _has_bad_renewal(),
     }
@@ -111,7 +112,7 @@ def _type_quote_fields() -> Columns:
     good_date = F.col("reg_month").between(0, 11) & F.col("reg_year").between(FIRST_YEAR, LAST_YEAR)
     yield {
         "reject_reason": F.when(F.col("lacks_field"), "missing_field")
-        .when(_any_null([*WHOLE_FIELDS, *DECIMAL_FIELDS]) | bad_price, "bad_number")
+        .when(any_null([*WHOLE_FIELDS, *DECIMAL_FIELDS]) | bad_price, "bad_number")
         .when(~good_date.eqNullSafe(True), "bad_date")
         .when(F.col("bad_renewal"), "bad_renewal")
     }
@@ -179,7 +180,7 @@ def check_autofill_forms(requests: DataFrame, cars: DataFrame, premiums: DataFra
     menu = catalog.specification_medians(on_menu).select("*", entry).drop(*catalog.ENTRY)
     registered = F.col("registered")
     reason = (
-        F.when(_any_null(["model", "brand", "reg_month", "reg_year"]), "missing_field")
+        F.when(any_null(["model", "brand", "reg_month", "reg_year"]), "missing_field")
         .when(F.isnull(registered) | (F.year(registered) < FIRST_YEAR), "bad_date")
         .when(_has_bad_renewal(), "bad_renewal")
         .when(F.isnull("adverts"), "unknown_model")

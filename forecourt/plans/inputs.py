@@ -14,7 +14,7 @@ from forecourt.operators import cleaning, dealers, valuation
 from forecourt.runtime import materialize
 from forecourt.sources.tables import read_table
 
-_TASKS = {"omv": datasets.OMV, "value": datasets.VALUE, "sale": datasets.SALE}
+TASKS = {"omv": datasets.OMV, "value": datasets.VALUE, "sale": datasets.SALE}
 _MODELLING_COLUMNS = [
     name
     for name in cleaning.CLEANED_COLUMNS
@@ -29,7 +29,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark, self.data_dir = spark, data_dir
         self._datasets: dict[str, Dataset] = {}
-        self._lock = threading.Lock()
+        self._sales: DataFrame | None = None
+        self._lock, self._sales_lock = threading.Lock(), threading.Lock()
 
     def table(self, name: str) -> DataFrame:
         """A stored table."""
@@ -50,26 +51,39 @@ class Inputs:
         """The cleaned cars, not yet computed."""
         return cleaning.clean(self.cars, self.premiums)
 
+    @cached_property
+    def cars_with_stated_mileage(self) -> DataFrame:
+        """The cleaned cars' columns that any model uses, with mileage null where the advert gives none."""
+        numeric = self.cleaned.withColumn("has_renewed_coe", F.col("has_renewed_coe").cast("int"))
+        return materialize(numeric.select(_MODELLING_COLUMNS))
+
     @cached_property
     def modelling_cars(self) -> DataFrame:
         """The cleaned cars' columns that any model uses, with mileage filled."""
-        numeric = self.cleaned.withColumn("has_renewed_coe", F.col("has_renewed_coe").cast("int"))
-        return cleaning.fill_mileage(materialize(numeric.select(_MODELLING_COLUMNS)))
+        return cleaning.fill_mileage(self.cars_with_stated_mileage)
 
     def sales_of(self, cars: DataFrame) -> DataFrame:
         """The sold ones of some cleaned cars, with their companies and the quick-sale label."""
         return dealers.sales_by_company(cars, self.table("listings"), self.table("dealers"))
 
+    def sales(self) -> DataFrame:
+        """:meth:`sales_of` the modelling cars."""
+        with self._sales_lock:
+            if self._sales is None:
+                self._sales = materialize(self.sales_of(self.rows_for("value")))
+        return self._sales
+
     def rows_for(self, model_name: str) -> DataFrame:
         """The cars that the ``omv``, ``value`` or ``sale`` model would learn from if none had a gap."""
+        if model_name == "sale":
+            return dealers.with_top_dealer(self.sales())
         with self._lock:
-            rows = self.modelling_cars
-        return dealers.with_top_dealer(materialize(self.sales_of(rows))) if model_name == "sale" else rows
+            return self.modelling_cars
 
     def dataset(self, model_name: str) -> Dataset:
         """A model's training rows and vocabularies. Each model's may be asked for in its own thread."""
         if model_name not in self._datasets:
-            self._datasets[model_name] = datasets.prepare(self.rows_for(model_name), _TASKS[model_name])
+            self._datasets[model_name] = datasets.prepare(self.rows_for(model_name), TASKS[model_name])
         return self._datasets[model_name]
 
     def split_sales(self, seed: int = splits.SEED) -> Dataset:

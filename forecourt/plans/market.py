@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import catalog, dealers, market, requests
-from forecourt.operators.eligibility import sold
+from forecourt.operators import catalog, dealers, market, requests, survival
+from forecourt.operators.eligibility import select_eligible, sold
 from forecourt.operators.quantiles import RANK_ERROR
 from forecourt.plans.inputs import Inputs
 from forecourt.runtime import checkpoint, materialize
@@ -104,3 +106,12 @@ def price_band_count(spark: SparkSession, data_dir: str, half_width: int = 5_000
     """How many cars on sale are priced within ``half_width`` of each seller's own asking price."""
     bands = requests.asking_price_bands(read_table(spark, data_dir, "quote_requests"), half_width)
     return market.with_competition(bands, read_table(spark, data_dir, "cars"))
+
+
+def time_to_sale(spark: SparkSession, data_dir: str, as_of: str = "2019-02-28") -> DataFrame:
+    """The share of eligible adverts sold by each day after posting, for the whole market and for each model.
+
+    An advert that is still available on ``as_of``, the date of the stored tables, counts as unsold until then.
+    """
+    eligible = select_eligible(read_table(spark, data_dir, "cars"))
+    return survival.sale_curves(survival.advert_durations(eligible, date.fromisoformat(as_of)))

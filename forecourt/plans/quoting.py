@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.models import metrics, neighbours, scoring
+from forecourt.models import appraisal, metrics, neighbours, scoring
 from forecourt.models.features import Scaling
 from forecourt.models.release import Release
 from forecourt.operators import market, requests
 from forecourt.operators.eligibility import priceable_models
 from forecourt.operators.joins import lookup
 from forecourt.plans.inputs import Inputs
-from forecourt.plans.training import open_release
+from forecourt.plans.training import MODEL_NAMES, open_release
 from forecourt.runtime import checkpoint
 from forecourt.sources.versions import publish_table, read_published
 
+_MARKET_FIGURES = ("num_models", "price_comp", "top_dealer", "top_dealer_sold")
+
 
 def _checked_quote_forms(inputs: Inputs) -> DataFrame:
     return checkpoint(requests.check_quote_forms(inputs.table("quote_requests"), lookup(priceable_models(inputs.cars))))
@@ -37,6 +39,14 @@ def _written_quotes(inputs: Inputs, model_dir: str | None, out_dir: str | None,
     return publish_table(out_dir, "quotes", requests.answer(quotes, "model", *scoring.QUOTE_COLUMNS))
 
 
+def _with_market_figures(quotes: DataFrame, inputs: Inputs) -> DataFrame:
+    return (
+        quotes.where(requests.is_accepted())
+        .transform(market.with_model_market, inputs.cars, inputs.table("listings"), inputs.table("dealers"))
+        .transform(market.with_competition, inputs.cars)
+    )
+
+
 def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the pricing forms and give each unusable one a reason. Those go to ``quarantine`` as typed."""
     inputs = Inputs(spark, data_dir)
@@ -94,14 +104,33 @@ def market_metrics(
     inputs = Inputs(spark, data_dir)
     quotes = read_published(spark, quotes_dir, "quotes") if quotes_dir else _written_quotes(inputs, None, None, preset)
     band = ("request_id", "model", "price_lower", "price_upper")
-    figures = (
-        quotes.where(requests.is_accepted())
-        .select(*band)
-        .transform(market.with_model_market, inputs.cars, inputs.table("listings"), inputs.table("dealers"))
-        .transform(market.with_competition, inputs.cars)
-        .select(*band, "num_models", "price_comp", "top_dealer", "top_dealer_sold")
-    )
-    return publish_table(out_dir, "dashboard", figures)
+    figures = _with_market_figures(quotes.select(*band, "reject_reason"), inputs)
+    return publish_table(out_dir, "dashboard", figures.select(*band, *_MARKET_FIGURES))
+
+
+def fleet_appraisal(
+    spark: SparkSession,
+    data_dir: str,
+    requests_dir: str | None = None,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
+    preset: str | None = None,
+) -> DataFrame:
+    """Write ``appraisals`` of cars known only by model and registration month, one per autofill request.
+
+    The suggested specifications fill a pricing form, which gets a price, a range, its chance of a quick sale
+    and its market figures, all from one release. ``requests_dir`` holds the requests, if ``data_dir`` does not.
+    """
+    inputs = Inputs(spark, data_dir)
+    release = open_release(inputs, model_dir, preset, *MODEL_NAMES)
+    asked = Inputs(spark, requests_dir or data_dir).table("autofill_requests")
+    checked = requests.check_autofill_forms(asked, inputs.cars, inputs.premiums)
+    forms = checkpoint(appraisal.fill_pricing_forms(checked, release.model("omv"), inputs.cars_with_stated_mileage))
+    appraised = checkpoint(appraisal.appraise(forms, release.pricer(), release.model("sale")))
+    rejected = appraised.where(~requests.is_accepted())
+    answers = _with_market_figures(appraised, inputs).unionByName(rejected, allowMissingColumns=True)
+    columns = (*appraisal.APPRAISAL_COLUMNS, *_MARKET_FIGURES)
+    return publish_table(out_dir, "appraisals", requests.answer(answers, *columns))
 
 
 def sale_probability(
