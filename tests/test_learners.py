@@ -369,3 +369,9 @@ def test_splits_depend_on_the_seed_but_not_on_partitioning(spark):
     assert first == sides(adverts.repartition(3), 1) != sides(adverts, 2)
     quick = [row["fold"] for row in first if row["quick_sale"]]
     assert [quick.count(fold) for fold in (None, *range(5))] == [40, 32, 32, 32, 32, 32]
+
+
+@pytest.mark.parametrize(("actual", "classifies"), [(0.1, False), (1.0, True)])
+def test_a_constant_target_has_no_score(spark, actual, classifies):
+    predictions = spark.range(0, 21, 1, 7).select(F.lit(actual).alias("actual"), (F.col("id") / 21).alias("predicted"))
+    assert metrics.fit_summary(predictions, "actual", classifies) == (21, pytest.approx(actual), None)
