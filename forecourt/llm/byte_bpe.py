@@ -14,6 +14,7 @@ import base64
 import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.llm import buffers
-from forecourt.llm.frames import in_small_batches, pack, unpack
+from forecourt.llm.frames import in_small_batches, pack, shorten_plan_texts, store, unpack
 from forecourt.llm.vocabulary import Lexicon, frequent_fragments, with_hashes
 
 # The split pattern of byte-level vocabularies. No merge crosses the edge of a match.
@@ -44,7 +45,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
-        self._ranks = ranks
+        self._ranks, self._buckets = ranks, len(ranks) // 2
 
     @classmethod
     def from_file(cls, path: str) -> BytePairCodec:
@@ -60,7 +61,9 @@ class BytePairCodec:
         the same rank the left one merges first. Repeated rows and rows with nulls elsewhere are encoded like
         any other, and an empty table gives an empty result.
         """
-        frequent = frequent_fragments(docs, max_broadcast_words)
+        shorten_plan_texts(docs.sparkSession)
+        # Stored, because a plan with a shuffle is copied and described again at each stage, ranks and all.
+        frequent = store(frequent_fragments(docs, max_broadcast_words))
         words = frequent.mapInArrow(_with_words, "fragment string, hash long, words array<binary>")
         folded = self._with_ranks(lambda rank: _fold_words(F.col("words"), rank))
         lexicon = Lexicon.broadcast(words.withColumn("ids", folded))
@@ -82,24 +85,30 @@ class BytePairCodec:
         pieces = [""] * (max(self._ranks.values()) + 1)
         for piece, rank in self._ranks.items():
             pieces[rank] = base64.b64encode(piece).decode()
+        table = _literal(pieces, "array<binary>")
         # Spark joins only strings in linear time. Its casts between string and binary leave the bytes alone.
-        table = F.from_json(F.lit(json.dumps(pieces)), "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+        return F.array_join(F.transform(ids, lambda token: F.get(table, token).cast("string")), "").cast("binary")
 
-    def _with_ranks(self, body: Callable[[_Rank], Column]) -> Column:
-        """Evaluate ``body`` with a function from bytes to their rank, or to null.
-
-        Spark searches a map from its start, so the literal is an array of small maps, indexed by a hash.
-        """
-        buckets: list[dict[str, int]] = [{} for _ in range(len(self._ranks) // 2)]
+    @cached_property
+    def _rank_maps(self) -> Column:
+        """The ranks as an array of small maps, indexed by a hash, since Spark searches a map from its start."""
+        maps: list[dict[str, int]] = [{} for _ in range(self._buckets)]
         for piece, rank in self._ranks.items():
-            buckets[zlib.crc32(piece) % len(buckets)][piece.hex().upper()] = rank
-        literal = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>")
+            maps[zlib.crc32(piece) % self._buckets][piece.hex().upper()] = rank
+        return _literal(maps, "array<map<string, int>>")
+
+    def _with_ranks(self, body: Callable[[_Rank], Column]) -> Column:
+        """Evaluate ``body`` with a function from bytes to their rank, or to null."""
 
         def rank_in(maps: Column, piece: Column) -> Column:
-            return maps[(F.crc32(piece) % len(buckets)).cast("int")][F.hex(piece)]
+            return maps[(F.crc32(piece) % self._buckets).cast("int")][F.hex(piece)]
+
+        return _let(self._rank_maps, lambda maps: body(lambda piece: rank_in(maps, piece)))
+
 
-        return _let(literal, lambda maps: body(lambda piece: rank_in(maps, piece)))
+def _literal(values: list, data_type: str) -> Column:
+    """A large constant, handed over in one piece. The optimizer parses it once."""
+    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -19,10 +19,12 @@ MAX_SALTS = 4096
 ROWS_PER_SALT = 256
 
 MAX_BATCH_BYTES = 8 << 20
+MAX_PLAN_TEXT = 256 << 10
 
 Hold = Callable[[DataFrame], DataFrame]
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PLAN_TEXT = "spark.sql.maxPlanStringLength"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -68,12 +70,23 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     A batch is held several times over outside the heap, and Spark's default lets whole documents fill 64 MB.
     The limit is read when a plan runs, so it stays set.
     """
-    settings = texts.sparkSession.conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, MAX_BATCH_BYTES)
+    _set_default(texts.sparkSession, _BATCH_BYTES, MAX_BATCH_BYTES)
     return texts
 
 
+def shorten_plan_texts(spark: SparkSession) -> None:
+    """Cut the descriptions of plans at ``MAX_PLAN_TEXT`` characters, unless the session has a limit of its own.
+
+    A session remembers those of its last thousand queries, and spells out every literal in them.
+    """
+    _set_default(spark, _PLAN_TEXT, MAX_PLAN_TEXT)
+
+
+def _set_default(spark: SparkSession, name: str, value: int) -> None:
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and return a scan of them.
 

@@ -75,7 +75,10 @@ class Lexicon(NamedTuple):
             fields.append(table.column(0).combine_chunks().take(order))
             table = table.remove_column(0)
             pa.default_memory_pool().release_unused()
-        return encoded.sparkSession.sparkContext.broadcast((fields[0].to_numpy(), *fields[1:]))
+        sent = encoded.sparkSession.sparkContext.broadcast((fields[0].to_numpy(), *fields[1:]))
+        fields.clear()
+        pa.default_memory_pool().release_unused()
+        return sent
 
     def look_up(self, fragments: pa.Array) -> pa.ListArray:
         """The ids of each fragment, or null where the lexicon lacks it."""

@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from forecourt.llm import buffers, queries
 from forecourt.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec
+from forecourt.llm.frames import MAX_PLAN_TEXT
 from forecourt.llm.token_files import TokenSequences, read_documents, write_token_files
 from tests.llm.corpus import awkward_rows, data_folder, frame, nulls_last, sample_rows
 
@@ -88,6 +89,12 @@ def test_a_merge_whose_effect_runs_back_over_a_window(spark, max_broadcast_words
         assert (row.ids, row.decoded, row["row"]) == (encoding.encode_ordinary(row.text), row.text.encode(), "mine")
 
 
+def test_the_description_of_an_encoding_does_not_spell_out_the_vocabulary(spark, tiny_dir, capsys):
+    queries.byte_bpe_round_trip(spark, tiny_dir).explain("formatted")
+    plan = capsys.readouterr().out.strip()
+    assert len(plan) <= MAX_PLAN_TEXT and "Exchange" not in plan
+
+
 def test_token_files_give_back_every_document(spark, tiny_dir, tmp_path):
     rows = sorted(row[:2] for row in [*sample_rows(tiny_dir), *awkward_rows()[:8], *TRICKY])
     encode = library_tokenizer(queries.TOKENIZER_FILE)
