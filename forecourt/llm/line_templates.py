@@ -5,9 +5,8 @@ then by its leading tokens, after tokens with digits have become ``<*>``. Lines
 alike share a template, in which the fields where they differ are ``<*>`` too.
 
 Drain compares each line with every template of its leaf, one line after another. Here a line's
-remaining tokens form at most ``FIELDS`` fields, dealt into ``BANDS`` bands. Lines that are alike agree
-on a whole band, so a line is compared only with one seed per band: the line with the smallest hash
-among those that share the band. That takes no order of arrival, and constant work in a leaf of any size.
+remaining tokens form at most ``FIELDS`` fields, and a template holds all the lines that a chain of alike
+lines connects. That takes no order of arrival, and other lines of the leaf cannot hide a template.
 """
 
 from __future__ import annotations
@@ -16,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import bind, evaluated_once
+from forecourt.llm.alike_lines import alike_groups
 from forecourt.llm.frames import WORD, Hold, document_key, join_groups, pack, precedence, store, unpack, working_tables
 
 WILDCARD = "<*>"
 FIELDS = 12
-BANDS = 4
+MAX_VARIABLE_FIELDS = 3
 
 _PLACE = ("document", "number")
+_ROUNDING = 1e-9
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _PLAIN_WORD = r"(?<!\S)[^\s0-9\p{L}]*+\p{L}[^\s0-9]*+(?!\S)"
 
@@ -33,7 +34,7 @@ def drop_recurring_lines(
     """Drop every line whose template occurs in at least ``min_documents`` different texts.
 
     ``depth`` is the number of leading tokens that the tree branches on. Two lines of a leaf are alike
-    when fewer than ``BANDS`` fields differ and a share ``similarity`` of the line does not. With
+    when at most ``MAX_VARIABLE_FIELDS`` fields differ and a share ``similarity`` of the line does not. With
     ``keep_first``, a template's lines stay in the text that has the smallest id, so no content is lost.
 
     Returns every input row with its ``text`` cleaned, and adds ``n_lines``, ``dropped_lines`` (their
@@ -48,9 +49,10 @@ def drop_recurring_lines(
         lines = hold(_parsed_lines(docs, depth))
         merged = hold(_merged_lines(lines, depth, similarity, hold))
         places = join_groups(lines.select(*_PLACE, "line"), merged, "line", _PLACE, "left")
-        assigned = hold(places.select(*_PLACE, F.coalesce("seed", "line").alias("template"), "variable"))
-        recurring = hold(_template_counts(assigned).where(F.col("texts") >= min_documents))
-        doomed = join_groups(assigned.drop("variable"), recurring, "template", _PLACE)
+        assigned = hold(places.select(*_PLACE, F.coalesce("template", "line").alias("template")))
+        counts = _template_counts(assigned).where(F.col("texts") >= min_documents)
+        recurring = hold(counts.join(_variable_fields(merged), "template", "left").fillna(0, ["variable"]))
+        doomed = join_groups(assigned, recurring, "template", _PLACE)
         if keep_first:
             doomed = doomed.where("document.text_hash != first.document.text_hash")
         listed = F.sort_array(F.collect_set(F.struct("number", "variable")))
@@ -92,37 +94,32 @@ def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def _merged_lines(lines: DataFrame, depth: int, similarity: float, hold: Hold) -> DataFrame:
-    """The distinct lines that join the template of a ``seed``, with a bit in ``variable`` per differing field."""
-    distinct = hold(lines.groupBy("line", "n_tokens", "leaf", "fields").agg(F.count("*").alias("members")))
-    bands = [
-        F.xxhash64("leaf", F.lit(band), *(F.col("fields")[field] for field in range(band, FIELDS, BANDS)))
-        for band in range(BANDS)
-    ]
-    banded = distinct.select("line", F.explode(F.array(*bands)).alias("band"))
-    seeds = banded.groupBy("band").agg(F.min("line").alias("seed"), F.count("*").alias("members")).where("members > 1")
-    seeded = join_groups(banded, hold(seeds), "band", ["line"])
-    pairs = hold(seeded.where("line != seed").select("line", "seed").distinct())
-    followers = pairs.groupBy("seed").agg(F.count("*").alias("members"))
-    seed_fields = hold(distinct.selectExpr("line AS seed", "fields AS seed_fields").join(followers, "seed"))
-
-    differs = [(F.col("fields")[field] != F.col("seed_fields")[field]).cast("int") for field in range(FIELDS)]
-    n_variable = F.bit_count("variable")
-    variable_share = n_variable * _field_span(F.col("n_tokens"), depth) / FIELDS / F.col("n_tokens")
-    return (
-        join_groups(pairs, seed_fields, "seed", ["line"])
-        .drop("members")
-        .join(distinct, "line")
-        .withColumn("variable", sum(bit * (1 << field) for field, bit in enumerate(differs)))
-        .where((n_variable < BANDS) & (1 - variable_share >= similarity))
-        .groupBy("line", "members")
-        .agg(F.min("seed").alias("seed"), F.min_by("variable", "seed").alias("variable"))
+    """The distinct lines that are not alone in their leaf, each with its ``template`` and its count, ``members``."""
+    counts = lines.groupBy("leaf", "line").agg(F.count("*").alias("members"))
+    leaves = counts.groupBy("leaf").agg(F.count("*").alias("leaf_size"), F.sum("members").alias("members"))
+    n_tokens = F.col("n_tokens")
+    n_variable = F.floor((1 - similarity) * n_tokens * FIELDS / _field_span(n_tokens, depth) + _ROUNDING)
+    distinct = hold(
+        join_groups(lines, hold(leaves.where("leaf_size > 1")), "leaf", _PLACE)
+        .groupBy("line", "n_tokens", "leaf", "leaf_size", "fields")
+        .agg(F.count("*").alias("members"))
+        .withColumn("needed", (FIELDS - F.least(n_variable, F.lit(MAX_VARIABLE_FIELDS))).cast("int"))
     )
+    grouped = distinct.join(alike_groups(distinct, hold), "line", "left")
+    return grouped.select("line", "members", "fields", F.coalesce("group", "line").alias("template"))
+
+
+def _variable_fields(merged: DataFrame) -> DataFrame:
+    """Per template, a bit in ``variable`` for each field in which its lines differ."""
+    hashes = [F.col("fields")[field] for field in range(FIELDS)]
+    bits = [(F.min(value) != F.max(value)).cast("int") * (1 << field) for field, value in enumerate(hashes)]
+    return merged.groupBy("template").agg(sum(bits).alias("variable"))
 
 
 def _template_counts(assigned: DataFrame) -> DataFrame:
-    """Per template: its different ``texts``, lines (``members``), ``variable`` fields and ``first`` document."""
-    lines = assigned.withColumns({"members": F.lit(1), "first": precedence()}).fillna(0, ["variable"])
-    totals = F.sum("members").alias("members"), F.bit_or("variable").alias("variable"), F.min("first").alias("first")
+    """Per template: its different ``texts``, lines (``members``) and ``first`` document."""
+    lines = assigned.withColumns({"members": F.lit(1), "first": precedence()})
+    totals = F.sum("members").alias("members"), F.min("first").alias("first")
     per_text = lines.groupBy("template", "document.text_hash").agg(*totals)
     return per_text.groupBy("template").agg(F.count("*").alias("texts"), *totals)
 

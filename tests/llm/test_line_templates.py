@@ -1,6 +1,8 @@
 """Recurring line templates go, and nothing else does."""
 
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -82,3 +84,45 @@ def test_every_repeated_line_of_the_sample_goes(spark, tiny_dir):
 
 def test_an_empty_table(spark):
     assert drop_recurring_lines(frame(spark, [])).collect() == []
+
+
+def word(number):
+    """A made-up word for a number, without the digits that would be masked."""
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def groups_by_brute_force(lines, percent=70):
+    tokens, groups = [line.split() for line in lines], [{at} for at in range(len(lines))]
+    for (at, one), (other_at, other) in combinations(enumerate(tokens), 2):
+        same_leaf = len(one) == len(other) and one[:2] == other[:2]
+        if same_leaf and 100 * sum(a == b for a, b in zip(one, other)) >= percent * len(one):
+            united = groups[at] | groups[other_at]
+            for member in united:
+                groups[member] = united
+    return groups
+
+
+def templates_of(spark, lines, **options):
+    rows = drop_recurring_lines(frame(spark, enumerate(lines)), **options).collect()
+    return {row.doc_id: row.dropped_templates[0] for row in rows if row.dropped_lines}
+
+
+def test_unrelated_lines_of_a_crowded_leaf_hide_no_template(spark):
+    # Made-up bylines. The unrelated ones share all but two words with the recurring ones.
+    byline = "Posted by {} in the big {}".format
+    recurring = [byline(word(at), word(at // 5)) for at in range(200)]
+    unrelated = [byline(word(at), word(at)) for at in range(1000, 2000)]
+    groups = groups_by_brute_force(recurring + unrelated, 80)
+    found = templates_of(spark, recurring + unrelated, similarity=0.8)
+    assert len(found) == len(recurring)
+    assert found == {at: byline("<*>", word(at // 5)) for at, group in enumerate(groups) if len(group) > 2}
+
+
+def test_chains_of_alike_lines_form_one_template(spark):
+    draw = random.Random(1)
+    letters = {400: "abcdefghijklmn", 100: "abcdefghij"} | dict.fromkeys(range(2, 30), "abcd")
+    drawn = (["Leaf", word(size), *draw.choices(letters[size], k=5)] for size in letters for _ in range(size))
+    lines = sorted({" ".join(tokens) for tokens in drawn})
+    expected = {at for at, group in enumerate(groups_by_brute_force(lines)) if len(group) > 2 and at > min(group)}
+    found = set(templates_of(spark, lines, keep_first=True))
+    assert len(found) == len(expected) > 0 and found == expected
