@@ -21,7 +21,7 @@ def alike_groups(lines: DataFrame, hold: Hold) -> DataFrame:
     """``line`` and ``group``, the smallest line that a chain of alike lines reaches. That one has no row.
 
     ``lines`` is a stored table with a row per ``line``, its ``leaf`` and the ``leaf_size``. Two lines of a leaf
-    are alike when their ``fields`` agree in at least ``needed`` places.
+    are alike when their ``tokens``, one string with a space between them, agree in at least ``needed`` places.
     """
     entries = hold(_bucket_entries(lines, hold))
     seeds = entries.groupBy("bucket").agg(F.min("line").alias("other"), F.count("*").alias("members"))
@@ -42,7 +42,7 @@ def _bucket_entries(lines: DataFrame, hold: Hold) -> DataFrame:
     whole = (F.col("leaf_size") <= SMALL_LEAF) | (F.col("needed") <= 0)
     placed = (
         lines.where(~whole)
-        .select("line", "needed", "leaf", F.posexplode("fields").alias("place", "value"))
+        .select("line", "needed", "leaf", F.posexplode(F.split("tokens", " ")).alias("place", "value"))
         .select("line", "needed", F.xxhash64("leaf", "place", "value").alias("bucket"))
     )
     shared = hold(placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
@@ -78,8 +78,8 @@ def _alike(pairs: DataFrame, lines: DataFrame, hold: Hold) -> DataFrame:
     pairs = hold(pairs.distinct())
     ends = pairs.select(F.explode(F.array("line", "other")).alias("line"))
     uses = ends.groupBy("line").agg(F.count("*").alias("members"))
-    ones = hold(lines.select("line", "needed", "fields").join(uses, "line"))
-    others = ones.selectExpr("line AS other", "fields AS other_fields", "members")
+    ones = hold(lines.select("line", "needed", "tokens").join(uses, "line"))
+    others = ones.selectExpr("line AS other", "tokens AS other_tokens", "members")
     both = join_groups(join_groups(pairs, others, "other", ["line"]).drop("members"), ones, "line", ["other"])
-    agreeing = F.zip_with("fields", "other_fields", lambda one, other: one == other)
+    agreeing = F.zip_with(F.split("tokens", " "), F.split("other_tokens", " "), lambda one, other: one == other)
     return both.where(F.size(F.array_remove(agreeing, False)) >= F.col("needed")).select(*pairs.columns)

@@ -4,9 +4,10 @@ The tree has a fixed depth, as in Drain (He et al., 2017): a line descends by it
 then by its leading tokens, after tokens with digits have become ``<*>``. Lines of one leaf that are
 alike share a template, in which the fields where they differ are ``<*>`` too.
 
-Drain compares each line with every template of its leaf, one line after another. Here a line's
-remaining tokens form at most ``FIELDS`` fields, and a template holds all the lines that a chain of alike
-lines connects. That takes no order of arrival, and other lines of the leaf cannot hide a template.
+Drain compares each line with every template of its leaf, one line after another. Here a template holds
+all the lines that a chain of alike lines connects. That takes no order of arrival, and other lines of the
+leaf cannot hide a template. Lines are compared token by token. The ``FIELDS`` fields into which the tokens
+after the leading ones fall serve only to write a template out, and never decide what is dropped.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from forecourt.llm.frames import WORD, Hold, document_key, join_groups, pack, pr
 
 WILDCARD = "<*>"
 FIELDS = 12
-MAX_VARIABLE_FIELDS = 3
 
 _PLACE = ("document", "number")
 _ROUNDING = 1e-9
@@ -34,7 +34,7 @@ def drop_recurring_lines(
     """Drop every line whose template occurs in at least ``min_documents`` different texts.
 
     ``depth`` is the number of leading tokens that the tree branches on. Two lines of a leaf are alike
-    when at most ``MAX_VARIABLE_FIELDS`` fields differ and a share ``similarity`` of the line does not. With
+    when they have the same token in at least a share ``similarity`` of their places. With
     ``keep_first``, a template's lines stay in the text that has the smallest id, so no content is lost.
 
     Returns every input row with its ``text`` cleaned, and adds ``n_lines``, ``dropped_lines`` (their
@@ -72,11 +72,14 @@ def _field_span(n_tokens: Column, depth: int) -> Column:
     return F.greatest(n_tokens - depth, F.lit(FIELDS)).cast("long")
 
 
+def _field_hashes(tokens: Column, depth: int) -> Column:
+    edges = [(_field_span(F.size(tokens), depth) * field / FIELDS).cast("int") for field in range(FIELDS + 1)]
+    return F.array(*(F.hash(F.slice(tokens, start + depth + 1, end - start)) for start, end in zip(edges, edges[1:])))
+
+
 def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Every line that is not blank, reduced to the hashes of its tokens, its leaf and its fields."""
+    """Every line that is not blank: its ``tokens`` joined by spaces, their hash, and the hash of its leaf."""
     n_tokens = F.size("tokens")
-    edges = [(_field_span(n_tokens, depth) * field / FIELDS).cast("int") for field in range(FIELDS + 1)]
-    fields = [F.hash(F.slice("tokens", start + depth + 1, end - start)) for start, end in zip(edges, edges[1:])]
     return (
         docs.select(document_key().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -88,7 +91,7 @@ def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
             F.xxhash64("tokens").alias("line"),
             n_tokens.alias("n_tokens"),
             F.xxhash64(n_tokens, F.slice("tokens", 1, depth)).alias("leaf"),
-            F.array(*fields).alias("fields"),
+            F.concat_ws(" ", "tokens").alias("tokens"),
         )
     )
 
@@ -97,16 +100,18 @@ def _merged_lines(lines: DataFrame, depth: int, similarity: float, hold: Hold) -
     """The distinct lines that are not alone in their leaf, each with its ``template`` and its count, ``members``."""
     counts = lines.groupBy("leaf", "line").agg(F.count("*").alias("members"))
     leaves = counts.groupBy("leaf").agg(F.count("*").alias("leaf_size"), F.sum("members").alias("members"))
-    n_tokens = F.col("n_tokens")
-    n_variable = F.floor((1 - similarity) * n_tokens * FIELDS / _field_span(n_tokens, depth) + _ROUNDING)
     distinct = hold(
         join_groups(lines, hold(leaves.where("leaf_size > 1")), "leaf", _PLACE)
-        .groupBy("line", "n_tokens", "leaf", "leaf_size", "fields")
+        .groupBy("line", "n_tokens", "leaf", "leaf_size", "tokens")
         .agg(F.count("*").alias("members"))
-        .withColumn("needed", (FIELDS - F.least(n_variable, F.lit(MAX_VARIABLE_FIELDS))).cast("int"))
+        .withColumn("needed", F.ceil(F.col("n_tokens") * similarity - _ROUNDING).cast("int"))
+    )
+    return (
+        distinct.select("line", "members", evaluated_once(F.split("tokens", " ")).alias("tokens"))
+        .select("line", "members", _field_hashes(F.col("tokens"), depth).alias("fields"))
+        .join(alike_groups(distinct, hold), "line", "left")
+        .select("line", "members", "fields", F.coalesce("group", "line").alias("template"))
     )
-    grouped = distinct.join(alike_groups(distinct, hold), "line", "left")
-    return grouped.select("line", "members", "fields", F.coalesce("group", "line").alias("template"))
 
 
 def _variable_fields(merged: DataFrame) -> DataFrame:
@@ -136,7 +141,7 @@ def _template_text(line: Column, variable: Column, depth: int) -> Column:
 
 
 def _without_lines(docs: DataFrame, drops: DataFrame, depth: int) -> DataFrame:
-    """Apply each document's list of drops. This is the only time that the texts are shuffled."""
+    """Apply each document's list of drops. This is the only time that whole texts are shuffled."""
     text, lines = F.col("row.text"), F.col("lines")
     dropped = F.coalesce("drops", F.array())
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped["number"])

@@ -126,3 +126,29 @@ def test_chains_of_alike_lines_form_one_template(spark):
     expected = {at for at, group in enumerate(groups_by_brute_force(lines)) if len(group) > 2 and at > min(group)}
     found = set(templates_of(spark, lines, keep_first=True))
     assert len(found) == len(expected) > 0 and found == expected
+
+
+def footers(n_tokens, places):
+    """Three made-up lines of one leaf that differ in the given places."""
+    return [" ".join(name if at in places else word(at) for at in range(n_tokens)) for name in ("xu", "yo", "zed")]
+
+
+@pytest.mark.parametrize("percent", [90, 70, 50])
+def test_likeness_is_the_share_of_equal_tokens(spark, percent):
+    alike, unlike = footers(60, [5, 20, 35, 50]), []
+    for n_tokens in (10, 20, 61, 1000):
+        allowed = n_tokens * (100 - percent) // 100
+        places = random.Random(n_tokens).sample(range(2, n_tokens), allowed + 1)
+        alike += footers(n_tokens, places[:allowed])
+        unlike += [line.upper() for line in footers(n_tokens, places)]
+    assert sorted(templates_of(spark, alike + unlike, similarity=percent / 100)) == list(range(len(alike)))
+
+
+def test_long_lines_of_a_crowded_leaf_match_brute_force(spark):
+    draw = random.Random(2)
+    bases = [draw.choices("abcdef", k=38) for _ in range(60)]
+    varied = ([draw.choice("uvwxyz") if draw.random() < 0.2 else token for token in base] for base in bases * 5)
+    lines = sorted({" ".join(["Small", "print", *tokens]) for tokens in varied})
+    expected = {at for at, group in enumerate(groups_by_brute_force(lines)) if len(group) > 2}
+    found = set(templates_of(spark, lines))
+    assert len(found) == len(expected) < len(lines) and found == expected
