@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 import duckdb
 import numpy as np
@@ -44,8 +44,18 @@ def _run_job(spark: SparkSession, name: str, data_dir: str, options: Row) -> lis
     return rows_of(jobs()[name](spark, data_dir, **options))
 
 
-def rows_shuffled(spark: SparkSession, work: Callable[[], Any]) -> int:
-    """How many rows the jobs of ``work`` write to shuffles."""
+class Cost(NamedTuple):
+    """What some work took."""
+
+    jobs: int
+    bytes_read: int
+    rows_read: int
+    rows_shuffled: int
+    rows_written: int
+
+
+def cost_of(spark: SparkSession, work: Callable[[], Any]) -> Cost:
+    """Add up the metrics of the jobs that ``work`` starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -54,8 +64,11 @@ def rows_shuffled(spark: SparkSession, work: Callable[[], Any]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    job_ids = tracker.getJobIdsForGroup(group)
+    stage_ids = {stage for job in job_ids for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in stage_ids if tracker.getStageInfo(stage)]
+    metrics = ("inputBytes", "inputRecords", "shuffleWriteRecords", "outputRecords")
+    return Cost(len(job_ids), *(sum(getattr(stage, metric)() for stage in stages) for metric in metrics))
 
 
 def frame_of(spark: SparkSession, schema: str | StructType, rows: Iterable[Row | tuple]) -> DataFrame:

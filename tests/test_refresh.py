@@ -18,7 +18,7 @@ from forecourt.streaming.batches import Ledger
 from forecourt.streaming.ingest import IngestStream
 from tests import brute_force
 from tests.odd_tables import advert_page, index_page, listing, page
-from tests.support import assert_same_rows, frame_of, rows_of, rows_shuffled, write_tables
+from tests.support import assert_same_rows, cost_of, frame_of, rows_of, write_tables
 
 STORED, UNDATED, CARLESS = listing("1", "a"), listing("2", "a"), listing("3", "a")
 REPRICED, SHARING, WAITING = listing("4", "a"), listing("5", "a"), listing("6", "a")
@@ -165,7 +165,7 @@ def test_a_small_batch_shuffles_none_of_a_long_history(spark, data_dir, folders)
     stream = IngestStream(Store.copy_of(spark, data_dir, folders["store_dir"]), folders["state_dir"])
     stream.process(frame_of(spark, schemas.RAW_PAGES, history), 0)
     late_page = frame_of(spark, schemas.RAW_PAGES, [advert_page(2, adverts[0], hour=1, price=7)])
-    assert 0 < rows_shuffled(spark, lambda: stream.process(late_page, 1)) < len(adverts) / 4
+    assert 0 < cost_of(spark, lambda: stream.process(late_page, 1)).rows_shuffled < len(adverts) / 4
     sold_counts = {row["sold_vehicles"] for row in rows_of(stream.store.read("dealers"))}
     assert sold_counts == {7, *range(101, 1_100)}
 
