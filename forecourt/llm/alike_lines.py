@@ -1,85 +1,166 @@
-"""The groups that chains of alike lines form, found exactly and in DataFrame functions only.
+"""The templates that chains of alike lines form, found exactly and in DataFrame functions only.
 
-Lines are dealt into buckets so that any two alike lines share one. Each line is first compared with the
-seed of each of its buckets, which links a large family in linear work. Then all the pairs of a bucket that
-are still in different groups are compared, so the result is that of comparing every pair of a leaf.
+A leaf that fits one tile is compared whole. A larger one is first split by signatures: if two lines may
+differ in ``d`` places, they agree throughout one of any ``d + 1`` disjoint parts. Where that leaves many
+unlike lines together, as a shared skeleton does, the parts are drawn again so that each gets some of the
+places in which those lines vary most. Lines are only ever compared inside the bounded tiles of
+:mod:`~forecourt.llm.neighbourhoods`, and only the links that join two groups are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.components import connected_components
-from forecourt.llm.frames import ROWS_PER_SALT, Hold, join_groups
+from forecourt.functions.arrays import bind
+from forecourt.llm.neighbourhoods import Neighbourhoods, Tiling
+from forecourt.operators.groups import Groups
+from forecourt.working import WorkingTables
+
+TILE_LINES = 64
+TILE_TOKENS = 1 << 18
+# These two affect only the cost: how often a crowd is split again, and on how many of its lines the parts are chosen.
+MAX_RESPLITS = 3
+GUIDE_LINES = 32
 
-# Up to this many lines, comparing a whole leaf costs less than indexing it. The result is the same.
-SMALL_LEAF = 16
+_ROUNDING = 1e-9
 
 
-def alike_groups(lines: DataFrame, hold: Hold) -> DataFrame:
-    """``line`` and ``group``, the smallest line that a chain of alike lines reaches. That one has no row.
+class Templates(NamedTuple):
+    """The templates of more than one line.
 
-    ``lines`` is a stored table with a row per ``line``, its ``leaf`` and the ``leaf_size``. Two lines of a leaf
-    are alike when their ``tokens``, one string with a space between them, agree in at least ``needed`` places.
+    ``lines`` has the ``template`` of each ``line`` in them, and ``fields`` lists the ``variable`` places of
+    each ``template``: those in which its lines differ.
     """
-    entries = hold(_bucket_entries(lines, hold))
-    seeds = entries.groupBy("bucket").agg(F.min("line").alias("other"), F.count("*").alias("members"))
-    seeded = hold(join_groups(entries, hold(seeds.where("members > 1")), "bucket", ["line"]).where("line != other"))
-    groups = connected_components(_alike(seeded.select("line", "other"), lines, hold)).toDF("line", "group")
 
-    rest = seeded.join(groups, "line", "left").select("bucket", "line", F.coalesce("group", "line").alias("group"))
-    bridges = _alike(_pairs_across_groups(hold(rest), hold), lines, hold).select("group", "other_group")
-    return connected_components(groups.union(bridges)).toDF("line", "group")
+    lines: DataFrame
+    fields: DataFrame
+
+
+def find_templates(
+    lines: DataFrame,
+    with_tokens: Callable[[DataFrame], DataFrame],
+    depth: int,
+    similarity: float,
+    tables: WorkingTables,
+) -> Templates:
+    """Connect the lines of each ``leaf`` that have the same token in at least a share ``similarity`` of their places.
+
+    ``lines`` is a stored table with a row per ``line``, its ``leaf`` and ``n_tokens``. Only the rows that share
+    their leaf are handed to ``with_tokens``, which adds ``tokens``, an array of their hashes.
+    """
+    tiling, found = Tiling(tables, TILE_TOKENS), []
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        filled = F.sort_array(F.collect_set(F.struct("component", "tokens")))
+        gathered = tiles.groupBy("centre", "tile").agg(filled.alias("lines"))
+        found.append(tables.hold(gathered.select(F.inline(_spanning_links(F.col("lines"), similarity)))))
+        return found[-1].select("one", "other")
+
+    def split_again(crowds: DataFrame) -> DataFrame:
+        guides = Groups.hold(tables, _places_by_variety(crowds), "centre")
+        guided = tables.hold(guides.attach(crowds, ["node"]).select("centre", "node", "load", "tokens", "places"))
+        return _split(guided, F.transform("places", lambda place: F.col("tokens")[place]), similarity, tables)
+
+    load = F.least(F.greatest("n_tokens", F.lit(TILE_TOKENS // TILE_LINES)), F.lit(TILE_TOKENS // 2))
+    leaves = tiling.size_up(lines.withColumnsRenamed({"line": "node", "leaf": "centre"}).withColumn("load", load))
+    members = tables.hold(with_tokens(leaves.members).select("centre", "node", "load", "tokens", "blocks"))
+    neighbourhoods = Neighbourhoods(members.where("blocks = 1"), divided=False)
+    if leaves.divided:
+        after_leading = F.slice("tokens", depth + 1, F.size("tokens"))
+        parts = tiling.size_up(tables.hold(_split(members.where("blocks > 1"), after_leading, similarity, tables)))
+        neighbourhoods = parts._replace(members=parts.members.unionByName(neighbourhoods.members))
 
+    components = tiling.connect(neighbourhoods, links_in, [split_again] * MAX_RESPLITS).toDF("line", "template")
+    links = reduce(DataFrame.union, found).withColumnRenamed("one", "line").join(components, "line")
+    differing = links.select("template", F.explode("differing").alias("place"))
+    return Templates(components, differing.groupBy("template").agg(F.collect_set("place").alias("variable")))
 
-def _bucket_entries(lines: DataFrame, hold: Hold) -> DataFrame:
-    """``line`` and ``bucket``: the leaf if it is small, and otherwise each of the line's rarest values with its place.
 
-    All lines rank the values in the same order. So the rarest one on which two alike lines agree is not among
-    the ``needed - 1`` commonest of either, and those take no bucket (prefix filtering, Chaudhuri et al., 2006).
+def _agreements_needed(tokens: Column, similarity: float) -> Column:
+    return F.ceil(F.size(tokens) * similarity - _ROUNDING).cast("int")
+
+
+def _split(members: DataFrame, values: Column, similarity: float, tables: WorkingTables) -> DataFrame:
+    """Smaller neighbourhoods: the lines that share a signature stand under the first of them.
+
+    ``values`` are a line's tokens in the order in which they are dealt to the parts.
     """
-    whole = (F.col("leaf_size") <= SMALL_LEAF) | (F.col("needed") <= 0)
-    placed = (
-        lines.where(~whole)
-        .select("line", "needed", "leaf", F.posexplode(F.split("tokens", " ")).alias("place", "value"))
-        .select("line", "needed", F.xxhash64("leaf", "place", "value").alias("bucket"))
-    )
-    shared = hold(placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
-    n_rarest = F.greatest(F.size("ranked") - F.col("needed") + 1, F.lit(0))
-    return (
-        join_groups(placed, shared, "bucket", ["line"])
-        .groupBy("line", "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("members", "bucket"))).alias("ranked"))
-        .select("line", F.explode(F.slice("ranked.bucket", 1, n_rarest)).alias("bucket"))
-        .union(lines.where(whole).select("line", "leaf"))
-    )
-
-
-def _pairs_across_groups(entries: DataFrame, hold: Hold) -> DataFrame:
-    """The pairs of a bucket whose groups differ. A bucket's largest group is never joined with itself."""
-    sizes = entries.groupBy("bucket", "group").agg(F.count("*").alias("size"))
-    buckets = sizes.groupBy("bucket").agg(
-        F.max_by("group", "size").alias("largest"), F.sum("size").alias("members"), F.count("*").alias("n_groups")
-    )
-    mixed = hold(join_groups(entries, hold(buckets.where("n_groups > 1")), "bucket", ["line"]))
-    tiles = F.ceil(F.col("members") / ROWS_PER_SALT)
-    outsiders = mixed.where("group != largest").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    others = mixed.select("bucket", F.pmod("line", tiles), "line", "group")
-    return (
-        outsiders.join(others.toDF("bucket", "tile", "other", "other_group"), ["bucket", "tile"])
-        .where("other_group = largest OR other_group < group")
-        .select("line", "other", "group", "other_group")
-    )
-
-
-def _alike(pairs: DataFrame, lines: DataFrame, hold: Hold) -> DataFrame:
-    """The distinct ``pairs`` whose ``line`` and ``other`` are alike."""
-    pairs = hold(pairs.distinct())
-    ends = pairs.select(F.explode(F.array("line", "other")).alias("line"))
-    uses = ends.groupBy("line").agg(F.count("*").alias("members"))
-    ones = hold(lines.select("line", "needed", "tokens").join(uses, "line"))
-    others = ones.selectExpr("line AS other", "tokens AS other_tokens", "members")
-    both = join_groups(join_groups(pairs, others, "other", ["line"]).drop("members"), ones, "line", ["other"])
-    agreeing = F.zip_with(F.split("tokens", " "), F.split("other_tokens", " "), lambda one, other: one == other)
-    return both.where(F.size(F.array_remove(agreeing, False)) >= F.col("needed")).select(*pairs.columns)
+    parts = F.size("tokens") - _agreements_needed(F.col("tokens"), similarity) + 1
+
+    def signatures(dealt: Column) -> Column:
+        def signature(part: Column) -> Column:
+            places = F.sequence(part, F.greatest(F.size(dealt) - 1, part), parts)
+            return F.xxhash64("centre", part, F.transform(places, lambda place: F.get(dealt, place)))
+
+        return F.transform(F.sequence(F.lit(0), parts - 1), signature)
+
+    signed = members.select("node", F.explode(bind(values, signatures)).alias("signature"))
+    buckets = signed.groupBy("signature").agg(F.min("node").alias("centre"), F.count("*").alias("members"))
+    placed = Groups.hold(tables, buckets.where("members > 1"), "signature").attach(signed, ["node"])
+    lines = members.select("node", "load", "tokens").dropDuplicates(["node"])
+    return placed.select("centre", "node").distinct().join(lines, "node")
+
+
+def _places_by_variety(crowds: DataFrame) -> DataFrame:
+    """Per ``centre``, its ``places``: first those in which some of its lines differ most often from each other."""
+    rank = F.row_number().over(Window.partitionBy("centre").orderBy("node"))
+    few = crowds.withColumn("rank", rank).where(F.col("rank") <= GUIDE_LINES)
+    guides = few.groupBy("centre", "members").agg(F.collect_list("tokens").alias("lines"))
+    lines = F.col("lines")
+
+    def variety(_: Column, place: Column) -> Column:
+        changes = F.filter(lines, lambda tokens, at: tokens[place] != F.get(lines, at - 1)[place])
+        return F.struct(F.size(changes).alias("changes"), place.alias("place"))
+
+    ranked = F.sort_array(F.transform(lines[0], variety), asc=False)
+    return guides.select("centre", "members", ranked["place"].alias("places"))
+
+
+def _spanning_links(lines: Column, similarity: float) -> Column:
+    """For a tile's ``lines``, sorted by ``component``: a link from each component to the first of its group.
+
+    A link is ``one``, ``other`` and the ``differing`` places of the two lines that stand for them.
+    """
+
+    def opens_component(at: Column) -> Column:
+        return lines[at]["component"] != F.get(lines, at - 1)["component"]
+
+    def links(group: Column) -> Column:
+        def to_head(head: Column) -> Column:
+            def link(at: Column) -> Column:
+                one, other = lines[at], lines[head]
+                marks = F.transform(one["tokens"], lambda token, place: F.when(token != other["tokens"][place], place))
+                ends = one["component"].alias("one"), other["component"].alias("other")
+                return F.struct(*ends, F.array_compact(marks).alias("differing"))
+
+            return F.transform(F.filter(group, lambda at: (at > head) & opens_component(at)), link)
+
+        return bind(F.array_min(group), to_head)
+
+    return F.flatten(F.transform(_connected_groups(lines, similarity), links))
+
+
+def _connected_groups(lines: Column, similarity: float) -> Column:
+    """The positions of ``lines``, in groups. Each line in turn joins all the groups that hold a line alike to it."""
+
+    def connected(one: Column, other: Column) -> Column:
+        agreeing = F.zip_with(one["tokens"], other["tokens"], lambda mine, theirs: mine == theirs)
+        alike = F.size(F.array_remove(agreeing, False)) >= _agreements_needed(one["tokens"], similarity)
+        return (one["component"] == other["component"]) | alike
+
+    def admit(groups: Column, at: Column) -> Column:
+        def regroup(reached: Column) -> Column:
+            joined = F.concat(F.array(at), F.flatten(F.filter(groups, lambda _, number: reached[number])))
+            return F.concat(F.array(joined), F.filter(groups, lambda _, number: ~reached[number]))
+
+        def reaches(group: Column) -> Column:
+            return F.exists(group, lambda other: connected(lines[at], lines[other]))
+
+        return bind(F.transform(groups, reaches), regroup)
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(lines) - 1), F.array().cast("array<array<int>>"), admit)

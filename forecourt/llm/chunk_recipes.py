@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import bind, evaluated_once
-from forecourt.llm.frames import join_groups, store, text_or_empty
+from forecourt.llm.frames import store, text_or_empty
+from forecourt.operators.groups import join_groups
 from forecourt.operators.joins import as_lookup
 
 MAX_CHUNK_SENTENCES = 256

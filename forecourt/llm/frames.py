@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.runtime import scratch_folder, shared_folder
-from forecourt.sources import folders
+from forecourt.runtime import scratch_folder
+from forecourt.working import WorkingTables, working_tables
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-MAX_HOT_GROUPS = 10_000
-MAX_SALTS = 4096
-ROWS_PER_SALT = 256
-
 MAX_BATCH_BYTES = 8 << 20
 MAX_PLAN_TEXT = 256 << 10
 
-Hold = Callable[[DataFrame], DataFrame]
-
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PLAN_TEXT = "spark.sql.maxPlanStringLength"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -61,7 +55,10 @@ def unpack(rows: DataFrame, **columns: Column) -> DataFrame:
     """Undo :func:`pack` and add ``columns``. Each takes the place of a caller's column of its name."""
     names = rows.schema["row"].dataType.names
     own = {name.lower() if name.lower() in columns else name: F.col("row").getField(name) for name in names}
-    return rows.select(*(column.alias(name) for name, column in (own | columns).items()))
+    # In a step of their own, because inside a lambda a name would mean the caller's column selected beside it.
+    computed = rows.select("row", *(column.alias(f"new_{name}") for name, column in columns.items()))
+    added = {name: F.col(f"new_{name}") for name in columns}
+    return computed.select(*(column.alias(name) for name, column in (own | added).items()))
 
 
 def in_small_batches(texts: DataFrame) -> DataFrame:
@@ -87,52 +84,32 @@ def _set_default(spark: SparkSession, name: str, value: int) -> None:
         spark.conf.set(name, value)
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder, where they outlive any executor, and return a scan of them.
+def literal(values: list, data_type: str) -> Column:
+    """A large constant, handed over in one piece. The optimizer parses it once."""
+    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)
 
-    Nothing will read the shuffle files behind the table again, so Spark is told to free them at once.
-    """
-    spark, path = rows.sparkSession, path or scratch_folder(rows.sparkSession)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, where they outlive any executor, and return a scan of them."""
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    with _freeing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Hold]:
-    """Yield a :func:`store` whose tables are removed when the block ends."""
-    with folders.temporary(spark, shared_folder(spark)) as folder:
-        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
+def workspace(spark: SparkSession) -> Iterator[WorkingTables]:
+    """Yield the tables for an operator's intermediate results, which are removed when the block ends."""
+    with _freeing_shuffles(spark), working_tables(spark) as tables:
+        yield tables
 
 
-def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to the figures of their group, splitting large groups over many tasks.
-
-    ``groups`` is a stored table with one row per ``key`` and the group's row count in ``members``. The
-    rows of a large group are salted by ``spread_by``, and its figures are copied to every salt. Only
-    the hashes of the ``MAX_HOT_GROUPS`` largest are broadcast; any other group is too small a share to matter.
-    """
-    salts = F.least(F.ceil(F.col("members") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    hot = F.broadcast(
-        groups.where(F.col("members") > ROWS_PER_SALT)
-        .select(F.xxhash64(key).alias("_group"), "members")
-        .orderBy(F.desc("members"), "_group")
-        .limit(MAX_HOT_GROUPS)
-        .groupBy("_group")
-        .agg(F.max(salts).alias("_salts"))
-    )
-
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        marked = table.withColumn("_group", F.xxhash64(key)).join(hot, "_group", "left")
-        return marked.withColumn("_salt", salt).drop("_group", "_salts")
-
-    ways = F.coalesce("_salts", F.lit(1))
-    spread_out = salted(rows, F.pmod(F.hash(*spread_by), ways))
-    copied = salted(groups, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread_out.join(copied, [key, "_salt"], how).drop("_salt")
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffle files behind a written table again, so Spark is told to free them at once."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

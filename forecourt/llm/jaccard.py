@@ -7,7 +7,7 @@
 4. :mod:`~forecourt.llm.size_aware` joins each neighbourhood in tiles of bounded size and returns only
    spanning links, so pairs are never written out.
 5. A neighbourhood of several tiles is mostly connected through its centre by then. The members that are
-   not are joined with all the others, tile by tile, so no link is lost.
+   not are joined with all the others by :mod:`~forecourt.llm.neighbourhoods`, so no link is lost.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.components import connected_components
-from forecourt.llm.frames import join_groups, precedence, store, working_tables
+from forecourt.llm.frames import store, workspace
+from forecourt.llm.neighbourhoods import Tiling
+from forecourt.llm.set_groups import label_documents
 from forecourt.llm.shingles import shared_shingles
 from forecourt.llm.size_aware import SUBSET_SIZE, JoinRule
+from forecourt.operators.groups import Groups
+from forecourt.working import WorkingTables
 
 # A subset is shuffled as a row, while a list entry is only read from an array. This is their ratio in time.
 SUBSET_COST = 100
@@ -48,14 +51,21 @@ def near_duplicate_groups(
     """
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
-    with working_tables(docs.sparkSession) as hold:
-        sets = hold(shared_shingles(docs, width, percent))
-        nodes = hold(_linkable_sets(sets, percent))
+    with workspace(docs.sparkSession) as tables:
+        sets = tables.hold(shared_shingles(docs, width, percent))
+        nodes = tables.hold(_linkable_sets(sets, percent))
         rule = JoinRule(percent, cheapest_boundary(nodes) if boundary is None else boundary)
         nodes = nodes.withColumn("light", (F.col("prefix") <= rule.boundary) & (F.col("least_overlap") >= SUBSET_SIZE))
-        components = _join_neighbourhoods(nodes, _neighbourhoods(nodes, rule), rule, tile_shingles)
-        set_components = _with_component(nodes.select("set_id", "node"), components)
-        return store(_label_documents(sets.select("document", "set_id", "size"), set_components))
+
+        def links_in(tiles: DataFrame) -> DataFrame:
+            described = nodes.select("node", "size", "prefix", "light", "centrality", "shared")
+            members = tiles.select("centre", "tile", "node", "component")
+            filled = members.join(described, "node").groupBy("centre", "tile")
+            return filled.applyInArrow(lambda tile: rule.spanning_links(tile), "one long, other long")
+
+        tiling = Tiling(tables, tile_shingles)
+        components = tiling.connect(tiling.size_up(tables.hold(_neighbourhoods(nodes, rule, tables))), links_in)
+        return store(label_documents(sets, nodes.join(components, "node"), tables))
 
 
 def _linkable_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -101,7 +111,7 @@ def _signatures(nodes: DataFrame) -> DataFrame:
     return loaded.select("node", "size", "centrality", "load", F.inline(entries))
 
 
-def _neighbourhoods(nodes: DataFrame, rule: JoinRule) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame, rule: JoinRule, tables: WorkingTables) -> DataFrame:
     """``centre``, ``node`` and ``load``, such that any two similar sets stand under a common centre.
 
     Of two similar sets the smaller one leads: it could reach the similarity with a set of its own size. A
@@ -115,87 +125,6 @@ def _neighbourhoods(nodes: DataFrame, rule: JoinRule) -> DataFrame:
         F.min(F.when(leads, size)).alias("smallest"),
         F.max(F.when(leads, F.struct("centrality", "node")))["node"].alias("centre"),
     )
-    searched = store(keys.where("members > 1 AND open AND smallest IS NOT NULL"))
-    met = join_groups(signatures, searched, "key", ["node"]).where(rule.linked(most, size, F.col("smallest")))
-    return store(met.select("centre", "node", "load").distinct())
-
-
-def _join_neighbourhoods(nodes: DataFrame, members: DataFrame, rule: JoinRule, tile_shingles: int) -> DataFrame:
-    """The connected components of all similar pairs."""
-
-    def links_in(tiles: DataFrame) -> DataFrame:
-        sets = nodes.select("node", "size", "prefix", "light", "centrality", "shared")
-        filled = tiles.join(sets, "node").groupBy("centre", "tile")
-        return filled.applyInArrow(lambda tile: rule.spanning_links(tile), "one long, other long")
-
-    blocks = F.ceil(F.sum("load") / tile_shingles).alias("blocks")
-    loads = store(members.groupBy("centre").agg(F.count("*").alias("members"), blocks).where("members > 1"))
-    members = store(join_groups(members, loads, "centre", ["node"]).drop("members"))
-    components = connected_components(links_in(_tiles_around_centres(members)))
-
-    divided = store(_with_component(members.where("blocks > 1"), components))
-    unsettled = store(_unsettled(divided, tile_shingles))
-    if unsettled.isEmpty():
-        return components
-    remaining = _tiles_across_blocks(join_groups(divided, unsettled, "centre", ["node"]))
-    return connected_components(components.union(links_in(remaining)))
-
-
-def _tiles_around_centres(members: DataFrame) -> DataFrame:
-    """Deal a neighbourhood's members into its ``blocks`` tiles, and put its centre into each."""
-    node, blocks = F.col("node"), F.col("blocks")
-    tiles = F.when(node == F.col("centre"), _below(blocks)).otherwise(F.array(F.pmod(F.xxhash64(node), blocks)))
-    return members.select("centre", node, node.alias("component"), F.explode(tiles).alias("tile"))
-
-
-def _unsettled(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """The neighbourhoods with members outside their largest component, the ``core``, and the blocks of each part."""
-    parts = members.groupBy("centre", "component").agg(F.sum("load").alias("load"), F.count("*").alias("members"))
-    sizes = parts.groupBy("centre").agg(
-        F.sum("members").alias("members"),
-        F.max_by("component", "load").alias("core"),
-        F.ceil(F.max("load") / tile_shingles).alias("core_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / tile_shingles).alias("outer_blocks"),
-    )
-    return sizes.where("outer_blocks > 0")
-
-
-def _tiles_across_blocks(members: DataFrame) -> DataFrame:
-    """Pair every outer block with every block. The core's blocks, being connected, need not meet each other."""
-    in_core, outer, lot = F.col("component") == F.col("core"), F.col("outer_blocks"), F.xxhash64("node")
-    block = F.when(in_core, outer + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, outer))
-    partners = _below(F.when(in_core, outer).otherwise(outer + F.col("core_blocks")))
-    tiles = F.transform(partners, lambda partner: F.array_sort(F.array(block, partner)))
-    return members.select("centre", "node", "component", F.explode(tiles).alias("tile"))
-
-
-def _below(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
-
-
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-
-def _label_documents(sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Carry the components of distinct sets back to the documents, and name each by its first document."""
-    copies = sets.groupBy("set_id").agg(F.min(precedence()).alias("first"), F.count("*").alias("members"))
-    copies = store(copies.join(components, "set_id", "left"))
-    alone = copies.where(F.isnull("component")).selectExpr("set_id", "members", "first", "members AS total")
-    linkable = copies.where(F.isnotnull("component")).withColumnRenamed("members", "copies")
-    families = linkable.groupBy("component").agg(
-        F.min("first").alias("first"), F.sum("copies").alias("total"), F.count("*").alias("members")
-    )
-    named = join_groups(linkable.drop("first"), store(families), "component", ["set_id"])
-    groups = store(alone.unionByName(named.selectExpr("set_id", "copies AS members", "first", "total")))
-
-    empty = F.col("size") == 0
-    first = F.when(empty, F.col("document")).otherwise(F.col("first.document"))
-    return join_groups(sets, groups, "set_id", ["document"]).select(
-        "document.doc_id",
-        F.col("size").alias("n_shingles"),
-        first["doc_id"].alias("component_id"),
-        F.when(empty, 1).otherwise(F.col("total")).alias("component_size"),
-        (first == F.col("document")).alias("kept"),
-        "document",
-    )
+    searched = Groups.hold(tables, keys.where("members > 1 AND open AND smallest IS NOT NULL"), "key")
+    met = searched.attach(signatures, ["node"]).where(rule.linked(most, size, F.col("smallest")))
+    return met.select("centre", "node", "load").distinct()

@@ -2,12 +2,14 @@
 
 The tree has a fixed depth, as in Drain (He et al., 2017): a line descends by its number of tokens and
 then by its leading tokens, after tokens with digits have become ``<*>``. Lines of one leaf that are
-alike share a template, in which the fields where they differ are ``<*>`` too.
+alike share a template, in which the tokens where they differ are ``<*>`` too.
 
 Drain compares each line with every template of its leaf, one line after another. Here a template holds
 all the lines that a chain of alike lines connects. That takes no order of arrival, and other lines of the
-leaf cannot hide a template. Lines are compared token by token. The ``FIELDS`` fields into which the tokens
-after the leading ones fall serve only to write a template out, and never decide what is dropped.
+leaf cannot hide a template.
+
+Lines, leaves and templates are counted on hashes alone. Tokens are fetched from one occurrence of each
+distinct line that shares its leaf, and travel as hashes of four bytes.
 """
 
 from __future__ import annotations
@@ -16,14 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import bind, evaluated_once
-from forecourt.llm.alike_lines import alike_groups
-from forecourt.llm.frames import WORD, Hold, document_key, join_groups, pack, precedence, store, unpack, working_tables
+from forecourt.llm.alike_lines import find_templates
+from forecourt.llm.frames import WORD, document_key, pack, store, unpack, workspace
+from forecourt.operators.groups import Groups
 
 WILDCARD = "<*>"
-FIELDS = 12
 
-_PLACE = ("document", "number")
-_ROUNDING = 1e-9
+_PLACE = ("doc_id", "text_hash", "number")
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _PLAIN_WORD = r"(?<!\S)[^\s0-9\p{L}]*+\p{L}[^\s0-9]*+(?!\S)"
 
@@ -45,114 +46,120 @@ def drop_recurring_lines(
     one text and get the same result. A null id sorts last, and a tie between ids goes by the texts'
     hashes. An empty table gives an empty result.
     """
-    with working_tables(docs.sparkSession) as hold:
-        lines = hold(_parsed_lines(docs, depth))
-        merged = hold(_merged_lines(lines, depth, similarity, hold))
-        places = join_groups(lines.select(*_PLACE, "line"), merged, "line", _PLACE, "left")
-        assigned = hold(places.select(*_PLACE, F.coalesce("template", "line").alias("template")))
+    if not 0 <= similarity <= 1:
+        raise ValueError(f"similarity must be from 0 to 1, not {similarity}")
+    texts = docs.select(document_key().alias("document"), "text")
+    with workspace(docs.sparkSession) as tables:
+        places = tables.hold(_parsed_lines(texts, depth))
+        anywhere = (F.first(name).alias(name) for name in _PLACE)
+        lines = tables.hold(places.groupBy("line", "leaf", "n_tokens").agg(F.count("*").alias("uses"), *anywhere))
+        templates = find_templates(lines, lambda wanted: _with_tokens(wanted, texts), depth, similarity, tables)
+
+        may_recur = (
+            lines.join(templates.lines, "line", "left")
+            .where(F.isnotnull("template") | (F.col("uses") >= min_documents))
+            .selectExpr("line", "coalesce(template, line) AS template", "uses AS members")
+        )
+        uses = Groups.hold(tables, may_recur, "line").attach(places, _PLACE)
+        assigned = tables.hold(uses.select(*_PLACE, "template"))
         counts = _template_counts(assigned).where(F.col("texts") >= min_documents)
-        recurring = hold(counts.join(_variable_fields(merged), "template", "left").fillna(0, ["variable"]))
-        doomed = join_groups(assigned, recurring, "template", _PLACE)
+        recurring = Groups.hold(tables, counts.join(templates.fields, "template", "left"), "template")
+        doomed = recurring.attach(assigned, _PLACE)
         if keep_first:
-            doomed = doomed.where("document.text_hash != first.document.text_hash")
+            doomed = doomed.where("text_hash != first_text")
         listed = F.sort_array(F.collect_set(F.struct("number", "variable")))
-        drops = store(doomed.groupBy("document").agg(listed.alias("drops")))
-    return _without_lines(docs, drops, depth)
+        drops = store(doomed.groupBy(_document()).agg(listed.alias("drops")))
+    return _without_lines(docs, drops)
+
 
+def _document() -> Column:
+    return F.struct("doc_id", "text_hash").alias("document")
 
-def _tokens(line: Column) -> Column:
-    """A line's tokens, with those that hold a digit masked. A line without a plain word is data, and stays literal."""
-    maskable = line.rlike("[0-9]") & line.rlike(_PLAIN_WORD)
-    masked = F.when(maskable, F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
-    return F.regexp_extract_all(masked, F.lit(WORD), 0)
 
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
-def _field_span(n_tokens: Column, depth: int) -> Column:
-    """How many token places the fields divide among them: one each, or all the tokens of a longer line."""
-    return F.greatest(n_tokens - depth, F.lit(FIELDS)).cast("long")
 
+def _masked(line: Column) -> Column:
+    """A line's tokens with one space between them, and those that hold a digit masked.
 
-def _field_hashes(tokens: Column, depth: int) -> Column:
-    edges = [(_field_span(F.size(tokens), depth) * field / FIELDS).cast("int") for field in range(FIELDS + 1)]
-    return F.array(*(F.hash(F.slice(tokens, start + depth + 1, end - start)) for start, end in zip(edges, edges[1:])))
+    A line without a plain word is data, and stays literal. Most lines need no change, and are not taken apart.
+    """
+    irregular = line.rlike(r"[0-9\x09-\x0D]") | line.contains("  ") | line.startswith(" ") | line.endswith(" ")
+    masked = F.when(line.rlike(_PLAIN_WORD), F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
+    return F.when(irregular, F.concat_ws(" ", F.regexp_extract_all(masked, F.lit(WORD), 0))).otherwise(line)
 
 
-def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Every line that is not blank: its ``tokens`` joined by spaces, their hash, and the hash of its leaf."""
-    n_tokens = F.size("tokens")
+def _parsed_lines(texts: DataFrame, depth: int) -> DataFrame:
+    """The place of every line that is not blank, its ``n_tokens``, and the hashes of the ``line`` and its ``leaf``."""
+    masked = F.col("masked")
     return (
-        docs.select(document_key().alias("document"), "text")
-        .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select("document", "number", evaluated_once(_tokens(F.col("line"))).alias("tokens"))
-        .where(n_tokens > 0)
+        texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .select("document.*", "number", evaluated_once(_masked(F.col("line"))).alias("masked"))
+        .where(masked != "")
+        .withColumn("n_tokens", _occurrences(masked, " ") + 1)
         .select(
-            "document",
-            "number",
-            F.xxhash64("tokens").alias("line"),
-            n_tokens.alias("n_tokens"),
-            F.xxhash64(n_tokens, F.slice("tokens", 1, depth)).alias("leaf"),
-            F.concat_ws(" ", "tokens").alias("tokens"),
+            *_PLACE,
+            "n_tokens",
+            F.xxhash64(masked).alias("line"),
+            F.xxhash64("n_tokens", F.substring_index(masked, " ", depth)).alias("leaf"),
         )
     )
 
 
-def _merged_lines(lines: DataFrame, depth: int, similarity: float, hold: Hold) -> DataFrame:
-    """The distinct lines that are not alone in their leaf, each with its ``template`` and its count, ``members``."""
-    counts = lines.groupBy("leaf", "line").agg(F.count("*").alias("members"))
-    leaves = counts.groupBy("leaf").agg(F.count("*").alias("leaf_size"), F.sum("members").alias("members"))
-    distinct = hold(
-        join_groups(lines, hold(leaves.where("leaf_size > 1")), "leaf", _PLACE)
-        .groupBy("line", "n_tokens", "leaf", "leaf_size", "tokens")
-        .agg(F.count("*").alias("members"))
-        .withColumn("needed", F.ceil(F.col("n_tokens") * similarity - _ROUNDING).cast("int"))
-    )
-    return (
-        distinct.select("line", "members", evaluated_once(F.split("tokens", " ")).alias("tokens"))
-        .select("line", "members", _field_hashes(F.col("tokens"), depth).alias("fields"))
-        .join(alike_groups(distinct, hold), "line", "left")
-        .select("line", "members", "fields", F.coalesce("group", "line").alias("template"))
-    )
+def _with_tokens(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the hashes of the ``tokens`` of the line at each row's place. A text is cut into lines once."""
+
+    def hashed(line: Column) -> Column:
+        return F.transform(F.split(_masked(line), " "), lambda token: F.hash(token))
 
+    def completed(lines: Column) -> Column:
+        return F.transform("rows", lambda row: row.withField("tokens", bind(lines[row["number"]], hashed)))
 
-def _variable_fields(merged: DataFrame) -> DataFrame:
-    """Per template, a bit in ``variable`` for each field in which its lines differ."""
-    hashes = [F.col("fields")[field] for field in range(FIELDS)]
-    bits = [(F.min(value) != F.max(value)).cast("int") * (1 << field) for field, value in enumerate(hashes)]
-    return merged.groupBy("template").agg(sum(bits).alias("variable"))
+    rows = F.collect_list(F.struct("*").dropFields("doc_id", "text_hash"))
+    requests = wanted.groupBy(_document()).agg(rows.alias("rows")).hint("shuffle_hash")
+    return texts.join(requests, "document").select(F.inline(bind(F.split("text", "\n"), completed)))
 
 
 def _template_counts(assigned: DataFrame) -> DataFrame:
-    """Per template: its different ``texts``, lines (``members``) and ``first`` document."""
-    lines = assigned.withColumns({"members": F.lit(1), "first": precedence()})
-    totals = F.sum("members").alias("members"), F.min("first").alias("first")
-    per_text = lines.groupBy("template", "document.text_hash").agg(*totals)
-    return per_text.groupBy("template").agg(F.count("*").alias("texts"), *totals)
+    """Per template: its different ``texts``, its lines (``members``), and the hash of its ``first_text``."""
+    per_text = assigned.groupBy("template", "text_hash").agg(
+        F.count("*").alias("lines"), F.min("doc_id").alias("doc_id")
+    )
+    return per_text.groupBy("template").agg(
+        F.count("*").alias("texts"),
+        F.sum("lines").alias("members"),
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))["text_hash"].alias("first_text"),
+    )
 
 
-def _template_text(line: Column, variable: Column, depth: int) -> Column:
+def _template_text(line: Column, variable: Column) -> Column:
     def generalised(tokens: Column) -> Column:
-        def token_or_wildcard(token: Column, at: Column) -> Column:
-            field = (((at - depth + 1).cast("long") * FIELDS - 1) / _field_span(F.size(tokens), depth)).cast("int")
-            return F.when(at < depth, token).when(F.getbit(variable, field) == 1, WILDCARD).otherwise(token)
+        def placed(at: Column, word: Column) -> Column:
+            return F.struct(at.alias("at"), word.alias("word"))
+
+        fixed = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), variable)
+        words = F.transform(fixed, lambda at: placed(at, tokens[at]))
+        wildcards = F.transform(variable, lambda at: placed(at, F.lit(WILDCARD)))
+        return F.concat_ws(" ", F.sort_array(F.concat(words, wildcards))["word"])
 
-        return F.concat_ws(" ", F.transform(tokens, token_or_wildcard))
+    def written(masked: Column) -> Column:
+        return F.when(F.isnull(variable), masked).otherwise(bind(F.split(masked, " "), generalised))
 
-    return bind(_tokens(line), generalised)
+    return bind(_masked(line), written)
 
 
-def _without_lines(docs: DataFrame, drops: DataFrame, depth: int) -> DataFrame:
-    """Apply each document's list of drops. This is the only time that whole texts are shuffled."""
+def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
+    """Apply each document's list of drops. A text without any is not taken apart."""
     text, lines = F.col("row.text"), F.col("lines")
     dropped = F.coalesce("drops", F.array())
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped["number"])
     cleaned = F.concat_ws("\n", F.transform(staying, lambda number: F.get(lines, number)))
     joined = pack(docs, document=document_key()).join(drops.hint("shuffle_hash"), "document", "left")
     return unpack(
-        joined.withColumn("lines", evaluated_once(F.split(text, "\n"))),
+        joined.withColumn("lines", evaluated_once(F.when(F.isnotnull("drops"), F.split(text, "\n")))),
         text=F.when(F.isnull("drops"), text).otherwise(cleaned),
-        n_lines=F.when(text != "", F.size(lines)).otherwise(0),
+        n_lines=F.when(text != "", _occurrences(text, "\n") + 1).otherwise(0),
         dropped_lines=dropped["number"],
-        dropped_templates=F.transform(
-            dropped, lambda drop: _template_text(F.get(lines, drop["number"]), drop["variable"], depth)
-        ),
+        dropped_templates=F.transform(dropped, lambda drop: _template_text(lines[drop["number"]], drop["variable"])),
     )

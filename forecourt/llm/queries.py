@@ -79,8 +79,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines whose template recurs across the corpus, and what was dropped."""
-    cleaned = line_templates.drop_recurring_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+    """Each document without the lines whose template recurs across the corpus, and what was dropped.
+
+    A template stays in the first text that has it, so near copies do not erase each other.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = line_templates.drop_recurring_lines(docs, keep_first=True)
     return cleaned.withColumn("n_dropped", F.size("dropped_lines"))
 
 

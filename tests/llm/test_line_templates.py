@@ -8,9 +8,10 @@ import pytest
 
 from forecourt.llm import queries
 from forecourt.llm.line_templates import drop_recurring_lines
-from tests.llm.corpus import awkward_rows, frame, prose, sample_rows
+from tests.llm.corpus import awkward_rows, data_folder, frame, nulls_last, prose, sample_rows, words_of
+from tests.support import cost_of
 
-# Made-up boilerplate. The long line has more tokens than the tree has fields.
+# Made-up boilerplate.
 LONG = "Terms apply " + " ".join(f"clause-{letter}" for letter in "abcdefghijklmnopqrstuvw") + " {}"
 BOILERPLATE = [
     (
@@ -43,7 +44,7 @@ def test_variable_fields_are_generalised(cleaned):
             "Accept all cookies",
             "Page <*> of <*>",
             "Posted by <*> in the forum",
-            LONG.replace("clause-w {}", "<*> <*>"),
+            LONG.format("<*>"),
         ]
 
 
@@ -78,7 +79,8 @@ def test_every_repeated_line_of_the_sample_goes(spark, tiny_dir):
         for at, line in enumerate(text.split("\n"))
         if len(holders[line]) > 2
     }
-    dropped = {(row.doc_id, at) for row in queries.line_dedup(spark, tiny_dir).collect() for at in row.dropped_lines}
+    rows = drop_recurring_lines(queries.read(spark, tiny_dir, "documents")).collect()
+    dropped = {(row.doc_id, at) for row in rows for at in row.dropped_lines}
     assert repeated and repeated <= dropped and len(dropped - repeated) < 0.02 * len(holders)
 
 
@@ -152,3 +154,85 @@ def test_long_lines_of_a_crowded_leaf_match_brute_force(spark):
     expected = {at for at, group in enumerate(groups_by_brute_force(lines)) if len(group) > 2}
     found = set(templates_of(spark, lines))
     assert len(found) == len(expected) < len(lines) and found == expected
+
+
+def masked(line):
+    tokens = words_of(line)
+    plain = [not set(token) & set("0123456789") for token in tokens]
+    is_data = not any(is_plain and any(map(str.isalpha, token)) for token, is_plain in zip(tokens, plain))
+    return " ".join(token if is_plain or is_data else "<*>" for token, is_plain in zip(tokens, plain))
+
+
+def cleaned_by_brute_force(rows):
+    """Each row's id, cleaned text, dropped lines and their templates, when the first text keeps its lines."""
+    rows, leaves, holders, template_of = sorted(rows, key=lambda row: nulls_last(row[0])), defaultdict(set), {}, {}
+    for line in {masked(line) for row in rows for line in (row[1] or "").split("\n")} - {""}:
+        leaves[line.count(" "), *line.split(" ")[:2]].add(line)
+    for lines in map(sorted, leaves.values()):
+        for line, group in zip(lines, groups_by_brute_force(lines)):
+            template_of[line] = frozenset(lines[at] for at in group)
+    for _, text, *_ in rows:
+        for line in (text or "").split("\n"):
+            holders.setdefault(template_of.get(masked(line)), {})[text] = None
+
+    expected = Counter()
+    for doc_id, text, *_ in rows:
+        lines, dropped = (text or "").split("\n"), {}
+        for at, line in enumerate(lines):
+            template = template_of.get(masked(line))
+            if template and len(holders[template]) > 2 and text != next(iter(holders[template])):
+                places = zip(*(member.split(" ") for member in template))
+                dropped[at] = " ".join(values[0] if len(set(values)) == 1 else "<*>" for values in places)
+        kept = "\n".join(line for at, line in enumerate(lines) if at not in dropped) if dropped else text
+        expected[doc_id, kept, tuple(dropped), tuple(dropped.values())] += 1
+    return expected
+
+
+def outcomes(rows):
+    return Counter((row.doc_id, row.text, tuple(row.dropped_lines), tuple(row.dropped_templates)) for row in rows)
+
+
+def test_the_sample_matches_brute_force(spark, tiny_dir):
+    assert outcomes(queries.line_dedup(spark, tiny_dir).collect()) == cleaned_by_brute_force(sample_rows(tiny_dir))
+
+
+def test_documents_of_many_lines_with_digits_match_brute_force(spark):
+    draw = random.Random(3)
+    vocabulary = [*"abcdefghi", "é", "7", "42", "x9", "--"]
+
+    def line():
+        opening = draw.choice([["Log", "in"], ["Log", "in"], ["Log", "3rd"], ["12", "5"], []])
+        tokens = opening + draw.choices(vocabulary, k=draw.choice([0, 1, 6, 6, 6, 9]))
+        return draw.choice([" ", " ", "  ", "\t"]).join(tokens) + draw.choice(["", "", " ", "\r"])
+
+    rows = [(doc_id, "\n".join(line() for _ in range(draw.randrange(1, 9)))) for doc_id in range(250)]
+    rows += [(300, rows[0][1]), (301, rows[9][1]), rows[20], *awkward_rows()]
+    expected = cleaned_by_brute_force(rows)
+    assert outcomes(drop_recurring_lines(frame(spark, rows), keep_first=True).collect()) == expected
+    assert 100 < sum(bool(dropped) and bool(text.strip()) for _, text, dropped, _ in expected)
+
+
+def test_a_large_family_with_outliers_matches_brute_force(spark):
+    draw = random.Random(4)
+    noisy = ([draw.choice("uvwxyz") if draw.random() < 0.3 else token for token in "abcdefghijkl"] for _ in range(500))
+    rows = list(enumerate(" ".join(["Small", "print", *tokens]) for tokens in noisy))
+    expected = cleaned_by_brute_force(rows)
+    assert outcomes(drop_recurring_lines(frame(spark, rows), keep_first=True).collect()) == expected
+    assert 5 < sum(not dropped for _, _, dropped, _ in expected) < 250
+
+
+def test_near_copies_do_not_erase_each_other(spark, tmp_path):
+    paragraphs = [prose(seed, 40) for seed in range(3)]
+    rows = [(doc_id, "\n".join(paragraphs) + ending) for doc_id, ending in enumerate([" ann", " bob", " cy"])]
+    cleaned = dict(queries.line_dedup(spark, data_folder(tmp_path, rows)).select("doc_id", "text").collect())
+    assert cleaned == {0: rows[0][1], 1: "", 2: ""}
+
+
+def test_the_rows_written_for_a_leaf_of_unrelated_lines_grow_with_its_lines(spark):
+    draw = random.Random(5)
+
+    def written(n_lines):
+        lines = [" ".join(["Tags", "are", *map(word, draw.choices(range(20), k=18))]) for _ in range(n_lines)]
+        return cost_of(spark, lambda: templates_of(spark, lines)).rows_written
+
+    assert written(4_000) < 5 * written(1_000)
