@@ -7,28 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import chunk_recipes, importance, jaccard, line_templates, mixing, nearest, pii, token_files
+from forecourt.llm import chunk_recipes, importance, jaccard, line_templates, minhash, mixing, nearest, pii, token_files
 from forecourt.llm.byte_bpe import BytePairCodec
+from forecourt.llm.clustering import Centroids
+from forecourt.llm.frames import literal, store
 from forecourt.llm.pii_rules import BASE_KINDS
+from forecourt.llm.whitening import Whitening
 
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-EXACT_DUPLICATES_SQL = r"""
-WITH normalised AS (
-    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
-)
-SELECT doc_id,
-       min(doc_id) OVER copies AS keep_id,
-       count(*) OVER copies AS group_size,
-       row_number() OVER (PARTITION BY text ORDER BY doc_id NULLS LAST) = 1 AS kept,
-       sha256(text) AS text_sha256
-FROM normalised
-WINDOW copies AS (PARTITION BY text)
-"""
-
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One Parquet table of a data folder."""
@@ -114,3 +104,41 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85, found by MinHash, and whether it is the one to keep."""
+    groups = minhash.minhash_groups(read(spark, data_dir, "documents"), width=5, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four leading whitened components, a row each, with the figures of the fit."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    whitening = Whitening.fit(vectors, components=4)
+    values = whitening.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(whitening.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(literal(whitening.explained(), "array<double>"), F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster, out of 40 after five iterations, with its distance and the inertia."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    centroids = Centroids.fit(vectors, k=40, dimensions=64, iterations=5, seed=2)
+    assigned = store(centroids.assign(vectors).select("vec_id", "cluster", "distance"))
+    totals = dict(assigned.groupBy("cluster").sum("distance").collect())
+    inertias = [totals.get(cluster, 0) for cluster in range(len(centroids.points))]
+    return assigned.withColumns(
+        {
+            "cluster_inertia": F.get(literal(inertias, "array<long>"), F.col("cluster")),
+            "inertia": F.lit(sum(inertias)).cast("long"),
+            "centroid_sha256": F.get(literal(centroids.digests(), "array<string>"), F.col("cluster")),
+        }
+    )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -71,5 +73,13 @@ def sample_rows(data_dir: str) -> list[tuple]:
     return [tuple(row.values()) for row in documents.to_pylist()]
 
 
+def sql_result(data_dir: str, statement: str) -> Counter:
+    """The rows that DuckDB gives for a statement over a data folder's documents and embeddings."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return Counter(connection.sql(statement).fetchall())
+
+
 def nulls_last(value: int | None) -> tuple:
     return value is None, value
