@@ -25,11 +25,12 @@ def evaluated_once(value: Column) -> Column:
 def first_per_label(cells: Column) -> Column:
     """Keep the first struct of every ``label`` in an array, in the array's order."""
 
-    def keep_first(entries: Column) -> Column:
-        def among(labels: Column) -> Column:
-            firsts = F.filter(entries, lambda entry, at: F.array_position(labels, entry["label"]) > at)
-            return F.when(F.size(F.array_distinct(labels)) == F.size(labels), entries).otherwise(firsts)
+    def openings(ranked: Column) -> Column:
+        return F.filter(ranked, lambda entry, rank: ~entry["label"].eqNullSafe(F.get(ranked, rank - 1)["label"]))
 
-        return bind(entries["label"], among)
+    def keep_first(entries: Column) -> Column:
+        placed = F.transform(entries, lambda entry, at: F.struct(entry["label"].alias("label"), at.alias("at")))
+        firsts = F.transform(F.sort_array(bind(F.sort_array(placed), openings)["at"]), lambda at: entries[at])
+        return F.when(F.size(F.array_distinct(entries["label"])) == F.size(entries), entries).otherwise(firsts)
 
     return bind(cells, keep_first)

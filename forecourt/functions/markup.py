@@ -1,8 +1,9 @@
 """Selectors over HTML text, written as Spark's own regular-expression and array functions.
 
 They accept any attribute order, quote style and tag case. A regular expression cannot count, so
-markup is cut at the tags of one name and nesting is followed over the pieces. Repetitions over
-content never backtrack, which keeps matching off the stack however long a cell is.
+markup is cut at the tags of one name, and one pass over the pieces gives the depth of each. Only the
+content that is asked for is then put together. Repetitions over content never backtrack. So a page
+costs what its length does, however long its cells are and however deeply its tags nest or stay open.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.arrays import bind
+from forecourt.functions.arrays import bind, first_per_label
 from forecourt.functions.references import RARE_REFERENCE, with_plain_references
 from forecourt.functions.text import all_matches, decode_entities
 
@@ -22,7 +23,8 @@ _TAG_REST = rf"(?>[^>=]+|=\s*(?:{_QUOTED})?)*+(?:>|\z)"
 _ATTRIBUTE = rf"(?>[\s/]*[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?)"
 _VALUE = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
 _NOT_MARKUP = rf"(?is)<(?=[!s])(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
-_IRREGULAR = rf"""[&=](?:(?<=&){RARE_REFERENCE}|(?<==)\s*+(?:"[^"<]*+<|'[^'<]*+<))"""
+_IRREGULAR = rf"""[&=<](?:(?<=<)[A-Za-z/][^<>]*+<|(?<==)\s*+(?:"[^"<]*+<|'[^'<]*+<)|(?<=&){RARE_REFERENCE})"""
+_PAIRS = "array<struct<label: string, cell: string>>"
 
 
 def _name(tag: str) -> str:
@@ -56,8 +58,8 @@ def having_class(name: str) -> str:
 def live_markup(html: Column) -> Column:
     """A page without its comments, scripts and styles, whose content only looks like markup.
 
-    The few pages with a rare character reference, or a ``<`` inside a quoted attribute, are cut into their
-    tags and texts and rewritten so that they have neither. The selectors below rely on that.
+    The few pages with a rare character reference, or a ``<`` inside a tag, are cut into their tags and
+    texts and rewritten so that they have neither. The selectors below rely on that.
     """
 
     def regular(piece: Column) -> Column:
@@ -80,41 +82,56 @@ def text_of(fragment: Column) -> Column:
     return bind(fragment, extract)
 
 
-def elements(markup: Column, tag: str, condition: str = "") -> Column:
-    """The inner markup of every ``tag`` element that meets ``condition``, in document order."""
-    opening = rf"\A{_name(tag)}{condition}{_TAG_REST}"
-
-    def contents(pieces: Column) -> Column:
-        def content(piece: Column, at: Column) -> Column:
-            is_flat = F.coalesce(F.startswith(F.get(pieces, at + 1), F.lit("/")), F.lit(True))
-            whole = F.when(is_flat, piece).otherwise(_nested_element(F.slice(pieces, at + 1, F.size(pieces)), tag))
-            return F.when(F.rlike(piece, F.lit(opening)), F.regexp_replace(whole, opening, ""))
+def _cut(markup: Column, tag: str) -> Column:
+    """The pieces that start, without their ``<``, at each opening or closing ``tag``, after one that precedes them."""
+    # The leading space makes the first piece plain text even if the markup starts with the tag's name.
+    return F.split(F.concat(F.lit(" "), markup), f"<(?=/?{_name(tag)})")
 
-        return F.array_compact(F.transform(pieces, content))
 
-    # The leading space makes the first piece plain text even if the markup starts with the tag's name.
-    return bind(F.split(F.concat(F.lit(" "), markup), f"<(?=/?{_name(tag)})"), contents)
+def _positions(values: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(values) - 1)
 
 
-def _nested_element(pieces: Column, tag: str) -> Column:
-    """Join pieces, the first of which opens an element, up to the one that closes it.
+def _depths(pieces: Column) -> Column:
+    """How many elements are open in each piece, counting the first piece as an opening tag.
 
-    The rows and cells of inner tables get their depth as a suffix, as in ``<td:2``, by which
-    :func:`labelled_cells` tells them from those of the table around them.
+    Spark has no running total over an array, and a fold that builds one copies it at every step. But a
+    tag's rank among those of its kind says how many of the tags up to it open, and how many close.
     """
 
-    def state(depth: Column, text: Column) -> Column:
-        return F.struct(depth.alias("depth"), text.alias("text"))
+    def of_kind(closing: bool) -> Column:
+        def placed(at: Column, rank: Column) -> Column:
+            surplus = 2 * rank + 1 - at
+            return F.struct(at.alias("at"), (-surplus if closing else surplus).alias("depth"))
+
+        return F.transform(F.filter(_positions(pieces), lambda at: pieces[at].startswith("/") == closing), placed)
+
+    return F.sort_array(F.concat(of_kind(closing=False), of_kind(closing=True)))["depth"]
+
 
-    def take(so_far: Column, piece: Column) -> Column:
-        depth = so_far["depth"] + F.when(F.startswith(piece, F.lit("/")), -1).otherwise(1)
-        if tag == "table":
-            marked = F.regexp_replace(piece, f"</?{_name('t[rd]')}", F.format_string("$0:%d", depth))
-            piece = F.when(depth > 1, marked).otherwise(piece)
-        ended = state(F.lit(None), so_far["text"])
-        return F.when(depth > 0, state(depth, F.concat_ws("<", so_far["text"], piece))).otherwise(ended)
+def count_elements(markup: Column, tag: str, condition: str = "") -> Column:
+    """How many ``tag`` elements meet ``condition``."""
+    return F.regexp_count(markup, F.lit(f"<{_name(tag)}{condition}"))
 
-    return F.aggregate(pieces, state(F.lit(0), F.lit(None).cast("string")), take)["text"]
+
+def first_elements(markup: Column, count: int, tag: str, condition: str = "") -> Column:
+    """The inner markup of the first ``count`` such elements. One that is never closed runs to the end."""
+    opening = rf"\A{_name(tag)}{condition}{_TAG_REST}"
+
+    def up_to_its_end(pieces: Column) -> Column:
+        length = F.array_position(F.array_append(_depths(pieces), 0), 0) - 1
+        return F.array_join(F.slice(pieces, 1, length.cast("int")), "<")
+
+    def contents(pieces: Column) -> Column:
+        def content(at: Column) -> Column:
+            is_flat = F.coalesce(F.get(pieces, at + 1).startswith("/"), F.lit(True))
+            whole = F.when(is_flat, pieces[at]).otherwise(bind(F.slice(pieces, at + 1, F.size(pieces)), up_to_its_end))
+            return F.regexp_replace(whole, opening, "")
+
+        starts = F.filter(_positions(pieces), lambda at: pieces[at].rlike(opening))
+        return F.transform(F.slice(starts, 1, count), content)
+
+    return bind(_cut(markup, tag), contents)
 
 
 def first_element(markup: Column, tag: str, condition: str = "") -> Column:
@@ -122,7 +139,7 @@ def first_element(markup: Column, tag: str, condition: str = "") -> Column:
     name = _name(tag)
     # Stop at the element's end unless another opens before it, so that the rest of the page is rarely read.
     stretch = rf"(?s)<{name}{condition}{_up_to_tag('/?' + name)}(?:<{name}.*)?"
-    return F.get(elements(F.regexp_extract(markup, stretch, 0), tag, condition), 0)
+    return F.get(first_elements(F.regexp_extract(markup, stretch, 0), 1, tag, condition), 0)
 
 
 def attribute_values(markup: Column, tag: str, attribute: str) -> Column:
@@ -151,18 +168,68 @@ def first_attribute_within(markup: Column, outer: str, tag: str, attribute: str)
 def labelled_cells(table: Column, label_class: str) -> Column:
     """Pair each row's first cell of ``label_class`` with the next cell of that row.
 
-    ``table`` comes from :func:`elements`. The result is an array of ``(label, cell)`` texts.
+    ``table`` is a table's inner markup. The result is an array of ``(label, cell)`` texts in the order of
+    the rows, those of inner tables included. A row that repeats an earlier one's label may be left out.
     """
-    depth, same_depth = rf"(:[0-9]+|){_NAME_END}", rf"\1{_NAME_END}"
-    cell, row_edge = f"(?i:td){same_depth}", f"/?(?i:tr){same_depth}"
-    content = _up_to_tag(f"/?(?i:t[dr]){same_depth}")
+    cell, row_edge, content = _name("td"), f"/?{_name('tr')}", _up_to_tag(f"/?{_name('t[rd]')}")
 
     def next_cell(opening: str) -> str:
-        return rf"{_up_to_tag(row_edge + '|' + opening)}<{cell}{_TAG_REST}({content})"
+        return f"{_up_to_tag(row_edge + '|' + opening)}<{cell}{_TAG_REST}({content})"
 
-    row = rf"<(?i:tr){depth}(?={next_cell(cell + having_class(label_class))}{next_cell(cell)})"
-    return F.zip_with(
-        all_matches(table, row, 2),
-        all_matches(table, row, 3),
-        lambda label, value: F.struct(text_of(label).alias("label"), text_of(value).alias("cell")),
-    )
+    row = f"<{_name('tr')}{_TAG_REST}([^<]*+){next_cell(cell + having_class(label_class))}{next_cell(cell)}"
+
+    def pairs_in(flat: Column) -> Column:
+        return F.arrays_zip(all_matches(flat, row, 2), all_matches(flat, row, 3)).cast(_PAIRS)
+
+    def through_outline(parts: Column, outline: Column) -> Column:
+        def spelled_out(pair: Column, field: str) -> Column:
+            span = F.sequence(*(F.substring_index(pair[field], ":", side).cast("int") for side in (1, -1)))
+            return pair.withField(field, F.concat_ws("<", F.lit(""), F.transform(span, lambda at: parts[at]["piece"])))
+
+        starts = F.transform(all_matches(outline, row, 1), lambda span: F.substring_index(span, ":", 1).cast("int"))
+        rows = F.zip_with(starts, pairs_in(outline), lambda start, pair: F.struct(start, pair.alias("pair")))
+        labelled = F.transform(F.sort_array(rows)["pair"], lambda pair: spelled_out(pair, "label"))
+        return F.transform(first_per_label(labelled), lambda pair: spelled_out(pair, "cell"))
+
+    def nested(parts: Column) -> Column:
+        return bind(_outline(parts, label_class), lambda outline: through_outline(parts, outline))
+
+    pairs = F.when(table.rlike(f"<{_name('table')}"), bind(_table_parts(table), nested)).otherwise(pairs_in(table))
+    return F.transform(pairs, lambda pair: F.struct(*(text_of(pair[part]).alias(part) for part in ("label", "cell"))))
+
+
+def _table_parts(table: Column) -> Column:
+    """A table cut at every table, row and cell tag: each ``piece``, with the ``depth`` of the table it belongs to."""
+
+    def parts(stretch: Column, depth: Column) -> Column:
+        def part(piece: Column, at: Column) -> Column:
+            ends_table = (at == 0) & piece.startswith("/")
+            return F.struct((depth + ends_table.cast("int")).alias("depth"), piece.alias("piece"))
+
+        return F.transform(F.split(stretch, f"<(?=/?{_name('t[rd]')})"), part)
+
+    return bind(_cut(table, "table"), lambda stretches: F.flatten(F.zip_with(stretches, _depths(stretches), parts)))
+
+
+def _outline(parts: Column, label_class: str) -> Column:
+    """Nested tables as one flat table, depth after depth.
+
+    In place of its content, each tag is followed by ``first:last``, the span of the parts that hold it.
+    """
+
+    def written(ordered: Column) -> Column:
+        def tag_and_span(entry: Column, rank: Column) -> Column:
+            at, following = entry["at"], F.get(ordered, rank + 1)
+            end = F.when(following["depth"] == entry["depth"], following["at"]).otherwise(F.size(parts))
+            piece = parts[at]["piece"]
+            tag = (
+                F.when(piece.rlike(rf"\A{_name('td')}{having_class(label_class)}"), f'td class="{label_class}"')
+                .when(piece.rlike(rf"\A/?{_name('t[rd]')}"), F.regexp_extract(piece, r"\A/?..", 0))
+                .otherwise("/tr")
+            )
+            return F.concat(F.lit("<"), tag, F.lit(">"), at.cast("string"), F.lit(":"), (end - 1).cast("string"))
+
+        return F.array_join(F.transform(ordered, tag_and_span), "")
+
+    placed = F.transform(parts, lambda part, at: F.struct(part["depth"].alias("depth"), at.alias("at")))
+    return bind(F.sort_array(placed), written)

@@ -71,7 +71,7 @@ def open_first_fetches(pages: DataFrame, urls: DataFrame) -> DataFrame:
 @column_step
 def _with_tables() -> Columns:
     yield {"markup": markup.live_markup(F.col("html"))}
-    yield {"tables": evaluated_once(markup.elements(F.col("markup"), "table", DETAIL_TABLE))}
+    yield {"tables": evaluated_once(markup.first_elements(F.col("markup"), 2, "table", DETAIL_TABLE))}
     yield {"car_table": F.get("tables", 0), "seller_table": F.get("tables", 1)}
 
 
@@ -89,7 +89,7 @@ def has_seller() -> Column:
 def with_status() -> Columns:
     """Add ``detail_tables``, ``has_dates`` and the ``status`` that follows from them."""
     yield {
-        "detail_tables": F.coalesce(F.array_size("tables"), F.lit(0)),
+        "detail_tables": F.coalesce(markup.count_elements(F.col("markup"), "table", DETAIL_TABLE), F.lit(0)),
         "has_dates": F.isnotnull(markup.first_element(F.col("car_table"), "div", DATES_DIV)),
     }
     faulty = F.when(~is_live(), "expired").when(~F.col("has_dates"), "no_dates").when(~has_seller(), "no_seller")
@@ -133,7 +133,9 @@ def with_title() -> Columns:
     """Add ``list_title``, and the ``brand`` and ``model`` that it names."""
     yield {"list_title": F.when(is_live(), markup.text_of(markup.first_element(F.col("markup"), "a", TITLE_LINK)))}
     title = F.col("list_title")
-    yield {"brand": car_cells.full_brand(first_word(title)), "model": F.trim(F.regexp_replace(title, r"\([^)]*\)", ""))}
+    # A bracket that never closes is kept with all that follows, so that no later one searches for its end again.
+    without_notes = F.regexp_replace(title, r"\([^)]*+\)|(\([^)]*+)", "$1")
+    yield {"brand": car_cells.full_brand(first_word(title)), "model": F.trim(without_notes)}
 
 
 @column_step
