@@ -68,9 +68,9 @@ class Release:
 def choose_settings(spark: SparkSession, model_dir: str | None, name: str, preset: str | None = None) -> TreeSettings:
     """The named preset's settings; without a name, those last published, or else the default ones."""
     if preset is None and model_dir is not None:
-        for version in reversed(committed_versions(spark, model_dir)):
-            if folders.exists(spark, f"{version.path}/{name}"):
-                return saved_settings(spark, f"{version.path}/{name}")
+        for version in committed_versions(spark, model_dir):
+            if folders.exists(spark, f"{version}/{name}"):
+                return saved_settings(spark, f"{version}/{name}")
     return preset_settings(preset, name)
 
 

@@ -49,9 +49,14 @@ def unstored_links(links: DataFrame, listings: DataFrame, cars: DataFrame) -> Da
     """
     first = checkpoint(index_pages.first_links(links))
     ids = as_lookup(first.select("list_id"))
+    return lacking_rows(first, keys_found_in(listings, ids), keys_found_in(cars, ids))
+
+
+def lacking_rows(links: DataFrame, listed: DataFrame, with_car: DataFrame) -> DataFrame:
+    """The links whose ``list_id`` either table of distinct ids lacks, with ``has_listing`` and ``has_car``."""
     return (
-        first.transform(with_membership, keys_found_in(listings, ids), "has_listing")
-        .transform(with_membership, keys_found_in(cars, ids), "has_car")
+        links.transform(with_membership, listed, "has_listing")
+        .transform(with_membership, with_car, "has_car")
         .where(~(F.col("has_listing") & F.col("has_car")))
     )
 
@@ -61,11 +66,9 @@ def wanted_urls(links: DataFrame) -> DataFrame:
     return links.where(~F.col("has_car")).select(F.col("query_url").alias("url"))
 
 
-def carless_urls(pages: DataFrame, cars: DataFrame) -> DataFrame:
-    """The fetched addresses that a link may yet want, as their advert has no stored car."""
-    urls = advert_pages.advert_rows(pages).select("url").distinct()
-    fetched = urls.withColumn("list_id", index_pages.advert_at(F.col("url")))
-    return absent_from(cars, fetched, "list_id").select("url")
+def fetched_urls(pages: DataFrame) -> DataFrame:
+    """The ``url`` of every advert page, with the ``list_id`` of any link that can lead to it."""
+    return advert_pages.advert_rows(pages).select("url", index_pages.advert_at(F.col("url")).alias("list_id"))
 
 
 def match_pages(links: DataFrame, adverts: DataFrame) -> DataFrame:

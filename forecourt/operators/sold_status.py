@@ -20,12 +20,17 @@ def open_listings(listings: DataFrame, cars: DataFrame) -> DataFrame:
     return listings.select("list_id", "query_url").distinct().join(available, "list_id", "left_semi")
 
 
+def first_seen_sold(sold_links: DataFrame) -> DataFrame:
+    """When each ``query_url`` first showed in the sold index."""
+    return sold_links.groupBy("query_url").agg(F.min("fetched_at").alias("first_seen_sold"))
+
+
 def sold_candidates(sold_links: DataFrame, listings: DataFrame, cars: DataFrame) -> DataFrame:
     """The :func:`open_listings` whose address is in the sold index, with ``first_seen_sold``.
 
     The day's links narrow both stored tables before either is shuffled.
     """
-    sightings = lookup(sold_links.groupBy("query_url").agg(F.min("fetched_at").alias("first_seen_sold")))
+    sightings = lookup(first_seen_sold(sold_links))
     sighted = checkpoint(
         listings.join(sightings, "query_url").select("list_id", "query_url", "first_seen_sold").distinct()
     )
@@ -33,12 +38,6 @@ def sold_candidates(sold_links: DataFrame, listings: DataFrame, cars: DataFrame)
     return sighted.join(still_open, "list_id", "left_semi")
 
 
-def watched_urls(pages: DataFrame, listings: DataFrame, cars: DataFrame) -> DataFrame:
-    """The fetched addresses that belong to :func:`open_listings`. No other page can ever confirm a sale."""
-    fetched = advert_pages.advert_rows(pages).select(F.col("url").alias("query_url"), "fetched_at")
-    return checkpoint(sold_candidates(fetched, listings, cars).select(F.col("query_url").alias("url")).distinct())
-
-
 def dated_pages(pages: DataFrame, urls: DataFrame) -> DataFrame:
     """The advert pages at the stored ``urls`` that state both their posting and their last update."""
     return (

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from forecourt.operators import audit, index_pages, ingest, sold_status
 from forecourt.operators.joins import as_lookup, rows_missing_from, with_membership
 from forecourt.runtime import in_parallel, materialize
-from forecourt.sources.tables import UPSERT_KEYS, Store, check_schema, read_table, scan_table, without_nans
+from forecourt.sources.changes import ChangingTable
+from forecourt.sources.tables import Store, check_schema, read_table, scan_table, without_nans
 from forecourt.sources.versions import publish_once, publish_table, publish_tables
 
 _CAR_SEARCH = """
@@ -89,7 +90,7 @@ def pending_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _append_intake(store: Store, intake: DataFrame, tag: str | None = None) -> None:
     def append(table: str) -> None:
-        if tag and store.has_change(table, tag):
+        if tag and store.tables[table].has_change(tag):
             return
         rows = ingest.table_rows(intake, table)
         store.append(table, rows if "list_id" in rows.columns else rows_missing_from(store.read(table), rows), tag)
@@ -122,7 +123,7 @@ def sold_status_refresh(spark: SparkSession, data_dir: str, store_dir: str | Non
     cars = store.read("cars")
     sales, skipped = sold_status.find_sales(read_table(spark, data_dir, "raw_pages"), store.read("listings"), cars)
     publish_table(f"{store.folder}/skipped_sales", "candidates", skipped)
-    store.replace("cars", sold_status.mark_sold(cars, sales))
+    store.tables["cars"].replace(sold_status.mark_sold(cars, sales))
     stored = store.read("cars").select("list_id", "model", "availability", "price", *sold_status.SALE_COLUMNS)
     return with_membership(stored, sales.select("list_id"), "was_updated")
 
@@ -158,8 +159,8 @@ def _crawl_name(pages: DataFrame) -> str:
 
 
 def compact_store(spark: SparkSession, store_dir: str) -> None:
-    """Fold the changes of every table into a snapshot, so that reads no longer have to merge them."""
+    """Fold the changes of every table into a snapshot laid out by key, so that reads no longer merge them."""
     store = Store.find(spark, store_dir)
     if store is None:
         raise FileNotFoundError(f"There is no store in {store_dir}.")
-    in_parallel(spark, lambda table: store.replace(table, store.read(table)), UPSERT_KEYS)
+    in_parallel(spark, ChangingTable.compact, store.tables.values())

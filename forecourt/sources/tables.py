@@ -8,15 +8,17 @@ with the original. Every job accepts either kind of folder as its input.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField
 
-from forecourt.operators.joins import lookup
 from forecourt.runtime import scratch_folder
 from forecourt.sources import folders, schemas
-from forecourt.sources.versions import Version, committed_versions, publishing, recall, remember
+from forecourt.sources.changes import ChangingTable
+from forecourt.sources.keyed import Keys, key_of
+from forecourt.sources.versions import recall, remember
 
 # The tables that a store can change, and the columns by which an upsert finds the rows to replace.
 UPSERT_KEYS = {
@@ -30,8 +32,6 @@ UPSERT_KEYS = {
 STRAY_COLUMNS = ("index", "level_0")
 
 _ORIGIN = "origin"
-_SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
-_CHANGE_FIELDS = [StructField("removed", BooleanType()), StructField("version", IntegerType())]
 
 
 class SchemaMismatch(ValueError):
@@ -53,12 +53,18 @@ def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def without_nans(rows: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark orders NaN above every number, so it would pass ``price > 5``."""
-    return rows.selectExpr(
-        *(
-            f"nanvl(`{field.name}`, NULL) AS `{field.name}`" if field.dataType == DoubleType() else f"`{field.name}`"
-            for field in rows.schema
-        )
-    )
+    return rows.selectExpr(*(f"{_without_nan(field)} AS `{field.name}`" for field in rows.schema))
+
+
+def _without_nan(field: StructField) -> str:
+    return f"nanvl(`{field.name}`, NULL)" if field.dataType == DoubleType() else f"`{field.name}`"
+
+
+def layout_key(table: str) -> Column:
+    """What a store lays a table out by: the advert, or else the dealer and, as one may have very many rows, a hash."""
+    if UPSERT_KEYS[table] == ["list_id"]:
+        return key_of("list_id")
+    return key_of("dealer_id", F.expr(f"hex(xxhash64({', '.join(map(_without_nan, schemas.TABLES[table]))}))"))
 
 
 def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
@@ -81,8 +87,8 @@ def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
 class Store:
     """A writable copy of a data folder, for one writer at a time.
 
-    Each change to a table is one committed version. A change that carries a ``tag`` is made at most
-    once, so a restarted job can repeat its writes without checking how far it got.
+    Each of its ``tables`` is a :class:`~forecourt.sources.changes.ChangingTable`. Once one has been
+    compacted, reading it ``among`` some values of its :func:`layout_key` costs what those rows do.
     """
 
     spark: SparkSession
@@ -109,70 +115,37 @@ class Store:
         origin = recall(spark, f"{folder}/{_ORIGIN}")
         return cls(spark, folder, origin) if origin else None
 
-    def read(self, table: str, as_of: int | None = None) -> DataFrame:
-        """The table now, or as it was at a :meth:`version`, with NaN read as null."""
-        return without_nans(self.scan(table, as_of))
+    @cached_property
+    def tables(self) -> dict[str, ChangingTable]:
+        """The tables that can be changed, by name."""
+        return {
+            name: ChangingTable(
+                self.spark,
+                f"{self.folder}/{name}",
+                schemas.TABLES[name],
+                identity,
+                layout_key(name),
+                partial(scan_table, self.spark, self.origin, name),
+            )
+            for name, identity in UPSERT_KEYS.items()
+        }
+
+    def read(self, table: str, as_of: int | None = None, among: Keys | None = None) -> DataFrame:
+        """A changeable table now or at a :meth:`version`, perhaps only ``among`` some keys, with NaN read as null."""
+        return without_nans(self.tables[table].scan(as_of, among))
 
-    def scan(self, table: str, as_of: int | None = None) -> DataFrame:
-        """The last snapshot of the table, or else the original, with all later changes applied."""
-        versions = [version for version in self._versions(table) if as_of is None or version.number <= as_of]
-        snapshots = [version for version in versions if version.label.startswith(_SNAPSHOT)]
-        if not snapshots:
-            return self._with_changes(scan_table(self.spark, self.origin, table), table, versions)
-        base = self.spark.read.schema(schemas.TABLES[table]).parquet(snapshots[-1].path)
-        return self._with_changes(base, table, [version for version in versions if version > snapshots[-1]])
+    def scan(self, table: str) -> DataFrame:
+        """Any table of the data folder, with all changes applied."""
+        return self.tables[table].scan() if table in UPSERT_KEYS else scan_table(self.spark, self.origin, table)
 
     def version(self, table: str) -> int:
         """The number of the table's last change; 0 for an unchanged table."""
-        return max((version.number for version in self._versions(table)), default=0)
-
-    def has_change(self, table: str, tag: str) -> bool:
-        """Whether the change with this tag has been committed."""
-        return any(version.label.partition(".")[2] == tag for version in self._versions(table))
+        return self.tables[table].version()
 
     def append(self, table: str, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows."""
-        self._commit(table, _APPEND, rows.select(schemas.TABLES[table].names), tag)
+        """Add rows, unless a change with the ``tag`` has been made before."""
+        self.tables[table].append(rows, tag)
 
     def upsert(self, table: str, rows: DataFrame, removed: DataFrame | None = None, tag: str | None = None) -> None:
-        """Let ``rows`` take the place of all rows with their keys, and drop the ``removed`` keys."""
-        changes = rows.select(schemas.TABLES[table].names)
-        if removed is not None:
-            tombstones = removed.select(*UPSERT_KEYS[table], F.lit(True).alias("removed"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._commit(table, _UPSERT, changes, tag)
-
-    def replace(self, table: str, rows: DataFrame, tag: str | None = None) -> None:
-        """Write the whole table anew. Reads then skip everything before this snapshot."""
-        self._commit(table, _SNAPSHOT, rows.select(schemas.TABLES[table].names), tag)
-
-    def _versions(self, table: str) -> list[Version]:
-        return committed_versions(self.spark, f"{self.folder}/{table}")
-
-    def _commit(self, table: str, kind: str, rows: DataFrame, tag: str | None) -> None:
-        if tag and self.has_change(table, tag):
-            return
-        with publishing(self.spark, f"{self.folder}/{table}", f"{kind}.{tag}" if tag else kind) as path:
-            rows.write.mode("append").parquet(path)
-
-    def _with_changes(self, base: DataFrame, table: str, versions: list[Version]) -> DataFrame:
-        if not versions:
-            return base
-        changes = (
-            self.spark.read.schema(StructType(schemas.TABLES[table].fields + _CHANGE_FIELDS))
-            .option("basePath", f"{self.folder}/{table}")
-            .parquet(*(version.path for version in versions))
-        )
-        added = changes.where(F.isnull("removed")).drop("removed")
-        rows = base.withColumn("version", F.lit(0)).unionByName(added)
-        upserts = [version.number for version in versions if version.label.startswith(_UPSERT)]
-        if upserts:
-            key: Column = F.struct(*UPSERT_KEYS[table])
-            replaced = (
-                changes.where(F.col("version").isin(upserts))
-                .groupBy(key.alias("replaced_key"))
-                .agg(F.max("version").alias("replaced_in"))
-            )
-            superseded = (key == F.col("replaced_key")) & (F.col("version") < F.col("replaced_in"))
-            rows = rows.join(lookup(replaced), superseded, "left_anti")
-        return rows.drop("version")
+        """Let ``rows`` take the place of all rows with their keys, and drop the ``removed`` keys, once per ``tag``."""
+        self.tables[table].upsert(rows, removed, tag)

@@ -3,15 +3,18 @@
 Every run writes a new ``version=N`` subfolder and, last of all, an empty commit marker in it.
 Readers look only at marked versions. So a rerun supersedes the earlier output, a stopped run leaves
 it readable, and no data is ever overwritten or deleted.
+
+A folder with several versions also holds the number of a recent one. The search for the last version
+starts there, so its cost does not grow with their number, and a stale or lost number does no harm.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from typing import Any, NamedTuple
+from contextlib import contextmanager, suppress
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.runtime import in_parallel, materialize, scratch_folder
@@ -20,45 +23,66 @@ from forecourt.sources import folders
 MANIFEST = "current.json"
 
 _ONLY_TABLE = "rows"
-_MARKER = re.compile(r"(?P<path>.*/version=(?P<number>[0-9]+))/_COMMITTED\.?(?P<label>.*)")
+_RECENT = "_recent_version"
+
+
+def number_of(path: str) -> int:
+    """The number in a path that ends like ``version=7``."""
+    return int(path.rpartition("=")[2])
 
 
-class Version(NamedTuple):
-    """A committed version. ``label`` is what its writer said about it."""
+def is_committed(spark: SparkSession, folder: str, number: int) -> bool:
+    """Whether a version of a folder has been committed."""
+    return folders.exists(spark, f"{folder}/version={number}/_COMMITTED")
 
-    number: int
-    path: str
-    label: str
 
+def last_committed(spark: SparkSession, folder: str) -> int:
+    """The number of a folder's last committed version, or 0."""
+    return next(map(number_of, committed_versions(spark, folder)), 0)
 
-def committed_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The committed versions of a folder, oldest first."""
-    markers = map(_MARKER.fullmatch, folders.glob(spark, f"{folder}/version=*/_COMMITTED*"))
-    return sorted(Version(int(marker["number"]), marker["path"], marker["label"]) for marker in markers)
+
+def _last_claimed(spark: SparkSession, folder: str) -> int:
+    number = None
+    if folders.exists(spark, f"{folder}/{_RECENT}"):
+        # The file is rewritten in place, so a reader or a restart may meet it half written.
+        with suppress(ValueError, Py4JJavaError):
+            number = folders.read_json(spark, f"{folder}/{_RECENT}")["version"]
+    if number is None:
+        return max(map(number_of, folders.glob(spark, f"{folder}/version=*")), default=0)
+    while folders.exists(spark, f"{folder}/version={number + 1}"):
+        number += 1
+    return number
+
+
+def committed_versions(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of a folder's committed versions, newest first."""
+    for number in range(_last_claimed(spark, folder), 0, -1):
+        if is_committed(spark, folder, number):
+            yield f"{folder}/version={number}"
 
 
 def latest_version(spark: SparkSession, folder: str) -> str:
     """The path of the output that a folder currently stands for."""
-    versions = committed_versions(spark, folder)
-    if not versions:
-        raise FileNotFoundError(f"Nothing has been published in {folder}.")
-    return versions[-1].path
+    for path in committed_versions(spark, folder):
+        return folders.qualified(spark, path)
+    raise FileNotFoundError(f"Nothing has been published in {folder}.")
 
 
 @contextmanager
-def publishing(spark: SparkSession, folder: str | None, label: str = "") -> Iterator[str]:
+def publishing(spark: SparkSession, folder: str | None) -> Iterator[str]:
     """Yield the path of a new version, and commit it if the block ends without an error.
 
     Without a ``folder`` the output goes to the shared scratch space.
     """
     folder = folder or scratch_folder(spark)
-    taken = [int(path.rpartition("=")[2]) for path in folders.glob(spark, f"{folder}/version=*")]
-    number = max(taken, default=0) + 1
+    number = _last_claimed(spark, folder) + 1
     while not folders.create_marker(spark, f"{folder}/version={number}/_CLAIMED"):
         number += 1
     path = f"{folder}/version={number}"
     yield path
-    folders.create_marker(spark, f"{path}/_COMMITTED.{label}" if label else f"{path}/_COMMITTED")
+    folders.create_marker(spark, f"{path}/_COMMITTED")
+    if number > 1:
+        folders.write_json(spark, f"{folder}/{_RECENT}", {"version": number}, update=True)
 
 
 @contextmanager
@@ -102,24 +126,19 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def publish_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table that a folder holds. It is built and published only if there is none yet."""
-    if committed_versions(spark, folder):
+    if last_committed(spark, folder):
         return read_published(spark, folder, _ONLY_TABLE)
     return publish_table(folder, _ONLY_TABLE, build())
 
 
-def published_once(spark: SparkSession, folder: str) -> str:
-    """The path of the table that :func:`publish_once` put in a folder."""
-    return f"{latest_version(spark, folder)}/{_ONLY_TABLE}"
-
-
 def remember(spark: SparkSession, folder: str, settings: Any) -> Any:
     """Publish ``settings`` unless the folder has some already, and return those that it has."""
-    if not committed_versions(spark, folder):
+    if not last_committed(spark, folder):
         publish_json(spark, folder, "settings.json", settings)
     return recall(spark, folder)
 
 
 def recall(spark: SparkSession, folder: str) -> Any:
     """The settings kept by :func:`remember`, or ``None``."""
-    versions = committed_versions(spark, folder)
-    return folders.read_json(spark, f"{versions[0].path}/settings.json") if versions else None
+    number = last_committed(spark, folder)
+    return folders.read_json(spark, f"{folder}/version={number}/settings.json") if number else None

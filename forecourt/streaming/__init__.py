@@ -2,6 +2,6 @@
 
 A page or request counts however late it is, so there is no watermark that could expire state. What a
 stream has to remember therefore lives in ledgers, which are append-only Parquet tables, instead of in
-executor memory. Each batch writes only what it changes, and every write is keyed by the batch id, so
-that a replayed batch is harmless.
+executor memory. Each batch reads only its own keys and writes only what it changes. Every write is
+tagged with the batch id, so that a replayed batch is harmless.
 """

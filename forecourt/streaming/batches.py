@@ -1,21 +1,22 @@
-"""Running a function on the batches of a file stream, and remembering things between batches."""
+"""Running a function on the batches of a file stream, against a store as it was at the start."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.operators.joins import as_lookup, first_per_key, keys_found_in, lookup
-from forecourt.runtime import checkpoint
-from forecourt.sources import folders, schemas
+from forecourt.operators.joins import first_per_key
+from forecourt.runtime import in_parallel
+from forecourt.sources import schemas
+from forecourt.sources.changes import ChangingTable
+from forecourt.sources.keyed import Keys
 from forecourt.sources.tables import UPSERT_KEYS, Store
-from forecourt.sources.versions import committed_versions, publish_once, published_once, remember
+from forecourt.sources.versions import recall, remember
 
 FILES_PER_BATCH = 1_000
 
@@ -47,84 +48,11 @@ class Feed:
         )
 
 
-@dataclass(frozen=True)
-class Ledger:
-    """A table to which every batch, from batch 0 on, adds its rows exactly once.
-
-    Every ``merge_every`` batches are also written as one piece, and so are that many pieces in turn.
-    A read therefore opens only a few folders however long the stream has run.
-    """
-
-    spark: SparkSession
-    folder: str
-    merge_every: int = 16
-
-    def record(self, batch_id: int, build: Callable[[], DataFrame]) -> DataFrame:
-        """The batch's rows. They are built and written unless an earlier attempt has done so."""
-        stamp = F.lit(batch_id).cast("long")
-        return publish_once(self.spark, self._piece(batch_id, 1), lambda: build().withColumn("batch_id", stamp))
-
-    def last_batch(self) -> int:
-        """The id of the last batch recorded."""
-        begun = (int(path.rpartition("=")[2]) for path in folders.glob(self.spark, f"{self.folder}/batch=*"))
-        for batch_id in sorted(begun, reverse=True):
-            if committed_versions(self.spark, self._piece(batch_id, 1)):
-                return batch_id
-        raise FileNotFoundError(f"No batch has been recorded in {self.folder}.")
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._read([(batch_id, 1)])
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those up to an id, each with its ``batch_id``."""
-        end, size, pieces = 1 + (self.last_batch() if through is None else through), 1, []
-        while end:
-            while end % (size * self.merge_every) == 0:
-                size *= self.merge_every
-            end -= size
-            pieces.append((end, size))
-        return self._read(pieces)
-
-    def unseen(self, rows: DataFrame, key: list[str], batch_id: int) -> DataFrame:
-        """Those of a batch's ``rows``, distinct in ``key``, whose key no earlier batch has recorded.
-
-        The key's first column should grow with time. Its range in the batch then lets the Parquet
-        reader skip most of the history.
-        """
-        if batch_id == 0:
-            return rows
-        rows = checkpoint(rows)
-        keys = as_lookup(rows.select(key))
-        in_range = F.col(key[0]).between(*keys.agg(F.min(key[0]), F.max(key[0])).collect()[0])
-        return rows.join(keys_found_in(self.read(batch_id - 1).where(in_range), keys), key, "left_anti")
-
-    def _piece(self, first: int, size: int) -> str:
-        return f"{self.folder}/batch={first}" if size == 1 else f"{self.folder}/batches={first}-{first + size - 1}"
-
-    def _read(self, pieces: list[tuple[int, int]]) -> DataFrame:
-        for first, size in pieces:
-            if size > 1:
-                publish_once(self.spark, self._piece(first, size), partial(self._read_parts, first, size))
-        return self.spark.read.parquet(*(published_once(self.spark, self._piece(*piece)) for piece in pieces))
-
-    def _read_parts(self, first: int, size: int) -> DataFrame:
-        step = size // self.merge_every
-        return self._read([(start, step) for start in range(first, first + size, step)])
-
-
 def latest_per_advert(rows: DataFrame) -> DataFrame:
     """Of a ledger's rows, the one that each advert got last."""
     return first_per_key(rows, "list_id", [-F.col("batch_id")])
 
 
-def links_touched_by(all_links: DataFrame, new_links: DataFrame, new_pages: DataFrame) -> DataFrame:
-    """Every link so far of the adverts that got a new link, or a new page at one of their addresses."""
-    fetched = lookup(new_pages.select(F.col("url").alias("query_url")).distinct())
-    touched = all_links.join(fetched, "query_url").select("list_id").union(new_links.select("list_id"))
-    return all_links.join(lookup(touched.distinct()), "list_id", "left_semi")
-
-
 @dataclass(frozen=True)
 class Baseline:
     """A store as it was when a stream first started on it."""
@@ -134,17 +62,23 @@ class Baseline:
     versions: dict[str, int]
 
     @classmethod
-    def of(cls, store: Store, state_dir: str) -> Baseline:
-        """Note the store's versions in ``state_dir``, or take up those noted before."""
-        now = {
-            "stream_name": f"stream-{uuid.uuid4().hex}",
-            "versions": {table: store.version(table) for table in UPSERT_KEYS},
-        }
-        return cls(store, **remember(store.spark, f"{state_dir}/baseline", now))
-
-    def read(self, table: str) -> DataFrame:
-        """A table without the stream's changes."""
-        return self.store.read(table, self.versions[table])
+    def of(cls, store: Store, state_dir: str, looked_up: Iterable[str]) -> Baseline:
+        """Note the store's versions in ``state_dir``, or take up those noted before.
+
+        The tables that every batch will look up are first laid out by key, which a store needs only once.
+        """
+        spark, folder = store.spark, f"{state_dir}/baseline"
+        noted = recall(spark, folder)
+        if noted is None:
+            unordered = [store.tables[table] for table in looked_up if not store.tables[table].head().laid_out]
+            in_parallel(spark, ChangingTable.compact, unordered)
+            versions = {table: store.version(table) for table in UPSERT_KEYS}
+            noted = remember(spark, folder, {"stream_name": f"stream-{uuid.uuid4().hex}", "versions": versions})
+        return cls(store, **noted)
+
+    def read(self, table: str, among: Keys | None = None) -> DataFrame:
+        """A table without the stream's changes: all rows, or those ``among`` some keys."""
+        return self.store.read(table, self.versions[table], among)
 
     def tag(self, batch_id: int) -> str:
         """The tag of a batch's changes to the store."""

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.dates import utc_date
 from forecourt.operators import index_pages
-from forecourt.operators.joins import as_lookup, keys_found_in
 from forecourt.runtime import checkpoint, in_parallel
-from forecourt.streaming.batches import Feed, Ledger
+from forecourt.sources.keyed import KEY, KeyedTable, key_of
+from forecourt.sources.ledgers import Ledger
+from forecourt.streaming.batches import Feed
 
 _COUNTS = ("links", "adverts", "new_adverts")
 
@@ -22,15 +23,20 @@ class DailyCountStream:
     """Keeps ``links``, ``adverts`` and ``new_adverts`` per ``crawl_date`` current.
 
     Each batch writes the whole small table of counts anew, as the last one plus its own changes. A
-    change can be negative: a late page moves a new advert to an earlier day. Sightings are looked
-    up only within the batch's days, and a first day is kept only for adverts that have no listing.
+    change can be negative: a late page moves a new advert to an earlier day. An advert is new if
+    ``listings`` lacked it when the stream first started. A batch looks up only its own pages and adverts.
     """
 
     def __init__(self, spark: SparkSession, listings: DataFrame, state_dir: str) -> None:
-        self.spark, self.listings, self.state_dir = spark, listings, state_dir
-        self.pages, self.sightings, self.debuts, self.tables = (
-            Ledger(spark, f"{state_dir}/{name}") for name in ("pages", "sightings", "debuts", "daily_counts")
-        )
+        def write_listed(path: str) -> KeyedTable:
+            return KeyedTable.write(listings.select("list_id", key_of("list_id").alias(KEY)), path, listings.count())
+
+        self.spark, self.state_dir = spark, state_dir
+        self.listed = KeyedTable.once(spark, f"{state_dir}/listed", write_listed)
+        self.pages = Ledger(spark, f"{state_dir}/pages", ["fetch_id"])
+        self.sightings = Ledger(spark, f"{state_dir}/sightings", ["crawl_date", "list_id"])
+        self.debuts = Ledger(spark, f"{state_dir}/debuts", ["list_id"])
+        self.tables = Ledger(spark, f"{state_dir}/daily_counts", ["crawl_date"])
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start, or resume, counting the feed's pages."""
@@ -62,20 +68,19 @@ class DailyCountStream:
 
     def counts(self) -> DataFrame:
         """The daily counts so far."""
-        return self.tables.batch(self.tables.last_batch()).drop("batch_id")
+        return self.tables.batch(self.tables.n_batches() - 1).drop("batch_id")
 
     def _earlier_debuts(self, links: DataFrame, batch_id: int) -> DataFrame:
         """The unlisted adverts whose first ``crawl_date`` this batch sets, each with its ``former_date`` or null."""
-        touched, day, former = as_lookup(links.select("list_id")), F.col("crawl_date"), F.col("former_date")
+        touched, day, former = self.debuts.keys_of(links), F.col("crawl_date"), F.col("former_date")
         days = links.select("list_id", day, F.lit(None).cast("date").alias("former_date"))
         if batch_id:
-            known = self.debuts.read(batch_id - 1).join(touched, "list_id", "left_semi")
-            days = days.union(known.select("list_id", day, day))
+            days = days.union(self.debuts.read(batch_id - 1, touched).select("list_id", day, day))
         return (
             days.groupBy("list_id")
             .agg(F.min(day).alias("crawl_date"), F.min(former).alias("former_date"))
             .where(~day.eqNullSafe(former))
-            .join(keys_found_in(self.listings, touched), "list_id", "left_anti")
+            .join(self.listed.read(touched), "list_id", "left_anti")
         )
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
 from operator import call
 
 from pyspark.sql import DataFrame
@@ -11,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import advert_pages, index_pages, ingest
-from forecourt.operators.joins import as_lookup, lookup, rows_missing_from
 from forecourt.runtime import checkpoint, in_parallel
-from forecourt.sources.tables import UPSERT_KEYS, Store
-from forecourt.streaming.batches import Baseline, Feed, Ledger, latest_per_advert, links_touched_by
+from forecourt.sources.keyed import Keys
+from forecourt.sources.ledgers import Ledger
+from forecourt.sources.tables import UPSERT_KEYS, Store, layout_key
+from forecourt.streaming.batches import Baseline, Feed, latest_per_advert
 
+# The tables whose rows adverts have in common.
+_SHARED = ("dealers", "salespeople")
 # An advert's rows follow from these columns of its intake: the link and the page that they were made from.
 _SOURCES = ("list_id", "list_query", "fetch_id")
 
@@ -26,15 +27,18 @@ class IngestStream:
     Links and extracted adverts go to ledgers, where a page waits for its link or a link for its
     page. Each batch then works out anew the adverts that it says anything about. A late page that
     is earlier than the one used takes over, and the rows made from the other are withdrawn.
-    Ledgers are only scanned for the batch's adverts, and never shuffled.
+
+    The store and the ledgers are only ever read by the batch's own keys, so a batch costs the same
+    however much they hold.
     """
 
     def __init__(self, store: Store, state_dir: str) -> None:
         self.store, self.state_dir = store, state_dir
-        self.baseline = Baseline.of(store, state_dir)
-        self.links, self.adverts, self.intakes, self.displaced = (
-            Ledger(store.spark, f"{state_dir}/{name}") for name in ("links", "adverts", "intakes", "displaced")
+        self.baseline = Baseline.of(store, state_dir, UPSERT_KEYS)
+        self.links, self.adverts, self.intakes = (
+            Ledger(store.spark, f"{state_dir}/{name}", ["list_id"]) for name in ("links", "adverts", "intakes")
         )
+        self.votes = {name: Ledger(store.spark, f"{state_dir}/votes/{name}", [layout_key(name)]) for name in _SHARED}
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start, or resume, taking in the feed's pages."""
@@ -42,62 +46,69 @@ class IngestStream:
 
     def process(self, pages: DataFrame, batch_id: int) -> None:
         """Take in one batch of pages."""
-        spark, stored = self.store.spark, self.baseline.read
+        touched = self._record_news(pages, batch_id)
+        intake = self.intakes.record(batch_id, lambda: self._reconsider(touched, batch_id))
+        changed = self.intakes.keys_of(intake)
+        if changed:
+            displaced = latest_per_advert(self.intakes.read(batch_id - 1, changed)) if batch_id else intake.limit(0)
+            in_parallel(self.store.spark, lambda table: self._update(table, intake, displaced, batch_id), UPSERT_KEYS)
+
+    def added(self) -> DataFrame:
+        """One row per advert that the stream has added to ``listings`` or ``cars`` so far."""
+        return ingest.report(latest_per_advert(self.intakes.read().select(*ingest.REPORT_COLUMNS, "batch_id")))
+
+    def _record_news(self, pages: DataFrame, batch_id: int) -> Keys:
+        """Record the links and pages that the store has a use for, and return the keys of their adverts."""
+        links = checkpoint(index_pages.first_links(index_pages.links_on_sale(pages)))
+        fetched = ingest.fetched_urls(pages)
+        named = self.links.keys_of(links.select("list_id").union(fetched.select("list_id")))
+        listed, with_car = (self.baseline.read(name, named).select("list_id") for name in ("listings", "cars"))
 
         def unstored_links() -> DataFrame:
-            return ingest.unstored_links(index_pages.links_on_sale(pages), stored("listings"), stored("cars"))
+            return ingest.lacking_rows(links, listed.distinct(), with_car.distinct())
 
         def carless_adverts() -> DataFrame:
-            return advert_pages.extract_adverts(pages, ingest.carless_urls(pages, stored("cars")))
+            adverts = advert_pages.extract_adverts(pages, fetched.join(with_car, "list_id", "left_anti").select("url"))
+            return adverts.withColumn("list_id", index_pages.advert_at(F.col("url")))
 
         recordings = [
             lambda: self.links.record(batch_id, unstored_links),
             lambda: self.adverts.record(batch_id, carless_adverts),
         ]
-        links, adverts = in_parallel(spark, call, recordings)
-        intake = self.intakes.record(batch_id, lambda: self._reconsider(links, adverts, batch_id))
-        displaced = self.displaced.record(batch_id, lambda: self._standing(intake, batch_id))
-        if not intake.isEmpty():
-            in_parallel(spark, lambda table: self._update(table, intake, displaced, batch_id), UPSERT_KEYS)
-
-    def added(self) -> DataFrame:
-        """One row per advert that the stream has added to ``listings`` or ``cars`` so far."""
-        return ingest.report(latest_per_advert(self.intakes.read().select(*ingest.REPORT_COLUMNS, "batch_id")))
+        new_links, new_adverts = in_parallel(self.store.spark, call, recordings)
+        return self.links.keys_of(new_links.select("list_id").union(new_adverts.select("list_id")))
 
-    def _reconsider(self, new_links: DataFrame, new_adverts: DataFrame, batch_id: int) -> DataFrame:
+    def _reconsider(self, touched: Keys, batch_id: int) -> DataFrame:
         """The intake, from all pages so far, of the adverts whose first link or page this batch changes."""
-        touched = links_touched_by(self.links.read(batch_id), new_links, new_adverts)
-        links = checkpoint(index_pages.first_links(touched))
-        wanted = as_lookup(ingest.wanted_urls(links))
-        pages = self.adverts.read(batch_id).drop("batch_id").join(wanted, "url", "left_semi")
-        intake = ingest.match_pages(links, advert_pages.earliest_per_url(pages))
+        links = index_pages.first_links(self.links.read(batch_id, touched))
+        pages = advert_pages.earliest_per_url(self.adverts.read(batch_id, touched).drop("list_id", "batch_id"))
+        intake = ingest.match_pages(links, pages)
         if batch_id == 0:
             return intake
         sources = F.struct(*_SOURCES)
-        standing = self._standing(links, batch_id, _SOURCES).select(sources.alias("standing"))
-        return intake.join(standing, sources == F.col("standing"), "left_anti")
-
-    def _standing(self, adverts: DataFrame, batch_id: int, columns: Sequence[str] = ()) -> DataFrame:
-        """Some or all columns of the intake that each of the stored ``adverts`` had before this batch."""
-        if batch_id == 0:
-            return adverts.limit(0)
-        earlier = self.intakes.read(batch_id - 1).join(as_lookup(adverts.select("list_id")), "list_id", "left_semi")
-        return latest_per_advert(earlier.select(*columns, "batch_id") if columns else earlier)
+        standing = latest_per_advert(self.intakes.read(batch_id - 1, touched).select(*_SOURCES, "batch_id"))
+        return intake.join(standing.select(sources.alias("standing")), sources == F.col("standing"), "left_anti")
 
     def _update(self, table: str, intake: DataFrame, displaced: DataFrame, batch_id: int) -> None:
         rows, withdrawn = ingest.table_rows(intake, table), ingest.table_rows(displaced, table)
-        if "list_id" not in rows.columns:
-            rows = rows_missing_from(self.baseline.read(table), rows)
-            withdrawn = None if withdrawn.isEmpty() else self._unvouched(table, withdrawn, batch_id)
+        if table in _SHARED:
+            rows, withdrawn = self._tally(table, rows, withdrawn, batch_id)
         self.store.upsert(table, rows, withdrawn, self.baseline.tag(batch_id))
 
-    def _unvouched(self, table: str, withdrawn: DataFrame, batch_id: int) -> DataFrame:
-        """Adverts share dealer and salesperson rows, so one goes only once it is withdrawn as often as it was added."""
-        whole_row = F.struct(*withdrawn.columns).alias("row")
-        votes = [
-            self.baseline.read(table).select(whole_row, F.lit(1).alias("vote")),
-            ingest.table_rows(self.intakes.read(batch_id), table).select(whole_row, F.lit(1)),
-            ingest.table_rows(self.displaced.read(batch_id), table).select(whole_row, F.lit(-1)),
-        ]
-        concerned = reduce(DataFrame.union, votes).join(lookup(withdrawn.select(whole_row).distinct()), "row")
-        return concerned.groupBy("row").agg(F.sum("vote").alias("votes")).where("votes = 0").select("row.*")
+    def _tally(self, table: str, added: DataFrame, withdrawn: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The shared rows to have, and those to drop because they have been withdrawn as often as added.
+
+        A row that was stored before the stream is neither.
+        """
+        ledger, columns = self.votes[table], added.columns
+        votes = added.withColumn("votes", F.lit(1)).union(withdrawn.withColumn("votes", F.lit(-1)))
+        net = votes.groupBy(columns).agg(F.sum("votes").alias("votes")).where("votes != 0")
+        keys = ledger.keys_of(ledger.record(batch_id, lambda: net))
+        tally = (
+            ledger.read(batch_id, keys)
+            .unionByName(self.baseline.read(table, keys), allowMissingColumns=True)
+            .groupBy(columns)
+            .agg(F.sum("votes").alias("votes"), F.bool_or(F.isnull("votes")).alias("stored"))
+            .where("NOT stored")
+        )
+        return tally.where("votes > 0"), tally.where("votes = 0")

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.models import scoring
 from forecourt.models.release import Release
 from forecourt.operators import requests
+from forecourt.sources.ledgers import Ledger
 from forecourt.sources.versions import remember
-from forecourt.streaming.batches import Feed, Ledger
+from forecourt.streaming.batches import Feed
 
 
 class QuoteStream:
@@ -19,7 +20,7 @@ class QuoteStream:
         self.spark, self.state_dir = release.spark, state_dir
         first = Release(self.spark, remember(self.spark, f"{state_dir}/release", release.path))
         self.menu, self.pricer = first.menu(), first.pricer()
-        self.answers = Ledger(self.spark, f"{state_dir}/quotes")
+        self.answers = Ledger(self.spark, f"{state_dir}/quotes", ["request_id"])
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start, or resume, answering the feed's requests."""

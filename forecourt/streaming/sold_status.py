@@ -8,25 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.operators import index_pages, sold_status
+from forecourt.operators import advert_pages, index_pages, sold_status
 from forecourt.operators.joins import lookup
 from forecourt.runtime import checkpoint, in_parallel
+from forecourt.sources.keyed import KEY, KeyedTable, Keys, key_of
+from forecourt.sources.ledgers import Ledger
 from forecourt.sources.tables import Store
-from forecourt.streaming.batches import Baseline, Feed, Ledger, latest_per_advert, links_touched_by
+from forecourt.streaming.batches import Baseline, Feed, latest_per_advert
 
 
 class SoldStatusStream:
     """Merges sales into a store's cars, ending where one batch refresh over all pages would.
 
     Candidates are judged against the store as it was before the stream, so that a late page can
-    still correct the dates of an advert that the stream has already marked.
+    still correct the dates of an advert that the stream has already marked. The listings that were open
+    then are laid out by address once. A batch looks up only its own addresses there, and reads only
+    those files of ``cars`` that can hold an advert that it marks.
     """
 
     def __init__(self, store: Store, state_dir: str) -> None:
+        def write_open_listings(path: str) -> KeyedTable:
+            rows = sold_status.open_listings(self.baseline.read("listings"), self.baseline.read("cars"))
+            return KeyedTable.write(rows.withColumn(KEY, key_of("query_url")), path)
+
         self.store, self.state_dir = store, state_dir
-        self.baseline = Baseline.of(store, state_dir)
+        self.baseline = Baseline.of(store, state_dir, ["cars"])
+        self.open_listings = KeyedTable.once(store.spark, f"{state_dir}/open_listings", write_open_listings)
         self.sightings, self.dated_pages, self.sales = (
-            Ledger(store.spark, f"{state_dir}/{name}") for name in ("sightings", "dated_pages", "sales")
+            Ledger(store.spark, f"{state_dir}/{name}", ["list_id"]) for name in ("sightings", "dated_pages", "sales")
         )
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -35,37 +44,44 @@ class SoldStatusStream:
 
     def process(self, pages: DataFrame, batch_id: int) -> None:
         """Take in one batch of pages."""
-        listings, cars = self.baseline.read("listings"), self.baseline.read("cars")
+        touched = self._record_news(pages, batch_id)
+        sales = self.sales.record(batch_id, lambda: self._reconsider(touched, batch_id))
+        sold = self.sales.keys_of(sales)
+        if sold:
+            changed = sold_status.mark_sold(self.baseline.read("cars", sold), sales).where("was_updated")
+            self.store.upsert("cars", changed, tag=self.baseline.tag(batch_id))
+
+    def marked(self) -> DataFrame:
+        """One row per advert marked so far: the page that won, the dates now stored, and its ``n_rows``."""
+        winners = lookup(latest_per_advert(self.sales.read()).select("list_id", "fetch_id"))
+        stored = self.store.read("cars").join(winners, "list_id")
+        return stored.groupBy("list_id", "fetch_id", *sold_status.SALE_COLUMNS).agg(F.count("*").alias("n_rows"))
+
+    def _record_news(self, pages: DataFrame, batch_id: int) -> Keys:
+        """Record the sightings and dated pages of open listings, and return the keys of their adverts.
 
-        def candidates() -> DataFrame:
-            return sold_status.sold_candidates(index_pages.links_sold(pages), listings, cars)
+        No other page can ever confirm a sale, so no other is parsed.
+        """
+        seen = checkpoint(sold_status.first_seen_sold(index_pages.links_sold(pages)))
+        addresses = seen.select("query_url").union(advert_pages.advert_rows(pages).select("url"))
+        watched = self.open_listings.read(Keys.of(addresses, key_of("query_url")))
 
         def watched_pages() -> DataFrame:
-            return sold_status.dated_pages(pages, sold_status.watched_urls(pages, listings, cars))
+            adverts = checkpoint(watched.withColumnRenamed("query_url", "url"))
+            return sold_status.dated_pages(pages, adverts.select("url")).join(adverts, "url")
 
         recordings = [
-            lambda: self.sightings.record(batch_id, candidates),
+            lambda: self.sightings.record(batch_id, lambda: watched.join(seen, "query_url")),
             lambda: self.dated_pages.record(batch_id, watched_pages),
         ]
         sightings, dated = in_parallel(self.store.spark, call, recordings)
-        sales = self.sales.record(batch_id, lambda: self._reconsider(sightings, dated, batch_id))
-        if not sales.isEmpty():
-            changed = sold_status.mark_sold(cars, sales).where("was_updated")
-            self.store.upsert("cars", changed, tag=self.baseline.tag(batch_id))
-
-    def marked(self) -> DataFrame:
-        """One row per advert marked so far: the page that won, the dates now stored, and its ``n_rows``."""
-        winners = lookup(latest_per_advert(self.sales.read()).select("list_id", "fetch_id"))
-        stored = self.store.read("cars").join(winners, "list_id")
-        return stored.groupBy("list_id", "fetch_id", *sold_status.SALE_COLUMNS).agg(F.count("*").alias("n_rows"))
+        return self.sales.keys_of(sightings.select("list_id").union(dated.select("list_id")))
 
-    def _reconsider(self, new_sightings: DataFrame, new_pages: DataFrame, batch_id: int) -> DataFrame:
+    def _reconsider(self, touched: Keys, batch_id: int) -> DataFrame:
         """The sales, from all pages so far, that this batch's sightings and pages add or correct."""
-        sightings = self.sightings.read(batch_id)
-        candidates = (
-            links_touched_by(sightings, new_sightings, new_pages)
-            .groupBy("list_id", "query_url")
-            .agg(F.min("first_seen_sold").alias("first_seen_sold"))
-        )
-        sales = sold_status.confirm_sales(checkpoint(candidates), self.dated_pages.read(batch_id))
-        return self.sales.unseen(sales, ["fetch_id", "list_id"], batch_id)
+        sightings = self.sightings.read(batch_id, touched).groupBy("list_id", "query_url")
+        candidates = checkpoint(sightings.agg(F.min("first_seen_sold").alias("first_seen_sold")))
+        sales = sold_status.confirm_sales(candidates, self.dated_pages.read(batch_id, touched).drop("list_id"))
+        if batch_id == 0:
+            return sales
+        return sales.join(self.sales.read(batch_id - 1, touched), ["list_id", "fetch_id"], "left_anti")

@@ -12,9 +12,9 @@ from forecourt.plans import store as store_jobs
 from forecourt.plans import streams
 from forecourt.runtime import in_parallel
 from forecourt.sources import schemas
+from forecourt.sources.ledgers import Ledger
 from forecourt.sources.tables import UPSERT_KEYS, Store, read_table
 from forecourt.sources.versions import read_published
-from forecourt.streaming.batches import Ledger
 from forecourt.streaming.ingest import IngestStream
 from tests import brute_force
 from tests.odd_tables import advert_page, index_page, listing, page
