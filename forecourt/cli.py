@@ -18,6 +18,7 @@ from forecourt.plans import (
     database,
     features,
     files,
+    history,
     market,
     pages,
     quoting,
@@ -34,6 +35,7 @@ _MODULES = (
     files,
     database,
     store,
+    history,
     cleaning,
     market,
     charts,

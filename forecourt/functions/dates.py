@@ -37,6 +37,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a day starts in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
+
+
 def calendar_months(later: Column, earlier: Column) -> Column:
     """Month boundaries crossed between two dates. Unlike ``months_between``, days play no part."""
     return calendar_years(later, earlier) * 12 + F.month(later) - F.month(earlier)

@@ -155,6 +155,11 @@ class TreeModel:
         return cls(Layout.from_json(described["layout"]), settings, ensemble)
 
 
+def save_settings(spark: SparkSession, path: str, settings: TreeSettings) -> None:
+    """Write settings alone, in the place where a saved model has its own."""
+    folders.write_json(spark, f"{path}/model.json", {"settings": asdict(settings)})
+
+
 def saved_settings(spark: SparkSession, path: str) -> TreeSettings:
     """The settings of a saved model, without loading its trees."""
     return TreeSettings(**folders.read_json(spark, f"{path}/model.json")["settings"])

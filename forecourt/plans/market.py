@@ -6,14 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import catalog, dealers, market, requests, survival
+from forecourt.operators import catalog, dealers, firms, market, requests, survival
 from forecourt.operators.eligibility import select_eligible, sold
+from forecourt.operators.joins import join_stored
 from forecourt.operators.quantiles import RANK_ERROR
 from forecourt.plans.inputs import Inputs
 from forecourt.runtime import checkpoint, materialize
 from forecourt.sources.menu_file import write_menu
 from forecourt.sources.tables import read_table
-from forecourt.sources.versions import publishing
+from forecourt.sources.versions import publish_tables, publishing
+from forecourt.working import working_tables
 
 
 def _stored(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -102,6 +104,20 @@ def top_dealer_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealers.best_seller_per_model(*_stored(spark, data_dir))
 
 
+def dealer_firms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Resolve renamed dealers and their branches into firms, and give each dealer its firm's stock and sales.
+
+    Publishes ``members``, with each dealer's firm, and ``firms``, with each firm's name and figures.
+    """
+    cars, listings, snapshots = _stored(spark, data_dir)
+    with working_tables(spark) as tables:
+        names = tables.hold(firms.dealer_names(snapshots))
+        dealer_ids = snapshots.select("dealer_id").union(listings.select("dealer_id"))
+        members = tables.hold(firms.resolve_firms(dealer_ids, names, tables))
+        written = publish_tables(out_dir, members=members, firms=firms.firm_figures(members, names, listings, cars))
+    return join_stored(written["members"], written["firms"], "firm_id").select("dealer_id", *written["firms"].columns)
+
+
 def price_band_count(spark: SparkSession, data_dir: str, half_width: int = 5_000) -> DataFrame:
     """How many cars on sale are priced within ``half_width`` of each seller's own asking price."""
     bands = requests.asking_price_bands(read_table(spark, data_dir, "quote_requests"), half_width)

@@ -1,3 +1,4 @@
+-- The detail tables of each advert page, whether the first holds the dates, and the status that follows.
 WITH pages AS (
     SELECT DISTINCT fetch_id, url, html FROM raw_pages WHERE kind = 'advert'
 ), cut AS (

@@ -73,6 +73,15 @@ RAW_PAGES = StructType(
     _fields(LongType(), "fetch_id") + _texts("url", "kind", "html") + _fields(TimestampType(), "fetched_at")
 )
 
+ADVERT_HISTORY = StructType(
+    _texts("list_id")
+    + _fields(IntegerType(), "version_no")
+    + _fields(DoubleType(), "price")
+    + _texts("availability")
+    + _fields(TimestampType(), "valid_from", "last_seen", "valid_to")
+    + _fields(DoubleType(), "price_change")
+)
+
 _REQUEST = _fields(LongType(), "request_id") + _fields(TimestampType(), "requested_at")
 QUOTE_REQUESTS = StructType(
     _REQUEST

@@ -14,9 +14,10 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import UTC, date, datetime, time
 from functools import cache
 from html.parser import HTMLParser
+from itertools import groupby
 from statistics import fmean
 
 from forecourt.sources import schemas
@@ -520,3 +521,28 @@ def daily_refresh(data_dir: str) -> list[Row]:
         row["n_added"], row["n_updated"] = (sum(car["list_id"] in ids for car in cars) for ids in (added, updated))
         rows.append(row | {"mean_days_to_sell": fmean(days) if days else None})
     return rows
+
+
+def advert_history(data_dir: str) -> list[Row]:
+    def rank(car: Row) -> tuple:
+        status, price = car["availability"], car["price"]
+        return status is not None, status or "", price is not None, -(price or 0)
+
+    cars = (car for car in sorted(stored_rows(data_dir, "cars"), key=rank) if car["date_scraped"])
+    seen = [(car["list_id"], datetime.combine(car["date_scraped"], time(), UTC), car) for car in cars]
+    for advert in _adverts(data_dir):
+        if list_id := re.match("[0-9]*", advert["url"].partition("info.php?ID=")[2])[0]:
+            seen.append((list_id, advert["fetched_at"], advert))
+    states, rows = defaultdict(dict), []
+    for list_id, instant, row in seen:
+        if (state := (row.get("price"), row.get("availability"))) != (None, None):
+            states[list_id][instant] = state
+    for list_id, state_at in states.items():
+        previous = {"price": None}
+        for number, ((price, status), run) in enumerate(groupby(sorted(state_at), state_at.get), 1):
+            instants, change = list(run), None if None in (price, previous["price"]) else price - previous["price"]
+            previous["valid_to"] = instants[0]
+            previous = {"list_id": list_id, "version_no": number, "price": price, "availability": status}
+            previous |= {"valid_from": instants[0], "last_seen": instants[-1], "valid_to": None, "price_change": change}
+            rows.append(previous)
+    return rows

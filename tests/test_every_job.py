@@ -20,6 +20,7 @@ ROWS_WITHOUT_DATA = {
     "corr_matrix": 190,
     "trend_lines": 36,
     "retrain_models": 3,
+    "tree_tuning": 60,
     "feature_importance": 10,
     "confusion_matrix": 4,
     "roc_auc": 101,
@@ -38,7 +39,8 @@ def on_odd_rows(spark, odd_dir, tmp_path_factory):
     trained = run_jobs(spark, ["retrain_models"], odd_dir, retrain_models=shared)
     others = [name for name in INEXACT_JOBS if name not in trained]
     options = {name: shared for name in others if "model_dir" in PARAMETERS[name]}
-    return trained | run_jobs(spark, others, odd_dir, **options)
+    small_grids = dict.fromkeys(["omv_grid", "value_grid", "sale_grid"], "2x2")
+    return trained | run_jobs(spark, others, odd_dir, **options, tree_tuning=small_grids)
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
