@@ -86,7 +86,7 @@ def tokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.DictionaryArray, np
     kinds = translate(data, classes)
     bounds = _bounds(changes(kinds), offsets)
     wanted = kinds[bounds[:-1]] != 0
-    runs = _binary(data, bounds).filter(wanted)
+    runs = between(data, bounds).filter(wanted)
     return runs.dictionary_encode(), np.searchsorted(bounds[:-1][wanted], offsets)
 
 
@@ -114,7 +114,7 @@ def fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     wide = np.flatnonzero(ends_word[2:] & (data[1:-1] >= 0x80))
     starts[wide + 2] |= np.isin(data[wide].astype(np.int64) << 8 | data[wide + 1], _TWO_BYTE_LETTERS)
     bounds = _bounds(starts, offsets)
-    return _binary(data, bounds).view(pa.large_string()).dictionary_encode(), np.searchsorted(bounds, offsets)
+    return between(data, bounds).view(pa.large_string()).dictionary_encode(), np.searchsorted(bounds, offsets)
 
 
 def _bounds(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -123,7 +123,8 @@ def _bounds(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(marks)
 
 
-def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def between(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between consecutive bounds, as a binary array that shares their memory."""
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 

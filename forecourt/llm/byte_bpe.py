@@ -3,15 +3,14 @@
 A word starts as an array of single bytes. ``aggregate`` then merges, step by step, the leftmost pair
 of neighbours whose concatenation has the lowest rank. Decoding concatenates the ids' binary pieces.
 
-The corpus's frequent words are folded once each and broadcast. Any other word is folded in the row
-where it occurs, by the same expression, so the texts are never shuffled. Python only cuts texts into
-words and looks up the folded ones.
+Every distinct word of the corpus is folded exactly once, in a table. The commonest are broadcast. The
+occurrences of all others are joined with the table, and their ids are gathered per document. Python only
+cuts texts into words and strings the folded ids together.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
@@ -19,18 +18,30 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.llm import buffers
-from forecourt.llm.frames import in_small_batches, pack, shorten_plan_texts, store, unpack
-from forecourt.llm.vocabulary import Lexicon, frequent_fragments, with_hashes
-
-# The split pattern of byte-level vocabularies. No merge crosses the edge of a match.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
+from forecourt.llm.frames import (
+    document_key,
+    in_small_batches,
+    literal,
+    pack,
+    shorten_plan_texts,
+    store,
+    unpack,
+    workspace,
+)
+from forecourt.llm.vocabulary import MAX_PENDING_COUNTS, among_commonest
+from forecourt.llm.word_split import WordSplitter, tiktoken_splitter
+from forecourt.operators.groups import join_groups
+
+# No longer word is broadcast, which bounds the broadcast in bytes too.
+MAX_COMMON_BYTES = 64
+SLICE_BYTES = 4 << 20
 WINDOW_BYTES = 192
 HELD_BACK_TOKENS = 6
 
@@ -53,7 +64,7 @@ class BytePairCodec:
         lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(piece): int(rank) for piece, _, rank in lines})
 
-    def encode(self, docs: DataFrame, max_broadcast_words: int = 1_000_000) -> DataFrame:
+    def encode(self, docs: DataFrame, max_broadcast_words: int = 500_000) -> DataFrame:
         """Add ``ids``, the tokens of the whole ``text``, to every row; it replaces an input column of that name.
 
         ``max_broadcast_words`` bounds the broadcast and has no effect on the result. There are no special
@@ -61,31 +72,30 @@ class BytePairCodec:
         the same rank the left one merges first. Repeated rows and rows with nulls elsewhere are encoded like
         any other, and an empty table gives an empty result.
         """
-        shorten_plan_texts(docs.sparkSession)
-        # Stored, because a plan with a shuffle is copied and described again at each stage, ranks and all.
-        frequent = store(frequent_fragments(docs, max_broadcast_words))
-        words = frequent.mapInArrow(_with_words, "fragment string, hash long, words array<binary>")
-        folded = self._with_ranks(lambda rank: _fold_words(F.col("words"), rank))
-        lexicon = Lexicon.broadcast(words.withColumn("ids", folded))
-
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in buffers.slices(buffers.with_text(batches)):
-                yield pa.record_batch({"row": part["row"], "runs": _runs(part["text"], Lexicon(*lexicon.value))})
-
-        def complete(rank: _Rank) -> Column:
-            return F.flatten(F.transform("runs", lambda run: F.concat(_fold_words(run["words"], rank), run["ids"])))
-
-        packed = pack(docs)
-        runs = StructType.fromDDL("runs array<struct<words: array<binary>, ids: array<int>>>")
-        looked_up = in_small_batches(packed).mapInArrow(look_up, StructType([*packed.schema, *runs]))
-        return unpack(looked_up, ids=self._with_ranks(complete))
+        spark, splitter = docs.sparkSession, tiktoken_splitter()
+        shorten_plan_texts(spark)
+        texts = in_small_batches(docs.select(document_key().alias("document"), "text"))
+        with workspace(spark) as tables:
+            counted = tables.hold(_count_words(texts.select("text"), splitter))
+            folded = tables.hold(self.fold(counted))
+            tables.release(counted)
+            is_common = among_commonest(folded, max_broadcast_words) & (F.length("word") <= MAX_COMMON_BYTES)
+            common = spark.sparkContext.broadcast(folded.where(is_common).select("word", "ids").toArrow())
+            pa.default_memory_pool().release_unused()
+            rare = store(_rare_ids(texts, splitter, common, folded.where(~is_common)))
+        joined = pack(docs, document=document_key()).join(rare.hint("shuffle_hash"), "document", "left")
+        return unpack(_strung_together(joined.drop("document"), splitter, common), ids=F.col("ids"))
+
+    def fold(self, words: DataFrame) -> DataFrame:
+        """Add the ``ids`` that the merges make of each binary ``word``."""
+        return words.withColumn("ids", self._with_ranks(lambda rank: _word_ids(F.col("word"), rank)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Null gives null, and a null or unknown id gives no bytes."""
         pieces = [""] * (max(self._ranks.values()) + 1)
         for piece, rank in self._ranks.items():
             pieces[rank] = base64.b64encode(piece).decode()
-        table = _literal(pieces, "array<binary>")
+        table = literal(pieces, "array<binary>")
         # Spark joins only strings in linear time. Its casts between string and binary leave the bytes alone.
         return F.array_join(F.transform(ids, lambda token: F.get(table, token).cast("string")), "").cast("binary")
 
@@ -95,7 +105,7 @@ class BytePairCodec:
         maps: list[dict[str, int]] = [{} for _ in range(self._buckets)]
         for piece, rank in self._ranks.items():
             maps[zlib.crc32(piece) % self._buckets][piece.hex().upper()] = rank
-        return _literal(maps, "array<map<string, int>>")
+        return literal(maps, "array<map<string, int>>")
 
     def _with_ranks(self, body: Callable[[_Rank], Column]) -> Column:
         """Evaluate ``body`` with a function from bytes to their rank, or to null."""
@@ -106,22 +116,14 @@ class BytePairCodec:
         return _let(self._rank_maps, lambda maps: body(lambda piece: rank_in(maps, piece)))
 
 
-def _literal(values: list, data_type: str) -> Column:
-    """A large constant, handed over in one piece. The optimizer parses it once."""
-    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)
-
-
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, and with neither of them copied."""
     return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
-def _fold_words(words: Column, rank: _Rank) -> Column:
-    def ids(word: Column) -> Column:
-        parts = F.coalesce(F.when(F.length(word) > WINDOW_BYTES, _merge_in_windows(word, rank)), _merge(word, rank))
-        return F.when(F.isnull(rank(word)), F.transform(parts, rank)).otherwise(F.array(rank(word)))
-
-    return F.flatten(F.transform(words, ids))
+def _word_ids(word: Column, rank: _Rank) -> Column:
+    parts = F.coalesce(F.when(F.length(word) > WINDOW_BYTES, _merge_in_windows(word, rank)), _merge(word, rank))
+    return F.when(F.isnull(rank(word)), F.transform(parts, rank)).otherwise(F.array(rank(word)))
 
 
 def _merge(word: Column, rank: _Rank) -> Column:
@@ -194,29 +196,67 @@ def _merge_in_windows(word: Column, rank: _Rank) -> Column:
     return F.aggregate(starts, state_of(nothing, nothing), advance, all_parts)
 
 
-def _words(fragments: pa.Array) -> pa.ListArray:
-    split = regex.compile(SPLIT_PATTERN).findall
-    words = list(map(split, fragments.to_numpy(zero_copy_only=False)))
-    return pa.array(words, pa.list_(pa.string())).cast(pa.list_(pa.binary()))
-
-
-def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield with_hashes(batch).append_column("words", _words(batch["fragment"]))
-
+def _count_words(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
+    """Each distinct ``word`` and its count ``n``. A task adds up its own counts first."""
+
+    def added_up(counts: list[pa.Array]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_struct_array(pa.chunked_array(counts))
+        totals = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+        return pa.table({"word": totals["values"].cast(pa.binary()), "n": totals["counts_sum"]}).to_batches()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: list[pa.Array] = []
+        for part in buffers.slices(batches, SLICE_BYTES):
+            pending.append(pc.value_counts(splitter.split(part["text"])[0]))
+            if sum(map(len, pending)) > MAX_PENDING_COUNTS:
+                yield from added_up(pending)
+                pending = []
+        if pending:
+            yield from added_up(pending)
+
+    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _rare_ids(texts: DataFrame, splitter: WordSplitter, common: Broadcast, rare_words: DataFrame) -> DataFrame:
+    """Per ``document``, for its words that are not ``common``: their ``rare_ids`` end to end, and their ``lengths``."""
+
+    def missed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = common.value["word"].cast(pa.large_binary())
+        for part in buffers.slices(batches, SLICE_BYTES):
+            words, offsets = splitter.split(part["text"])
+            places = np.flatnonzero(~pc.is_in(words, known).to_numpy(zero_copy_only=False))
+            owners = np.searchsorted(offsets, places, "right") - 1
+            found = pa.RecordBatch.from_struct_array(part["document"].take(owners))
+            found = found.append_column("place", pa.array(places - offsets[owners]))
+            yield found.append_column("word", words.take(places).cast(pa.binary()))
+
+    occurrences = texts.mapInArrow(missed, "doc_id long, text_hash long, place long, word binary")
+    answered = join_groups(occurrences, rare_words.withColumnRenamed("n", "members"), "word", ["doc_id", "place"])
+    # Dealt out before they are gathered, as a task of the join holds hardly two words of one document.
+    dealt = answered.select("doc_id", "text_hash", "place", "ids").repartition("doc_id", "text_hash")
+    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
+    return dealt.groupBy("doc_id", "text_hash").agg(in_order.alias("words")).select(
+        F.struct("doc_id", "text_hash").alias("document"),
+        F.flatten("words").alias("rare_ids"),
+        F.transform("words", lambda ids: F.size(ids)).alias("lengths"),
+    )
 
-def _runs(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
-    """Each text as runs: ``words`` that still need folding, then the ``ids`` of the known words after them."""
-    fragments, offsets = buffers.fragments(texts)
-    known = lexicon.look_up(fragments.dictionary).take(fragments.indices)
-    unknown = known.is_null().to_numpy(zero_copy_only=False)
-    opens_run = unknown.copy()
-    opens_run[offsets[offsets < len(unknown)]] = True
-    starts = np.flatnonzero(opens_run)
 
-    ids, id_offsets = buffers.flattened(known)
-    words = _words(fragments.dictionary.take(fragments.indices.filter(unknown)))
-    run_words = buffers.as_lists(words.values, words.offsets.to_numpy()[buffers.offsets_of(unknown[starts])])
-    run_ids = buffers.as_lists(ids, np.append(id_offsets[starts], len(ids)))
-    runs = pa.StructArray.from_arrays([run_words, run_ids], ["words", "ids"])
-    return buffers.as_lists(runs, np.searchsorted(starts, offsets))
+def _strung_together(rows: DataFrame, splitter: WordSplitter, common: Broadcast) -> DataFrame:
+    """Each packed ``row`` with the ``ids`` of its words, taken from the ``common`` ones or from its ``rare_ids``."""
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = common.value["word"].cast(pa.large_binary())
+        known_ids, known_offsets = buffers.flattened(common.value["ids"])
+        for part in buffers.slices(buffers.with_text(batches), SLICE_BYTES):
+            words, offsets = splitter.split(part["text"])
+            entries = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
+            rare_lengths = buffers.flattened(part["lengths"])[0]
+            entries[entries < 0] = len(known) + np.arange(len(rare_lengths))
+            ids = np.concatenate([known_ids, buffers.flattened(part["rare_ids"])[0]])
+            bounds = np.append(known_offsets, len(known_ids) + np.cumsum(rare_lengths))
+            strung = buffers.as_lists(ids, bounds).take(entries)
+            per_text = buffers.as_lists(strung.values, strung.offsets.to_numpy()[offsets])
+            yield pa.record_batch({"row": part["row"], "ids": per_text})
+
+    return rows.mapInArrow(complete, StructType([rows.schema["row"], *StructType.fromDDL("ids array<int>")]))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import buffers
@@ -27,11 +27,16 @@ def frequent_fragments(docs: DataFrame, max_size: int) -> DataFrame:
     """
     partial = in_small_batches(docs.select("text")).mapInArrow(_count_fragments, "fragment string, n long")
     counts = store(partial.groupBy("fragment").agg(F.sum("n").alias("n")).where("n > 1"))
+    return spread(counts.where(among_commonest(counts, max_size)).select("fragment"))
+
+
+def among_commonest(counts: DataFrame, max_size: int) -> Column:
+    """A condition on the count ``n`` that at most ``max_size`` rows of a stored table meet."""
     level = F.floor(8 * F.log2("n"))
     histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
     totals = accumulate(count for _, count in histogram)
     fitting = [row[0] for row, total in zip(histogram, totals) if total <= max_size]
-    return spread(counts.where(level >= min(fitting, default=float("inf"))).select("fragment"))
+    return level >= min(fitting, default=float("inf"))
 
 
 def _count_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

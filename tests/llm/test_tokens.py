@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forecourt.llm import buffers, queries
-from forecourt.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec
+from forecourt.llm.byte_bpe import BytePairCodec
 from forecourt.llm.frames import MAX_PLAN_TEXT
 from forecourt.llm.token_files import TokenSequences, read_documents, write_token_files
+from forecourt.llm.word_split import SPLIT_PATTERN, tiktoken_splitter
 from tests.llm.corpus import awkward_rows, data_folder, frame, nulls_last, sample_rows
 
 ALPHABET = "ab sZ't1 .,\n\t\x1c\x00é²日  　\u0085—🙂"
@@ -32,6 +33,11 @@ TRICKY = [
     (1101, "a" * 20_001 + " " * 1000 + "=" * 3000),
     (1102, "".join(random.Random(0).choices(string.ascii_lowercase, k=20_000))),
 ]
+# Characters from all of Unicode, some of which only its newer versions take for letters or numbers.
+UNASSIGNED = [
+    (1200, "\u0558's"),
+    (1201, "".join(f"{chr(code)}'s" for code in range(0x500, 0x40000, 61) if not 0xD800 <= code < 0xE000)),
+]
 
 
 def library_tokenizer(name):
@@ -55,6 +61,14 @@ def test_fragments_split_as_their_text_does(texts):
         assert pieces == regex.findall(SPLIT_PATTERN, text or "")
 
 
+@settings(deadline=None, max_examples=1000, database=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from([*ALPHABET, *"''  ", "ll", "re", "v"])).map("".join), max_size=4))
+def test_words_are_the_matches_of_the_pattern(texts):
+    words, offsets = tiktoken_splitter().split(pa.array(texts, pa.string()))
+    found = [[word.decode() for word in words[start:end].to_pylist()] for start, end in zip(offsets, offsets[1:])]
+    assert found == [regex.findall(SPLIT_PATTERN, text or "") for text in texts]
+
+
 def test_slices_keep_every_row_in_order_when_reading_ahead(monkeypatch):
     monkeypatch.setattr(buffers, "READ_AHEAD_BYTES", 100)
     texts = pa.table({"text": [None, *("x" * length for length in range(40))]})
@@ -62,7 +76,7 @@ def test_slices_keep_every_row_in_order_when_reading_ahead(monkeypatch):
 
 
 def test_folded_merges_are_those_of_tiktoken(spark, tiny_dir, tmp_path):
-    rows = [*sample_rows(tiny_dir), *awkward_rows(), *TRICKY]
+    rows = [*sample_rows(tiny_dir), *awkward_rows(), *TRICKY, *UNASSIGNED]
     lines = map(bytes.split, Path(queries.vocabulary_path(queries.RANK_FILE)).read_bytes().splitlines())
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
     encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -92,7 +106,17 @@ def test_a_merge_whose_effect_runs_back_over_a_window(spark, max_broadcast_words
 def test_the_description_of_an_encoding_does_not_spell_out_the_vocabulary(spark, tiny_dir, capsys):
     queries.byte_bpe_round_trip(spark, tiny_dir).explain("formatted")
     plan = capsys.readouterr().out.strip()
-    assert len(plan) <= MAX_PLAN_TEXT and "Exchange" not in plan
+    assert len(plan) <= MAX_PLAN_TEXT and "crc32" not in plan
+
+
+def test_each_distinct_word_is_folded_once_however_few_are_broadcast(spark, monkeypatch):
+    texts, folded, fold = [f'"{"long" * 30}" ab ab2 (ab) {letter}, ab' for letter in "xyz"], [], BytePairCodec.fold
+    monkeypatch.setattr(BytePairCodec, "fold", lambda codec, rows: folded.extend(rows.collect()) or fold(codec, rows))
+    codec = BytePairCodec({bytes([byte]): byte for byte in range(256)})
+    encoded = codec.encode(frame(spark, enumerate(texts * 100)), max_broadcast_words=1).collect()
+    assert len(encoded) == 300 and all(bytes(row.ids) == row.text.encode() for row in encoded)
+    words = {word.encode() for text in texts for word in regex.findall(SPLIT_PATTERN, text)}
+    assert sorted(row.word for row in folded) == sorted(words)
 
 
 def test_token_files_give_back_every_document(spark, tiny_dir, tmp_path):
