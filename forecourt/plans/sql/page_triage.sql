@@ -1,56 +1,14 @@
 -- The detail tables of each advert page, whether the first holds the dates, and the status that follows.
-WITH pages AS (
-    SELECT DISTINCT fetch_id, url, html FROM raw_pages WHERE kind = 'advert'
-), cut AS (
-    SELECT fetch_id,
-           regexp_extract_all(
-               html,
-               '(?is)<!--.*?(?:-->|$)|<script[\s/>].*?(?:</script\s*>|$)|<style[\s/>].*?(?:</style\s*>|$)'
-               || '|<[a-z/](?:[^>=]|=\s*(?:"[^"]*"|''[^'']*'')?)*>'
-           ) AS tags
-    FROM pages
-), placed AS (
-    SELECT fetch_id, generate_subscripts(tags, 1) AS place, unnest(tags) AS tag FROM cut
-), parsed AS (
-    SELECT fetch_id,
-           place,
-           lower(regexp_extract(tag, '^<(/?[^\s/>]+)', 1)) AS name,
-           regexp_extract_all(tag, '[^\s/>=]+\s*=\s*(?:"[^"]*"|''[^'']*''|[^\s>]*)') AS attributes,
-           list_transform(attributes, lambda one: lower(regexp_extract(one, '^[^\s=]+'))) AS names,
-           list_transform(attributes, lambda one: trim(regexp_extract(one, '(?s)=\s*(.*)', 1), '"''')) AS texts
-    FROM placed
-), marked AS (
-    SELECT fetch_id,
-           place,
-           sum(CASE name WHEN 'table' THEN 1 WHEN '/table' THEN -1 ELSE 0 END)
-               OVER (PARTITION BY fetch_id ORDER BY place) AS depth,
-           name = 'table'
-               AND texts[list_position(names, 'cellspacing')] = '0'
-               AND texts[list_position(names, 'cellpadding')] = '5'
-               AND texts[list_position(names, 'width')] = '100%' AS is_detail,
-           name = 'div' AND texts[list_position(names, 'id')] = 'usedcar_postdate' AS is_dates
-    FROM parsed
-), car_tables AS (
-    SELECT fetch_id, count(*) AS detail_tables, min(place) AS opens_at, arg_min(depth, place) AS own_depth
-    FROM marked
-    WHERE is_detail
-    GROUP BY fetch_id
-), judged AS (
-    SELECT fetch_id,
-           detail_tables,
-           min(place) FILTER (is_dates) <= coalesce(min(place) FILTER (depth < own_depth), max(place)) AS dated
-    FROM car_tables JOIN marked USING (fetch_id)
-    WHERE place >= opens_at
-    GROUP BY ALL
+-- uses: detail_tables
+WITH counted AS (
+    SELECT fetch_id, count(*)::INTEGER AS n_tables FROM detail_tables GROUP BY fetch_id
+), dated AS (
+    SELECT fetch_id
+    FROM detail_tables AS car JOIN page_tags AS tag USING (fetch_id)
+    WHERE table_no = 1 AND tag.place BETWEEN car.place AND car.ends_at AND name = 'div' AND id = 'usedcar_postdate'
 )
-SELECT fetch_id,
-       url,
-       coalesce(judged.detail_tables, 0)::INTEGER AS detail_tables,
-       coalesce(dated, false) AS has_dates,
-       CASE
-           WHEN judged.detail_tables IS NULL THEN 'expired'
-           WHEN NOT has_dates THEN 'no_dates'
-           WHEN judged.detail_tables = 1 THEN 'no_seller'
-           ELSE 'ok'
-       END AS status
-FROM pages LEFT JOIN judged USING (fetch_id)
+SELECT fetch_id, url, coalesce(n_tables, 0) AS detail_tables, has_dates,
+       CASE WHEN n_tables IS NULL THEN 'expired' WHEN NOT has_dates THEN 'no_dates' WHEN n_tables = 1 THEN 'no_seller'
+            ELSE 'ok' END AS status
+FROM (SELECT DISTINCT fetch_id, url, fetch_id IN (FROM dated) AS has_dates FROM raw_pages WHERE kind = 'advert')
+LEFT JOIN counted USING (fetch_id)

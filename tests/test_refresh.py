@@ -18,7 +18,7 @@ from forecourt.sources.versions import read_published
 from forecourt.streaming.ingest import IngestStream
 from tests import brute_force
 from tests.odd_tables import advert_page, index_page, listing, page
-from tests.support import assert_same_rows, cost_of, frame_of, rows_of, write_tables
+from tests.support import assert_same_rows, cost_of, frame_of, rows_of, sql_rows, write_tables
 
 STORED, UNDATED, CARLESS = listing("1", "a"), listing("2", "a"), listing("3", "a")
 REPRICED, SHARING, WAITING = listing("4", "a"), listing("5", "a"), listing("6", "a")
@@ -147,6 +147,7 @@ def test_the_sold_stream_lets_a_late_earlier_sighting_take_over(spark, data_dir,
     marked = rows_of(streams.stream_sold_status(spark, data_dir, **folders, files_per_batch=1))
     assert [row["fetch_id"] for row in marked] == [14]
     assert_same_rows(marked, brute_force.marked_adverts(data_dir))
+    assert_same_rows(marked, sql_rows(data_dir, "marked_adverts"))
     _assert_tables(spark, folders["store_dir"], data_dir, brute_force.mark_sold)
     _assert_a_redelivery_changes_nothing(spark, streams.stream_sold_status, data_dir, folders)
 
