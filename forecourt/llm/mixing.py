@@ -23,10 +23,9 @@ from forecourt.operators.joins import join_lookup
 from forecourt.operators.ordering import with_position, with_running_total
 
 SHARDS_PER_TASK = 256
-# Sources share a tree up to this many blocks. It bounds a task's memory, since each has at least one.
-BLOCKS_PER_TREE = 1 << 22
-# NumPy draws from urns of fewer than 10**9 items, so a larger mix gets larger blocks.
-MAX_BLOCKS = 500_000_000
+SOURCES_PER_TASK = 16_384
+# NumPy draws only from urns of fewer items than this.
+MAX_URN = 10**9
 
 
 class Mix(NamedTuple):
@@ -85,7 +84,8 @@ def plan_mix(
 
     No source is read more than ``max_epochs`` times; what it cannot supply is shared among the others.
     Documents are taken whole, however long, so a source misses its target by at most half a document.
-    Shards get ``shard_blocks`` blocks or slightly fewer. The plan depends on the rows and ``seed`` only.
+    Shards get ``shard_blocks`` blocks of ``block_words`` or slightly fewer, and all sources share one urn,
+    whatever the size of the mix. The plan depends on the rows and ``seed`` only.
 
     A null source is a source like any other, and one without a positive weight is left out. A null or
     blank text has size 0 and is never drawn. Repeated rows and rows with a null id are documents of their
@@ -96,10 +96,7 @@ def plan_mix(
     weighted = weights.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").alias("weight"))
     totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size")).join(weighted, "origin", "left")
     totals = store(totals.withColumn("weight", F.greatest("weight", F.lit(0.0))))
-    sources, words = _with_targets(totals, volume, max_epochs)
-
-    block_words = max(block_words, math.ceil(words / MAX_BLOCKS))
-    quotas = sources.withColumn("quota", F.ceil(F.col("target") / block_words))
+    quotas = _with_targets(totals, volume, max_epochs).withColumn("quota", F.ceil(F.col("target") / block_words))
     quotas = store(with_running_total(quotas, F.col("quota"), ["origin"]).withColumnRenamed("preceding", "first_block"))
 
     shuffled = sized.withColumn("lot", F.xxhash64("row_key", F.lit(seed)))
@@ -123,7 +120,7 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
 
 
-def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> tuple[DataFrame, float]:
+def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFrame:
     """Add ``target``, raising the words per unit of weight until no further source hits its ceiling."""
     words = volume * (sources.agg(F.sum("source_size")).first()[0] or 0)
     weight, ceiling = F.col("weight"), F.col("source_size") * max_epochs
@@ -133,34 +130,35 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> tuple[D
         supplied, open_weight = sources.agg(F.sum(F.when(full, ceiling)), F.sum(F.when(~full, weight))).first()
         raised = (words - (supplied or 0)) / open_weight if open_weight else level
         if raised <= level:
-            return sources.withColumn("target", F.least(weight * level, ceiling)), words
+            return sources.withColumn("target", F.least(weight * level, ceiling))
         level = raised
 
 
 def _deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
-    """The ``shard`` of every ``block``. Each task walks down only the branches above its own shards."""
-    shards = max(1, math.ceil((quotas.agg(F.sum("quota")).first()[0] or 0) / shard_blocks))
+    """The ``shard`` of every ``block``. A task takes one group of sources down the branches above its own shards."""
+    n_groups = max(1, math.ceil(quotas.count() / SOURCES_PER_TASK))
+    grouped = quotas.where("quota > 0").withColumn("group", F.pmod(F.xxhash64("origin"), n_groups))
+    totals = dict(grouped.groupBy("group").sum("quota").collect())
+    shards = max(1, math.ceil(sum(totals.values()) / shard_blocks))
+    tree = SplittingTree(shards, np.array([totals.get(group, 0) for group in range(n_groups)]), seed)
 
     def deal(sources: pa.Table) -> pa.Table:
-        sources = sources.sort_by("first_block")
+        sources, group = sources.sort_by("first_block"), sources["group"][0].as_py()
         firsts, quota = sources["first_block"].to_numpy(), sources["quota"].to_numpy()
-        tree = SplittingTree(shards, int(firsts[0]), quota, seed)
-        stride, shift = _permutations(quota, np.random.default_rng([seed, firsts[0]]))
+        stride, shift = _permutations(quota, np.random.default_rng([seed, group]))
         wanted = range(first := sources["first_shard"][0].as_py(), first + SHARDS_PER_TASK)
         dealt = [pa.table({"block": np.zeros(0, np.int64), "shard": np.zeros(0, np.int64)})]
-        for shard, starts, counts in tree.leaves(wanted):
+        for shard, starts, counts in tree.leaves(group, quota, wanted):
             source = np.repeat(np.arange(len(quota)), counts)
-            blocks = firsts[source] + (buffers.ranges(starts, counts) * stride[source] + shift[source]) % quota[source]
+            # As Python integers, because the product can exceed 64 bits.
+            permuted = (buffers.ranges(starts, counts).astype(object) * stride[source] + shift[source]) % quota[source]
+            blocks = firsts[source] + permuted.astype(np.int64)
             dealt.append(pa.table({"block": blocks, "shard": np.full(len(blocks), shard)}))
         return pa.concat_tables(dealt)
 
-    tasks = quotas.where("quota > 0").select(
-        F.floor(F.col("first_block") / BLOCKS_PER_TREE).alias("tree"),
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1), F.lit(SHARDS_PER_TASK))).alias("first_shard"),
-        "first_block",
-        "quota",
-    )
-    return tasks.groupBy("tree", "first_shard").applyInArrow(deal, "block long, shard long")
+    first_shards = F.explode(F.sequence(F.lit(0), F.lit(shards - 1), F.lit(SHARDS_PER_TASK)))
+    tasks = grouped.select("group", first_shards.alias("first_shard"), "first_block", "quota")
+    return tasks.groupBy("group", "first_shard").applyInArrow(deal, "block long, shard long")
 
 
 def _permutations(sizes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -171,36 +169,47 @@ def _permutations(sizes: np.ndarray, random: np.random.Generator) -> tuple[np.nd
     return stride, random.integers(0, sizes)
 
 
+def draw_blocks(counts: np.ndarray, n_drawn: int, random: np.random.Generator) -> np.ndarray:
+    """How many of each kind are among ``n_drawn`` blocks drawn without replacement, from an urn of any size.
+
+    A coin for every block parts a large urn in two, as the first bit of a random order would. The draw
+    then lies within the first part, or takes all of it and goes on in the second.
+    """
+    taken = np.zeros_like(counts)
+    while counts.sum() >= MAX_URN:
+        first = random.binomial(counts, 0.5)
+        if first.sum() >= n_drawn:
+            counts = first
+        else:
+            taken, n_drawn, counts = taken + first, n_drawn - first.sum(), counts - first
+    return taken + random.multivariate_hypergeometric(counts, n_drawn)
+
+
 class SplittingTree(NamedTuple):
-    """Splits the sources' ``quotas`` among ``shards``, whose loads differ by at most one block.
+    """Splits all blocks among ``shards``, whose loads differ by at most one.
 
-    Every node has a seed of its own, so tasks that visit different leaves agree on the nodes above them.
+    Sources come in groups, with ``totals`` blocks each. A node draws among the groups and then within one,
+    which is the same as one draw among all sources, so no task has to hold them all. Every draw has a seed
+    of its own, so tasks that visit different leaves or groups agree on what they share.
     """
 
     shards: int
-    first_block: int
-    quotas: np.ndarray
+    totals: np.ndarray
     seed: int
 
-    def leaves(self, wanted: range) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each wanted shard: per source, how many blocks the shards before it take, and how many it takes."""
-        pending = [(0, self.shards, np.zeros_like(self.quotas), self.quotas)]
+    def leaves(self, group: int, quotas: np.ndarray, wanted: range) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each wanted shard: per source of a group, the blocks that the shards before it take, and its own."""
+        pending, blocks = [(0, self.shards, self.totals, np.zeros_like(quotas), quotas)], int(self.totals.sum())
         while pending:
-            low, high, starts, counts = pending.pop()
+            low, high, totals, starts, counts = pending.pop()
             if high <= wanted.start or low >= wanted.stop or not counts.any():
                 continue
             if high - low == 1:
                 yield low, starts, counts
                 continue
             middle = (low + high) // 2
-            random = np.random.default_rng([self.seed, self.first_block, low, high])
-            left = random.multivariate_hypergeometric(counts, self._room_below(middle) - self._room_below(low))
-            pending += [(middle, high, starts + left, counts - left), (low, middle, starts, left)]
-
-    def _room_below(self, shard: int) -> int:
-        """How many of the tree's blocks the shards below ``shard`` would get if all blocks were dealt in turn."""
-
-        def among_first(blocks: int) -> int:
-            return blocks // self.shards * shard + min(blocks % self.shards, shard)
-
-        return among_first(self.first_block + int(self.quotas.sum())) - among_first(self.first_block)
+            room = blocks * middle // self.shards - blocks * low // self.shards
+            per_group = draw_blocks(totals, room, np.random.default_rng([self.seed, low, high]))
+            left = draw_blocks(counts, per_group[group], np.random.default_rng([self.seed, low, high, group + 1]))
+            pending.append((middle, high, totals - per_group, starts + left, counts - left))
+            pending.append((low, middle, per_group, starts, left))
