@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from forecourt.runtime import checkpoint, local_table
+from forecourt.runtime import checkpoint, local_table, measured_checkpoint
 
 BROADCAST_SETTING = "spark.forecourt.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -26,45 +26,56 @@ def lookup(table: DataFrame) -> DataFrame:
     this one is a plain scan by then, adaptive execution can split the partitions of a hot key. It
     cannot do so next to an aggregation on the join key.
     """
-    return as_lookup(checkpoint(table))
+    return _hinted(*measured_checkpoint(table, _total_bytes(table)))
 
 
 def as_lookup(stored: DataFrame) -> DataFrame:
     """:func:`lookup` of rows that are in a checkpoint or a file already."""
-    return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("merge")
+    return _hinted(stored, _size_of(stored))
 
 
 def local_lookup(spark: SparkSession, schema: str, columns: Iterable[Sequence]) -> DataFrame:
     """:func:`lookup` of a :func:`~forecourt.runtime.local_table`, which is measured without a job."""
     arrays = [pa.array(column) for column in columns]
-    table = local_table(spark, schema, arrays)
     size = sum(array.nbytes + _FIELD_BYTES * len(array) for array in arrays)
-    return F.broadcast(table) if size <= _broadcast_limit(spark) else table.hint("merge")
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return _hinted(local_table(spark, schema, arrays), size)
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a key that is expected to be hot: by broadcast if ``table`` is measured to fit, else by salting."""
-    return join_stored(rows, checkpoint(table), key, how)
+    return _join_by_size(rows, *measured_checkpoint(table, _total_bytes(table)), key, how)
 
 
 def join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """:func:`join_lookup` with rows that are in a checkpoint or a file already."""
-    return rows.join(F.broadcast(stored), key, how) if _fits_broadcast(stored) else salted_join(rows, stored, key, how)
+    return _join_by_size(rows, stored, _size_of(stored), key, how)
+
+
+def _join_by_size(rows: DataFrame, stored: DataFrame, size: int, key: str, how: str) -> DataFrame:
+    if _fits_broadcast(stored, size):
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, key, how)
+
+
+def _hinted(stored: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(stored) if _fits_broadcast(stored, size) else stored.hint("merge")
+
+
+def _fits_broadcast(stored: DataFrame, size: int) -> bool:
+    return size <= int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _size_of(stored: DataFrame) -> int:
+    return stored.select(_total_bytes(stored)).collect()[0][0] or 0
 
 
-def _fits_broadcast(stored: DataFrame) -> bool:
+def _total_bytes(table: DataFrame) -> Column:
     widths = [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
-        for field in stored.schema
+        for field in table.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * len(stored.columns)}L", *widths])
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-    return size <= _broadcast_limit(stored.sparkSession)
+    return F.sum(F.expr(" + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *widths])))
 
 
 def hot_keys(rows: DataFrame, key: str, ways: int) -> DataFrame:
@@ -75,8 +86,7 @@ def hot_keys(rows: DataFrame, key: str, ways: int) -> DataFrame:
     keys = rows.select(key)
     candidates = keys.freqItems([key], 1 / ways).toDF("keys").select(F.explode("keys").alias("_candidate"))
     matched = keys.join(F.broadcast(candidates), F.col(key) == F.col("_candidate"), "left")
-    counts = checkpoint(matched.groupBy(F.col("_candidate").alias(key)).count())
-    total = counts.agg(F.sum("count")).collect()[0][0] or 0
+    counts, total = measured_checkpoint(matched.groupBy(F.col("_candidate").alias(key)).count(), F.sum("count"))
     return counts.where(F.isnotnull(key) & (F.col("count") * ways > total)).select(key)
 
 

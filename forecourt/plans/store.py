@@ -15,7 +15,8 @@ from forecourt.operators import audit, index_pages, ingest, sold_status
 from forecourt.operators.joins import as_lookup, rows_missing_from, with_membership
 from forecourt.runtime import in_parallel, materialize
 from forecourt.sources.changes import ChangingTable
-from forecourt.sources.tables import Store, check_schema, read_table, scan_table, without_nans
+from forecourt.sources.keyed import Keys
+from forecourt.sources.tables import Store, check_schema, layout_key, read_table, scan_table, without_nans
 from forecourt.sources.versions import publish_once, publish_table, publish_tables
 
 _CAR_SEARCH = """
@@ -148,7 +149,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = No
     sales = as_lookup(
         publish_once(spark, f"{journal}/sales", lambda: sold_status.find_sales(pages, store.read("listings"), cars)[0])
     )
-    store.upsert("cars", sold_status.mark_sold(cars, sales).where("was_updated"), tag=f"{run}-sales")
+    sold_cars = store.read("cars", among=Keys.of(sales, layout_key("cars")))
+    store.upsert("cars", sold_status.mark_sold(sold_cars, sales).where("was_updated"), tag=f"{run}-sales")
     added = as_lookup(intake.where("car_added").select("list_id"))
     return audit.market_after_refresh(store.read("cars"), added, sales)
 

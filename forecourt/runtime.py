@@ -15,7 +15,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.sources import folders
@@ -90,6 +90,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """:func:`checkpoint`, with a count or sum over all the rows. It is taken on the way, so it costs no job."""
+    seen = Observation()
+    # Under fresh column ids, without which Spark may fail to join the result with the table that it came from.
+    stored = checkpoint(rows.observe(seen, total.alias("total")).toDF(*rows.columns))
+    return stored, seen.get["total"] or 0
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a new Parquet table, by default in the shared folder, and return a scan of it.
 

@@ -114,10 +114,10 @@ class ChangingTable:
         head = self.head()
         if head.laid_out and not head.runs:
             return
-        about_rows = self._base(head, None).count() + sum(self._open(run.path).n_rows for run in head.runs)
+        at_most = self._base(head, None).count() + sum(self._open(run.path).n_rows for run in head.runs)
         rows = self.scan().withColumn(KEY, self.key)
         with self._committing(None) as version:
-            KeyedTable.write(rows, f"{self.folder}/{version}/rows", about_rows)
+            KeyedTable.write(rows, f"{self.folder}/{version}/rows", at_most)
             self._write_head(version, Head(f"{version}/rows", laid_out=True))
 
     def _base(self, head: Head, among: Keys | None) -> DataFrame:

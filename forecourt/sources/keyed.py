@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.joins import local_lookup
-from forecourt.runtime import checkpoint
+from forecourt.runtime import measured_checkpoint
 from forecourt.sources import folders
 from forecourt.sources.versions import last_committed, latest_version, publishing
 
@@ -90,15 +90,11 @@ class KeyedTable:
     files: list[KeyedFile]
 
     @classmethod
-    def write(cls, rows: DataFrame, path: str, about_rows: int | None = None) -> KeyedTable:
-        """Lay rows out in a new folder. Without an estimate of their number they are first stored and counted."""
-        spark, seen = rows.sparkSession, Observation()
-        if about_rows is None:
-            rows = checkpoint(rows.observe(seen, F.count("*").alias("n_rows")))
-            about_rows = seen.get["n_rows"]
-            files = _write_files(rows, path, about_rows) if about_rows else []
-        else:
-            files = _write_files(rows, path, about_rows)
+    def write(cls, rows: DataFrame, path: str, at_most: int | None = None) -> KeyedTable:
+        """Lay rows out in a new folder. Without a close bound on their number they are first stored and counted."""
+        if at_most is None:
+            rows, at_most = measured_checkpoint(rows, F.count("*"))
+        spark, files = rows.sparkSession, _write_files(rows, path, at_most) if at_most else []
         folders.write_json(spark, f"{path}/{_INDEX}", {"schema": rows.schema.jsonValue(), "files": files})
         return cls(spark, path, rows.schema, files)
 
@@ -151,17 +147,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _write_files(rows: DataFrame, path: str, about_rows: int) -> list[KeyedFile]:
+def _write_files(rows: DataFrame, path: str, at_most: int) -> list[KeyedFile]:
     per_file = int(rows.sparkSession.conf.get(ROWS_SETTING, str(DEFAULT_ROWS_PER_FILE)))
     figures = F.min(KEY).alias("first"), F.max(KEY).alias("last"), F.count("*").alias("n_rows")
-    if about_rows <= per_file:
+    if at_most <= per_file:
         seen = Observation()
         rows.coalesce(1).sortWithinPartitions(KEY).observe(seen, *figures).write.options(**_SMALL_PAGES).parquet(path)
         return [KeyedFile(name="", **seen.get)] if seen.get["n_rows"] else []
 
     # The split that a row comes from breaks ties, so that the rows of a hot key can fill several files.
     dealt = rows.withColumn("_split", F.spark_partition_id())
-    ranged = dealt.repartitionByRange(math.ceil(about_rows / per_file), KEY, "_split").drop("_split")
+    ranged = dealt.repartitionByRange(math.ceil(at_most / per_file), KEY, "_split").drop("_split")
     ranged.sortWithinPartitions(KEY).write.options(maxRecordsPerFile=2 * per_file, **_SMALL_PAGES).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     listed = written.groupBy(F.col("_metadata.file_name").alias("name")).agg(*figures)
