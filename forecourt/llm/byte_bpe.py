@@ -19,6 +19,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.llm import buffers
 from forecourt.llm.frames import (
+    MAX_BATCH_BYTES,
     document_key,
     in_small_batches,
     literal,
@@ -41,7 +43,6 @@ from forecourt.operators.groups import join_groups
 
 # No longer word is broadcast, which bounds the broadcast in bytes too.
 MAX_COMMON_BYTES = 64
-SLICE_BYTES = 4 << 20
 WINDOW_BYTES = 192
 HELD_BACK_TOKENS = 6
 
@@ -56,7 +57,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
-        self._ranks, self._buckets = ranks, len(ranks) // 2
+        self._ranks, self._buckets = ranks, 1 << (len(ranks).bit_length() - 1)
 
     @classmethod
     def from_file(cls, path: str) -> BytePairCodec:
@@ -64,7 +65,7 @@ class BytePairCodec:
         lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(piece): int(rank) for piece, _, rank in lines})
 
-    def encode(self, docs: DataFrame, max_broadcast_words: int = 500_000) -> DataFrame:
+    def encode(self, docs: DataFrame, max_broadcast_words: int = 250_000) -> DataFrame:
         """Add ``ids``, the tokens of the whole ``text``, to every row; it replaces an input column of that name.
 
         ``max_broadcast_words`` bounds the broadcast and has no effect on the result. There are no special
@@ -83,8 +84,8 @@ class BytePairCodec:
             common = spark.sparkContext.broadcast(folded.where(is_common).select("word", "ids").toArrow())
             pa.default_memory_pool().release_unused()
             rare = store(_rare_ids(texts, splitter, common, folded.where(~is_common)))
-        joined = pack(docs, document=document_key()).join(rare.hint("shuffle_hash"), "document", "left")
-        return unpack(_strung_together(joined.drop("document"), splitter, common), ids=F.col("ids"))
+        joined = _compressed(docs).join(rare.hint("shuffle_hash"), "document", "left").drop("document")
+        return unpack(_strung_together(joined, splitter, common), text=F.col("text"), ids=F.col("ids"))
 
     def fold(self, words: DataFrame) -> DataFrame:
         """Add the ``ids`` that the merges make of each binary ``word``."""
@@ -95,9 +96,9 @@ class BytePairCodec:
         pieces = [""] * (max(self._ranks.values()) + 1)
         for piece, rank in self._ranks.items():
             pieces[rank] = base64.b64encode(piece).decode()
-        table = literal(pieces, "array<binary>")
         # Spark joins only strings in linear time. Its casts between string and binary leave the bytes alone.
-        return F.array_join(F.transform(ids, lambda token: F.get(table, token).cast("string")), "").cast("binary")
+        table = literal(pieces, "array<binary>").cast("array<string>")
+        return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
     @cached_property
     def _rank_maps(self) -> Column:
@@ -105,13 +106,13 @@ class BytePairCodec:
         maps: list[dict[str, int]] = [{} for _ in range(self._buckets)]
         for piece, rank in self._ranks.items():
             maps[zlib.crc32(piece) % self._buckets][piece.hex().upper()] = rank
-        return literal(maps, "array<map<string, int>>")
+        return literal(maps, "array<map<string, long>>")
 
     def _with_ranks(self, body: Callable[[_Rank], Column]) -> Column:
         """Evaluate ``body`` with a function from bytes to their rank, or to null."""
 
         def rank_in(maps: Column, piece: Column) -> Column:
-            return maps[(F.crc32(piece) % self._buckets).cast("int")][F.hex(piece)]
+            return maps[F.crc32(piece).bitwiseAND(self._buckets - 1)][F.hex(piece)]
 
         return _let(self._rank_maps, lambda maps: body(lambda piece: rank_in(maps, piece)))
 
@@ -123,7 +124,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _word_ids(word: Column, rank: _Rank) -> Column:
     parts = F.coalesce(F.when(F.length(word) > WINDOW_BYTES, _merge_in_windows(word, rank)), _merge(word, rank))
-    return F.when(F.isnull(rank(word)), F.transform(parts, rank)).otherwise(F.array(rank(word)))
+    return F.when(F.isnull(rank(word)), F.transform(parts, rank)).otherwise(F.array(rank(word))).cast("array<int>")
 
 
 def _merge(word: Column, rank: _Rank) -> Column:
@@ -135,25 +136,28 @@ def _merge(word: Column, rank: _Rank) -> Column:
     """
 
     def start_of(entry: Column) -> Column:
-        return entry.bitwiseAND(_HALF - 1).cast("int")
+        return entry.bitwiseAND(_HALF - 1)
 
     def entry_of(start: Column, pair: Column) -> Column:
-        return F.coalesce(_let(pair, rank), F.lit(_NO_RANK)) * _HALF + start
+        return F.shiftleft(F.coalesce(_let(pair, rank), F.lit(_NO_RANK)), 32).bitwiseOR(start)
 
     def between(entry: Column, later: Column) -> Column:
-        return F.substring(word, start_of(entry), start_of(later - entry))
+        return F.substring(word, start_of(entry).cast("int"), start_of(later - entry).cast("int"))
+
+    def merged(state: Column, first: Column, at: Column) -> Column:
+        before = state[at - 2]
+        renewed = F.array(
+            entry_of(start_of(before), between(before, state[at + 1])),
+            entry_of(start_of(first), between(first, F.get(state, at + 2))),
+        )
+        return F.concat(F.slice(state, 1, at - 2), renewed, F.slice(state, at + 2, F.size(state)))
 
     def step(state: Column, _: Column) -> Column:
-        def merge_at(at: Column) -> Column:
-            before, first = state[at - 2], state[at - 1]
-            renewed = F.array(
-                entry_of(start_of(before), between(before, state[at + 1])),
-                entry_of(start_of(first), between(first, F.get(state, at + 2))),
-            )
-            merged = F.concat(F.slice(state, 1, at - 2), renewed, F.slice(state, at + 2, F.size(state)))
-            return F.when(first < _NO_RANK * _HALF, merged).otherwise(state)
+        def merge_if_ranked(first: Column) -> Column:
+            after = _let(F.array_position(state, first).cast("int"), lambda at: merged(state, first, at))
+            return F.when(first < _NO_RANK * _HALF, after).otherwise(state)
 
-        return _let(F.array_position(state, F.array_min(state)).cast("int"), merge_at)
+        return _let(F.array_min(state), merge_if_ranked)
 
     def parts(state: Column) -> Column:
         return F.transform(F.slice(state, 2, F.size(state) - 2), lambda entry, at: between(entry, state[at + 2]))
@@ -206,7 +210,7 @@ def _count_words(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[pa.Array] = []
-        for part in buffers.slices(batches, SLICE_BYTES):
+        for part in buffers.slices(batches, MAX_BATCH_BYTES):
             pending.append(pc.value_counts(splitter.split(part["text"])[0]))
             if sum(map(len, pending)) > MAX_PENDING_COUNTS:
                 yield from added_up(pending)
@@ -214,7 +218,7 @@ def _count_words(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
         if pending:
             yield from added_up(pending)
 
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "word binary, n long").repartition("word").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _rare_ids(texts: DataFrame, splitter: WordSplitter, common: Broadcast, rare_words: DataFrame) -> DataFrame:
@@ -222,7 +226,7 @@ def _rare_ids(texts: DataFrame, splitter: WordSplitter, common: Broadcast, rare_
 
     def missed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = common.value["word"].cast(pa.large_binary())
-        for part in buffers.slices(batches, SLICE_BYTES):
+        for part in buffers.slices(batches, MAX_BATCH_BYTES):
             words, offsets = splitter.split(part["text"])
             places = np.flatnonzero(~pc.is_in(words, known).to_numpy(zero_copy_only=False))
             owners = np.searchsorted(offsets, places, "right") - 1
@@ -231,7 +235,8 @@ def _rare_ids(texts: DataFrame, splitter: WordSplitter, common: Broadcast, rare_
             yield found.append_column("word", words.take(places).cast(pa.binary()))
 
     occurrences = texts.mapInArrow(missed, "doc_id long, text_hash long, place long, word binary")
-    answered = join_groups(occurrences, rare_words.withColumnRenamed("n", "members"), "word", ["doc_id", "place"])
+    counted = rare_words.withColumnRenamed("n", "members")
+    answered = join_groups(occurrences, counted, "word", ["doc_id", "place"])
     # Dealt out before they are gathered, as a task of the join holds hardly two words of one document.
     dealt = answered.select("doc_id", "text_hash", "place", "ids").repartition("doc_id", "text_hash")
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
@@ -242,13 +247,33 @@ def _rare_ids(texts: DataFrame, splitter: WordSplitter, common: Broadcast, rare_
     )
 
 
+def _compressed(docs: DataFrame) -> DataFrame:
+    """Each ``document``, with its ``text`` taken out of the packed ``row`` and compressed for the shuffle."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        return _each(zstandard.ZstdCompressor(level=1).compress, texts)
+
+    packed = pack(docs, document=document_key(), text=compress(F.col("text").cast("binary")))
+    return packed.withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
+def _each(convert: Callable[[bytes], bytes], values: pa.Array) -> pa.Array:
+    return pa.array([value and convert(value) for value in values.to_numpy(zero_copy_only=False)], pa.binary())
+
+
 def _strung_together(rows: DataFrame, splitter: WordSplitter, common: Broadcast) -> DataFrame:
-    """Each packed ``row`` with the ``ids`` of its words, taken from the ``common`` ones or from its ``rare_ids``."""
+    """Each ``row`` with its ``text`` and the ``ids`` of its words, from the ``common`` ones or its ``rare_ids``."""
+
+    def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in buffers.slices(batches, MAX_BATCH_BYTES // 3):
+            texts = _each(zstandard.ZstdDecompressor().decompress, part["text"]).view(pa.string())
+            yield from buffers.slices([part.drop_columns("text").append_column("text", texts)], MAX_BATCH_BYTES)
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = common.value["word"].cast(pa.large_binary())
         known_ids, known_offsets = buffers.flattened(common.value["ids"])
-        for part in buffers.slices(buffers.with_text(batches), SLICE_BYTES):
+        for part in expanded(batches):
             words, offsets = splitter.split(part["text"])
             entries = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
             rare_lengths = buffers.flattened(part["lengths"])[0]
@@ -257,6 +282,7 @@ def _strung_together(rows: DataFrame, splitter: WordSplitter, common: Broadcast)
             bounds = np.append(known_offsets, len(known_ids) + np.cumsum(rare_lengths))
             strung = buffers.as_lists(ids, bounds).take(entries)
             per_text = buffers.as_lists(strung.values, strung.offsets.to_numpy()[offsets])
-            yield pa.record_batch({"row": part["row"], "ids": per_text})
+            yield pa.record_batch({"row": part["row"], "text": part["text"], "ids": per_text})
 
-    return rows.mapInArrow(complete, StructType([rows.schema["row"], *StructType.fromDDL("ids array<int>")]))
+    added = StructType.fromDDL("text string, ids array<int>")
+    return rows.mapInArrow(complete, StructType([rows.schema["row"], *added]))

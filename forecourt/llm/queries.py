@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.arrays import bind
 from forecourt.llm import chunk_recipes, importance, jaccard, line_templates, minhash, mixing, nearest, pii, token_files
 from forecourt.llm.byte_bpe import BytePairCodec
 from forecourt.llm.clustering import Centroids
@@ -97,11 +98,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
+
+    def without_brackets(listed: Column) -> Column:
+        return F.substring(listed, 2, F.length(listed) - 2)
+
     codec = BytePairCodec.from_file(vocabulary_path(RANK_FILE, tokenizer_dir))
     return codec.encode(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bind(F.to_json("ids").cast("binary"), without_brackets), 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
 
