@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import build_session
+from forecourt.functions.arrays import evaluated_once
 from forecourt.llm import importance, jaccard, line_templates, mixing
 from forecourt.llm.byte_bpe import BytePairCodec
-from forecourt.llm.frames import keep_documents, pack, store, text_or_empty, unpack
+from forecourt.llm.frames import keep_documents, pack, store, text_or_empty, unpack, workspace
 from forecourt.llm.queries import RANK_FILE, SOURCE_WEIGHT_CYCLE, read, vocabulary_path
 from forecourt.sources.versions import publish_table
 
+# A document that keeps less than this share of its characters is what is left of a copy, or of a template.
+MIN_OWN_SHARE = 0.5
+
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws towards the well-labelled ones.
 
-    Null and blank texts go, and repeated rows stay or go together.
+    Null and blank texts go, and a very long one is scored whole. Repeated rows stay or go together, as do
+    documents that tie for the last place. Other columns pass through, and an empty table stays empty.
     """
     drawn = importance.select_by_quality(docs, read(spark, sf_dir, "labels"))
     return keep_documents(docs, drawn.where("selected"))
@@ -31,23 +36,36 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each recurring line template only in the first text that has it, and correct ``n_chars``.
 
-    A document goes if that leaves it blank. One that loses no line, a null or blank one too, stays as it is.
+    A document goes if that leaves it blank or with under ``MIN_OWN_SHARE`` of its text, since the next stage
+    would no longer know it for a near copy. One that loses no line, a null or blank one too, stays as it is.
+    Texts and lines may be of any length. Repeated rows fare alike, and a tie between ids goes by the texts'
+    hashes. Other columns pass through, and an empty table stays empty.
     """
-    cleaned = line_templates.drop_recurring_lines(_with_columns(docs, "doc_id", "text"), keep_first=True)
+    measured = _with_columns(docs, "doc_id", "text").withColumn("length", F.length("text"))
+    cleaned = line_templates.drop_recurring_lines(measured, keep_first=True)
+    cleaned = cleaned.select("row", "length", "dropped_lines", evaluated_once(F.col("text")).alias("text"))
     untouched = F.size("dropped_lines") == 0
+    substantial = F.col("text").rlike(r"\S") & (F.length("text") >= MIN_OWN_SHARE * F.col("length"))
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
-    return unpack(cleaned.where(untouched | F.col("text").rlike(r"\S")), text=F.col("text"), n_chars=n_chars)
+    return unpack(cleaned.where(untouched | substantial), text=F.col("text"), n_chars=n_chars)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates. Texts without words form no groups."""
+    """Keep one row, that with the smallest id, of each group of near duplicates.
+
+    Texts are compared whole, and those without words form no groups. One of a set of repeated rows stays, a
+    null id comes last, and a tie goes by the texts' hashes. Other columns pass through, and an empty table
+    stays empty.
+    """
     return keep_documents(docs, jaccard.near_duplicate_groups(docs).where("kept"), once=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the sources to their weights, in shuffled shards. A document has a row for each time that it is drawn.
 
-    Texts without words are never drawn, and the null source is weighted like any other.
+    Texts without words are never drawn, a very long one is drawn whole or not at all, and the null source is
+    weighted like any other. Repeated rows and rows with one id are documents of their own, ordered by a hash.
+    Other columns pass through, and an empty table stays empty.
     """
     packed = _with_columns(docs, "doc_id", "text", "source")
     mix = mixing.plan_mix(packed, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE))
@@ -55,7 +73,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, its byte-level BPE ``ids`` and whether they decode to its text. A null text has no ids."""
+    """For every row, its byte-level BPE ``ids`` and whether they decode to its text.
+
+    A null or empty text has no ids, and a very long one is encoded whole. Repeated rows each get theirs. Of
+    the other columns only ``doc_id`` and ``source`` are kept, and an empty table stays empty.
+    """
     codec = BytePairCodec.from_file(vocabulary_path(RANK_FILE))
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     round_trip = (codec.decode(F.col("ids")) == text_or_empty().cast("binary")).alias("round_trip")
@@ -78,11 +100,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, writing each result to the shared folder and reading it again."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to a data folder's documents, writing each result to the shared folder and reading it again.
+
+    A stage's result is removed as soon as that of the next has been written.
+    """
+    (_, first), *middle, (_, last) = STAGES
+    with workspace(spark) as tables:
+        docs = tables.hold(first(spark, read(spark, sf_dir, "documents"), sf_dir))
+        for _, stage in middle:
+            before, docs = docs, tables.hold(stage(spark, docs, sf_dir))
+            tables.release(before)
+        return store(last(spark, docs, sf_dir))
 
 
 def main() -> None:

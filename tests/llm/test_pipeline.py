@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from forecourt.llm import queries
 from forecourt.llm.frames import store
-from tests.llm.corpus import CLASHING, SCHEMA, awkward_rows, data_folder, prose, words_of
+from tests.llm.corpus import CLASHING, SCHEMA, awkward_rows, data_folder, frame, prose, words_of
 
 CLEAN = [(doc_id, f"Share this page\n{prose(doc_id + 50, 200)}", "abc"[doc_id % 3]) for doc_id in range(60)]
 # Deliberately corrupted texts.
@@ -75,5 +75,26 @@ def test_each_later_stage_takes_texts_without_words(spark, tmp_path):
     assert counts == {"quality": 0, "line_dedup": 3, "near_dedup": 3, "mixing": 0, "byte_bpe": 3}
 
 
+def test_no_near_copy_survives_as_a_scrap(spark):
+    paragraphs = [prose(seed, 60) for seed in range(4)]
+    family = [(doc_id, "\n".join(paragraphs) + " again" * doc_id) for doc_id in range(3)]
+    quoting = (3, f"{prose(9, 200)}\n{paragraphs[0]}")
+    docs = store(corpus_pipeline.drop_recurring_lines(spark, frame(spark, [*family, quoting]), ""))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(row[:2] for row in kept) == [family[0], (3, prose(9, 200))]
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "mixing", "byte_bpe"])
+def test_each_later_stage_takes_long_texts_tied_ids_and_repeated_rows(spark, name):
+    rows = [(1, prose(1, 30_000)), (2, prose(2, 40)), (2, prose(2, 40)), (2, prose(3, 40)), (None, prose(4, 40))]
+    found = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, rows), "").collect()
+    if name == "byte_bpe":
+        assert Counter((row.doc_id, row.round_trip) for row in found) == Counter((row[0], True) for row in rows)
+    elif name == "mixing":
+        assert Counter(rows) <= Counter(row[:2] for row in found) <= Counter(2 * rows)
+    else:
+        assert Counter(row[:2] for row in found) == Counter(rows if name == "line_dedup" else set(rows))
+
+
 def test_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(tmp_path, [])).collect() == []
