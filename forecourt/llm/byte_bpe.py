@@ -37,7 +37,7 @@ from forecourt.llm.frames import (
     unpack,
     workspace,
 )
-from forecourt.llm.vocabulary import MAX_PENDING_COUNTS, among_commonest
+from forecourt.llm.vocabulary import among_commonest
 from forecourt.llm.word_split import WordSplitter, tiktoken_splitter
 from forecourt.operators.groups import join_groups
 
@@ -46,6 +46,7 @@ MAX_COMMON_BYTES = 64
 WINDOW_BYTES = 192
 HELD_BACK_TOKENS = 6
 
+_BYTE_PER_CHARACTER = "ISO-8859-1"
 _HALF = 1 << 32
 _NO_RANK = 1 << 30
 _Rank = Callable[[Column], Column]
@@ -95,10 +96,10 @@ class BytePairCodec:
         """The bytes that an array of ids stands for. Null gives null, and a null or unknown id gives no bytes."""
         pieces = [""] * (max(self._ranks.values()) + 1)
         for piece, rank in self._ranks.items():
-            pieces[rank] = base64.b64encode(piece).decode()
-        # Spark joins only strings in linear time. Its casts between string and binary leave the bytes alone.
-        table = literal(pieces, "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+            pieces[rank] = piece.decode(_BYTE_PER_CHARACTER)
+        # As strings, since Spark joins only those in linear time.
+        table = literal(pieces, "array<string>")
+        return F.encode(F.array_join(F.transform(ids, lambda token: F.get(table, token)), ""), _BYTE_PER_CHARACTER)
 
     @cached_property
     def _rank_maps(self) -> Column:
@@ -201,22 +202,12 @@ def _merge_in_windows(word: Column, rank: _Rank) -> Column:
 
 
 def _count_words(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
-    """Each distinct ``word`` and its count ``n``. A task adds up its own counts first."""
-
-    def added_up(counts: list[pa.Array]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_struct_array(pa.chunked_array(counts))
-        totals = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return pa.table({"word": totals["values"].cast(pa.binary()), "n": totals["counts_sum"]}).to_batches()
+    """Each distinct ``word`` and its count ``n``. Every batch of texts adds up its own counts first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[pa.Array] = []
         for part in buffers.slices(batches, MAX_BATCH_BYTES):
-            pending.append(pc.value_counts(splitter.split(part["text"])[0]))
-            if sum(map(len, pending)) > MAX_PENDING_COUNTS:
-                yield from added_up(pending)
-                pending = []
-        if pending:
-            yield from added_up(pending)
+            words, counts = pc.value_counts(splitter.split(part["text"])[0]).flatten()
+            yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts})
 
     return texts.mapInArrow(count, "word binary, n long").repartition("word").groupBy("word").agg(F.sum("n").alias("n"))
 
