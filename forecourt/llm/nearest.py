@@ -4,17 +4,21 @@ The forest is fitted on a bounded sample and broadcast, and every vector is inde
 query takes leaves from the forest's priority queue. Spark then brings the queries to the *cells*, runs
 of neighbouring leaves, that they visit, where the vectors of the visited leaves are ranked exactly.
 
-How many leaves a query visits is not a setting. It is measured on each run, against a brute-force
-search for a sample of the queries, as the number that reaches the wanted recall.
+The sample bounds the depth of that forest, so in a large table its leaves are crowded. The task that
+holds such a leaf grows the tree further on all its vectors, and a query takes only the best *twigs* of it.
+
+How many leaves and twigs a query visits is not a setting. Both are measured on each run, against a
+brute-force search for a sample of the queries, as the numbers that reach the wanted recall.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +28,20 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.arrays import bind
 from forecourt.llm import buffers
-from forecourt.llm.frames import store
-from forecourt.llm.projection_forest import Forest
+from forecourt.llm.frames import literal, store
+from forecourt.llm.projection_forest import Forest, Subtree
+from forecourt.runtime import local_table
 
 CALIBRATION_QUERIES = 256
 MAX_SCORES = 1 << 20
 MERGE_WAYS = 8
+# A leaf is split further once it holds this many times the wanted size.
+CROWDED = 4
 
 _FOUND = "query_id long, found array<struct<distance: double, vec_id: long>>"
+_TRIED = "vec_id long, embedding array<double>, cell long, leaves array<long>, sought array<long>"
+_RANKS = "query_id long, vec_id long, rank long"
+_TileWork = Callable[[pa.Table, pa.Table], pa.Table]
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +79,8 @@ def nearest_neighbours(
     depth = int(math.log2(max(1, min(count / leaf_size, len(sample) / 4))))
     fitted = Forest.fit(sample, radius, trees, depth, seed)
     forest = vectors.sparkSession.sparkContext.broadcast(tuple(fitted))
-    probes = _calibrate(fitted, vectors, _first_by_lot(queries, CALIBRATION_QUERIES, seed + 1), k, recall)
+    trials = _trials(fitted, vectors, _first_by_lot(queries, CALIBRATION_QUERIES, seed + 1), k)
+    probes = _leaves_needed(fitted, trials, recall)
 
     cell_leaves = 2 ** min(depth, int(math.log2(max(1, 2**depth * tile_rows / count))))
     indexed = _index(vectors, forest, cell_leaves)
@@ -79,8 +90,17 @@ def nearest_neighbours(
     cell_ids = leaf_ids.reshape(-1, cell_leaves).sum(axis=1)
     cell_visits = _dense(visits.groupBy("cell").count(), len(cell_ids))
     grid = {"row": _blocks(cell_ids, tile_rows), "column": _blocks(cell_visits, tile_rows)}
-    tiles = _tiled(visits, grid, "column", "row").cogroup(_tiled(indexed, grid, "row", "column"))
-    return _ranked(tiles.applyInArrow(lambda asked, held: _rerank(asked, held, width, k), _FOUND), k)
+
+    def in_tiles(asked: DataFrame, held: DataFrame, work: _TileWork, schema: str) -> DataFrame:
+        tiles = _tiled(asked, grid, "column", "row").cogroup(_tiled(held, grid, "row", "column"))
+        return tiles.applyInArrow(lambda left, right: work(left, right), schema)
+
+    search = _LeafSearch(width, radius, leaf_size, k, seed)
+    if leaf_ids.max() > CROWDED * leaf_size and (tried := list(_fruitful_visits(fitted, trials, probes, cell_leaves))):
+        asked = local_table(vectors.sparkSession, _TRIED, zip(*tried))
+        held = indexed.join(F.broadcast(asked.select(F.explode("leaves").alias("leaf"))), "leaf", "left_semi")
+        search = search._replace(twigs=_twigs_needed(in_tiles(asked, held, search.twig_ranks, _RANKS), recall))
+    return _ranked(in_tiles(visits, indexed, search.rerank, _FOUND), k)
 
 
 def _dense(counts: DataFrame, length: int) -> np.ndarray:
@@ -91,7 +111,7 @@ def _dense(counts: DataFrame, length: int) -> np.ndarray:
 def _blocks(cell_sizes: np.ndarray, tile_rows: int) -> Column:
     """Into how many blocks a row's ``cell`` is cut."""
     counts = (cell_sizes // (2 * tile_rows) + 1).astype(int).tolist()
-    return F.from_json(F.lit(json.dumps(counts)), "array<long>")[F.col("cell").cast("int")]
+    return literal(counts, "array<long>")[F.col("cell").cast("int")]
 
 
 def _tiled(rows: DataFrame, grid: dict[str, Column], own: str, other: str) -> GroupedData:
@@ -122,8 +142,17 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _calibrate(forest: Forest, vectors: DataFrame, asked: pa.Table, k: int, recall: float) -> int:
-    """How many leaves the ``asked`` queries must visit to meet a share ``recall`` of their true neighbours."""
+class _Trial(NamedTuple):
+    """A sampled query, its true ``neighbours``, and the ``homes`` of each: its leaf in every tree."""
+
+    query_id: int
+    point: np.ndarray
+    neighbours: np.ndarray
+    homes: np.ndarray
+
+
+def _trials(forest: Forest, vectors: DataFrame, asked: pa.Table, k: int) -> list[_Trial]:
+    """Search all vectors for the ``asked`` queries by brute force."""
     width = forest.dimensions
     ids, points = asked["vec_id"].to_numpy(), _matrix(asked["embedding"], width)
 
@@ -137,10 +166,16 @@ def _calibrate(forest: Forest, vectors: DataFrame, asked: pa.Table, k: int, reca
     located = vectors.join(F.broadcast(truth), "vec_id")
     neighbours = located.groupBy("query_id", "vec_id").agg(F.max("embedding")).toArrow()
     homes, owners = forest.leaves(_matrix(neighbours.column(2), width)), neighbours["query_id"].to_numpy()
+    found = neighbours["vec_id"].to_numpy()
+    return [_Trial(one, point, found[owners == one], homes[owners == one]) for one, point in zip(ids.tolist(), points)]
+
+
+def _leaves_needed(forest: Forest, trials: list[_Trial], recall: float) -> int:
+    """How many leaves the sampled queries must visit to meet a share ``recall`` of their true neighbours."""
     needed = [1]
-    for query_id, point in zip(ids, points):
-        waiting = [set(leaves) for leaves in homes[owners == query_id].tolist()]
-        for probes, leaf in enumerate(forest.search(point), 1):
+    for trial in trials:
+        waiting = list(map(set, trial.homes.tolist()))
+        for probes, leaf in enumerate(forest.search(trial.point), 1):
             still = [leaves for leaves in waiting if leaf not in leaves]
             needed += [probes] * (len(waiting) - len(still))
             if not (waiting := still):
@@ -151,6 +186,22 @@ def _calibrate(forest: Forest, vectors: DataFrame, asked: pa.Table, k: int, reca
     return probes
 
 
+def _fruitful_visits(forest: Forest, trials: list[_Trial], probes: int, cell_leaves: int) -> Iterator[tuple]:
+    """The visits of the sampled queries to leaves that hold true neighbours of theirs, with the ids of those."""
+    for trial in trials:
+        for leaf in np.intersect1d(trial.homes, list(islice(forest.search(trial.point), probes))).tolist():
+            sought = trial.neighbours[(trial.homes == leaf).any(axis=1)]
+            yield trial.query_id, trial.point, leaf // cell_leaves, [leaf], sought
+
+
+def _twigs_needed(ranks: DataFrame, recall: float) -> int:
+    """How many twigs of each leaf lose at most half as many of the sought neighbours as the choice of leaves does."""
+    needed = ranks.groupBy("query_id", "vec_id").agg(F.min("rank").alias("rank")).toArrow()["rank"].to_numpy()
+    twigs = int(np.quantile(needed, (1 + recall) / 2, method="higher"))
+    logger.info("%d twigs of each leaf reach %.3f of the neighbours in those leaves.", twigs, np.mean(needed <= twigs))
+    return twigs
+
+
 def _index(vectors: DataFrame, forest: Broadcast, cell_leaves: int) -> DataFrame:
     """Every vector once per tree, with its ``leaf`` and ``cell``."""
 
@@ -200,15 +251,68 @@ def _visit(
     return queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell long, leaves array<long>")
 
 
-def _rerank(asked: pa.Table, held: pa.Table, width: int, k: int) -> pa.Table:
-    """The best ``k`` of each query among the tile's vectors in the leaves that it visits."""
-    best = _Shortlists(asked["vec_id"].to_numpy(), _matrix(asked["embedding"], width), k)
-    visited, offsets = buffers.flattened(asked["leaves"])
-    visitors, leaves = buffers.owners_of(offsets), held["leaf"].to_numpy()
-    ids, vectors = held["vec_id"].to_numpy(), _matrix(held["embedding"], width)
-    for leaf in np.intersect1d(visited, leaves):
-        best.offer(visitors[visited == leaf], ids[leaves == leaf], vectors[leaves == leaf])
-    return best.table()
+class _LeafSearch(NamedTuple):
+    """Searches the leaves of a tile. Of a crowded one a query takes ``twigs``, or without that number all."""
+
+    width: int
+    radius: float
+    leaf_size: int
+    k: int
+    seed: int
+    twigs: int | None = None
+
+    def rerank(self, asked: pa.Table, held: pa.Table) -> pa.Table:
+        """The best ``k`` of each query among the tile's vectors in the leaves and twigs that it visits."""
+        points = _matrix(asked["embedding"], self.width)
+        best = _Shortlists(asked["vec_id"].to_numpy(), points, self.k)
+        for visitors, ids, vectors in self._visited_leaves(asked, held):
+            if self.twigs is None or len(ids) <= CROWDED * self.leaf_size:
+                best.offer(visitors, ids, vectors)
+                continue
+            subtree, callers = self._subtree(vectors), defaultdict(list)
+            for visitor in visitors:
+                for twig in self._twigs_for(points[visitor], subtree, ids):
+                    callers[twig].append(visitor)
+            for twig, queries in callers.items():
+                best.offer(np.array(queries), ids[subtree.rows[twig]], vectors[subtree.rows[twig]])
+        return best.table()
+
+    def twig_ranks(self, asked: pa.Table, held: pa.Table) -> pa.Table:
+        """After how many twigs of its leaf each query meets each id that it has ``sought``."""
+        points, ranks = _matrix(asked["embedding"], self.width), []
+        query_ids, sought = asked["vec_id"].to_pylist(), asked["sought"].to_pylist()
+        for visitors, ids, vectors in self._visited_leaves(asked, held):
+            subtree, present = self._subtree(vectors), set(ids.tolist())
+            for visitor in visitors:
+                waiting = present.intersection(sought[visitor])
+                for rank, twig in enumerate(subtree.search(points[visitor]), 1):
+                    met = waiting.intersection(ids[subtree.rows[twig]].tolist())
+                    ranks += [(query_ids[visitor], vec_id, rank) for vec_id in met]
+                    if not (waiting := waiting - met):
+                        break
+        return pa.table(list(np.array(ranks, np.int64).reshape(-1, 3).T.copy()), ["query_id", "vec_id", "rank"])
+
+    def _visited_leaves(self, asked: pa.Table, held: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each leaf, the positions of its visitors, and its ids and vectors."""
+        visited, offsets = buffers.flattened(asked["leaves"])
+        visitors, leaves = buffers.owners_of(offsets), held["leaf"].to_numpy()
+        ids, vectors = held["vec_id"].to_numpy(), _matrix(held["embedding"], self.width)
+        for leaf in np.intersect1d(visited, leaves):
+            yield visitors[visited == leaf], ids[leaves == leaf], vectors[leaves == leaf]
+
+    def _subtree(self, vectors: np.ndarray) -> Subtree:
+        twig_size = self.leaf_size if len(vectors) > CROWDED * self.leaf_size else len(vectors)
+        return Subtree.fit(vectors, self.radius, twig_size, self.seed)
+
+    def _twigs_for(self, point: np.ndarray, subtree: Subtree, ids: np.ndarray) -> Iterator[int]:
+        """A query goes on past its number of twigs until they hold ``k`` other ids, so none goes short."""
+        met: set[int] = set()
+        for taken, twig in enumerate(subtree.search(point), 1):
+            yield twig
+            if len(met) <= self.k:
+                met.update(ids[subtree.rows[twig][: self.k + 1]].tolist())
+            if taken >= self.twigs and len(met) > self.k:
+                return
 
 
 class _Shortlists:

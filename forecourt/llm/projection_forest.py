@@ -78,6 +78,25 @@ class Forest(NamedTuple):
             yield (tree - 1) * width + node
 
 
+class Subtree(NamedTuple):
+    """The continuation of a tree below a crowded leaf. Its own leaves are *twigs*, and ``rows`` lists their vectors."""
+
+    tree: Forest
+    rows: list[np.ndarray]
+
+    @classmethod
+    def fit(cls, vectors: np.ndarray, radius: float, twig_size: int, seed: int) -> Subtree:
+        """Halve the vectors until about ``twig_size`` are left. Their order makes no difference."""
+        depth = int(np.log2(max(len(vectors) / twig_size, 1)))
+        tree = Forest.fit(vectors[np.lexsort(vectors.T)], radius, 1, depth, seed)
+        twigs = tree.leaves(vectors)[:, 0]
+        return cls(tree, np.split(np.argsort(twigs), np.cumsum(np.bincount(twigs, minlength=2**depth))[:-1]))
+
+    def search(self, query: np.ndarray) -> Iterator[int]:
+        """The twigs that hold any vector, most promising first."""
+        return (twig for twig in self.tree.search(query) if len(self.rows[twig]))
+
+
 def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
     scaled = vectors / radius
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.vecdot(scaled, scaled), 0))])
