@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import os
 import uuid
 from collections.abc import Iterable, Iterator
@@ -41,6 +42,7 @@ from forecourt.llm import buffers
 from forecourt.llm.frames import in_small_batches, text_or_empty
 from forecourt.llm.vocabulary import Lexicon, frequent_fragments, with_hashes
 from forecourt.operators.ordering import with_running_total
+from forecourt.runtime import shared_folder
 from forecourt.sources import folders
 from forecourt.sources.versions import publishing
 
@@ -70,6 +72,8 @@ def write_token_files(
     last. Other columns are ignored, and an empty table gives a manifest without files.
     """
     spark = docs.sparkSession
+    # A folder that Arrow cannot open is refused before any text is read.
+    _locate(folders.qualified(spark, out_dir or shared_folder(spark)))
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def encode_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +147,12 @@ class TokenSequences:
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Spark writes a URI without escapes, which Arrow needs."""
-    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@="))
+    return FileSystem.from_uri(arrow_uri(uri))
+
+
+def arrow_uri(uri: str) -> str:
+    """A path of Spark's as Arrow takes it: with escapes, and with Hadoop's schemes for S3 under their common name."""
+    return uri if uri.startswith("/") else quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@=")
 
 
 def _open(uri: str) -> pa.NativeFile:

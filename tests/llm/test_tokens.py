@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from forecourt.llm import buffers, queries
 from forecourt.llm.byte_bpe import BytePairCodec
 from forecourt.llm.frames import MAX_PLAN_TEXT
-from forecourt.llm.token_files import TokenSequences, read_documents, write_token_files
+from forecourt.llm.token_files import TokenSequences, arrow_uri, read_documents, write_token_files
 from forecourt.llm.word_split import SPLIT_PATTERN, tiktoken_splitter
 from tests.llm.corpus import awkward_rows, data_folder, frame, nulls_last, sample_rows
 
@@ -154,6 +154,10 @@ def test_sequences_are_read_at_random_without_a_copy(spark, tmp_path, name, end_
     assert unpadded.tolist() == [token for own in ids for token in own]
 
 
+def test_the_schemes_of_hadoop_are_translated_for_arrow():
+    assert arrow_uri("s3a://bucket/token files/version=1") == "s3://bucket/token%20files/version=1"
+
+
 def test_an_empty_table(spark, tmp_path):
     folder = data_folder(tmp_path, [])
     assert queries.token_file_round_trip(
