@@ -54,6 +54,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count, BASE_KINDS),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

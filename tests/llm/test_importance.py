@@ -1,19 +1,67 @@
 """Importance resampling keeps good text that it has no label for, and samples in proportion to the weights."""
 
 import math
+import re
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from forecourt.llm import queries
-from forecourt.llm.importance import gumbel_top_k, select_by_quality
-from tests.llm.corpus import awkward_rows, frame, prose
+from forecourt.llm import buffers, queries
+from forecourt.llm.importance import BUCKETS, PRIOR_COUNT, gumbel_top_k, select_by_quality
+from tests.llm.corpus import awkward_rows, frame, prose, sample_rows, with_clashes
+
+MULTIPLIER = int(buffers.MULTIPLIER)
 
 
 def labels_of(spark, pairs):
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, pair)) for pair in pairs], schema))
+    labels = pa.Table.from_pylist([dict(zip(schema.names, pair)) for pair in pairs], schema)
+    return with_clashes(spark.createDataFrame(labels))
+
+
+def ngram_buckets(text):
+    """The buckets of a text's words, pairs of words and pairs of shapes, token by token."""
+
+    def shape(token):
+        plain = re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(rb"[A-Z]", b"A", re.sub(rb"[0-9]", b"0", token)))
+        return plain[0] << 8 | plain[-1]
+
+    def pairs(symbols):
+        return [(before * MULTIPLIER + symbol) * MULTIPLIER % 2**64 for before, symbol in zip([0, *symbols], symbols)]
+
+    tokens = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\x20\x09-\x0D]+", text.encode())
+    words = list(map(xxhash.xxh3_64_intdigest, tokens))
+    shapes = [1 << 16 if token == before else shape(token) for before, token in zip([None, *tokens], tokens)]
+    return [value * BUCKETS >> 64 for value in [*words, *pairs(words), *pairs(shapes)]]
+
+
+def test_weights_and_choice_are_those_of_plain_counting(spark, tiny_dir):
+    buckets = {doc_id: ngram_buckets(text) for doc_id, text, _ in sample_rows(tiny_dir)}
+    labels = pq.read_table(f"{tiny_dir}/labels.parquet").to_pylist()
+    good = [label["doc_id"] for label in labels if label["quality"] == 1]
+    raw, target = (Counter(bucket for doc_id in ids for bucket in buckets[doc_id]) for ids in (buckets, good))
+    n_raw, n_target = raw.total(), target.total()
+    chances = [(raw[bucket] + 1) / (n_raw + BUCKETS) for bucket in range(BUCKETS)]
+    ratios = [(target[at] + PRIOR_COUNT) / (chance * n_target + PRIOR_COUNT) for at, chance in enumerate(chances)]
+    scale = sum(ratio * chance for ratio, chance in zip(ratios, chances))
+    weights = {doc_id: sum(math.log(ratios[bucket] / scale) for bucket in own) for doc_id, own in buckets.items()}
+
+    found = sorted(queries.quality_selection(spark, tiny_dir).collect(), key=lambda row: -row.gumbel_key)
+    assert {row.doc_id: row.n_features for row in found} == {doc_id: len(own) for doc_id, own in buckets.items()}
+    assert {row.doc_id: row.log_weight for row in found} == pytest.approx(weights)
+    share = len(good) / len(labels)
+    assured = math.floor(len(found) * (share - 2 * math.sqrt(share * (1 - share) / len(labels))))
+    k = max(assured, sum(weight >= 0 for weight in weights.values()))
+    assert [row.kept for row in found] == [True] * k + [False] * (len(found) - k)
+
+
+def test_rows_that_tie_for_the_last_place_are_all_selected(spark):
+    weighted = spark.range(6).selectExpr("id DIV 2 AS document", "1 AS n_features", "-100.0 * document AS log_weight")
+    assert sorted(row.document for row in gumbel_top_k(weighted, 3).where("selected").collect()) == [0, 0, 1, 1]
 
 
 def test_held_out_accuracy(spark, sample_dir):

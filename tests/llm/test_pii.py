@@ -13,6 +13,7 @@ import numpy as np
 from forecourt.llm import queries
 from forecourt.llm.label_model import LabelModel, fit_logistic
 from forecourt.llm.pii import find_personal_data
+from forecourt.llm.pii_rules import KINDS
 from tests.llm.corpus import awkward_rows, data_folder, frame, sample_rows
 
 
@@ -50,13 +51,17 @@ LEFT_ALONE = [
 ]
 
 
-def expected(doc_id, text):
-    spans = {
+def base_spans(text):
+    return {
         kind: [
             f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, text or "") if passes(match[0])
         ]
         for kind, (pattern, passes) in BASE.items()
     }
+
+
+def expected(doc_id, text):
+    spans = base_spans(text)
     listed = ",".join(span for own in spans.values() for span in own)
     return doc_id, *map(len, spans.values()), hashlib.sha256(listed.encode()).hexdigest()
 
@@ -67,7 +72,12 @@ def test_base_spans_are_those_of_plain_patterns(spark, tiny_dir, tmp_path):
     rows = [*sample_rows(tiny_dir), *awkward_rows(), *enumerate(texts, 1000), (1000, soup[0])]
     found = queries.personal_data(spark, data_folder(tmp_path, rows)).collect()
     assert Counter(row[:6] for row in found) == Counter(expected(*row[:2]) for row in rows)
-    assert all(row.spans.count(":") >= 2 * sum(row[1:5]) for row in found)
+    base_of = {expected(*row[:2]): base_spans(row[1]) for row in rows}
+    for row in found:
+        spans = re.findall("[^,]+", row.spans)
+        order = [(KINDS.index(span.split(":")[0]), int(span.split(":")[1])) for span in spans]
+        assert set(spans) >= set().union(*base_of[row[:6]].values()) and len(spans) == row.n_spans
+        assert order == sorted(order)
 
 
 def test_the_classifier_adds_spans_and_leaves_decoys(spark):
@@ -83,6 +93,12 @@ def test_the_classifier_adds_spans_and_leaves_decoys(spark):
     assert [span.kind for span in found["phone +1 (555) 010-4477"]] == ["phone"]
 
 
+def test_of_two_added_spans_that_start_together_the_longer_stays(spark):
+    text = "card or phone: 422-222-2222-222"
+    (row,) = find_personal_data(frame(spark, [(1, text)]), threshold=0).collect()
+    assert [(span.kind, text[span.start : span.end]) for span in row.spans] == [("card", "422-222-2222-222")]
+
+
 def test_reliabilities_are_recovered_without_the_truth():
     draw, accuracies = np.random.default_rng(0), np.array([0.95, 0.8, 0.6, 0.55])
     truth = np.where(draw.random((40_000, 1)) < 0.4, 1, -1)

@@ -1,7 +1,9 @@
 """Transcripts are parsed into the right turns and rendered in ChatML. All chat turns here are made up."""
 
 import random
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -34,6 +36,19 @@ def test_the_prior_alone_reads_marked_transcripts(transcript, turns):
     assert TranscriptModel.fit().turns(transcript) == turns
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_viterbi_finds_the_likeliest_of_all_paths(seed):
+    draw, sizes = np.random.default_rng(seed), np.array([8, 3, 3, 2, 4, 2])
+    model = TranscriptModel(*(table + draw.normal(size=table.shape) for table in TranscriptModel.fit()))
+    features = draw.integers(sizes, size=(1 + seed % 5, len(sizes)))
+
+    def log_likelihood(states):
+        emitted = model.emissions[np.array(states)[:, None], features + sizes.cumsum() - sizes]
+        return model.transitions[(-1, *states[:-1]), states].sum() + emitted.sum()
+
+    assert tuple(model.viterbi(features)) == max(product(range(6), repeat=len(features)), key=log_likelihood)
+
+
 def conversation(seed):
     """A transcript between two named people, in which a third of the markers are missing."""
     draw = random.Random(seed)
