@@ -153,6 +153,8 @@ def stores(spark, tmp_path_factory):
     """Two stores of made-up adverts, of which the second has ten times as many."""
     session = spark.newSession()
     session.conf.set(ROWS_SETTING, "500")
+    # Spark does not count the bytes that a vectored read takes on other threads.
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
 
     def store(n_adverts):
         folder, ids = tmp_path_factory.mktemp("store"), list(map(str, range(100_000, 100_000 + 2 * n_adverts, 2)))
