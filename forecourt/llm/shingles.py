@@ -1,13 +1,19 @@
 """Word shingles of a corpus, counted over all documents and ordered from rare to common.
 
 A shingle that only one set holds is in no intersection, and most shingles are of that kind. So the
-shingles cross the network once, packed, to be counted, and only the shared ones travel back.
+shingles travel, packed, to the bucket that counts them, and only the shared ones travel back.
+
+There is a bucket for every few megabytes of text. If each batch of texts wrote to every bucket, the rows
+would grow with the square of the corpus. So parcels pass through a butterfly network, in which no sender
+has more than ``MAX_FAN_OUT`` receivers. Up to that many buckets it has a single hop.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +28,14 @@ from forecourt.llm.frames import document_key, in_small_batches
 
 BATCH_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20
+MAX_FAN_OUT = 4096
+MAX_TASKS = 1 << 17
 
 _WORD_CLASSES = 1 - buffers.byte_table(buffers.WHITE_SPACE)
-_POSTING = np.dtype([("shingle", "<u8"), ("owner", "<i4"), ("count", "<u4")])
+_POSTING = np.dtype([("shingle", "<u8"), ("batch", "<u8"), ("owner", "<i4"), ("count", "<u4")])
 _POOLED = -1
 _DOCUMENT = "document: struct<doc_id: long, text_hash: long>, set_id: binary, size: long"
-_MESSAGE = f"batch long, bucket long, postings binary, documents array<struct<{_DOCUMENT}>>"
+_MESSAGE = f"bucket long, postings binary, batch long, documents array<struct<{_DOCUMENT}>>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -48,6 +56,40 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield own[buffers.changes(own)]
 
 
+class Network(NamedTuple):
+    """Buckets numbered by ``hops`` digits to the base ``fan_out``. Each hop sets one digit of a posting's place."""
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def of(cls, buckets: int) -> Network:
+        """The network with the fewest hops that has at least so many buckets."""
+        hops = max(1, math.ceil(math.log(buckets, MAX_FAN_OUT)))
+        return cls(math.ceil(buckets ** (1 / hops)), hops)
+
+    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The bucket that counts a shingle, or that is the home of a batch."""
+        return ((hashes >> 32) * np.uint64(self.fan_out**self.hops) >> 32).astype(np.int64)
+
+    def send(self, postings: np.ndarray, here: int, address: str, hop: int) -> pa.Table:
+        """A parcel for each next bucket on the postings' way to that of their ``address``: shingle or batch."""
+        span = self.fan_out ** (self.hops - 1 - hop)
+        receivers = self.bucket_of(postings[address]) // span * span + here % span
+        order = np.argsort(receivers, kind="stable")
+        cuts = np.flatnonzero(buffers.changes(receivers[order]))
+        parcels = [_packed(postings.take(rows)) for rows in np.split(order, cuts)[1:]]
+        return pa.table({"bucket": receivers[order[cuts]], "postings": pa.array(parcels, pa.binary())})
+
+    def forward(self, address: str, hop: int, messages: pa.Table) -> pa.Table:
+        """What a bucket sends on. Shingles that have arrived are counted, and the shared ones start back."""
+        postings = _received(messages)
+        if (address, hop) == ("batch", 0):
+            postings = _shared(postings)
+        parcels = self.send(postings, messages["bucket"][0].as_py(), address, hop)
+        return pa.concat_tables([parcels, _kept_back(messages)], promote_options="default")
+
+
 def shared_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row: ``document``, ``set_id`` (a 128-bit hash of its set), ``size``, ``shared`` and ``scan_cost``.
 
@@ -57,22 +99,31 @@ def shared_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     that it has in common with a similar set.
     """
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(volume / BUCKET_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    network = Network.of(max(math.ceil(volume / BUCKET_BYTES), docs.sparkSession.sparkContext.defaultParallelism))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in enumerate(buffers.slices(batches, BATCH_BYTES)):
-            yield _messages(part, TaskContext.get().partitionId() << 32 | number, width, buckets)
+            (batch,) = np.array([TaskContext.get().partitionId() << 32 | number], np.uint64) * buffers.MULTIPLIER
+            yield from _messages(part, batch, width, network).to_batches()
+
+    def in_buckets(messages: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str = _MESSAGE) -> DataFrame:
+        # Dealt out in turn, since hashing would give some tasks several buckets and others none.
+        task = (F.col("bucket") % MAX_TASKS).cast("int")
+        dealt = messages.withColumn("task", task).repartitionById(min(network.fan_out**network.hops, MAX_TASKS), "task")
+        return dealt.groupBy("task", "bucket").applyInArrow(lambda table: step(table.drop_columns("task")), schema)
 
     # Sorted, so that a repeated task forms the same batches, and so that copies meet in one.
     texts = in_small_batches(docs.select(document_key().alias("document"), "text"))
-    ordered = texts.sortWithinPartitions("document.text_hash", "document.doc_id")
-    replies = ordered.mapInArrow(post, _MESSAGE).groupBy("bucket").applyInArrow(_count_bucket, _MESSAGE)
+    messages = texts.sortWithinPartitions("document.text_hash", "document.doc_id").mapInArrow(post, _MESSAGE)
+    _, *later_hops = ((address, hop) for address in ("shingle", "batch") for hop in range(network.hops))
+    for address, hop in later_hops:
+        messages = in_buckets(messages, partial(network.forward, address, hop))
     schema = f"struct<{_DOCUMENT}, shared: array<long>, scan_cost: double>"
-    return replies.groupBy("batch").applyInArrow(lambda messages: _order_batch(messages, percent), schema)
+    return in_buckets(messages, partial(_order_batches, percent), schema)
 
 
-def _messages(part: pa.RecordBatch, batch: int, width: int, buckets: int) -> pa.RecordBatch:
-    """A batch's postings, one row per bucket, and a last row that the batch addresses to itself.
+def _messages(part: pa.RecordBatch, batch: np.uint64, width: int, network: Network) -> pa.Table:
+    """A batch's postings in parcels, and a last row that it keeps back in its home bucket.
 
     A shingle that several of its sets hold is posted once, pooled, so a bucket receives even the commonest
     shingle only once per batch. The last row keeps those shingles' owners, and the list of documents.
@@ -87,45 +138,48 @@ def _messages(part: pa.RecordBatch, batch: int, width: int, buckets: int) -> pa.
 
     firsts = np.flatnonzero(buffers.changes(shingles))
     counts = np.diff(firsts, append=len(shingles))
-    posted = _postings(shingles[firsts], np.where(counts > 1, _POOLED, owners[firsts]), counts)
-    pooled = np.repeat(counts > 1, counts)
-    bucket_of = ((posted["shingle"] >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-    cuts = np.flatnonzero(buffers.changes(bucket_of))
-    parcels = [*np.split(posted, cuts)[1:], _postings(shingles[pooled], owners[pooled], 0)]
+    posted = _postings(shingles[firsts], batch, np.where(counts > 1, _POOLED, owners[firsts]), counts)
+    pooled, home = np.repeat(counts > 1, counts), int(network.bucket_of(batch))
     documents = pa.StructArray.from_arrays([part["document"], set_ids, sizes], ["document", "set_id", "size"])
-    return pa.record_batch(
-        {
-            "batch": np.full(len(parcels), batch),
-            "bucket": np.append(bucket_of[cuts], -1 - batch),
-            "postings": [_packed(parcel) for parcel in parcels],
-            "documents": buffers.as_lists(documents, np.append(np.zeros(len(parcels), int), len(part))),
-        }
-    )
+    kept_back = {
+        "bucket": [home],
+        "postings": [_packed(_postings(shingles[pooled], batch, owners[pooled], 0))],
+        "batch": [batch.view(np.int64)],
+        "documents": buffers.as_lists(documents, np.array([0, len(part)])),
+    }
+    return pa.concat_tables([network.send(posted, home, "shingle", 0), pa.table(kept_back)], promote_options="default")
 
 
-def _count_bucket(messages: pa.Table) -> pa.Table:
-    """Answer each batch with the corpus counts of those of its postings that are shared."""
-    if messages["bucket"][0].as_py() < 0:
-        return messages
-    parcels = [_unpacked(parcel) for parcel in messages["postings"]]
-    offsets = buffers.offsets_of([len(parcel) for parcel in parcels])
-    shingles, owners, counts = (np.concatenate([parcel[name] for parcel in parcels]) for name in _POSTING.names)
-    order = np.argsort(shingles)
-    runs = np.cumsum(buffers.changes(shingles[order])) - 1
-    counts[order] = np.minimum(np.bincount(runs, counts[order]), 2**32 - 1)[runs]
-    shared = np.flatnonzero(counts > 1)
-    counted = _postings(shingles[shared], owners[shared], counts[shared])
-    answers = np.split(counted, np.searchsorted(shared, offsets[1:-1]))
-    return messages.set_column(2, "postings", pa.array([_packed(answer) for answer in answers]))
+def _kept_back(messages: pa.Table) -> pa.Table:
+    return messages.filter(messages["batch"].is_valid())
+
+
+def _received(messages: pa.Table) -> np.ndarray:
+    parcels = (parcel for parcel, batch in zip(messages["postings"], messages["batch"]) if not batch.is_valid)
+    return np.concatenate([np.empty(0, _POSTING), *map(_unpacked, parcels)])
+
+
+def _shared(postings: np.ndarray) -> np.ndarray:
+    """Of all the postings of some shingles, those that occur more than once in all, with that count."""
+    order = np.argsort(postings["shingle"])
+    runs = np.cumsum(buffers.changes(postings["shingle"][order])) - 1
+    postings["count"][order] = np.minimum(np.bincount(runs, postings["count"][order]), 2**32 - 1)[runs]
+    return postings.compress(postings["count"] > 1)
+
+
+def _order_batches(percent: int, messages: pa.Table) -> pa.Table:
+    """The documents of all the batches whose home a bucket is."""
+    answers, kept, ordered = _received(messages), _kept_back(messages), []
+    for batch, postings, documents in zip(kept["batch"].to_numpy(), kept["postings"], kept["documents"]):
+        own = answers.compress(answers["batch"] == batch.view(np.uint64))
+        ordered.append(_order_batch(pa.Table.from_struct_array(documents.values), _unpacked(postings), own, percent))
+    return pa.concat_tables(ordered)
 
 
-def _order_batch(messages: pa.Table, percent: int) -> pa.Table:
+def _order_batch(documents: pa.Table, kept_back: np.ndarray, answered: np.ndarray, percent: int) -> pa.Table:
     """Put a batch's answers together into each set's ordered list of shared shingles."""
-    messages = messages.sort_by("bucket")
-    documents = pa.Table.from_struct_array(messages["documents"][0].values)
-    kept_back, *answers = (_unpacked(parcel) for parcel in messages["postings"])
-    answered = np.concatenate([kept_back[:0], *answers])
     pooled = answered[answered["owner"] == _POOLED]
+    pooled = pooled[np.argsort(pooled["shingle"])]
     kept_back["count"] = pooled["count"][np.searchsorted(pooled["shingle"], kept_back["shingle"])]
     postings = np.concatenate([kept_back, answered[answered["owner"] != _POOLED]])
 
@@ -142,9 +196,9 @@ def _order_batch(messages: pa.Table, percent: int) -> pa.Table:
     )
 
 
-def _postings(shingles: np.ndarray, owners: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+def _postings(shingles: np.ndarray, batch: np.uint64, owners: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
     postings = np.empty(len(shingles), _POSTING)
-    postings["shingle"], postings["owner"], postings["count"] = shingles, owners, counts
+    postings["shingle"], postings["batch"], postings["owner"], postings["count"] = shingles, batch, owners, counts
     return postings
 
 
