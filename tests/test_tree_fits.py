@@ -6,10 +6,11 @@ import time
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from forecourt.models import datasets, memory, trees
+from forecourt.models import comparison, datasets, memory, trees
 from forecourt.runtime import in_parallel
 
 FOREST = trees.TreeSettings(trees.FOREST_REGRESSOR, trees=2, depth=2)
+BOOSTED = trees.TreeSettings(trees.BOOSTED_REGRESSOR, trees=2, depth=2)
 
 
 def _cars(spark, n_rows, n_models):
@@ -42,3 +43,12 @@ def test_small_fits_run_side_by_side_even_after_an_oversized_one_has_failed(spar
             return meeting.wait()
 
     assert sorted(in_parallel(spark, meet, range(3))) == [0, 1, 2]
+
+
+def test_the_ensembles_of_a_comparison_share_the_examples_of_each_fold(spark, monkeypatch):
+    prepared, prepare = [], trees.training_examples
+    monkeypatch.setattr(trees, "training_examples", lambda data: prepared.append(data) or prepare(data))
+    predictions = comparison.predict_out_of_sample(_cars(spark, 200, 3), {"boosted": BOOSTED, "forest": FOREST})
+    counts = predictions.where("predicted IS NOT NULL").groupBy("candidate").count()
+    assert dict(counts.collect()) == dict.fromkeys(["boosted", "forest", "ridge", "lasso"], 200)
+    assert len(prepared) == 6
