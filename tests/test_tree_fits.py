@@ -4,9 +4,10 @@ import threading
 import time
 
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import functions as F
 
-from forecourt.models import comparison, datasets, memory, trees
+from forecourt.models import comparison, datasets, memory, metrics, trees, tuning
 from forecourt.runtime import in_parallel
 
 FOREST = trees.TreeSettings(trees.FOREST_REGRESSOR, trees=2, depth=2)
@@ -52,3 +53,24 @@ def test_the_ensembles_of_a_comparison_share_the_examples_of_each_fold(spark, mo
     counts = predictions.where("predicted IS NOT NULL").groupBy("candidate").count()
     assert dict(counts.collect()) == dict.fromkeys(["boosted", "forest", "ridge", "lasso"], 200)
     assert len(prepared) == 6
+
+
+def test_a_search_boosts_once_per_fold_and_scores_fewer_trees_as_their_own_fit_would(spark, monkeypatch):
+    cars, fold, grown, fit = _cars(spark, 300, 5), F.col("fold"), [], GBTRegressor.fit
+    sides = ["nullif(int(list_id) % 6, 5) AS fold", "if(fold IS NULL, 'test', 'train') AS split"]
+    data, grid = cars.with_rows(cars.rows.selectExpr("*", *sides)), tuning.grid_around(BOOSTED, "2,3x2")
+    monkeypatch.setattr(GBTRegressor, "fit", lambda one, rows: grown.append(one.getMaxIter()) or fit(one, rows))
+    search = tuning.search_grid(data, grid)
+    assert grown == [3] * 5 + [grid[search.best].trees]
+
+    alone = trees.fit_trees(data.where(fold != 0), grid[0]).predict(data.rows.where(fold == 0))
+    assert search.scores[0][0] == pytest.approx(metrics.fit_summary(alone, "y", False)[-1], rel=1e-9)
+    assert search.scores[0][0] != pytest.approx(search.scores[1][0])
+
+
+def test_a_boosted_classifier_stopped_early_predicts_as_a_shorter_fit(spark):
+    cars, short = _cars(spark, 200, 3), trees.TreeSettings(trees.BOOSTED_CLASSIFIER, trees=2, depth=1)
+    data = cars.with_rows(cars.rows.withColumn("y", (F.col("y") > 1).cast("int")))
+    models = [next(trees.fit_each(data, tuning.grid_around(short, "2,3x1"))), trees.fit_trees(data, short)]
+    stopped, alone = (dict(model.predict(data.rows).select("list_id", "predicted").collect()) for model in models)
+    assert stopped == pytest.approx(alone, rel=1e-9) and models[0].settings == short
