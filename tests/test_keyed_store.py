@@ -49,6 +49,22 @@ def test_too_many_keys_are_covered_by_fewer_ranges(spark, tmp_path, set_conf):
     assert sorted(row["id"] for row in rows_of(table.read(among))) == wanted and len(table.paths(among)) <= 3
 
 
+@pytest.fixture
+def fetched(spark, monkeypatch):
+    """The Arrow tables that have been brought back from the executors."""
+    frame, tables = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda rows: tables.append(to_arrow(rows)) or tables[-1])
+    return tables
+
+
+def test_covering_many_long_addresses_fetches_their_ranges_only_once(spark, fetched):
+    addresses = [listing(str(one), "12345678")["query_url"] for one in range(1_000, 1_500)]
+    among = keys(spark, *addresses, max_ranges=50)
+    assert among.ranges == list(zip(addresses[::10], addresses[9::10]))
+    assert sum(map(len, fetched)) <= 2 * 50 + 1
+
+
 def test_hot_null_long_and_foreign_keys(spark, tmp_path, set_conf):
     set_conf(ROWS_SETTING, 100)
     odd = [None, "", "é", "￿", "🚗", "x" * 5_000]
