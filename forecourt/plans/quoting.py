@@ -174,7 +174,8 @@ def _nearest_sold(inputs: Inputs, k: int, factor: float = 1.0, max_cells: int |
     scaling, vocabulary = Scaling.fit(sales.rows, sales.layout.numerics), sales.layout.vocabulary
     offers = requests.with_asked_value(requests.with_derived_fields(_checked_quote_forms(inputs)))
     usable = vocabulary.encode(offers).where(requests.is_accepted() & vocabulary.is_known())
-    index = neighbours.NeighbourIndex.build(sales.with_rows(scaling.apply(sales.rows)), k)
+    approximate = factor > 1 or max_cells is not None
+    index = neighbours.NeighbourIndex.build(sales.with_rows(scaling.apply(sales.rows)), k, approximate=approximate)
     return index.search(scaling.apply(usable), "request_id", factor, max_cells)
 
 

@@ -9,7 +9,7 @@ from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from forecourt.models import datasets, linear, logistic, metrics, splits, trees
+from forecourt.models import datasets, linear, logistic, metrics, neighbours, splits, trees
 from forecourt.models.derivatives import gaussian_examples
 from forecourt.models.features import FeatureMismatch, Scaling, Vocabulary
 from forecourt.models.intervals import IntervalStats, Leverage, pseudo_inverse
@@ -227,6 +227,21 @@ def test_neighbours_match_a_full_comparison_despite_copies_and_outliers(spark, k
         assert factor > 1 or got == nearest
 
 
+def test_an_exact_search_takes_few_large_cells_and_works_through_a_batch_in_pieces(spark, monkeypatch):
+    for name, size in {"MIN_CELL_ROWS": 10, "USUAL_CELL_ROWS": 40, "QUERIES_AT_ONCE": 7}.items():
+        monkeypatch.setattr(neighbours, name, size)
+    draw = np.random.default_rng(8)
+    numerics, levels = draw.normal(size=(2_400, 3)), draw.integers(len(LEVELS), size=2_400)
+    data, design = _dataset(spark, numerics, levels, levels % 2), _design(numerics, levels)
+    index = NeighbourIndex.build(data, 5)
+    assert len(index.tree.leaves) <= 16 and index.batch_queries == 150
+    assert len(NeighbourIndex.build(data, 5, approximate=True).tree.leaves) >= 60
+
+    found = rows_of(index.search(data.rows.where("row_no < 200"), "row_no").orderBy("row_no", "neighbour_no"))
+    nearest = [np.sort(np.linalg.norm(design - vector, axis=1))[:5] for vector in design[:200]]
+    np.testing.assert_allclose([row["distance"] for row in found], np.concatenate(nearest), atol=1e-12)
+
+
 @pytest.mark.parametrize("n_rows", [5_000, 50_000])
 def test_an_approximate_search_visits_few_cells_however_large_the_table(spark, n_rows):
     draw = np.random.default_rng(6)
