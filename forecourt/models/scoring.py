@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.tariffs import nearest_dollar, whole_dollars
 from forecourt.models.intervals import half_width
+from forecourt.models.mixes import predict_mixes
 from forecourt.models.release import Pricer
 from forecourt.models.trees import TreeModel
 from forecourt.operators import requests
@@ -72,9 +73,13 @@ def with_quote(derived: DataFrame, pricer: Pricer) -> DataFrame:
     return requests.reject(priced, F.isnull("value"), _UNTRAINED)
 
 
+def _whole_percent(probability: str) -> Column:
+    return F.rint(100 * F.col(probability)).cast("int")
+
+
 def with_percent_chance(offers: DataFrame, sale_model: TreeModel) -> DataFrame:
     """Add ``proba``, the chance of a quick sale in whole percent."""
-    return sale_model.predict(offers, "proba").withColumn("proba", F.rint(100 * F.col("proba")).cast("int"))
+    return sale_model.predict(offers, "proba").withColumn("proba", _whole_percent("proba"))
 
 
 def estimate_sale_chance(forms: DataFrame, menu: DataFrame, sale_model: TreeModel) -> DataFrame:
@@ -92,15 +97,13 @@ def sweep_prices(quotes: DataFrame, sale_model: TreeModel, steps: int = SWEEP_ST
     # Tasks are sized by the rows that they will make, which are far more than those they read.
     tasks = math.ceil(known.count() * (steps + 1) * mixes / _PREDICTIONS_PER_TASK)
     price = F.col("price_lower") + F.expr(f"step_no * (price_upper - price_lower) div {int(steps)}")
-    options = {name: F.getbit("mix", F.lit(bit)).cast("int") for bit, name in enumerate(ADVERT_OPTIONS)}
     offers = (
         known.repartition(max(tasks, quotes.sparkSession.sparkContext.defaultParallelism), "request_id")
         .withColumn("step_no", F.explode(F.sequence(F.lit(0), F.lit(steps))))
-        .withColumn("mix", F.explode(F.sequence(F.lit(0), F.lit(mixes - 1))))
-        .withColumns({**options, "price": price, "value": price - F.col("dereg_dollars")})
+        .withColumns({"price": price, "value": price - F.col("dereg_dollars")})
     )
-    return with_percent_chance(offers, sale_model).select(
-        "request_id", "step_no", *ADVERT_OPTIONS, "dereg_dollars", "price", "proba"
+    return predict_mixes(sale_model, offers, ADVERT_OPTIONS, "proba").select(
+        "request_id", "step_no", *ADVERT_OPTIONS, "dereg_dollars", "price", _whole_percent("proba").alias("proba")
     )
 
 
