@@ -12,7 +12,7 @@ from forecourt.sources import changes, folders, schemas
 from forecourt.sources.changes import ChangingTable
 from forecourt.sources.keyed import KEY, ROWS_SETTING, KeyedTable, Keys, key_of
 from forecourt.sources.ledgers import Ledger
-from forecourt.sources.tables import Store
+from forecourt.sources.tables import Store, layout_key
 from forecourt.sources.versions import last_committed, publishing
 from forecourt.streaming.ingest import IngestStream
 from forecourt.streaming.sold_status import SoldStatusStream
@@ -65,6 +65,13 @@ def test_covering_many_long_addresses_fetches_their_ranges_only_once(spark, fetc
     assert sum(map(len, fetched)) <= 2 * 50 + 1
 
 
+def test_covering_many_dealers_fetches_nothing_per_digit_of_their_hashes(spark, fetched):
+    dealers = frame_of(spark, schemas.DEALERS, [{"dealer_id": str(one)} for one in range(1_000, 1_500)])
+    among = Keys.of(dealers, layout_key("dealers"), max_ranges=50)
+    assert len(among.ranges) == 50 and sum(map(len, fetched)) <= 2 * 50 + 1
+    assert among.select(dealers.withColumn(KEY, layout_key("dealers"))).count() == 500
+
+
 def test_hot_null_long_and_foreign_keys(spark, tmp_path, set_conf):
     set_conf(ROWS_SETTING, 100)
     odd = [None, "", "é", "￿", "🚗", "x" * 5_000]
