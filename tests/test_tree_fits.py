@@ -74,3 +74,11 @@ def test_a_boosted_classifier_stopped_early_predicts_as_a_shorter_fit(spark):
     models = [next(trees.fit_each(data, tuning.grid_around(short, "2,3x1"))), trees.fit_trees(data, short)]
     stopped, alone = (dict(model.predict(data.rows).select("list_id", "predicted").collect()) for model in models)
     assert stopped == pytest.approx(alone, rel=1e-9) and models[0].settings == short
+
+
+def test_a_large_vocabulary_makes_more_tasks_and_not_larger_ones(spark):
+    data = _cars(spark, 120_000, 6_000)
+    examples, n_rows = trees.training_examples(data)
+    sizes = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_rows == 120_000
+    assert 4 * data.layout.width * max(sizes) < 150e6
