@@ -14,6 +14,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from forecourt.sources import schemas
 from forecourt.sources.tables import without_nans
 
+# A field may hold line breaks, so a file cannot be split and one task reads all of it.
+ROWS_PER_FILE = 100_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -32,9 +35,9 @@ def _array_fields(schema: StructType) -> list[StructField]:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header."""
+    """Write a folder of CSV files, each with a header and at most ``ROWS_PER_FILE`` records."""
     as_json = {field.name: F.to_json(field.name, {"ignoreNullFields": "false"}) for field in _array_fields(rows.schema)}
-    rows.withColumns(as_json).write.options(**_DIALECT).csv(path)
+    rows.withColumns(as_json).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

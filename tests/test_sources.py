@@ -16,7 +16,7 @@ from forecourt.operators import index_pages
 from forecourt.plans import cleaning, database, files, market, quoting
 from forecourt.plans import store as store_jobs
 from forecourt.sources import jdbc, listing_files, schemas
-from forecourt.sources.csv_tables import read_csv
+from forecourt.sources.csv_tables import read_csv, write_csv
 from forecourt.sources.tables import SchemaMismatch, Store, read_table
 from forecourt.sources.versions import latest_version, publish_table, publishing, read_published
 from tests import brute_force
@@ -272,3 +272,12 @@ def test_an_outside_reader_finds_only_the_latest_export(spark, tiny_dir, tmp_pat
     assert sum(
         len(json.loads(text)["list_id"]) for text in current(tmp_path / "json", "listings") if text
     ) == copies > 0
+
+
+def test_a_long_partition_is_exported_as_files_that_many_tasks_can_read(spark, tmp_path):
+    rows = spark.range(250_000, numPartitions=1).selectExpr("id", "concat('two', char(10), 'lines') AS text")
+    write_csv(rows, str(tmp_path / "rows"))
+    read = read_csv(spark, str(tmp_path / "rows"), rows.schema)
+    sizes = [size for _, size in read.selectExpr("input_file_name() AS file").groupBy("file").count().collect()]
+    assert sorted(sizes) == [50_000, 100_000, 100_000]
+    assert rows.exceptAll(read).isEmpty()
