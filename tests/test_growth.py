@@ -77,7 +77,8 @@ def test_grown_trees_do_not_depend_on_how_the_work_is_divided(spark, set_conf, m
 
 
 def test_a_grown_forest_predicts_alike_when_refitted_reloaded_or_walked_for_mixes(spark, tmp_path):
-    data, settings = _cars(spark, classes=True), trees.TreeSettings(trees.FOREST_CLASSIFIER, trees=4, depth=3)
+    data = datasets.prepare(_cars(spark, classes=True).rows, replace(TASK, categories=("model",)))
+    settings = trees.TreeSettings(trees.FOREST_CLASSIFIER, trees=4, depth=3)
     model = _grown(data, settings)
     model.save(spark, f"{tmp_path}/model")
     expected = _predictions(model, data)
