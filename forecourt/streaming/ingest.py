@@ -29,7 +29,8 @@ class IngestStream:
     is earlier than the one used takes over, and the rows made from the other are withdrawn.
 
     The store and the ledgers are only ever read by the batch's own keys, so a batch costs the same
-    however much they hold.
+    however much they hold. What is found there grows with the batch, so it is joined by a shuffle: going by
+    the size of the compressed files, Spark would otherwise collect it in one place to broadcast it.
     """
 
     def __init__(self, store: Store, state_dir: str) -> None:
@@ -62,10 +63,12 @@ class IngestStream:
         links = checkpoint(index_pages.first_links(index_pages.links_on_sale(pages)))
         fetched = ingest.fetched_urls(pages)
         named = self.links.keys_of(links.select("list_id").union(fetched.select("list_id")))
-        listed, with_car = (self.baseline.read(name, named).select("list_id") for name in ("listings", "cars"))
+        listed, with_car = (
+            self.baseline.read(name, named).select("list_id").distinct().hint("merge") for name in ("listings", "cars")
+        )
 
         def unstored_links() -> DataFrame:
-            return ingest.lacking_rows(links, listed.distinct(), with_car.distinct())
+            return ingest.lacking_rows(links, listed, with_car)
 
         def carless_adverts() -> DataFrame:
             adverts = advert_pages.extract_adverts(pages, fetched.join(with_car, "list_id", "left_anti").select("url"))
@@ -82,12 +85,13 @@ class IngestStream:
         """The intake, from all pages so far, of the adverts whose first link or page this batch changes."""
         links = index_pages.first_links(self.links.read(batch_id, touched))
         pages = advert_pages.earliest_per_url(self.adverts.read(batch_id, touched).drop("list_id", "batch_id"))
-        intake = ingest.match_pages(links, pages)
+        intake = ingest.match_pages(links, pages.hint("merge"))
         if batch_id == 0:
             return intake
         sources = F.struct(*_SOURCES)
         standing = latest_per_advert(self.intakes.read(batch_id - 1, touched).select(*_SOURCES, "batch_id"))
-        return intake.join(standing.select(sources.alias("standing")), sources == F.col("standing"), "left_anti")
+        unchanged = standing.select(sources.alias("standing")).hint("merge")
+        return intake.join(unchanged, sources == F.col("standing"), "left_anti")
 
     def _update(self, table: str, intake: DataFrame, displaced: DataFrame, batch_id: int) -> None:
         rows, withdrawn = ingest.table_rows(intake, table), ingest.table_rows(displaced, table)

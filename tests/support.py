@@ -52,6 +52,7 @@ class Cost(NamedTuple):
     rows_read: int
     rows_shuffled: int
     rows_written: int
+    bytes_collected: int
 
 
 def cost_of(spark: SparkSession, work: Callable[[], Any]) -> Cost:
@@ -67,7 +68,7 @@ def cost_of(spark: SparkSession, work: Callable[[], Any]) -> Cost:
     job_ids = tracker.getJobIdsForGroup(group)
     stage_ids = {stage for job in job_ids for stage in tracker.getJobInfo(job).stageIds}
     stages = [store.lastStageAttempt(stage) for stage in stage_ids if tracker.getStageInfo(stage)]
-    metrics = ("inputBytes", "inputRecords", "shuffleWriteRecords", "outputRecords")
+    metrics = ("inputBytes", "inputRecords", "shuffleWriteRecords", "outputRecords", "resultSize")
     return Cost(len(job_ids), *(sum(getattr(stage, metric)() for stage in stages) for metric in metrics))
 
 

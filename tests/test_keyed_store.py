@@ -215,3 +215,16 @@ def test_one_sale_reads_only_the_files_that_can_hold_its_advert(stores, tmp_path
         cost = cost_of(store.spark, lambda: stream.process(pages, 0))
     assert [path.endswith(".parquet") for path in opened if path.startswith(store.folder)] == [True]
     assert cost.rows_read < 2_500 and [row["list_id"] for row in rows_of(stream.marked())] == ["120000"]
+
+
+def test_the_adverts_of_a_batch_stay_on_the_executors(spark, tmp_path, set_conf):
+    # The titles are made up for the test: 8 MB of random digits in all.
+    adverts, digits = [listing(str(one), "a") for one in range(1, 101)], random.Random(0)
+    pages = [index_page(0, "index_available", adverts), *(advert_page(int(one["list_id"]), one) for one in adverts)]
+    long_titles = [{**page, "html": page["html"].replace("Ulo", digits.randbytes(40_000).hex())} for page in pages]
+    store = Store.copy_of(spark, write_tables(tmp_path / "data"), str(tmp_path / "store"))
+    stream = IngestStream(store, str(tmp_path / "state"))
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "100m")
+    cost = cost_of(spark, lambda: stream.process(frame_of(spark, schemas.RAW_PAGES, long_titles), 0))
+    assert stream.added().where("car_added").count() == 100
+    assert cost.bytes_collected < 4_000_000
