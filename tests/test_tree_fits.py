@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.models import comparison, datasets, memory, metrics, trees, tuning
 from forecourt.runtime import in_parallel
+from tests.support import cost_of
 
 FOREST = trees.TreeSettings(trees.FOREST_REGRESSOR, trees=2, depth=2)
 BOOSTED = trees.TreeSettings(trees.BOOSTED_REGRESSOR, trees=2, depth=2)
@@ -82,3 +83,11 @@ def test_a_large_vocabulary_makes_more_tasks_and_not_larger_ones(spark):
     sizes = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == n_rows == 120_000
     assert 4 * data.layout.width * max(sizes) < 150e6
+
+
+def test_examples_are_counted_without_being_read_back(spark):
+    data, prepared = _cars(spark, 1_000, 3), []
+    twice = data.with_rows(data.rows.union(data.rows))
+    cost = cost_of(spark, lambda: prepared.extend(trees.training_examples(twice)))
+    assert (prepared[1], cost.bytes_read) == (2_000, 0)
+    assert trees.training_examples(data.where(F.lit(False)))[1] == 0
