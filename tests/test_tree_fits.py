@@ -91,3 +91,9 @@ def test_examples_are_counted_without_being_read_back(spark):
     cost = cost_of(spark, lambda: prepared.extend(trees.training_examples(twice)))
     assert (prepared[1], cost.bytes_read) == (2_000, 0)
     assert trees.training_examples(data.where(F.lit(False)))[1] == 0
+
+
+def test_a_comparison_stores_no_copy_of_its_predictions_before_they_are_written(spark):
+    predictions = comparison.predict_out_of_sample(_cars(spark, 200, 3), {})
+    assert "ExistingRDD" not in predictions._jdf.queryExecution().executedPlan().toString()
+    assert predictions.where("predicted IS NOT NULL").count() == 2 * 200
