@@ -7,6 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from forecourt.models import datasets, growth, metrics, trees
+from forecourt.models.features import FeatureMismatch, Layout
 from forecourt.models.mixes import predict_mixes
 
 TASK = datasets.Task("y", ("x", "age", "flag"), ("model", "brand"))
@@ -87,3 +88,27 @@ def test_a_grown_forest_predicts_alike_when_refitted_reloaded_or_walked_for_mixe
     assert _predictions(_grown(data, replace(settings, seed=1)), data) != expected
     mixes = predict_mixes(model, data.rows.withColumn("stated", F.col("flag")), ["flag"]).where("flag = stated")
     assert dict(mixes.select("list_id", "predicted").collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "learner", [trees.FOREST_REGRESSOR, trees.FOREST_CLASSIFIER, trees.BOOSTED_REGRESSOR, trees.BOOSTED_CLASSIFIER]
+)
+def test_grown_trees_predict_what_mllib_does_without_feature_vectors(spark, learner, monkeypatch, tmp_path, set_conf):
+    settings = trees.TreeSettings(learner, trees=2, depth=3)
+    data = _cars(spark, classes=settings.classifies)
+    model = _grown(data, settings)
+    model.save(spark, f"{tmp_path}/model")
+    odd = {
+        "x": F.expr("CASE int(list_id) WHEN 0 THEN NULL WHEN 1 THEN double('nan') WHEN 2 THEN -1e300 ELSE x END"),
+        "age": F.col("age") + 0.5,
+        "model": F.expr("CASE int(list_id) WHEN 3 THEN NULL WHEN 4 THEN 'unseen' ELSE model END"),
+    }
+    rows = trees.TreeModel(model.layout, settings, model.ensemble).predict(data.rows.withColumns(odd), "expected")
+    monkeypatch.setattr(Layout, "vectorize", lambda *_: pytest.fail("A vector was built for every row."))
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    both = trees.TreeModel.load(spark, f"{tmp_path}/model").predict(model.predict(rows, "fitted"), "loaded")
+    expected, fitted, loaded = zip(*both.select("expected", "fitted", "loaded").collect())
+    assert fitted == loaded == pytest.approx(expected, abs=0 if settings.is_forest else 1e-14)
+    assert fitted.count(None) == 3
+    with pytest.raises(FeatureMismatch):
+        model.predict(data.rows.drop("x"))
