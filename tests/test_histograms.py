@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from forecourt.models import histograms
-from forecourt.models.histograms import Tree
+from forecourt.models.histograms import Block, Frontier, Rules, Tree
 
 N_ROWS, NUMERICS, WIDTH, BINS = 1_003, 3, 9, 8
 
@@ -53,3 +53,15 @@ def test_rows_reach_their_leaves_in_shallow_wide_and_deep_trees(depth, split_sha
 def test_a_row_is_looked_up_once_and_not_on_every_level(looked_up):
     _tree(12, 0.7).leaves(_cells())
     assert sum(count for _, count in looked_up) == N_ROWS
+
+
+def test_a_leaf_takes_its_totals_from_the_split_that_made_it():
+    cells, targets = _cells(), np.random.default_rng(1).integers(100, size=N_ROWS).astype(float)
+    rules, tree, done = Rules(NUMERICS, WIDTH, BINS, 3, 1, 0.0, False, 0), Tree.root(), 0
+    for _ in range(4):
+        frontier, done = Frontier(rules, 0, tree, done, len(tree.depth) - done), len(tree.depth)
+        tally = frontier.tally(Block(0, cells, targets, 0 * targets), targets)
+        assert tally[0, : frontier.size].sum() == (0 if frontier.start else N_ROWS)
+        tree = tree.split(*frontier.best_splits(tally))
+    counted = np.stack([np.bincount(tree.leaves(cells), targets**power) for power in range(3)])
+    assert tree.depth[-1] == 4 and np.array_equal(tree.tally * (tree.feature < 0), counted)
